@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The payload's member that lists highs in °F: item 0 for the day of the fetch, item 1 for the next.
 HIGHS_MEMBER = "temperatureMax"
 
-_WRAPPED_SCHEMA = f"array<struct<{HIGHS_MEMBER}: variant, end_mark: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -18,20 +17,24 @@ def forecast_highs(payload: Column) -> Column:
     The array is empty if the payload has no list of highs, and null if the payload is not one
     complete JSON object.
     """
-    # Spark's JSON reader ignores whatever follows the first value and keeps parts of a cut one. So
-    # the payload is read as the first of two items, and counts only if the second comes out intact.
-    end_mark = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"end_mark":"'), end_mark, F.lit('"}]'))
-
-    def highs_if_whole(items: Column) -> Column:
-        body, end = F.get(items, 0), F.get(items, 1)
-        whole = body.isNotNull() & (end["end_mark"] == end_mark)
-        highs = F.transform(F.try_variant_get(body[HIGHS_MEMBER], "$", "array<variant>"), _number)
-        return F.when(whole, F.coalesce(highs, F.array()))
-
-    # Going through a one-item array parses the text once, however often the result is used.
-    parsed = F.array(F.from_json(wrapped, _WRAPPED_SCHEMA, _STRICT_JSON))
-    return F.transform(parsed, highs_if_whole)[0]
+    member = F.from_json(payload, f"{HIGHS_MEMBER} variant")[HIGHS_MEMBER]
+    highs = F.transform(F.try_variant_get(member, "$", "array<variant>"), _number)
+    return F.when(is_json_object(payload), F.coalesce(highs, F.array()))
+
+
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one JSON object; otherwise false or null.
+
+    Spark's JSON reader ignores whatever follows the first value and keeps parts of a broken one.
+    So the text is skimmed as the first of two items, and passes if the second comes out intact.
+    """
+    end_mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end_mark":"'), end_mark, F.lit('"}]'))
+    items = F.from_json(wrapped, "array<struct<_end_mark: string>>", _STRICT_JSON)
+    marks = F.transform(
+        items, lambda item: F.when(item.isNotNull(), item["_end_mark"].eqNullSafe(end_mark))
+    )
+    return marks == F.lit([False, True])
 
 
 def _number(item: Column) -> Column:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.constraints import STATION_CONSTRAINTS
 from stationflow.operators.skew import keep_last, lookup
-from stationflow.tables import MEASURES, STATION_DAY
+from stationflow.tables import MEASURES, STATION_DAY, STATIONS
 
 
 def missing_state(stations: DataFrame) -> DataFrame:
@@ -55,16 +55,20 @@ def check_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", F.nullif(F.array_join(labels, ","), F.lit("")))
 
 
-def upsert(stations: DataFrame, records: DataFrame) -> DataFrame:
+def upsert(
+    stations: DataFrame, records: DataFrame, defaults: Mapping[str, object] = STATIONS.defaults
+) -> DataFrame:
     """Apply valid feed records to the catalogue; a station's last record wins.
 
-    A record replaces every column, even with nulls, except ``enabled``: that switch is set by
-    hand, so a known station keeps it and a new one starts switched off.
+    A record replaces every column that it has, even with nulls. The others, such as ``enabled``,
+    are set by hand: a known station keeps them, and a new one gets the ``defaults``.
     """
     latest = keep_last(records, ["station_id"], "feed_id")
-    switches = stations.select("station_id", "enabled", F.lit(True).alias("_known"))
-    enabled = F.when(F.col("_known"), F.col("enabled")).otherwise(False)
-    changed = latest.join(switches, "station_id", "left").withColumn("enabled", enabled)
+    by_hand = [name for name in stations.columns if name not in records.columns]
+    kept = stations.select("station_id", *by_hand, F.lit(True).alias("_known"))
+    changed = latest.join(kept, "station_id", "left").withColumns(
+        {name: F.when(F.col("_known"), F.col(name)).otherwise(defaults.get(name)) for name in by_hand}
+    )
     typed = changed.select([F.col(field.name).cast(field.dataType) for field in stations.schema])
     return stations.join(latest, "station_id", "left_anti").unionByName(typed)
 

@@ -82,7 +82,7 @@ def update_measures(daily: DataFrame, changes: DataFrame, run_time: datetime) ->
 def apply_changes(daily: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
     """The daily table after the pivoted ``changes``: stored rows updated, unseen keys added.
 
-    If ``daily`` has a ``daily_id``, ``changes`` must bring the id that each new row is to get.
+    New rows take any further column of ``daily``, such as ``daily_id``, from ``changes``.
 
     This is a left join plus an anti join rather than one full outer join, which Spark can neither
     broadcast when the batch is small nor split when one stored key is repeated many times.

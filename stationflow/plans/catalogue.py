@@ -16,8 +16,8 @@ def load_station_feed(store: Store, feed: DataFrame) -> None:
     valid = F.col("reason").isNull()
     with store.transaction() as draft:
         draft.append(REJECTED_STATIONS, checked.where(~valid))
-        records = checked.where(valid).drop("reason")
-        draft.replace(STATIONS, catalogue.upsert(draft.read(STATIONS), records))
+        records, defaults = checked.where(valid).drop("reason"), draft.definition(STATIONS).defaults
+        draft.replace(STATIONS, catalogue.upsert(draft.read(STATIONS), records, defaults))
 
 
 def enable_stations(store: Store, ids: DataFrame) -> None:

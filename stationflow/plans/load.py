@@ -28,7 +28,12 @@ from stationflow.operators.lines import (
 from stationflow.operators.links import linked_files
 from stationflow.operators.merge import latest_observations
 from stationflow.plans.merge import merge_readings
-from stationflow.sources.archives import number_lines, scan_archives, select_archives
+from stationflow.sources.archives import (
+    number_lines,
+    scan_archives,
+    select_archives,
+    unmatched_prefixes,
+)
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
@@ -107,6 +112,8 @@ def load_from_index(
     stations: DataFrame,
     target: Store,
     *,
+    on_fault: OnFault = OnFault.SKIP_FILE,
+    resume: bool = False,
     run_time: datetime | None = None,
 ) -> LoadReport:
     """Load the files of ``folder`` that directory listings link to, prefix by prefix.
@@ -119,12 +126,15 @@ def load_from_index(
     with Scratch(spark) as scratch, target.transaction() as draft:
         links = scratch.save(linked_files(pages, prefixes))
         found = present.join(links, "file_name").select("request_no", "file_name").collect()
-        files = [row.file_name for row in sorted(found)]
+        linked = [row.file_name for row in sorted(found)]
         draft.replace(MISSING_ARCHIVES, links.join(present, "file_name", "left_anti"))
+        files = _not_in_ledger(draft, linked) if resume else linked
         lines = scan_archives(spark, folder, files)
-        report = load_lines(draft, lines, stations, files, run_time=run_time, trace=True)
-        report.missing_links = links.count() - len(files)
-    report.unmatched_prefixes = [p for p in prefixes if not any(f.startswith(p) for f in files)]
+        report = load_lines(
+            draft, lines, stations, files, on_fault=on_fault, run_time=run_time, trace=True
+        )
+        report.missing_links = links.count() - len(linked)
+    report.unmatched_prefixes = unmatched_prefixes(prefixes, linked)
     log_report(report)
     return report
 
@@ -245,8 +255,9 @@ def _record(draft: Version, run_no: int, status_of: dict[FileTally, str]) -> Non
 
 
 def _not_in_ledger(draft: Version, files: Sequence[str]) -> list[str]:
-    pending = _file_names(draft.spark, files).join(draft.read(LOAD_LEDGER), "file_name", "left_anti")
-    return sorted(row.file_name for row in pending.collect())
+    recorded = draft.read(LOAD_LEDGER).join(_file_names(draft.spark, files), "file_name")
+    finished = {name for (name,) in recorded.select("file_name").distinct().collect()}
+    return [name for name in files if name not in finished]
 
 
 def _file_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:

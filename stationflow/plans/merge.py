@@ -13,7 +13,7 @@ from stationflow.functions.measures import failed_quality_check
 from stationflow.operators.merge import apply_changes, pivot_elements
 from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import Scratch
-from stationflow.sources.store import Store, Version
+from stationflow.sources.store import Store, Version, with_defaults
 from stationflow.tables import DAILY, ELEMENTS, HELD_READINGS, STAGED, STATIONS
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,7 @@ def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> N
             return
         last_id = draft.last_serial(DAILY)
         new_id = F.col("place") * tasks + F.col("task") + (last_id + 1)
-        numbered = changes.withColumn(DAILY.serial, new_id)
+        numbered = with_defaults(changes.withColumn(DAILY.serial, new_id), draft.definition(DAILY))
         merged = apply_changes(draft.read(DAILY, years), numbered, run_time)
         draft.replace(DAILY, merged, years, last_serial=last_id + tasks * places)
     log.info("merged into %d years from %d to %d", len(years), min(years), max(years))

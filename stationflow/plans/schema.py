@@ -41,7 +41,7 @@ def add_column(
     If the table already has the column, nothing changes.
     """
     with store.transaction() as draft:
-        old = draft.definition(table.name)
+        old = draft.definition(table)
         if name in old.columns:
             return
         rows = draft.read(old)
@@ -57,7 +57,7 @@ def drop_column(store: Store, table: Table, name: str, *, rewrite: bool = False)
     for new files now. If the table has no such column, nothing changes.
     """
     with store.transaction() as draft:
-        old = draft.definition(table.name)
+        old = draft.definition(table)
         if name not in old.columns:
             return
         if name in (old.year_of, old.serial, *old.order):

@@ -6,3 +6,36 @@ dry run of that job. Further arguments have the defaults in :mod:`stationflow.qu
 
 Beside most queries stands the same result as plain SQL for DuckDB, which the tests compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+_TOPICS = (
+    "loading",
+    "merging",
+    "database",
+    "stations",
+    "staging",
+    "coverage",
+    "reports",
+    "climate",
+    "spatial",
+    "streams",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name, topic by topic."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in _TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

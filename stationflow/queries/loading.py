@@ -14,7 +14,7 @@ from stationflow.plans import load
 from stationflow.plans.load import OnFault
 from stationflow.queries.common import CHECKED_LINES_SQL, MERGE_STEPS_SQL
 from stationflow.queries.defaults import COLLECT_LIST, RUN_TIME, YEAR_PREFIXES
-from stationflow.sources.archives import is_archive, pack_archives, scan_archives, select_archives
+from stationflow.sources import archives
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.store import Store
@@ -38,11 +38,11 @@ def select_year_files(
     spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("190", "2010", "20", "1850")
 ) -> DataFrame:
     """The archives that year prefixes pick, with their line counts, and prefixes that pick none."""
-    folder = pack_archives(Dataset(spark, data_dir).read(ARCHIVE_LINES)).path
-    selection = select_archives(spark, folder, prefixes)
+    folder = archives.pack_archives(Dataset(spark, data_dir).read(ARCHIVE_LINES)).path
+    selection = archives.select_archives(spark, folder, prefixes)
     picks = [(prefix, name) for name, prefix in selection.prefix_of_file.items()]
     picks += [(prefix, None) for prefix in selection.unmatched_prefixes]
-    counts = scan_archives(spark, folder, selection.files).groupBy("file_name").count()
+    counts = archives.scan_archives(spark, folder, selection.files).groupBy("file_name").count()
     return (
         literal_rows(spark, picks, "prefix string, file_name string")
         .join(counts, "file_name", "left")
@@ -62,6 +62,15 @@ SELECT_YEAR_FILES_SQL = """
 """
 
 
+def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every archive, unpacked from its gzip file and numbered."""
+    with archives.pack_archives(Dataset(spark, data_dir).read(ARCHIVE_LINES)) as folder:
+        return archives.read_archives(spark, folder.path)
+
+
+SCAN_ARCHIVES_SQL = "SELECT * FROM archive_lines WHERE file_name LIKE '%.gz'"
+
+
 def extract_index_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file links in the table cells of the mirrors' directory listings."""
     return links.extract_links(Dataset(spark, data_dir).read(INDEX_PAGES))
@@ -124,7 +133,7 @@ def convert_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all archives into a typed long table, and return its totals by year and element."""
     data = Dataset(spark, data_dir)
     store = data.working_copy()
-    with pack_archives(data.read(ARCHIVE_LINES)) as folder:
+    with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
         load.convert_archives(folder.path, store)
     return summarise_by_year(store.read(ARCHIVED_READINGS))
 
@@ -148,7 +157,7 @@ def load_archives(
     """Load the archives, each file all or nothing, and return the resulting daily table."""
     data = Dataset(spark, data_dir)
     store, wanted = data.working_copy(DAILY, STATIONS), data.station_list(collect)
-    with pack_archives(data.read(ARCHIVE_LINES)) as folder:
+    with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
         load.load_archives(
             folder.path, prefixes, wanted, store, on_fault=on_fault, run_time=run_time
         )
@@ -195,7 +204,7 @@ def load_archives_resume(
     """Load until the first faulty file, restart from the store alone, and return the ledger."""
     data = Dataset(spark, data_dir)
     root, wanted = data.working_copy(DAILY, STATIONS).root.path, data.station_list(collect)
-    with pack_archives(data.read(ARCHIVE_LINES)) as folder:
+    with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
         for policy in (OnFault.STOP, OnFault.SKIP_FILE):
             store = Store(spark, root)
             load.load_archives(
@@ -228,11 +237,11 @@ def load_from_index(
     """Load the archives that listings link to, in request order; return each cell and its file."""
     data = Dataset(spark, data_dir)
     store, wanted = data.working_copy(DAILY, STATIONS), data.station_list(collect)
-    with pack_archives(data.read(ARCHIVE_LINES)) as folder:
+    with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
         pages = data.read(INDEX_PAGES)
         load.load_from_index(pages, folder.path, prefixes, wanted, store, run_time=run_time)
     return store.read(CELL_ORIGINS)
 
 
 def _lines_of_archives(data: Dataset, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    return data.read(ARCHIVE_LINES).where(is_archive(F.col("file_name"), prefixes))
+    return data.read(ARCHIVE_LINES).where(archives.is_archive(F.col("file_name"), prefixes))

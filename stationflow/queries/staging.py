@@ -133,7 +133,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str, min_share: float =
     return sketches.heavy_senders(Dataset(spark, data_dir).read(STAGED), min_share)
 
 
-HEAVY_SENDERS_SQL = """
+APPROX_HEAVY_SENDERS_SQL = """
     SELECT station_id, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
     FROM staged_readings GROUP BY station_id QUALIFY estimated_rows * 100 > total_rows
 """

@@ -19,10 +19,15 @@ _SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Return the running session or start one, with ``settings`` on top of the library's."""
+    """Return the running session or start one, with ``settings`` on top of the library's.
+
+    ``memory``, such as ``"8g"``, sizes a single-machine session that Python itself starts.
+    """
     builder = SparkSession.builder.appName("stationflow")
     if master:
         builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

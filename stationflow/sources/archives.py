@@ -10,13 +10,13 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.skew import lookup, spread
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.scratch import Scratch
+from stationflow.sources.scratch import Scratch, materialize
 
 ARCHIVE_SUFFIX = ".gz"
 
@@ -54,12 +54,13 @@ def select_archives(spark: SparkSession, folder: str, prefixes: Sequence[str] =
         for name in names
         if name.startswith(tuple(prefixes))
     }
-    unmatched = [
-        prefix
-        for prefix in dict.fromkeys(prefixes)
-        if not any(name.startswith(prefix) for name in picked)
-    ]
-    return Selection(picked, unmatched)
+    return Selection(picked, unmatched_prefixes(prefixes, names))
+
+
+def unmatched_prefixes(prefixes: Sequence[str], names: Sequence[str]) -> list[str]:
+    """The prefixes that no name starts with: likely typing errors, worth a warning."""
+    distinct = dict.fromkeys(prefixes)
+    return [prefix for prefix in distinct if not any(name.startswith(prefix) for name in names)]
 
 
 def is_archive(file_name: Column, prefixes: Sequence[str] = ("",)) -> Column:
@@ -68,6 +69,12 @@ def is_archive(file_name: Column, prefixes: Sequence[str] = ("",)) -> Column:
     return matches & file_name.endswith(ARCHIVE_SUFFIX)
 
 
+def read_archives(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
+    """Unpack the archives that the prefixes pick, as ``file_name``, ``line_no`` and ``line``."""
+    lines = scan_archives(spark, folder, select_archives(spark, folder, prefixes).files)
+    return number_lines(materialize(lines)).select("file_name", "line_no", "line")
+
+
 def scan_archives(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
     """Read each file once, as ``file_name``, ``block``, ``line`` and ``position``.
 

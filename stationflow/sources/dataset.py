@@ -49,10 +49,10 @@ class Dataset:
     def copy_to(self, store: Store, *tables: Table) -> Store:
         """Replace the given tables of ``store`` with this folder's, writing them side by side."""
         with store.transaction() as draft, ThreadPoolExecutor() as pool:
-            copies = [
-                pool.submit(inheritable_thread_target(self.spark)(draft.replace), table, rows)
-                for table, rows in zip(tables, map(self.read, tables))
-            ]
+            for table in tables:
+                draft.define(draft.definition(table))
+            in_thread = inheritable_thread_target(self.spark)
+            copies = [pool.submit(in_thread(draft.replace), one, self.read(one)) for one in tables]
             for copy in copies:
                 copy.result()
         return store

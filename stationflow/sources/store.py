@@ -92,12 +92,12 @@ class Version:
         return json.dumps(state, indent=1)
 
     def tables(self) -> list[Table]:
-        return [self.definition(name) for name in self._tables]
+        stored = (entry["definition"] for entry in self._tables.values())
+        return [Table(**{**fields, "order": tuple(fields["order"])}) for fields in stored]
 
-    def definition(self, name: str) -> Table:
-        """A table's definition as stored, which migrations may have changed."""
-        stored = self._tables[name]["definition"]
-        return Table(**{**stored, "order": tuple(stored["order"])})
+    def definition(self, table: Table) -> Table:
+        """The table as stored, which migrations may have changed, or else as declared."""
+        return next((stored for stored in self.tables() if stored.name == table.name), table)
 
     def folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
         """The folders, relative to the root, that hold the table or some years of it."""
@@ -111,7 +111,7 @@ class Version:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """Read a table, or only the folders of some years. One never written to is empty."""
-        ddl = self.definition(table.name).ddl if table.name in self._tables else table.ddl
+        ddl = self.definition(table).ddl
         paths = [f"{self._root.path}/{folder}" for folder in self.folders(table, years)]
         if not paths:
             return literal_rows(self.spark, [], ddl)
@@ -157,10 +157,11 @@ class Version:
 
     def _write(self, table: Table, rows: DataFrame, kept: list[str], serial: int | None) -> None:
         entry = self._entry(table)
-        table = self.definition(table.name)
+        table = self.definition(table)
         name = f"{table.name}/{uuid.uuid4().hex}"
         target = self._root / name
-        rows = _conform(rows, table)
+        typed = (f"CAST(`{column}` AS {kind})" for column, kind in table.columns.items())
+        rows = with_defaults(rows, table).selectExpr(*typed)
         if table.year_of:
             # Rebalancing joins small years into one task and splits a large year over many.
             by_year = rows.withColumn(_YEAR, F.year(table.year_of)).hint("rebalance", _YEAR)
@@ -178,9 +179,7 @@ def years_in(rows: DataFrame, date_column: str) -> list[int]:
     return [year for (year,) in rows.select(F.year(date_column)).distinct().collect()]
 
 
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Give ``rows`` exactly the table's columns and types, filling in declared defaults."""
-    for name, value in table.defaults.items():
-        if name not in rows.columns:
-            rows = rows.withColumn(name, F.lit(value))
-    return rows.select([F.col(name).cast(kind) for name, kind in table.columns.items()])
+def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the columns that ``rows`` leaves out and for which the table declares a default."""
+    omitted = {name: value for name, value in table.defaults.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(value) for name, value in omitted.items()})
