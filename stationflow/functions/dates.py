@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime, timezone
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,13 +48,13 @@ def on_calendar_day(column: str, month: int, day: int) -> Column:
     return (F.month(column) == month) & (F.dayofmonth(column) == day)
 
 
-def in_years(column: str, years: Iterable[int]) -> Column:
-    """True within the given years; written as date ranges so that it reaches a Parquet scan."""
-    ranges = (
-        F.col(column).between(date_literal(date(year, 1, 1)), date_literal(date(year, 12, 31)))
-        for year in years
-    )
-    return reduce(or_, ranges, F.lit(False))
+def in_years(column: str, years: Collection[int]) -> Column:
+    """True within the given years. The date range around them can be pushed to a Parquet scan."""
+    if not years:
+        return F.lit(False)
+    first, last = f"make_date({min(years)}, 1, 1)", f"make_date({max(years)}, 12, 31)"
+    listed = ", ".join(f"{year:d}" for year in years)
+    return F.expr(f"`{column}` BETWEEN {first} AND {last} AND year(`{column}`) IN ({listed})")
 
 
 def year_angle(column: str) -> Column:

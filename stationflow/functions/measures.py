@@ -44,8 +44,7 @@ def clamp(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def median_of_sorted(values: Column) -> Column:
-    """The middle of a sorted array without nulls, or the mean of the middle two; null if empty."""
-    size = F.size(values)
-    lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
+def median_of_sorted(values: Column, count: Column) -> Column:
+    """The middle of the first ``count`` sorted values, or the mean of the middle two."""
+    lower, upper = F.get(values, F.shiftright(count - 1, 1)), F.get(values, F.shiftright(count, 1))
     return (lower.cast("double") + upper) / 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def clipped_monthly_baseline(daily: DataFrame, sigmas: float = 3) -> DataFrame:
     # Every pass but the last drops a high and one always stays, so there are enough steps.
     settled = F.aggregate("highs", _state(F.col("highs"), F.lit(0), F.lit(0)), clip_again)
     kept, count, mean = F.col("kept"), F.size("kept"), F.col("mean")
-    squares = F.aggregate(kept, F.lit(0.0), lambda total, high: total + (high - mean) ** 2)
+    squares = F.aggregate(kept, F.lit(0.0), lambda total, one: total + (one - mean) * (one - mean))
     return (
         groups.select(
             "station_id", "obs_month", F.size("highs").alias("days"), F.inline(F.array(settled))
@@ -54,15 +56,21 @@ def _state(kept: Column, before: Column, passes: Column) -> Column:
 def _within(values: Column, sigmas: float) -> Column:
     """The values at most ``sigmas`` population standard deviations from their mean.
 
-    The test is multiplied out to whole numbers, so that a value right on the limit is sure to stay.
+    The sums are whole numbers. If a value lies right on a limit, the root and the quotient are
+    whole as well, so no rounding can cost it its place.
     """
     count = F.size(values)
-
-    def add(sums: Column, value: Column) -> Column:
-        return F.array(sums[0] + value, sums[1] + value * value)
+    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    squares = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
 
     def keep(sums: Column) -> Column:
-        limit = (count * sums[1] - sums[0] * sums[0]) * sigmas**2
-        return F.filter(values, lambda value: (count * value - sums[0]) ** 2 <= limit)
+        reach = F.sqrt(F.abs(count * sums[1] - sums[0] * sums[0]) * sigmas**2)
+        limits = F.array((sums[0] - reach) / count, (sums[0] + reach) / count)
+        return _given(limits, lambda ends: F.filter(values, lambda v: v.between(ends[0], ends[1])))
+
+    return _given(F.array(total, squares), keep)
+
 
-    return F.aggregate(values, F.array(F.lit(0.0), F.lit(0.0)), add, keep)
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Work ``value`` out once, rather than again for every array item that ``use`` looks at."""
+    return F.transform(F.array(value), use)[0]

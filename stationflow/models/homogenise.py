@@ -118,11 +118,11 @@ def _monthly_means(daily: DataFrame, rules: ShiftRules) -> DataFrame:
     total = F.aggregate("kept", F.lit(0.0), lambda so_far, day: so_far + day)
     mean = F.when(F.size("kept") >= rules.min_days, total / F.size("kept"))
     return (
-        day_extremes(plausible)
+        day_extremes(plausible, _TEMPERATURES)
         .groupBy("station_id", F.trunc("obs_date", "month").alias("month_start"))
         .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _TEMPERATURES))
         .unpivot(["station_id", "month_start"], list(_TEMPERATURES), "measure", "days")
-        .withColumn("median", median_of_sorted(F.col("days")))
+        .withColumn("median", median_of_sorted(F.col("days"), F.size("days")))
         .select(*_SERIES, "month_start", F.explode(F.array(kept)).alias("kept"))
         .select(*_SERIES, "month_start", mean.alias("mean"), F.lit(False).alias("taken"))
         .where(F.col("mean").isNotNull())

@@ -13,14 +13,14 @@ from stationflow.functions.measures import clamp, if_plausible
 from stationflow.models.evaluation import Estimates, evaluate
 from stationflow.models.linear import fit_regression
 from stationflow.operators.catalogue import with_station
-from stationflow.operators.days import by_date
+from stationflow.operators.days import by_date, trailing_mean
 from stationflow.sources.scratch import materialize
 from stationflow.tables import STATION_DAY
 
 log = logging.getLogger(__name__)
 
 # In tenths of °C: the widest believable daily range, and how far a high may stray from the days
-# around it before the rest is taken for an error.
+# before it until the rest is taken for an error.
 _WIDEST_RANGE = 350
 _SPIKE = 120.0
 
@@ -66,7 +66,7 @@ def estimate_missing_lows(daily: DataFrame, stations: DataFrame, test_from: date
 
 
 def _day_context(daily: DataFrame) -> DataFrame:
-    """Per station-day: its rain, the highs around it, and the station's ranges on earlier days.
+    """Per station-day: its rain, and the station's highs and ranges on earlier days.
 
     A day that itself needs a low lends its range to no one, or that range could come back to it
     through the trained weights.
@@ -85,7 +85,7 @@ def _day_context(daily: DataFrame) -> DataFrame:
         *STATION_DAY,
         "needs_low",
         "day_prcp",
-        F.avg("high").over(by_date().rangeBetween(-10, 10)).alias("usual_high"),
+        trailing_mean(F.col("high"), days=15, skip=1).alias("usual_high"),
         F.avg(known_range).over(earlier).alias("usual_range"),
         F.count(known_range).over(earlier).alias("known_days"),
     )

@@ -13,7 +13,7 @@ from stationflow.functions.measures import clamp, if_plausible
 from stationflow.models.evaluation import Estimates, evaluate
 from stationflow.models.linear import fit_regression
 from stationflow.models.trends import expected_high_c, seasonal_curves
-from stationflow.operators.days import by_date, day_highs
+from stationflow.operators.days import by_date, day_highs, trailing_mean
 from stationflow.sources.scratch import materialize
 from stationflow.tables import STATION_DAY
 
@@ -57,8 +57,8 @@ def _features(highs: DataFrame, curves: DataFrame) -> DataFrame:
         (F.lag("tmax").over(by_date()) / 10).alias("previous_c"),
         F.lag(plausible).over(by_date()).alias("yesterday"),
         F.lag(plausible, 2).over(by_date()).alias("day_before"),
-        F.avg(plausible).over(by_date().rangeBetween(-8, -2)).alias("week"),
-        F.avg(plausible).over(by_date().rangeBetween(-21, -1)).alias("month"),
+        trailing_mean(plausible, days=7, skip=2).alias("week"),
+        trailing_mean(plausible, days=21, skip=1).alias("month"),
     ).where(F.datediff("obs_date", "previous_date") == 1)
 
     season = expected_high_c()

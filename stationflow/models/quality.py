@@ -6,11 +6,11 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import date_literal
-from stationflow.functions.measures import failed_quality_check, median_of_sorted
+from stationflow.functions.measures import failed_quality_check
 from stationflow.models.evaluation import ranking_quality
 from stationflow.models.linear import fit_probability
 from stationflow.sources.scratch import materialize
@@ -19,7 +19,7 @@ from stationflow.tables import ELEMENTS, STATION_DAY
 log = logging.getLogger(__name__)
 
 _TEMPERATURES = ("TMAX", "TMIN")
-_CONTEXT_DAYS = 3
+_WEEK = ["week", "station_id", "element"]
 
 # Departures are measured in doublings, to a quarter, beyond what is everyday: 5 °C from the days
 # around a temperature, and 100 stored units (10 mm of rain, 100 mm of snow) for an amount.
@@ -41,40 +41,33 @@ class Suspects:
 def predict_quality_failures(readings: DataFrame, test_from: date) -> Suspects:
     """Train on the flags of readings dated before ``test_from`` and score the later ones, 0 to 1.
 
-    A temperature is suspect if it is far from the station's median of the days around it; an
+    A temperature is suspect if it is far from the station's others of that week; an
     amount if it is negative or very large. Flags are used only as training labels.
     """
     usable = readings.where(F.col("element").isin(*ELEMENTS) & F.col("value").isNotNull())
+    is_temperature = F.col("element").isin(*_TEMPERATURES)
+    weekly = usable.where(is_temperature).withColumn("week", F.floor(F.unix_date("obs_date") / 7))
+    # Saved, the weekly table has a known size and a shuffle of its own, so a hot week can be split.
+    temperatures = weekly.join(materialize(_usual_temperatures(weekly)), _WEEK)
     features = _features()
-    rows = materialize(
-        usable.join(_usual_temperatures(usable), [*STATION_DAY, "element"], "left").select(
-            *_OUTPUT,
-            failed_quality_check().alias("failed"),
-            *(value.alias(name) for name, value in features.items()),
-        )
+    rows = temperatures.unionByName(usable.where(~is_temperature), allowMissingColumns=True).select(
+        *_OUTPUT,
+        failed_quality_check().alias("failed"),
+        *(value.alias(name) for name, value in features.items()),
     )
     in_training = F.col("obs_date") < date_literal(test_from)
     score = fit_probability(rows.where(in_training), list(features), "failed")
-    scored = rows.where(~in_training).select(*_OUTPUT, "failed", score.alias("score"))
+    scored = materialize(rows.where(~in_training).select(*_OUTPUT, "failed", score.alias("score")))
     quality = ranking_quality(scored, "score", "failed")
     log.info("chance that a failed reading outscores a sound one: %s", quality)
     return Suspects(scored, quality)
 
 
 def _usual_temperatures(readings: DataFrame) -> DataFrame:
-    """Per station, date and temperature element, the median of the daily means around it."""
-    days = (
-        readings.where(F.col("element").isin(*_TEMPERATURES))
-        .groupBy(*STATION_DAY, "element")
-        .agg(F.avg("value").alias("mean"))
-    )
-    around = (
-        Window.partitionBy("station_id", "element")
-        .orderBy(F.unix_date("obs_date"))
-        .rangeBetween(-_CONTEXT_DAYS, _CONTEXT_DAYS)
-    )
-    context = days.withColumn("means", F.sort_array(F.collect_list("mean").over(around)))
-    return context.select(*STATION_DAY, "element", median_of_sorted(F.col("means")).alias("usual"))
+    """Per station, week and temperature element, the mean without the highest and lowest value."""
+    trimmed = (F.sum("value") - F.max("value") - F.min("value")) / (F.count("*") - 2)
+    usual = F.when(F.count("*") > 2, trimmed).alias("usual")
+    return readings.groupBy(*_WEEK).agg(usual)
 
 
 def _features() -> dict[str, Column]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import failed_quality_check
-from stationflow.operators.skew import lookup
+from stationflow.operators.days import day_highs
 from stationflow.tables import ELEMENTS, STATION_DAY
 
 
@@ -46,28 +46,30 @@ def note_elements(known: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def record_highs(readings: DataFrame, daily: DataFrame, min_years: int = 3) -> DataFrame:
-    """The unflagged highs above all that ``daily`` has for that calendar day in earlier years.
+def calendar_histories(daily: DataFrame, min_years: int = 3) -> DataFrame:
+    """Per station and calendar day with enough years, its highs from the warmest down."""
+    highs = F.sort_array(F.collect_list(F.struct("tmax", "obs_date")), asc=False).alias("highs")
+    histories = day_highs(daily).groupBy(_calendar_day(), "station_id").agg(highs)
+    return histories.where(F.size("highs") >= min_years)
 
-    The incoming days are lined up with the stored ones, one row per station and date, to find each
-    day's record. Only the few days on which some reading beats it are joined back to the readings.
-    """
+
+def record_highs(readings: DataFrame, histories: DataFrame, min_years: int = 3) -> DataFrame:
+    """The unflagged highs above all of their calendar day's history in earlier years."""
     sound = (F.col("element") == "TMAX") & F.col("value").isNotNull() & ~failed_quality_check()
-    highs = readings.where(sound).select("seq", *STATION_DAY, "value")
-    stored = daily.where(F.col("tmax").isNotNull()).select(*STATION_DAY, "tmax")
-    earlier_years = (
-        Window.partitionBy("station_id", F.month("obs_date"), F.dayofmonth("obs_date"))
-        .orderBy("obs_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    beaten = (F.col("year_count") >= min_years) & (F.col("value") > F.col("record_tmax"))
-    record_days = (
-        highs.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*STATION_DAY)
-        .agg(F.max("value").alias("value"), F.max("tmax").alias("tmax"))
-        .withColumn("record_tmax", F.max("tmax").over(earlier_years))
-        .withColumn("year_count", F.count("tmax").over(earlier_years).cast("int"))
-        .where(beaten)
-        .drop("value", "tmax")
+    incoming = readings.where(sound).select("seq", *STATION_DAY, "value", _calendar_day())
+    earlier = F.filter("highs", lambda high: high["obs_date"] < F.col("obs_date"))
+    return (
+        incoming.join(histories, ["calendar_day", "station_id"])
+        .select(
+            "seq",
+            *STATION_DAY,
+            "value",
+            F.get(earlier, 0)["tmax"].alias("record_tmax"),
+            F.size(earlier).alias("year_count"),
+        )
+        .where((F.col("value") > F.col("record_tmax")) & (F.col("year_count") >= min_years))
     )
-    return lookup(highs, record_days, STATION_DAY).where(beaten)
+
+
+def _calendar_day() -> Column:
+    return (F.month("obs_date") * 100 + F.dayofmonth("obs_date")).alias("calendar_day")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.constraints import STATION_CONSTRAINTS
-from stationflow.operators.skew import keep_last, lookup
-from stationflow.tables import MEASURES, STATION_DAY, STATIONS
+from stationflow.operators.days import day_extremes
+from stationflow.operators.skew import keep_last, lookup, measured
+from stationflow.tables import MEASURES, STATIONS
 
 
 def missing_state(stations: DataFrame) -> DataFrame:
@@ -77,14 +78,13 @@ def with_station(
     rows: DataFrame, stations: DataFrame, *columns: str, how: str = "inner"
 ) -> DataFrame:
     """Add catalogue columns to rows. ``how="left"`` keeps the rows of unknown stations."""
-    return lookup(rows, stations.select("station_id", *columns), ["station_id"], how)
+    return lookup(rows, measured(stations.select("station_id", *columns)), ["station_id"], how)
 
 
 def inventory(stations: DataFrame, daily: DataFrame) -> DataFrame:
     """Each station's period of record and the number of dates on which it has each measure."""
-    days = daily.groupBy(*STATION_DAY).agg(*(F.max(m).alias(m) for m in MEASURES))
     counts = {"day_count": F.count("*"), **{f"{m}_days": F.count(m) for m in MEASURES}}
-    records = days.groupBy("station_id").agg(
+    records = day_extremes(daily).groupBy("station_id").agg(
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
         *(count.alias(name) for name, count in counts.items()),

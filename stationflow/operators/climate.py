@@ -138,7 +138,7 @@ def wettest_spells(daily: DataFrame, days: int = 5) -> DataFrame:
     """
     spell = by_date().rowsBetween(1 - days, 0)
     unbroken = F.datediff("obs_date", F.lag("obs_date", days - 1).over(by_date())) == days - 1
-    spells = day_extremes(daily.where(F.col("prcp") >= 0)).select(
+    spells = day_extremes(daily.where(F.col("prcp") >= 0), ["prcp"]).select(
         "station_id", "obs_date", F.when(unbroken, F.sum("prcp").over(spell)).alias("total")
     )
     wettest_first = _ranked(F.col("total"), -F.dayofyear("obs_date"))

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import fits_broadcast, lookup
+from stationflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -69,14 +70,27 @@ def find_violations(rows: DataFrame, constraints: Constraints, row_id: str) -> D
     return rows.select(row_id, F.inline(constraints.broken_rules())).unionByName(of_keys)
 
 
+def mark_orphans(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``orphan``: whether the row breaks the foreign key, its station not being catalogued.
+
+    A catalogue too large to broadcast is compared with the distinct ids only. The unknown ones are
+    normally few, and looking them up then spares the rows a shuffle.
+    """
+    ids, mark = stations.select("station_id"), F.lit(True)
+    if fits_broadcast(ids):
+        marked = lookup(rows, ids.withColumn("_mark", mark), ["station_id"], "left")
+        return marked.withColumn("orphan", F.col("_mark").isNull()).drop("_mark")
+    unknown = materialize(rows.select("station_id").distinct().join(ids, "station_id", "left_anti"))
+    marked = lookup(rows, unknown.withColumn("_mark", mark), ["station_id"], "left")
+    return marked.withColumn("orphan", F.col("_mark").isNotNull()).drop("_mark")
+
+
 def of_known_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows whose station is in the catalogue."""
-    return lookup(rows, stations.select("station_id"), ["station_id"], "left_semi")
+    return mark_orphans(rows, stations).where(~F.col("orphan")).drop("orphan")
 
 
 def of_unknown_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """The rows that would break the daily table's foreign key: their station is not catalogued."""
-    return lookup(rows, stations.select("station_id"), ["station_id"], "left_anti")
+    return mark_orphans(rows, stations).where("orphan").drop("orphan")
 
 
 def _violation(column_name: str, rule: str) -> Column:

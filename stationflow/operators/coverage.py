@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import in_years
 from stationflow.functions.measures import has_both_temperatures
-from stationflow.operators.days import by_date, reported_days
+from stationflow.operators.days import by_date, day_extremes
 from stationflow.tables import ELEMENTS, KEY, STATION_DAY
 
 DAYS_PER_YEAR = 365
@@ -75,7 +75,7 @@ def year_gaps(daily: DataFrame) -> DataFrame:
 def missing_day_runs(daily: DataFrame) -> DataFrame:
     """Each run of dates without a row that has both temperatures, within a station's record."""
     previous = F.lag("obs_date").over(by_date())
-    gaps = reported_days(daily).select(
+    gaps = day_extremes(daily.where(has_both_temperatures()), measures=[]).select(
         "station_id",
         F.date_add(previous, 1).alias("gap_start"),
         F.date_sub("obs_date", 1).alias("gap_end"),

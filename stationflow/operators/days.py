@@ -2,37 +2,96 @@
 
 A station may have any number of rows for a date, but after this step it has no more rows than the
 calendar has days. Windows and lists per station are therefore bounded however much it sends.
+
+Most days have a single row, so grouping by date would shuffle the whole table. Rows are grouped by
+blocks of consecutive days instead, with a slot for each day. That shuffles a fraction of the rows,
+and neighbouring days stay in one task for the next aggregate to combine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import has_both_temperatures
-from stationflow.tables import STATION_DAY
+from stationflow.tables import MEASURES, STATION_DAY
 
+_BLOCK_BITS = 4
+_BLOCK_DAYS = 1 << _BLOCK_BITS
 
-def day_extremes(daily: DataFrame) -> DataFrame:
-    """Each station-day's smallest ``tmin`` and largest ``tmax``, ``prcp`` and ``snow``."""
-    return daily.groupBy(*STATION_DAY).agg(
-        F.max("tmax").alias("tmax"),
-        F.min("tmin").alias("tmin"),
-        F.max("prcp").alias("prcp"),
-        F.max("snow").alias("snow"),
-    )
+
+def day_extremes(daily: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Each station-day's smallest ``tmin`` and its largest value of the other measures."""
+    days = unpack_days(day_blocks(daily, measures))
+    return days.selectExpr(*STATION_DAY, *(f"{name}[slot] AS {name}" for name in measures))
 
 
 def day_highs(daily: DataFrame) -> DataFrame:
     """The largest ``tmax`` of each station-day that has one."""
-    return day_extremes(daily.where(F.col("tmax").isNotNull())).select(*STATION_DAY, "tmax")
+    return day_extremes(daily.where(F.col("tmax").isNotNull()), ["tmax"])
 
 
 def reported_days(daily: DataFrame) -> DataFrame:
     """Each station-day's high and low, taken only from the rows that have both."""
-    return day_extremes(daily.where(has_both_temperatures())).select(*STATION_DAY, "tmax", "tmin")
+    return day_extremes(daily.where(has_both_temperatures()), ["tmax", "tmin"])
 
 
 def by_date() -> WindowSpec:
     """A station's days in order. Use it only on rows that are already one per station and date."""
-    return Window.partitionBy("station_id").orderBy(F.unix_date("obs_date"))
+    return Window.partitionBy("station_id").orderBy("obs_date")
+
+
+def trailing_mean(value: Column, days: int, skip: int = 0) -> Column:
+    """The mean of ``value`` over a station's last ``days`` days, ending ``skip`` days back.
+
+    It is the difference of two running totals, so its cost doesn't grow with ``days``. Near the
+    start of a record it has fewer days. It is null where gaps stretch it to over twice its length.
+    """
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, 0)
+
+    def gain(running: Column) -> Column:
+        return F.lag(running, skip).over(by_date()) - F.lag(running, skip + days, 0).over(by_date())
+
+    reach = F.datediff("obs_date", F.lag("obs_date", skip + days - 1).over(by_date()))
+    mean = F.try_divide(gain(F.sum(value).over(so_far)), gain(F.count(value).over(so_far)))
+    return F.when(F.coalesce(reach, F.lit(0)) <= 2 * (skip + days), mean)
+
+
+def day_blocks(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Per station and ``block``: a bit in ``days`` for each date, and each measure as an array."""
+
+    def slots(measure: str) -> Column:
+        pick = "min" if measure == "tmin" else "max"
+        each = (f"{pick}(IF(slot = {slot}, {measure}, NULL))" for slot in range(_BLOCK_DAYS))
+        return F.expr(f"array({', '.join(each)})").alias(measure)
+
+    blocks = with_block(daily).groupBy("station_id", "block")
+    return blocks.agg(days_present(), *map(slots, measures))
+
+
+def unpack_days(blocks: DataFrame) -> DataFrame:
+    """Repeat each block for every date that it has, adding ``slot`` and ``obs_date``."""
+    slots = blocks.selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS slot")
+    date = F.expr(f"date_from_unix_date(block * {_BLOCK_DAYS} + slot)")
+    return slots.where(has_day()).withColumn("obs_date", date)
+
+
+def with_block(rows: DataFrame) -> DataFrame:
+    """Add the ``block`` of days that ``obs_date`` lies in, and its ``slot`` there."""
+    return rows.selectExpr(
+        "*",
+        f"shiftright(unix_date(obs_date), {_BLOCK_BITS}) AS block",
+        f"unix_date(obs_date) & {_BLOCK_DAYS - 1} AS slot",
+    )
+
+
+def days_present() -> Column:
+    """An aggregate: ``days``, with the bit of every slot that occurs in the group."""
+    return F.expr("bit_or(shiftleft(1, slot))").alias("days")
+
+
+def has_day() -> Column:
+    """Whether ``days`` has the bit of the row's ``slot``; false if ``days`` is null."""
+    return F.expr("bit_get(days, slot) <=> 1")

@@ -18,7 +18,7 @@ from stationflow.functions.fields import (
     split_fields,
 )
 from stationflow.operators.constraints import READING_CONSTRAINTS
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import lookup, measured
 from stationflow.sources.literals import literal_rows
 from stationflow.tables import ELEMENTS, FLAGS
 
@@ -72,7 +72,7 @@ def check_lines(
     Adds the eight typed fields, ``accepted`` and ``reason``. ``line`` is kept only where there is
     a reason, so that the result is small enough to save.
     """
-    stations = _mark_known(wanted, wanted if catalogue is None else catalogue)
+    stations = measured(_mark_known(wanted, wanted if catalogue is None else catalogue))
     split = lines.withColumn("_fields", split_fields(F.col("line")))
     fields = F.col("_fields")
     named = split.withColumn("station_id", field_text(fields, "station_id"))
@@ -92,8 +92,9 @@ def check_lines(
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines that have a reason, with their place and unchanged text."""
-    rejected = checked.where(F.col("reason").isNotNull())
-    return rejected.select("file_name", "line_no", "reason", "line")
+    # A filter would be pushed below the parsing and repeat all of it for each test in the reason.
+    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
+    return checked.select("file_name", "line_no", reason, "line")
 
 
 def tally_files(checked: DataFrame) -> dict[str, FileTally]:

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.listing import cell_links
-from stationflow.operators.skew import spread
+from stationflow.operators.skew import spread_if_small
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
     """One row per link that lies directly in a table cell, numbered in document order."""
-    links = _with_links(pages).select("page_id", "url", F.posexplode("links").alias("pos", "href"))
+    # With a plain explode, Spark would parse each page a second time to see if it has any link.
+    each = F.posexplode_outer("links").alias("pos", "href")
+    links = _with_links(pages).select("page_id", "url", each).where(F.col("pos").isNotNull())
     return links.select("page_id", (F.col("pos") + 1).alias("link_no"), "url", "href")
 
 
@@ -51,6 +53,6 @@ def linked_files(pages: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 
 
 def _with_links(pages: DataFrame) -> DataFrame:
-    return spread(pages, "page_id").select(
+    return spread_if_small(pages, "page_id").select(
         "page_id", "url", cell_links(F.col("html")).alias("links")
     )

@@ -12,22 +12,25 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import stamp
+from stationflow.operators.days import days_present, has_day, with_block
 from stationflow.operators.skew import keep_last
-from stationflow.tables import KEY, MEASURE_OF_ELEMENT, MEASURES, STATION_DAY
+from stationflow.tables import KEY, MEASURE_OF_ELEMENT, MEASURES
 
 # Joins use a stand-in for a missing time, outside the range of any int. Plain equality then matches
 # missing times, and a join can reuse the shuffle of an aggregate on the same key.
 _NO_TIME = -(2**31) - 1
-_JOIN_KEY = [*STATION_DAY, "_time"]
+
+# The date comes first because sorts compare numbers much faster than ids with a common prefix.
+_JOIN_KEY = ["obs_date", "station_id", "_time"]
 
 
 def latest_observations(readings: DataFrame) -> DataFrame:
     """The last arrival of each key and element, with its own flags and other columns."""
-    return keep_last(readings, [*KEY, "element"], "seq")
+    return keep_last(readings, ["obs_date", "station_id", "obs_minute", "element"], "seq")
 
 
 def pivot_elements(readings: DataFrame) -> DataFrame:
@@ -36,16 +39,27 @@ def pivot_elements(readings: DataFrame) -> DataFrame:
     Deduplicating and pivoting are a single aggregate, so there is one shuffle, of reduced rows. A
     key that has only other elements still gets its row.
     """
-    is_element = {
-        measure: F.col("element") == element for element, measure in MEASURE_OF_ELEMENT.items()
-    }
-    return readings.groupBy(*KEY).agg(
-        *(
-            F.max_by("value", F.when(matches, F.col("seq"))).alias(measure)
-            for measure, matches in is_element.items()
-        ),
-        *(F.bool_or(matches).alias(f"has_{measure}") for measure, matches in is_element.items()),
-    )
+    arrivals = _arrivals()
+    present = (F.bool_or(seq.isNotNull()).alias(f"has_{name}") for name, seq in arrivals.items())
+    return readings.groupBy(*KEY).agg(*_winners(arrivals), *present)
+
+
+def pivot_newer_elements(readings: DataFrame, seen: DataFrame) -> DataFrame:
+    """Like :func:`pivot_elements`, for readings that may be older than some already merged.
+
+    ``seen`` has the largest ``<measure>_seq`` merged so far per key. The result brings those up to
+    date, counts an element as present only if it is newer, and has ``sent`` for the keys that occur
+    in ``readings``.
+    """
+    arrivals = _arrivals()
+    newer, newest = [], []
+    for name, seq in arrivals.items():
+        now, before = F.max(seq), F.max(f"{name}_seq")
+        newer.append(F.coalesce(now > before, now.isNotNull()).alias(f"has_{name}"))
+        newest.append(F.greatest(now, before).alias(f"{name}_seq"))
+    sent = (F.count("seq") > 0).alias("sent")
+    both = readings.unionByName(seen, allowMissingColumns=True)
+    return both.groupBy(*KEY).agg(*_winners(arrivals), *newer, *newest, sent)
 
 
 def join_on_key(
@@ -57,9 +71,14 @@ def join_on_key(
 
 
 def unseen_keys(changes: DataFrame, daily: DataFrame) -> DataFrame:
-    """The rows of ``changes`` whose key the daily table lacks."""
-    stored = _with_time(daily).select(*_JOIN_KEY).distinct()
-    return _with_time(changes).join(stored, _JOIN_KEY, "left_anti").select(*changes.columns)
+    """The rows of ``changes``, one per key, whose key the daily table lacks.
+
+    The stored keys are reduced to a bit per date before they are shuffled.
+    """
+    block = ["block", "station_id", "_time"]
+    stored = with_block(_with_time(daily)).groupBy(*block).agg(days_present())
+    compared = with_block(_with_time(changes)).join(stored, block, "left")
+    return compared.where(~has_day()).select(*changes.columns)
 
 
 def update_measures(daily: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -117,6 +136,18 @@ def preview_merge(daily: DataFrame, readings: DataFrame) -> DataFrame:
     return updates.unionByName(inserts, allowMissingColumns=True)
 
 
+def _arrivals() -> dict[str, Column]:
+    """Per measure, the reading's ``seq`` if it is of that element, and otherwise null."""
+    return {
+        measure: F.when(F.col("element") == element, F.col("seq"))
+        for element, measure in MEASURE_OF_ELEMENT.items()
+    }
+
+
+def _winners(arrivals: dict[str, Column]) -> list[Column]:
+    return [F.max_by("value", seq).alias(measure) for measure, seq in arrivals.items()]
+
+
 def _with_time(rows: DataFrame) -> DataFrame:
     time = F.coalesce(F.col("obs_minute").cast("bigint"), F.lit(_NO_TIME))
     return rows.withColumn("_time", time)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions import geo
-from stationflow.functions.measures import has_both_temperatures
-from stationflow.operators.days import day_highs
+from stationflow.functions.measures import has_both_temperatures, median_of_sorted
+from stationflow.operators.days import day_blocks, unpack_days
 from stationflow.operators.skew import lookup, spread
 from stationflow.sources.scratch import materialize
 from stationflow.tables import STATION_DAY
@@ -109,37 +109,30 @@ def neighbour_outliers(
     The daily table keeps no quality flags, so this is how a wrong stored value is found.
     Neighbours are chosen once per station, not per date.
     """
-    with_highs = stations_with_rows(stations, daily.where(F.col("tmax").isNotNull()))
-    neighbours = materialize(nearest_stations(with_highs, with_highs, count, radius_m))
-    compared = with_neighbour_median(day_highs(daily), neighbours, ["obs_date"], "tmax")
-    far_off = F.abs(F.col("tmax") - F.col("neighbour_median")) > tolerance
-    outliers = compared.where((F.col("neighbour_count") >= min_neighbours) & far_off)
-    return outliers.select(*STATION_DAY, "tmax", "neighbour_count", "neighbour_median")
-
-
-def with_neighbour_median(
-    series: DataFrame, neighbours: DataFrame, period: list[str], value: str
-) -> DataFrame:
-    """Set each station's ``value`` beside the median of its neighbours' for the same period.
-
-    ``series`` has one row per station and period; ``neighbours`` comes from
-    :func:`nearest_stations`. Periods for which no neighbour has a value are left out.
-    """
-    ids = neighbours.select("station_id", F.col("neighbours.neighbour_id").alias("neighbour_ids"))
-    asked = lookup(series, ids, ["station_id"]).select(
-        *series.columns, F.explode("neighbour_ids").alias("neighbour_id")
-    )
-    theirs = series.select(
-        F.col("station_id").alias("neighbour_id"), *period, F.col(value).alias("their_value")
+    blocks = materialize(day_blocks(daily.where(F.col("tmax").isNotNull()), ["tmax"]))
+    with_highs = stations_with_rows(stations, blocks)
+    nearest = nearest_stations(with_highs, with_highs, count, radius_m)
+    ids = materialize(nearest.select("station_id", F.col("neighbours.neighbour_id").alias("ids")))
+
+    # Highs travel to the stations that ask for them a block of days at a time.
+    asking = lookup(blocks, ids, ["station_id"]).withColumn("neighbour_id", F.explode("ids"))
+    theirs = blocks.selectExpr("block", "station_id AS neighbour_id", "tmax AS their_tmax")
+    gathered = (
+        asking.join(theirs, ["block", "neighbour_id"])
+        .groupBy("block", "station_id", "days", "tmax")
+        .agg(F.collect_list("their_tmax").alias("around"))
     )
-    return (
-        asked.join(theirs, ["neighbour_id", *period])
-        .groupBy(*series.columns)
-        .agg(
-            F.count("*").cast("int").alias("neighbour_count"),
-            F.median("their_value").alias("neighbour_median"),
-        )
+    highs = [F.get("around", number)[F.col("slot")] for number in range(count)]
+    days = unpack_days(gathered).select(
+        *STATION_DAY,
+        F.col("tmax")[F.col("slot")].alias("tmax"),
+        sum(high.isNotNull().cast("int") for high in highs).alias("neighbour_count"),
+        F.sort_array(F.array(*highs), asc=False).alias("nulls_last"),
     )
+    median = median_of_sorted(F.col("nulls_last"), F.col("neighbour_count"))
+    far_off = F.abs(F.col("tmax") - median) > tolerance
+    outliers = days.where((F.col("neighbour_count") >= min_neighbours) & far_off)
+    return outliers.withColumn("neighbour_median", median).drop("nulls_last")
 
 
 def stations_with_rows(stations: DataFrame, rows: DataFrame) -> DataFrame:

@@ -7,14 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.sources.scratch import materialize
+
 SALTS = 8
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _COPIES_PER_CHUNK = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def measured(dimension: DataFrame) -> DataFrame:
+    """Save a dimension that seems too large to broadcast, so that its true size is known.
+
+    The estimate ignores filters and aggregates. Finding out is far cheaper than shuffling the facts.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension)
 
 
 def lookup(
@@ -49,6 +60,12 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
 
 
+def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Spread a table that a scan would read with fewer tasks than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *by) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its positive column ``times`` says, adding ``copy_no`` from 1.
 
@@ -67,3 +84,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataF
     others = [name for name in rows.columns if name not in key]
     last = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_last"))
     return last.select([name if name in key else f"_last.{name}" for name in rows.columns])
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import utc_now
 from stationflow.functions.measures import failed_quality_check
+from stationflow.operators.constraints import mark_orphans
 from stationflow.operators.merge import apply_changes, pivot_elements
-from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import Scratch
 from stationflow.sources.store import Store, Version, with_defaults
 from stationflow.tables import DAILY, ELEMENTS, HELD_READINGS, STAGED, STATIONS
@@ -36,7 +36,7 @@ def merge_staged(
     """
     with store.transaction() as draft:
         staged = draft.read(STAGED)
-        if not draft.folders(STAGED):
+        if staged.isEmpty():
             return staged
         readings = hold_back(draft, staged, screen=screen)
         if screen:
@@ -48,33 +48,39 @@ def merge_staged(
 
 def hold_back(draft: Version, readings: DataFrame, *, screen: bool = False) -> DataFrame:
     """Write the readings that may not be merged to ``held_readings``, and return the others."""
-    known = draft.read(STATIONS).select("station_id", F.lit(True).alias("known"))
-    reason = F.when(F.col("known").isNull(), "unknown_station")
+    reason = F.when(F.col("orphan"), "unknown_station")
     if screen:
         reason = reason.when(failed_quality_check(), "failed_quality_check")
-    judged = lookup(readings, known, ["station_id"], "left").withColumn("reason", reason)
+    judged = mark_orphans(readings, draft.read(STATIONS)).withColumn("reason", reason)
     draft.append(HELD_READINGS, judged.where(F.col("reason").isNotNull()))
     return judged.where(F.col("reason").isNull()).select(*readings.columns)
 
 
 def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> None:
-    """Apply readings to the daily table, reading and rewriting only the years that they touch."""
+    """Apply readings of known stations to the daily table."""
     with Scratch(draft.spark) as scratch:
-        # Each change notes its task and its place there. Saved, these give every new row a unique
-        # id that a retried task can't alter, without a global sort.
-        numbering = {
-            "task": F.spark_partition_id(),
-            "place": F.monotonically_increasing_id() % 2**_PLACE_BITS,
-        }
-        changes = scratch.save(pivot_elements(readings).withColumns(numbering))
-        years, tasks, places = changes.agg(
-            F.collect_set(F.year("obs_date")), F.max("task") + 1, F.max("place") + 1
-        ).first()
-        if not years:
-            return
-        last_id = draft.last_serial(DAILY)
-        new_id = F.col("place") * tasks + F.col("task") + (last_id + 1)
-        numbered = with_defaults(changes.withColumn(DAILY.serial, new_id), draft.definition(DAILY))
-        merged = apply_changes(draft.read(DAILY, years), numbered, run_time)
-        draft.replace(DAILY, merged, years, last_serial=last_id + tasks * places)
+        merge_changes(draft, save_changes(scratch, pivot_elements(readings)), run_time)
+
+
+def save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
+    """Save pivoted changes, each with the task that wrote it and its place there.
+
+    Those give every new row a unique id without a global sort, and a retry can no longer alter them.
+    """
+    place = F.monotonically_increasing_id() % 2**_PLACE_BITS
+    return scratch.save(changes.withColumns({"task": F.spark_partition_id(), "place": place}))
+
+
+def merge_changes(draft: Version, changes: DataFrame, run_time: datetime) -> None:
+    """Apply saved changes, reading and rewriting only the years that they touch."""
+    years, tasks, places = changes.agg(
+        F.collect_set(F.year("obs_date")), F.max("task") + 1, F.max("place") + 1
+    ).first()
+    if not years:
+        return
+    last_id = draft.last_serial(DAILY)
+    new_id = F.col("task").cast("bigint") * places + F.col("place") + (last_id + 1)
+    numbered = with_defaults(changes.withColumn(DAILY.serial, new_id), draft.definition(DAILY))
+    merged = apply_changes(draft.read(DAILY, years), numbered, run_time)
+    draft.replace(DAILY, merged, years, last_serial=last_id + tasks * places)
     log.info("merged into %d years from %d to %d", len(years), min(years), max(years))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import lines, links
+from stationflow.operators.skew import spread_if_small
 from stationflow.operators.staging import summarise_by_year
 from stationflow.plans import load
 from stationflow.plans.load import OnFault
@@ -244,4 +245,5 @@ def load_from_index(
 
 
 def _lines_of_archives(data: Dataset, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    return data.read(ARCHIVE_LINES).where(archives.is_archive(F.col("file_name"), prefixes))
+    picked = data.read(ARCHIVE_LINES).where(archives.is_archive(F.col("file_name"), prefixes))
+    return spread_if_small(picked, "line_no")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.operators import forecasts, reports
+from stationflow.operators.skew import spread_if_small
 from stationflow.queries.common import (
     DAY_HIGHS_SQL,
     FAHRENHEIT_COLUMNS_SQL,
@@ -94,7 +95,8 @@ COMPARE_WITH_TODAY_SQL = f"""
 
 def forecast_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's high in each raw forecast payload, or why it has none."""
-    highs = forecasts.with_forecast_high(Dataset(spark, data_dir).read(FORECASTS))
+    payloads = spread_if_small(Dataset(spark, data_dir).read(FORECASTS), "forecast_id")
+    highs = forecasts.with_forecast_high(payloads)
     return highs.select("forecast_id", "station_id", "forecast_date", "high_f", "status")
 
 

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ class Dataset:
         """Read a table with its declared schema, or only some years of it."""
         if self._version:
             return self._version.read(table, years)
-        rows = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        rows = self.spark.read.schema(table.ddl).parquet(self._snapshot_path(table))
         return rows if years is None else rows.where(in_years(table.year_of, years))
 
     def station_list(self, name: str) -> DataFrame:
@@ -46,17 +44,28 @@ class Dataset:
         )
         return reduce(DataFrame.unionByName, kinds)
 
-    def copy_to(self, store: Store, *tables: Table) -> Store:
-        """Replace the given tables of ``store`` with this folder's, writing them side by side."""
-        with store.transaction() as draft, ThreadPoolExecutor() as pool:
+    def copy_to(self, store: Store, *tables: Table) -> None:
+        """Replace the given tables of ``store`` with this folder's."""
+        with store.transaction() as draft:
             for table in tables:
-                draft.define(draft.definition(table))
-            in_thread = inheritable_thread_target(self.spark)
-            copies = [pool.submit(in_thread(draft.replace), one, self.read(one)) for one in tables]
-            for copy in copies:
-                copy.result()
-        return store
+                draft.replace(table, self.read(table))
 
     def working_copy(self, *tables: Table) -> Store:
-        """A new store in the shared scratch folder, on which a job can be tried safely."""
-        return self.copy_to(Store(self.spark, Scratch(self.spark).path), *tables)
+        """A new store in the shared scratch folder, on which a job can be tried safely.
+
+        Its tables are copied on write, so making it costs the same for any amount of data.
+        """
+        store = Store(self.spark, Scratch(self.spark).path)
+        with store.transaction() as draft:
+            for table in tables:
+                if not self._version:
+                    draft.clone(table, [self._snapshot_path(table)])
+                elif self._version.is_clone(table):
+                    draft.append(self._version.definition(table), self.read(table))
+                else:
+                    paths = [f"{self.folder}/{one}" for one in self._version.folders(table)]
+                    draft.clone(self._version.definition(table), paths)
+        return store
+
+    def _snapshot_path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"

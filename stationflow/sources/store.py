@@ -16,10 +16,12 @@ import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.dates import in_years
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
 from stationflow.tables import Table
@@ -111,11 +113,21 @@ class Version:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """Read a table, or only the folders of some years. One never written to is empty."""
-        ddl = self.definition(table).ddl
-        paths = [f"{self._root.path}/{folder}" for folder in self.folders(table, years)]
-        if not paths:
-            return literal_rows(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).parquet(*paths)
+        table = self.definition(table)
+        reader = self.spark.read.schema(table.ddl)
+        parts = []
+        if folders := self.folders(table, years):
+            parts.append(reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)))
+        if source := self._tables.get(table.name, {}).get("source"):
+            rows = reader.parquet(*source["paths"])
+            if source["replaced_years"]:
+                rows = rows.where(~in_years(table.year_of, source["replaced_years"]))
+            parts.append(rows if years is None else rows.where(in_years(table.year_of, years)))
+        return reduce(DataFrame.union, parts) if parts else literal_rows(self.spark, [], table.ddl)
+
+    def is_clone(self, table: Table) -> bool:
+        """Whether some of the table's rows still lie outside the store; see :meth:`clone`."""
+        return bool(self._tables.get(table.name, {}).get("source"))
 
     def last_serial(self, table: Table) -> int:
         """The highest row number given out. Scans the table only if no writer has recorded it."""
@@ -133,7 +145,15 @@ class Version:
 
     def clear(self, table: Table) -> None:
         """Remove all rows. Row numbers carry on from where they were."""
-        self._entry(table)["folders"] = []
+        self._entry(table).update(folders=[], source=None)
+
+    def clone(self, table: Table, paths: list[str]) -> None:
+        """Start a table as a copy of Parquet data elsewhere, which is read but never changed.
+
+        The copy is made on write: only the years that a job replaces get files of their own.
+        """
+        self.drop(table)
+        self._entry(table)["source"] = {"paths": paths, "replaced_years": []} if paths else None
 
     def append(self, table: Table, rows: DataFrame, last_serial: int | None = None) -> None:
         self._write(table, rows, self.folders(table), last_serial)
@@ -149,6 +169,11 @@ class Version:
         replaced = set(self.folders(table, years))
         kept = [folder for folder in self.folders(table) if folder not in replaced]
         self._write(table, rows, kept, last_serial)
+        entry = self._entry(table)
+        if years is None:
+            entry["source"] = None
+        elif source := entry.get("source"):
+            source["replaced_years"] = sorted({*source["replaced_years"], *years})
 
     def _entry(self, table: Table) -> dict:
         if table.name not in self._tables:

@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.dates import utc_now
 from stationflow.operators import arrivals
-from stationflow.plans.merge import hold_back, merge_readings
-from stationflow.sources.scratch import Scratch
+from stationflow.operators.merge import pivot_newer_elements
+from stationflow.plans.merge import hold_back, merge_changes, save_changes
+from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.store import Store, Version, years_in
 from stationflow.streaming.runner import Feed, start_stream
 from stationflow.tables import (
     ARRIVAL_COUNTS,
     ARRIVED_ELEMENTS,
-    KEY,
     RECORD_ALERTS,
     STAGED,
     STREAMED_CELLS,
@@ -39,23 +39,12 @@ def merge_stream(
     """
 
     def merge(draft: Version, batch: DataFrame) -> None:
-        readings = hold_back(draft, batch)
         years = years_in(batch, "obs_date")
-        seen = draft.read(STREAMED_CELLS, years).withColumnRenamed("seq", "seen_seq")
-        both = readings.unionByName(seen, allowMissingColumns=True)
+        seen = draft.read(STREAMED_CELLS, years)
         with Scratch(draft.spark) as scratch:
-            cells = scratch.save(
-                both.groupBy(*KEY, "element").agg(
-                    F.max("seen_seq").alias("seen_seq"),
-                    F.max("seq").alias("seq"),
-                    F.max_by("value", "seq").alias("value"),
-                )
-            )
-            is_news = F.col("seen_seq").isNull() | (F.col("seq") > F.col("seen_seq"))
-            merge_readings(draft, cells.where(is_news), clock())
-            draft.replace(
-                STREAMED_CELLS, cells.withColumn("seq", F.greatest("seq", "seen_seq")), years
-            )
+            keys = save_changes(scratch, pivot_newer_elements(hold_back(draft, batch), seen))
+            merge_changes(draft, keys.where("sent"), clock())
+            draft.replace(STREAMED_CELLS, keys, years)
 
     return start_stream(feed.rows(store.spark, STAGED), feed, store, merge)
 
@@ -95,10 +84,11 @@ def alert_on_records(
 ) -> StreamingQuery:
     """Append to ``record_alerts`` each sound high that beats its calendar day's stored record.
 
-    Records come from ``daily`` as given; streamed readings don't join the history.
+    The history is prepared once, from ``daily`` as given; streamed readings don't join it.
     """
+    histories = materialize(arrivals.calendar_histories(daily, min_years))
 
     def alert(draft: Version, batch: DataFrame) -> None:
-        draft.append(RECORD_ALERTS, arrivals.record_highs(batch, daily, min_years))
+        draft.append(RECORD_ALERTS, arrivals.record_highs(batch, histories, min_years))
 
     return start_stream(feed.rows(store.spark, STAGED), feed, store, alert)

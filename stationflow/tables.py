@@ -186,7 +186,9 @@ ARCHIVED_READINGS = Table(
 # What streams and models maintain.
 
 STREAMED_CELLS = Table(
-    "streamed_cells", {**_KEY_COLUMNS, "element": "string", "seq": "bigint"}, year_of="obs_date"
+    "streamed_cells",
+    {**_KEY_COLUMNS, **{f"{measure}_seq": "bigint" for measure in MEASURES}},
+    year_of="obs_date",
 )
 
 ARRIVED_ELEMENTS = Table(
