@@ -50,7 +50,9 @@ _STREAMS = {
     "readings": readings.merge_stream,
     "missing-elements": readings.track_missing_elements,
     "arrivals": readings.monitor_arrivals,
-    "records": lambda feed, store: readings.alert_on_records(feed, store.read(tables.DAILY), store),
+    "records": lambda feed, store: readings.alert_on_records(
+        feed, readings.prepare_records(store.read(tables.DAILY)), store
+    ),
     "forecasts": track_forecasts,
 }
 

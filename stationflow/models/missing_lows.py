@@ -14,6 +14,7 @@ from stationflow.models.evaluation import Estimates, evaluate
 from stationflow.models.linear import fit_regression
 from stationflow.operators.catalogue import with_station
 from stationflow.operators.days import by_date, trailing_mean
+from stationflow.operators.skew import balanced_join
 from stationflow.sources.scratch import materialize
 from stationflow.tables import STATION_DAY
 
@@ -43,11 +44,9 @@ def estimate_missing_lows(daily: DataFrame, stations: DataFrame, test_from: date
     before_test = F.col("obs_date") < date_literal(test_from)
     days = with_station(_day_context(daily), stations, "elevation", how="left")
     features = _features()
-    rows = materialize(
-        daily.where(F.col("tmax").isNotNull())
-        .join(days, list(STATION_DAY))
-        .select(*_OUTPUT, "needs_low", *(value.alias(name) for name, value in features.items()))
-    )
+    highs = daily.where(F.col("tmax").isNotNull()).select(*_OUTPUT)
+    described = balanced_join(highs, days, ["obs_date", "station_id"]).withColumns(features)
+    rows = materialize(described.select(*_OUTPUT, "needs_low", *features))
 
     high, low = F.col("tmax").cast("double"), F.col("tmin")
     is_training = before_test & low.isNotNull()

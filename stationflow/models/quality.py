@@ -13,6 +13,7 @@ from stationflow.functions.dates import date_literal
 from stationflow.functions.measures import failed_quality_check
 from stationflow.models.evaluation import ranking_quality
 from stationflow.models.linear import fit_probability
+from stationflow.operators.skew import balanced_join
 from stationflow.sources.scratch import materialize
 from stationflow.tables import ELEMENTS, STATION_DAY
 
@@ -47,8 +48,7 @@ def predict_quality_failures(readings: DataFrame, test_from: date) -> Suspects:
     usable = readings.where(F.col("element").isin(*ELEMENTS) & F.col("value").isNotNull())
     is_temperature = F.col("element").isin(*_TEMPERATURES)
     weekly = usable.where(is_temperature).withColumn("week", F.floor(F.unix_date("obs_date") / 7))
-    # Saved, the weekly table has a known size and a shuffle of its own, so a hot week can be split.
-    temperatures = weekly.join(materialize(_usual_temperatures(weekly)), _WEEK)
+    temperatures = balanced_join(weekly, materialize(_usual_temperatures(weekly)), _WEEK)
     features = _features()
     rows = temperatures.unionByName(usable.where(~is_temperature), allowMissingColumns=True).select(
         *_OUTPUT,

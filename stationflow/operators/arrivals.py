@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.measures import failed_quality_check
 from stationflow.operators.days import day_highs
+from stationflow.operators.skew import balanced_join
 from stationflow.tables import ELEMENTS, STATION_DAY
 
 
@@ -59,7 +60,7 @@ def record_highs(readings: DataFrame, histories: DataFrame, min_years: int = 3)
     incoming = readings.where(sound).select("seq", *STATION_DAY, "value", _calendar_day())
     earlier = F.filter("highs", lambda high: high["obs_date"] < F.col("obs_date"))
     return (
-        incoming.join(histories, ["calendar_day", "station_id"])
+        balanced_join(incoming, histories, ["calendar_day", "station_id"])
         .select(
             "seq",
             *STATION_DAY,

@@ -4,8 +4,8 @@ A station may have any number of rows for a date, but after this step it has no
 calendar has days. Windows and lists per station are therefore bounded however much it sends.
 
 Most days have a single row, so grouping by date would shuffle the whole table. Rows are grouped by
-blocks of consecutive days instead, with a slot for each day. That shuffles a fraction of the rows,
-and neighbouring days stay in one task for the next aggregate to combine.
+blocks of consecutive days instead, with a slot for each day. The far fewer blocks are then brought
+together by station and unpacked, so that windows and aggregates per station need no more shuffles.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ _BLOCK_DAYS = 1 << _BLOCK_BITS
 
 def day_extremes(daily: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each station-day's smallest ``tmin`` and its largest value of the other measures."""
-    days = unpack_days(day_blocks(daily, measures))
+    days = unpack_days(day_blocks(daily, measures).repartition("station_id"))
     return days.selectExpr(*STATION_DAY, *(f"{name}[slot] AS {name}" for name in measures))
 
 

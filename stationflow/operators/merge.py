@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import stamp
 from stationflow.operators.days import days_present, has_day, with_block
-from stationflow.operators.skew import keep_last
+from stationflow.operators.skew import balanced_join, keep_last
 from stationflow.tables import KEY, MEASURE_OF_ELEMENT, MEASURES
 
-# Joins use a stand-in for a missing time, outside the range of any int. Plain equality then matches
-# missing times, and a join can reuse the shuffle of an aggregate on the same key.
+# Joins use a stand-in for a missing time, outside the range of any int, so that such times match.
 _NO_TIME = -(2**31) - 1
 
 # The date comes first because sorts compare numbers much faster than ids with a common prefix.
@@ -67,7 +66,7 @@ def join_on_key(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, matching missing times with each other."""
     right = _with_time(per_key).drop("obs_minute")
-    return _with_time(rows).join(right, [*_JOIN_KEY, *also_on], how).drop("_time")
+    return balanced_join(_with_time(rows), right, [*_JOIN_KEY, *also_on], how).drop("_time")
 
 
 def unseen_keys(changes: DataFrame, daily: DataFrame) -> DataFrame:

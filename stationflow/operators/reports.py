@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,19 +12,34 @@ from stationflow.functions.dates import calendar_day, on_calendar_day
 from stationflow.functions.measures import fahrenheit, has_both_temperatures, mean_fahrenheit
 from stationflow.operators.catalogue import with_station
 from stationflow.operators.merge import join_on_key
-from stationflow.operators.skew import repeat_rows
+from stationflow.operators.skew import measured, repeat_rows
 from stationflow.tables import KEY
 
 
-def temperature_report(daily: DataFrame, stations: DataFrame, state: str) -> DataFrame:
+def temperature_report(
+    daily: DataFrame, stations: DataFrame, state: str, also: Sequence[str] = ()
+) -> DataFrame:
     """The high, low and mean of each stored row of a state's stations, by station and date.
 
     Only rows with both temperatures count; a high and a low in different rows are never paired.
-    Repeated rows and absurd values are reported as they are stored.
+    Repeated rows and absurd values are reported as they are stored. ``also`` names further columns
+    of ``daily`` to show.
     """
-    rows = daily.where(has_both_temperatures()).select("daily_id", *KEY, "tmax", "tmin")
+    tmax, tmin = F.col("tmax"), F.col("tmin")
+    rows = daily.where(has_both_temperatures()).select("daily_id", *KEY, tmax, tmin, *also)
     in_state = with_station(rows, stations.where(F.col("state") == state), "name", "state")
-    return _in_report_order(in_state).select(*_report_columns())
+    # The row id comes last so that the sort can divide even a much repeated day among tasks.
+    return in_state.orderBy("station_id", "obs_date", "daily_id").select(
+        "station_id",
+        "name",
+        "state",
+        "obs_date",
+        "obs_minute",
+        fahrenheit(tmax).alias("tmax_f"),
+        fahrenheit(tmin).alias("tmin_f"),
+        mean_fahrenheit(tmax, tmin).alias("tavg_f"),
+        *also,
+    )
 
 
 def same_day_history(
@@ -35,14 +50,21 @@ def same_day_history(
     day: int | None = None,
     exclude: Collection[str] = (),
     run_date: date | None = None,
+    merged_readings: DataFrame | None = None,
 ) -> DataFrame:
     """The temperature report for one calendar day of all years, less the excluded stations.
 
-    ``month`` and ``day`` default to those of ``run_date``, which defaults to today.
+    ``month`` and ``day`` default to those of ``run_date``, which defaults to today. Given the
+    readings of the last merge, ``refreshed`` says whether they had a high or a low for a row's key.
     """
     same_day = on_calendar_day("obs_date", *calendar_day(month, day, run_date))
-    kept = ~F.col("station_id").isin(list(exclude))
-    return temperature_report(daily.where(same_day & kept), stations, state)
+    rows = daily.where(same_day & ~F.col("station_id").isin(list(exclude)))
+    if merged_readings is None:
+        return temperature_report(rows, stations, state)
+    temperatures = merged_readings.where(same_day & F.col("element").isin("TMAX", "TMIN"))
+    keys = temperatures.select(*KEY).distinct().withColumn("refreshed", F.lit(True))
+    marked = join_on_key(rows, measured(keys), "left").fillna({"refreshed": False})
+    return temperature_report(marked, stations, state, also=["refreshed"])
 
 
 def with_mean_temperature(daily: DataFrame) -> DataFrame:
@@ -50,14 +72,6 @@ def with_mean_temperature(daily: DataFrame) -> DataFrame:
     return daily.withColumn("tavg_f", mean_fahrenheit(F.col("tmax"), F.col("tmin")))
 
 
-def mark_refreshed(report: DataFrame, merged_readings: DataFrame) -> DataFrame:
-    """Add ``refreshed``: whether the last merge brought a high or a low for the row's key."""
-    temperatures = merged_readings.where(F.col("element").isin("TMAX", "TMIN"))
-    keys = temperatures.select(*KEY).distinct().withColumn("refreshed", F.lit(True))
-    marked = join_on_key(report, keys, "left").fillna({"refreshed": False})
-    return marked.select(*report.columns, "refreshed").orderBy(*KEY, "tmax_f", "tmin_f")
-
-
 def station_series(history: DataFrame) -> DataFrame:
     """One line of a chart per station: its highs, numbered by date and then by value.
 
@@ -93,22 +107,3 @@ def compare_with_today(
         .select("station_id", "point_no", "obs_date", F.inline(lines))
         .select("series", "station_id", "point_no", "label", "obs_date", "tmax_f")
     )
-
-
-def _in_report_order(rows: DataFrame) -> DataFrame:
-    """The row id comes last so that the sort can divide even a much repeated day among tasks."""
-    return rows.orderBy("station_id", "obs_date", "daily_id")
-
-
-def _report_columns() -> list[Column | str]:
-    tmax, tmin = F.col("tmax"), F.col("tmin")
-    return [
-        "station_id",
-        "name",
-        "state",
-        "obs_date",
-        "obs_minute",
-        fahrenheit(tmax).alias("tmax_f"),
-        fahrenheit(tmin).alias("tmin_f"),
-        mean_fahrenheit(tmax, tmin).alias("tavg_f"),
-    ]

@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
 
-SALTS = 8
+_LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
+_LOOKUP_SALTS = 8
+_SAMPLE_SHARE = 0.01
+_HOT_KEYS_SOUGHT = 100
+_FEWEST_HOT_ROWS = 10_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _COPIES_PER_CHUNK = 10_000
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks the session expects a stage to be divided."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -38,16 +49,27 @@ def lookup(
     sides and lets no later step rely on it, which adaptive execution needs to split what is still
     too large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup can't be a {how!r} join")
     if fits_broadcast(dimension):
-        joined = facts.join(F.broadcast(dimension), list(on), how)
-    else:
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
-    added = [name for name in joined.columns if name not in facts.columns]
-    return joined.select(*facts.columns, *added)
+        return _join(facts, F.broadcast(dimension), on, how)
+    return _salted_join(facts, dimension, on, how, F.lit(_LOOKUP_SALTS))
+
+
+def balanced_join(
+    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, where ``per_key`` may be as large as ``rows`` and is too big to multiply.
+
+    A first pass over the keys of ``rows`` finds those that would overfill a task. Only they are
+    salted, over all tasks. That pass decides where rows go, never which rows come out. It is run
+    at once, so ``rows`` should be a stored table or cheap to compute.
+    """
+    if fits_broadcast(per_key):
+        return _join(rows, F.broadcast(per_key), on, how)
+    key, tasks = F.xxhash64(*on), task_count(rows)
+    hot = [] if fits_broadcast(rows) else _hot_values(rows, key, tasks)
+    if not hot:
+        return _join(rows, per_key, on, how)
+    return _salted_join(rows, per_key, on, how, F.when(key.isin(hot), tasks).otherwise(1))
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -55,9 +77,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 
     The number of partitions is explicit, or adaptive execution would gather them up again.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *by)
+    return rows.repartition(task_count(rows), *by)
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -86,5 +106,30 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataF
     return last.select([name if name in key else f"_last.{name}" for name in rows.columns])
 
 
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on equal columns, keeping the left side's in their order."""
+    if how not in _LEFT_JOINS:
+        raise ValueError(f"how must be one of {_LEFT_JOINS}, not {how!r}")
+    joined = left.join(right, list(on), how)
+    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(left.columns + joined.columns)))
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, salts: Column
+) -> DataFrame:
+    """Give each left row one of its key's ``salts``, by content so that a retry gives the same."""
+    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, key: Column, tasks: int) -> list[int]:
+    """The most frequent values of ``key`` that have over half a task's fair share of the rows."""
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    total, top = sample.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS_SOUGHT})").first()
+    limit = max(total / tasks / 2, _FEWEST_HOT_ROWS * _SAMPLE_SHARE)
+    return [value for value, count in top if count > limit]
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

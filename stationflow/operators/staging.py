@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import date_literal
 from stationflow.functions.measures import failed_quality_check
 from stationflow.operators.merge import join_on_key
-from stationflow.operators.skew import lookup, repeat_rows
+from stationflow.operators.skew import lookup, measured, repeat_rows
 from stationflow.tables import ELEMENTS, FLAGS, KEY, STATION_DAY
 
 
@@ -94,6 +94,7 @@ def source_scorecard(readings: DataFrame, flag_codes: DataFrame) -> DataFrame:
     A reading is superseded if any source sent its key and element later, and corrected if the last
     such reading has another value. Only the cells that were sent more than once are joined back.
     """
+    readings = readings.select("seq", *KEY, "element", "value", "qflag", "sflag")
     resent = (
         readings.groupBy(*KEY, "element")
         .agg(
@@ -110,7 +111,7 @@ def source_scorecard(readings: DataFrame, flag_codes: DataFrame) -> DataFrame:
         "corrected_count": superseded & ~F.col("value").eqNullSafe(F.col("last_value")),
     }
     scores = (
-        join_on_key(readings, resent, "left", also_on=["element"])
+        join_on_key(readings, measured(resent), "left", also_on=["element"])
         .groupBy("sflag", "station_id")
         .agg(F.count("*").alias("rows"), *(F.count_if(c).alias(n) for n, c in counts.items()))
         .groupBy("sflag")

@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.functions.dates import on_calendar_day
 from stationflow.operators import merge, reports
 from stationflow.operators.constraints import of_known_stations
 from stationflow.operators.coverage import health_checks
@@ -210,10 +209,10 @@ def refresh_same_day_history(
     """The daily routine: merge what is staged, then report the run's calendar day across years."""
     store = Dataset(spark, data_dir).working_copy(STAGED, DAILY, STATIONS)
     merged = merge_staged(store, run_time)
-    month, day = run_time.month, run_time.day
     daily, stations = store.read(DAILY), store.read(STATIONS)
-    history = reports.same_day_history(daily, stations, state, month, day, exclude)
-    return reports.mark_refreshed(history, merged.where(on_calendar_day("obs_date", month, day)))
+    return reports.same_day_history(
+        daily, stations, state, exclude=exclude, run_date=run_time.date(), merged_readings=merged
+    )
 
 
 REFRESH_SAME_DAY_HISTORY_SQL = f"""

@@ -104,8 +104,8 @@ STREAM_ARRIVAL_MONITOR_SQL = """
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each incoming high that beats the station's record for that calendar day."""
     data = Dataset(spark, data_dir)
-    store, daily = data.working_copy(), data.read(DAILY)
-    replay_rows(data.read(STAGED), "seq", lambda feed: readings.alert_on_records(feed, daily, store))
+    store, past = data.working_copy(), readings.prepare_records(data.read(DAILY))
+    replay_rows(data.read(STAGED), "seq", lambda feed: readings.alert_on_records(feed, past, store))
     return store.read(RECORD_ALERTS)
 
 

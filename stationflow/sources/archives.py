@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators.skew import lookup, spread
+from stationflow.operators.skew import lookup, spread, task_count
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
@@ -23,10 +23,10 @@ ARCHIVE_SUFFIX = ".gz"
 # Only a line feed ends a line, so that a rejected line is reported exactly as it was sent.
 LINE_END = "\n"
 
-# A gzip file can only be unpacked by one task. Above this size, that task does nothing else and
-# hands the lines on, in runs of _SPREAD_LINES, for the whole cluster to parse.
-LARGE_ARCHIVE_BYTES = 64 << 20
-_SPREAD_LINES = 50_000
+# A gzip file can only be unpacked by one task. If one is above this size and would hold the others
+# up, the tasks hand their lines on, in runs of _SPREAD_LINES, for the whole cluster to parse.
+LARGE_ARCHIVE_BYTES = 2 << 20
+_SPREAD_LINES = 20_000
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,8 @@ def scan_archives(spark: SparkSession, folder: str, files: Sequence[str]) -> Dat
         return literal_rows(spark, [], ddl)
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in files]
     lines = with_position(with_origin(spark.read.text(paths, lineSep=LINE_END)))
-    sizes = Folder(spark, folder).file_sizes()
-    if max(sizes[name] for name in files) <= LARGE_ARCHIVE_BYTES:
+    sizes = list(map(Folder(spark, folder).file_sizes().get, files))
+    if max(sizes) <= max(LARGE_ARCHIVE_BYTES, 2 * sum(sizes) / task_count(lines)):
         return lines
     return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))
 
@@ -142,6 +142,7 @@ def pack_archives(lines: DataFrame) -> Scratch:
                 .select("file_name", "line")
                 .write.partitionBy("file_name")
                 .option("maxRecordsPerFile", 0)
+                .option("zlib.compress.level", "BEST_SPEED")
                 .text(parts.path, compression=codec, lineSep=LINE_END)
             )
             for name in parts.subfolders():

@@ -79,14 +79,18 @@ def monitor_arrivals(feed: Feed, store: Store, late_after_days: int = 30) -> Str
     return start_stream(counts, feed, store, publish, output_mode="complete")
 
 
+def prepare_records(daily: DataFrame, min_years: int = 3) -> DataFrame:
+    """Save the history that :func:`alert_on_records` compares with, so that no batch rebuilds it."""
+    return materialize(arrivals.calendar_histories(daily, min_years))
+
+
 def alert_on_records(
-    feed: Feed, daily: DataFrame, store: Store, min_years: int = 3
+    feed: Feed, histories: DataFrame, store: Store, min_years: int = 3
 ) -> StreamingQuery:
     """Append to ``record_alerts`` each sound high that beats its calendar day's stored record.
 
-    The history is prepared once, from ``daily`` as given; streamed readings don't join it.
+    ``histories`` comes from :func:`prepare_records`. Streamed readings don't join it.
     """
-    histories = materialize(arrivals.calendar_histories(daily, min_years))
 
     def alert(draft: Version, batch: DataFrame) -> None:
         draft.append(RECORD_ALERTS, arrivals.record_highs(batch, histories, min_years))

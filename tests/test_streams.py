@@ -130,11 +130,11 @@ def test_a_crash_counts_no_arrival_twice(store, feed, crash_then_restart):
 def test_a_crash_repeats_no_alert(spark, store, feed, crash_then_restart):
     highs = {2007: 10, 2008: 30, 2009: 20, 2010: 90, 2011: 90}
     stored = ({"obs_date": DAY.replace(year=year), "tmax": high} for year, high in highs.items())
-    daily = build.daily(spark, *stored)
+    past = readings.prepare_records(build.daily(spark, *stored))
     deliver(feed, {"seq": 1, "value": 40}, {"seq": 2, "value": 30})
     deliver(feed, {"seq": 3, "value": 31}, {"seq": 4, "value": 99, "qflag": "X"})
     deliver(feed, {"seq": 5, "value": 99, "obs_date": DAY.replace(year=2009)})
-    crash_then_restart(lambda: readings.alert_on_records(feed, daily, store))
+    crash_then_restart(lambda: readings.alert_on_records(feed, past, store))
     alerts = rows_of(store.read(RECORD_ALERTS), "seq", "record_tmax", "year_count")
     assert alerts == [(1, 30, 3), (3, 30, 3)]
 
