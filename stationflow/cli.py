@@ -130,6 +130,12 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     log.info("%d keys repaired", repair.repair_duplicate_keys(_store(spark, args)).count())
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only earlier versions of the store need. Nothing is removed."""
+    for folder in _store(spark, args).unused_folders():
+        print(folder)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load archives as they arrive in a folder."""
     watch_archives(_feed(args), _stations(spark, args), _store(spark, args)).awaitTermination()
@@ -244,6 +250,7 @@ def _parser() -> ArgumentParser:
     sub = command("merge", _merge)
     sub.add_argument("--screen", action="store_true", help="hold back failed readings")
     command("repair", _repair)
+    command("unused", _unused)
     command("watch", _watch, folder, stations, feed)
     command("stream", _stream, folder, feed).add_argument("job", choices=_STREAMS)
     command("sql", _sql, output).add_argument("statement")

@@ -49,12 +49,14 @@ def on_calendar_day(column: str, month: int, day: int) -> Column:
 
 
 def in_years(column: str, years: Collection[int]) -> Column:
-    """True within the given years. The date range around them can be pushed to a Parquet scan."""
-    if not years:
-        return F.lit(False)
-    first, last = f"make_date({min(years)}, 1, 1)", f"make_date({max(years)}, 12, 31)"
-    listed = ", ".join(f"{year:d}" for year in years)
-    return F.expr(f"`{column}` BETWEEN {first} AND {last} AND year(`{column}`) IN ({listed})")
+    """True within the given years; written as date ranges, which a Parquet scan can skip by."""
+    firsts = sorted({year for year in years if year - 1 not in years})
+    lasts = sorted({year for year in years if year + 1 not in years})
+    ranges = (
+        f"`{column}` BETWEEN make_date({first:d}, 1, 1) AND make_date({last:d}, 12, 31)"
+        for first, last in zip(firsts, lasts)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def year_angle(column: str) -> Column:

@@ -7,8 +7,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.operators.skew import fits_broadcast, lookup
+from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import materialize
+from stationflow.sources.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.sources.scratch import materialize
+from stationflow.sources.sizes import estimated_bytes, fits_broadcast, task_count
 
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 _LOOKUP_SALTS = 8
@@ -18,19 +19,6 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 _COPIES_PER_CHUNK = 10_000
 
 
-def task_count(rows: DataFrame) -> int:
-    """Over how many tasks the session expects a stage to be divided."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
-
-
 def measured(dimension: DataFrame) -> DataFrame:
     """Save a dimension that seems too large to broadcast, so that its true size is known.
 
@@ -83,7 +71,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Spread a table that a scan would read with fewer tasks than there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, *by) if _estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return spread(rows, *by) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -129,7 +117,3 @@ def _hot_values(rows: DataFrame, key: Column, tasks: int) -> list[int]:
     total, top = sample.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS_SOUGHT})").first()
     limit = max(total / tasks / 2, _FEWEST_HOT_ROWS * _SAMPLE_SHARE)
     return [value for value, count in top if count > limit]
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

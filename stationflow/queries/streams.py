@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.queries.common import (
@@ -53,7 +55,8 @@ def stream_merge_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge readings that stream in out of order; return the final keys and measures."""
     data = Dataset(spark, data_dir)
     store = data.working_copy(DAILY, STATIONS)
-    replay_rows(data.read(STAGED), "seq", lambda feed: readings.merge_stream(feed, store))
+    start = partial(readings.merge_stream, store=store)
+    replay_rows(data.read(STAGED), "seq", start, deliveries=3)
     return store.read(DAILY).select(*KEY, *MEASURES)
 
 

@@ -13,10 +13,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators.skew import lookup, spread, task_count
+from stationflow.operators.skew import lookup, spread
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
+from stationflow.sources.sizes import task_count
 
 ARCHIVE_SUFFIX = ".gz"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +14,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -63,6 +62,14 @@ class Folder:
             stream.close()
         self.move(draft, self, name)
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _fs(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

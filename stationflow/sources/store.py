@@ -5,8 +5,8 @@ folders and then publishes one small JSON file that lists the current folders of
 that stops early has published nothing, and a reader never sees half a merge. Nothing is deleted.
 
     <root>/_commits/0000000007.json
-    <root>/daily_weather/<write id>/obs_year=2010/part-*.parquet
-    <root>/stations/<write id>/part-*.parquet
+    <root>/daily_weather/write-<id>/obs_year=2010/part-*.parquet
+    <root>/stations/write-<id>/part-*.parquet
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,14 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import in_years
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
+from stationflow.sources.sizes import input_bytes, task_count
 from stationflow.tables import Table
 
+Years = Collection[int] | None
+
 _YEAR = "obs_year"
+_FILE_BYTES = 64 << 20
+_ASSUMED_YEARS = 50
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -44,28 +49,28 @@ class Store:
     def exists(self) -> bool:
         return self._commits.exists()
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+    def read(self, table: Table, years: Years = None) -> DataFrame:
         """The table as it is now; later changes to the store don't affect the result."""
         return self.current().read(table, years)
 
     def current(self) -> Version:
         """The last published state of all tables."""
-        commits = self._commits.data_files() if self.exists() else []
-        if not commits:
-            return Version(self.root, number=0, tables={}, counters={})
-        return Version(self.root, **json.loads(self._commits.read_text(commits[-1])))
+        version = Version(self.root)
+        if self.exists() and (commits := self._commits.data_files()):
+            version.load(self._commits.read_text(commits[-1]))
+        return version
 
     @contextmanager
     def transaction(self) -> Iterator[Version]:
         """Yield a draft of the next version, and publish it if the block ends without an error."""
         draft = self.current()
-        unchanged = draft.to_json()
+        unchanged = draft.dump()
         yield draft
-        if draft.to_json() == unchanged:
+        if draft.dump() == unchanged:
             return
         draft.number += 1
         try:
-            self._commits.publish_text(f"{draft.number:010d}.json", draft.to_json())
+            self._commits.publish_text(f"{draft.number:010d}.json", draft.dump())
         except FileExistsError as error:
             raise ConcurrentChangeError(f"{self.root.path} was changed by another job") from error
 
@@ -75,6 +80,34 @@ class Store:
         for table in version.tables():
             version.read(table).createOrReplaceTempView(table.name)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version doesn't list.
+
+        Their owner may remove them once no job is running and no reader holds an older version.
+        """
+        version = self.current()
+        used = {folder for table in version.tables() for folder in version.folders(table)}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for table in self.root.subfolders():
+            for write in (f"{table}/{name}" for name in (self.root / table).subfolders()):
+                if write in partly_used:
+                    unused += [f"{write}/{year}" for year in (self.root / write).subfolders()]
+                elif write.startswith(f"{table}/write-"):
+                    unused.append(write)
+        return [f"{self.root.path}/{folder}" for folder in unused if folder not in used]
+
+
+@dataclass
+class _Contents:
+    """Where a table's rows are: its own folders, and data that it was cloned from."""
+
+    definition: Table
+    folders: list[str] = field(default_factory=list)
+    cloned_paths: list[str] = field(default_factory=list)
+    replaced_years: list[int] = field(default_factory=list)
+    last_serial: int | None = None
+
 
 class Version:
     """One state of a store. Changes to it count only once a transaction publishes it.
@@ -82,28 +115,35 @@ class Version:
     ``counters`` holds the progress of loads and streams, so that it is published with the data.
     """
 
-    def __init__(self, root: Folder, number: int, tables: dict, counters: dict[str, int]):
+    def __init__(self, root: Folder):
         self.spark = root.spark
-        self.number = number
-        self.counters = counters
+        self.number = 0
+        self.counters: dict[str, int] = {}
         self._root = root
-        self._tables = tables
+        self._tables: dict[str, _Contents] = {}
 
-    def to_json(self) -> str:
-        state = {"number": self.number, "tables": self._tables, "counters": self.counters}
-        return json.dumps(state, indent=1)
+    def dump(self) -> str:
+        tables = [asdict(contents) for contents in self._tables.values()]
+        return json.dumps({"number": self.number, "counters": self.counters, "tables": tables})
+
+    def load(self, text: str) -> None:
+        state = json.loads(text)
+        self.number, self.counters = state["number"], state["counters"]
+        for contents in state["tables"]:
+            fields = contents.pop("definition")
+            table = Table(**{**fields, "order": tuple(fields["order"])})
+            self._tables[table.name] = _Contents(table, **contents)
 
     def tables(self) -> list[Table]:
-        stored = (entry["definition"] for entry in self._tables.values())
-        return [Table(**{**fields, "order": tuple(fields["order"])}) for fields in stored]
+        return [contents.definition for contents in self._tables.values()]
 
     def definition(self, table: Table) -> Table:
         """The table as stored, which migrations may have changed, or else as declared."""
-        return next((stored for stored in self.tables() if stored.name == table.name), table)
+        return self._contents(table).definition
 
-    def folders(self, table: Table, years: Collection[int] | None = None) -> list[str]:
+    def folders(self, table: Table, years: Years = None) -> list[str]:
         """The folders, relative to the root, that hold the table or some years of it."""
-        folders = self._tables.get(table.name, {}).get("folders", [])
+        folders = self._contents(table).folders
         if years is None:
             return list(folders)
         if not table.year_of:
@@ -111,92 +151,86 @@ class Version:
         endings = tuple(f"/{_YEAR}={year}" for year in years)
         return [folder for folder in folders if folder.endswith(endings)]
 
-    def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+    def is_clone(self, table: Table) -> bool:
+        """Whether some of the table's rows still lie outside the store; see :meth:`clone`."""
+        return bool(self._contents(table).cloned_paths)
+
+    def read(self, table: Table, years: Years = None) -> DataFrame:
         """Read a table, or only the folders of some years. One never written to is empty."""
-        table = self.definition(table)
-        reader = self.spark.read.schema(table.ddl)
+        contents = self._contents(table)
+        ddl = contents.definition.ddl
         parts = []
-        if folders := self.folders(table, years):
-            parts.append(reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)))
-        if source := self._tables.get(table.name, {}).get("source"):
-            rows = reader.parquet(*source["paths"])
-            if source["replaced_years"]:
-                rows = rows.where(~in_years(table.year_of, source["replaced_years"]))
+        if paths := [f"{self._root.path}/{folder}" for folder in self.folders(table, years)]:
+            parts.append(self.spark.read.schema(ddl).parquet(*paths))
+        all_replaced = years is not None and set(years) <= set(contents.replaced_years)
+        if contents.cloned_paths and not all_replaced:
+            rows = self.spark.read.schema(ddl).parquet(*contents.cloned_paths)
+            if contents.replaced_years:
+                rows = rows.where(~in_years(table.year_of, contents.replaced_years))
             parts.append(rows if years is None else rows.where(in_years(table.year_of, years)))
-        return reduce(DataFrame.union, parts) if parts else literal_rows(self.spark, [], table.ddl)
-
-    def is_clone(self, table: Table) -> bool:
-        """Whether some of the table's rows still lie outside the store; see :meth:`clone`."""
-        return bool(self._tables.get(table.name, {}).get("source"))
+        return reduce(DataFrame.union, parts) if parts else literal_rows(self.spark, [], ddl)
 
     def last_serial(self, table: Table) -> int:
         """The highest row number given out. Scans the table only if no writer has recorded it."""
-        recorded = self._tables.get(table.name, {}).get("last_serial")
+        recorded = self._contents(table).last_serial
         if recorded is not None:
             return recorded
         return self.read(table).agg(F.max(table.serial)).first()[0] or 0
 
     def define(self, table: Table) -> None:
         """Create an empty table, or change the definition of an existing one."""
-        self._tables.setdefault(table.name, {"folders": []})["definition"] = asdict(table)
-
-    def drop(self, table: Table) -> None:
-        self._tables.pop(table.name, None)
-
-    def clear(self, table: Table) -> None:
-        """Remove all rows. Row numbers carry on from where they were."""
-        self._entry(table).update(folders=[], source=None)
+        self._tables.setdefault(table.name, _Contents(table)).definition = table
 
     def clone(self, table: Table, paths: list[str]) -> None:
         """Start a table as a copy of Parquet data elsewhere, which is read but never changed.
 
         The copy is made on write: only the years that a job replaces get files of their own.
         """
-        self.drop(table)
-        self._entry(table)["source"] = {"paths": paths, "replaced_years": []} if paths else None
+        self._tables[table.name] = _Contents(table, cloned_paths=paths)
+
+    def drop(self, table: Table) -> None:
+        self._tables.pop(table.name, None)
+
+    def clear(self, table: Table) -> None:
+        """Remove all rows. Recorded row numbers carry on from where they were."""
+        old = self._contents(table)
+        self._tables[table.name] = _Contents(old.definition, last_serial=old.last_serial)
 
     def append(self, table: Table, rows: DataFrame, last_serial: int | None = None) -> None:
-        self._write(table, rows, self.folders(table), last_serial)
+        """Add rows. A writer that numbers them passes the highest number that it gave out."""
+        self._write(table, rows, _ASSUMED_YEARS, last_serial)
 
     def replace(
-        self,
-        table: Table,
-        rows: DataFrame,
-        years: Collection[int] | None = None,
-        last_serial: int | None = None,
+        self, table: Table, rows: DataFrame, years: Years = None, last_serial: int | None = None
     ) -> None:
         """Put ``rows`` in place of the whole table, or of the given years only."""
-        replaced = set(self.folders(table, years))
-        kept = [folder for folder in self.folders(table) if folder not in replaced]
-        self._write(table, rows, kept, last_serial)
-        entry = self._entry(table)
         if years is None:
-            entry["source"] = None
-        elif source := entry.get("source"):
-            source["replaced_years"] = sorted({*source["replaced_years"], *years})
-
-    def _entry(self, table: Table) -> dict:
-        if table.name not in self._tables:
-            self.define(table)
-        return self._tables[table.name]
-
-    def _write(self, table: Table, rows: DataFrame, kept: list[str], serial: int | None) -> None:
-        entry = self._entry(table)
-        table = self.definition(table)
-        name = f"{table.name}/{uuid.uuid4().hex}"
+            self.clear(table)
+        else:
+            contents, replaced = self._contents(table), self.folders(table, years)
+            contents.folders = [folder for folder in contents.folders if folder not in replaced]
+            if contents.cloned_paths:
+                contents.replaced_years = sorted({*contents.replaced_years, *years})
+        self._write(table, rows, len(years) if years else _ASSUMED_YEARS, last_serial)
+
+    def _contents(self, table: Table) -> _Contents:
+        return self._tables.get(table.name) or _Contents(table)
+
+    def _write(self, table: Table, rows: DataFrame, year_count: int, serial: int | None) -> None:
+        contents = self._tables.setdefault(table.name, _Contents(table))
+        table = contents.definition
+        name = f"{table.name}/write-{uuid.uuid4().hex}"
         target = self._root / name
         typed = (f"CAST(`{column}` AS {kind})" for column, kind in table.columns.items())
         rows = with_defaults(rows, table).selectExpr(*typed)
         if table.year_of:
-            # Rebalancing joins small years into one task and splits a large year over many.
-            by_year = rows.withColumn(_YEAR, F.year(table.year_of)).hint("rebalance", _YEAR)
-            in_order = by_year.sortWithinPartitions(_YEAR, *table.order)
-            in_order.write.partitionBy(_YEAR).parquet(target.path)
-            written = [f"{name}/{year}" for year in target.subfolders() if year.startswith(_YEAR)]
+            _laid_out(rows, table, year_count).write.partitionBy(_YEAR).parquet(target.path)
+            years = (folder for folder in target.subfolders() if folder.startswith(_YEAR))
+            contents.folders += [f"{name}/{year}" for year in years]
         else:
             rows.write.parquet(target.path)
-            written = [name]
-        entry.update(folders=kept + written, last_serial=serial)
+            contents.folders.append(name)
+        contents.last_serial = serial
 
 
 def years_in(rows: DataFrame, date_column: str) -> list[int]:
@@ -208,3 +242,16 @@ def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add the columns that ``rows`` leaves out and for which the table declares a default."""
     omitted = {name: value for name, value in table.defaults.items() if name not in rows.columns}
     return rows.withColumns({name: F.lit(value) for name, value in omitted.items()})
+
+
+def _laid_out(rows: DataFrame, table: Table, year_count: int) -> DataFrame:
+    """Arrange rows for files of a good size that each hold whole stations of one year.
+
+    A year too large for a file is cut by station. Rebalancing then joins small pieces into one task
+    and splits any that a hot station or year has left too large.
+    """
+    pieces = min(task_count(rows), 1 + input_bytes(rows) // (year_count * _FILE_BYTES))
+    piece = F.pmod(F.hash("station_id"), F.lit(pieces))
+    placed = rows.withColumns({_YEAR: F.year(table.year_of), "_piece": piece})
+    balanced = placed.hint("rebalance", _YEAR, "_piece").drop("_piece")
+    return balanced.sortWithinPartitions(_YEAR, *table.order)

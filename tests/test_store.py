@@ -58,6 +58,36 @@ def test_replacing_a_year_leaves_the_files_of_the_others(spark, store):
     ]
 
 
+def test_unused_folders_are_exactly_those_of_replaced_data(spark, store):
+    def folders_of(rows) -> set[str]:
+        return {str(Path(file.removeprefix("file://")).parent) for file in rows.inputFiles()}
+
+    put(store, DAILY, build.daily(spark, {"obs_date": date(1900, 1, 1)}, {}))
+    put(store, STAGED, build.readings(spark, {}))
+    put(store, STATIONS, build.stations(spark, "A"))
+    (store.root / "progress" / "offsets").create()
+    assert store.unused_folders() == []
+
+    replaced = folders_of(store.read(DAILY, [2010])) | folders_of(store.read(STAGED))
+    with store.transaction() as draft:
+        draft.replace(DAILY, build.daily(spark, {}), years=[2010])
+        draft.clear(STAGED)
+    assert set(store.unused_folders()) == replaced
+
+
+def test_a_working_copy_changes_without_its_source(spark, store):
+    put(store, DAILY, build.daily(spark, {"obs_date": date(1900, 1, 1), "tmax": 1}, {"tmax": 2}))
+    copy = Dataset(spark, store.root.path).working_copy(DAILY, STAGED)
+    with copy.transaction() as draft:
+        draft.replace(DAILY, build.daily(spark, {"tmax": 3}), years=[2010])
+    copy_of_copy = Dataset(spark, copy.root.path).working_copy(DAILY)
+
+    assert rows_of(store.read(DAILY), "tmax") == [(1,), (2,)]
+    for changed in (copy, copy_of_copy):
+        assert rows_of(changed.read(DAILY), "tmax") == [(1,), (3,)]
+        assert rows_of(changed.read(DAILY, [1900]), "tmax") == [(1,)]
+
+
 def test_recreating_drops_everything_and_fills_the_dictionaries(spark, store):
     put(store, DAILY, build.daily(spark, {"tmax": 1}))
     with store.transaction() as draft:
