@@ -100,12 +100,12 @@ def _enable(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> int:
     """Load yearly archives into the daily table."""
     store, stations = _store(spark, args), _stations(spark, args)
-    options = {"on_fault": load.OnFault(args.on_fault), "resume": args.resume}
+    options = load.LoadOptions(load.OnFault(args.on_fault), args.resume, args.files_per_commit)
     if args.index:
         pages = spark.read.schema(tables.INDEX_PAGES.ddl).parquet(args.index)
-        report = load.load_from_index(pages, args.folder, args.years, stations, store, **options)
+        report = load.load_from_index(pages, args.folder, args.years, stations, store, options)
     else:
-        report = load.load_archives(args.folder, args.years, stations, store, **options)
+        report = load.load_archives(args.folder, args.years, stations, store, options)
     return FILES_LEFT_OUT if report.failed_files or report.stopped_at else 0
 
 
@@ -244,6 +244,7 @@ def _parser() -> ArgumentParser:
     policies = [policy.value for policy in load.OnFault]
     sub.add_argument("--on-fault", choices=policies, default=load.OnFault.SKIP_FILE.value)
     sub.add_argument("--resume", action="store_true", help="pass over files in the ledger")
+    sub.add_argument("--files-per-commit", type=int, help="publish a long load in steps")
     sub.add_argument("--index", help="Parquet listings; load the files they link to")
     command("stage", _stage, folder, years, stations)
     command("convert", _convert, folder)
@@ -258,7 +259,8 @@ def _parser() -> ArgumentParser:
     sub = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     names = sub.add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
-        sub = names.add_parser(name, parents=[output], help=query.__doc__, description=query.__doc__)
+        purpose = query.__doc__
+        sub = names.add_parser(name, parents=[output], help=purpose, description=purpose)
         sub.add_argument("data", help="a store, or a folder of <table>.parquet entries")
         for option, parse in _options_of(query).items():
             sub.add_argument("--" + option.replace("_", "-"), type=parse, default=SUPPRESS)

@@ -37,19 +37,21 @@ class ShiftRules:
     """What counts as a level shift. Temperatures are in tenths of °C.
 
     Attributes:
-        neighbours: How many of the nearest stations within ``radius_m`` are compared with.
+        neighbours: How many stations each is compared with. They are those that share the longest
+            period with it among the ``nearest`` within ``radius_m``.
         spike: A day this far from its month's median is left out of the monthly mean.
         min_days: The days that a month needs to have a mean.
         window_months: How many shared months on each side of a step are looked at.
-        min_months: How many of those there must be.
+        min_months: How many of those there must be, and how far apart a series' shifts must lie.
         max_noise: A neighbour whose difference scatters more has other weather, and no say.
         min_score: The step, in standard errors, that makes a neighbour a witness.
         min_shift: The smallest step worth adjusting.
         min_witnesses: The witnesses needed, who must also be most of the neighbours with a say.
     """
 
-    neighbours: int = 7
-    radius_m: int = 250_000
+    neighbours: int = 8
+    nearest: int = 30
+    radius_m: int = 500_000
     spike: int = 130
     min_days: int = 20
     window_months: int = 18
@@ -67,27 +69,22 @@ def find_level_shifts(
 
     ``shift`` is how much higher the station reads from ``month_start`` on. Each pass takes the
     clearest shift of every series and corrects for it, which can uncover others. The next pass
-    looks only at the corrected stations and those that compare with them. The search ends when a
-    pass finds nothing, as it must, since no month of a series is taken twice.
+    looks only at the stations that this may have changed anything for. The search ends when a pass
+    finds nothing, as it must, since every shift uses up some months of its series.
     """
     scratch = Scratch(daily.sparkSession)
     months = scratch.save(_monthly_means(daily, rules))
-    compared = stations_with_rows(stations, months)
-    nearest = nearest_stations(compared, compared, rules.neighbours, rules.radius_m)
-    neighbour_id = F.explode("neighbours.neighbour_id").alias("neighbour_id")
-    pairs = scratch.save(nearest.select("station_id", neighbour_id))
-
+    open_pairs = pairs = scratch.save(_choose_pairs(months, stations, rules))
     shifts = literal_rows(daily.sparkSession, [], _SHIFTS_DDL)
-    open_pairs = pairs
     for pass_no in count(1):
-        clearest = _clearest_shifts(_steps(months, open_pairs, rules), rules)
-        found = scratch.save(clearest.withColumn("pass_no", F.lit(pass_no)))
-        if found.isEmpty():
-            log.info("no level shift is left after %d passes", pass_no)
+        suspects = scratch.save(_clearest_shifts(_steps(months, open_pairs, rules), rules))
+        if suspects.isEmpty():
+            log.info("pass %d found no further level shift", pass_no)
             return shifts
-        shifts = shifts.unionByName(found)
-        months = scratch.save(_corrected(months, found))
-        open_pairs = _pairs_affected(pairs, found)
+        found = scratch.save(_unrivalled(suspects, pairs, rules))
+        shifts = shifts.union(found.withColumn("pass_no", F.lit(pass_no)).select(*shifts.columns))
+        months = scratch.save(_corrected(months, found, rules))
+        open_pairs = scratch.save(_pairs_around(pairs, suspects))
 
 
 def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -96,7 +93,7 @@ def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
     The observed values stay beside ``adjusted_tmax`` and ``adjusted_tmin``, in tenths of °C.
     """
     listed = F.collect_list(F.struct("measure", "month_start", "shift"))
-    per_station = shifts.groupBy("station_id").agg(F.array_sort(listed).alias("shifts"))
+    per_station = shifts.groupBy("station_id").agg(F.sort_array(listed).alias("shifts"))
 
     def adjusted(measure: str) -> Column:
         def add_if_later(total: Column, one: Column) -> Column:
@@ -113,92 +110,121 @@ def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def _monthly_means(daily: DataFrame, rules: ShiftRules) -> DataFrame:
     """The mean of each station, measure and month, without its spikes."""
+    month = ["month_start", "station_id"]
     plausible = daily.withColumns({name: if_plausible(F.col(name)) for name in _TEMPERATURES})
-    kept = F.filter("days", lambda day: F.abs(day - F.col("median")) <= rules.spike)
-    total = F.aggregate("kept", F.lit(0.0), lambda so_far, day: so_far + day)
-    mean = F.when(F.size("kept") >= rules.min_days, total / F.size("kept"))
     return (
         day_extremes(plausible, _TEMPERATURES)
-        .groupBy("station_id", F.trunc("obs_date", "month").alias("month_start"))
+        .withColumn("month_start", F.trunc("obs_date", "month"))
+        .groupBy(*month)
         .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _TEMPERATURES))
-        .unpivot(["station_id", "month_start"], list(_TEMPERATURES), "measure", "days")
+        .unpivot(month, list(_TEMPERATURES), "measure", "days")
         .withColumn("median", median_of_sorted(F.col("days"), F.size("days")))
-        .select(*_SERIES, "month_start", F.explode(F.array(kept)).alias("kept"))
-        .select(*_SERIES, "month_start", mean.alias("mean"), F.lit(False).alias("taken"))
-        .where(F.col("mean").isNotNull())
+        .withColumn("value", F.explode("days"))
+        .where(F.abs(F.col("value") - F.col("median")) <= rules.spike)
+        .groupBy(*month, "measure")
+        .agg(F.avg("value").alias("mean"), F.count("*").alias("days"))
+        .where(F.col("days") >= rules.min_days)
+        .select(*_SERIES, "month_start", "mean", F.lit(False).alias("taken"))
+    )
+
+
+def _choose_pairs(months: DataFrame, stations: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Each station with the nearby ones whose records overlap its own the most."""
+    periods = (
+        months.groupBy("station_id")
+        .agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+        .where(F.months_between("last", "first") + 1 >= 2 * rules.min_months)
     )
+    compared = stations_with_rows(stations, periods)
+    nearby = nearest_stations(compared, compared, rules.nearest, rules.radius_m)
+    candidates = nearby.join(periods, "station_id").select(*periods.columns, F.inline("neighbours"))
+    theirs = periods.toDF("neighbour_id", "their_first", "their_last")
+    shared = F.datediff(F.least("last", "their_last"), F.greatest("first", "their_first"))
+    best_first = Window.partitionBy("station_id").orderBy(-shared, "distance_m", "neighbour_id")
+    ranked = lookup(candidates, theirs, ["neighbour_id"]).where(shared > 0)
+    ranked = ranked.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= rules.neighbours).select("station_id", "neighbour_id")
 
 
 def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
     """For each pair and month, the step in their difference there, and its size in errors."""
-    theirs = months.select(
-        F.col("station_id").alias("neighbour_id"),
-        "measure",
-        "month_start",
-        F.col("mean").alias("their_mean"),
-    )
+    theirs = months.selectExpr("month_start", "station_id AS neighbour_id", "measure", "mean AS its")
     both = lookup(months, pairs, ["station_id"]).join(theirs, theirs.columns[:3])
-    in_order = Window.partitionBy(*_SERIES, "neighbour_id").orderBy("month_start")
-    sides = {
-        "before": in_order.rowsBetween(-rules.window_months, -1),
-        "after": in_order.rowsBetween(0, rules.window_months - 1),
-    }
-    difference = F.col("mean") - F.col("their_mean")
-    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
-    measured = both.withColumns(
-        {
-            f"{name}_{side}": figure(difference).over(window)
-            for side, window in sides.items()
-            for name, figure in figures.items()
-        }
-    )
+
+    # The sums on both sides of a month are differences of running totals.
+    pair = Window.partitionBy(*_SERIES, "neighbour_id").orderBy("month_start")
+    so_far = pair.rowsBetween(Window.unboundedPreceding, 0)
+    whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap = F.col("mean") - F.col("its")
+    terms = {"n": F.lit(1.0), "sum": gap, "squares": gap * gap}
+    sides = {}
+    for name, term in terms.items():
+        start = F.lag(name, rules.window_months + 1, 0.0).over(pair)
+        middle = F.col(name) - term
+        end = F.coalesce(F.lead(name, rules.window_months - 1).over(pair), F.last(name).over(whole))
+        sides |= {f"{name}_before": middle - start, f"{name}_after": end - middle}
+    totals = both.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+
     before, after = F.col("n_before"), F.col("n_after")
-    scatter = before * F.col("variance_before") + after * F.col("variance_after")
+    level_before, level_after = F.try_divide("sum_before", before), F.col("sum_after") / after
+    explained = before * level_before * level_before + after * level_after * level_after
+    scatter = F.col("squares_before") + F.col("squares_after") - explained
     # Stored values are whole tenths, so no difference is taken to be steadier than that.
-    noise = F.greatest(F.sqrt(F.try_divide(scatter, before + after - 2)), F.lit(1.0))
-    step = F.col("mean_after") - F.col("mean_before")
-    score = step / (noise * F.sqrt(1 / before + 1 / after))
+    noise = F.sqrt(F.greatest(F.try_divide(scatter, before + after - 2), F.lit(1.0)))
+    step = level_after - level_before
+    score = step / noise * F.sqrt(before * after / (before + after))
     has_say = (F.least(before, after) >= rules.min_months) & (noise <= rules.max_noise)
-    return measured.where(has_say & ~F.col("taken")).select(
-        *_SERIES, "month_start", step.alias("step"), score.alias("score")
+    return (
+        totals.withColumns(sides)
+        .where(has_say & ~F.col("taken"))
+        .select(*_SERIES, "month_start", step.alias("step"), score.alias("score"))
     )
 
 
 def _clearest_shifts(steps: DataFrame, rules: ShiftRules) -> DataFrame:
     """Per series, the month with the strongest step that most of its neighbours bear out."""
     score = F.col("score")
-    witnesses = F.greatest(
-        F.count_if(score >= rules.min_score), F.count_if(score <= -rules.min_score)
-    )
+    rise, fall = score >= rules.min_score, score <= -rules.min_score
+    mean_rise, mean_fall = (F.avg(F.when(seen, F.col("step"))) for seen in (rise, fall))
     votes = steps.groupBy(*_SERIES, "month_start").agg(
-        F.median("step").alias("shift"),
-        witnesses.cast("int").alias("witnesses"),
+        F.when(F.count_if(rise) > F.count_if(fall), mean_rise).otherwise(mean_fall).alias("shift"),
+        F.greatest(F.count_if(rise), F.count_if(fall)).cast("int").alias("witnesses"),
         F.count("*").alias("voters"),
-        F.abs(F.sum(score)).alias("strength"),
+        F.round(F.abs(F.sum(score)), 6).alias("strength"),
     )
     borne_out = votes.where(
         (F.col("witnesses") >= rules.min_witnesses)
         & (F.col("witnesses") * 2 > F.col("voters"))
         & (F.abs("shift") >= rules.min_shift)
     )
-    strongest = keep_last(borne_out, _SERIES, F.struct("strength", "month_start"))
-    return strongest.drop("voters", "strength")
+    return keep_last(borne_out, _SERIES, F.struct("strength", "month_start"))
+
+
+def _unrivalled(suspects: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Let a suspect wait while a neighbour has a stronger one close by, which may explain it."""
+    rivals = suspects.selectExpr(
+        "station_id AS neighbour_id", "measure", "month_start AS its_month", "strength AS its"
+    )
+    meetings = lookup(suspects.join(pairs, "station_id"), rivals, ["neighbour_id", "measure"])
+    close_by = F.abs(F.months_between("month_start", "its_month")) < rules.window_months
+    stronger = F.struct("its", "neighbour_id") > F.struct("strength", "station_id")
+    return suspects.join(meetings.where(close_by & stronger), _SERIES, "left_anti")
 
 
-def _corrected(months: DataFrame, found: DataFrame) -> DataFrame:
+def _corrected(months: DataFrame, found: DataFrame, rules: ShiftRules) -> DataFrame:
     """Lift the months before each shift to the level after it."""
     shifts = found.select(*_SERIES, F.col("month_start").alias("shift_start"), "shift")
-    month, shift_start = F.col("month_start"), F.col("shift_start")
+    since = F.months_between("month_start", "shift_start")
     changes = {
-        "mean": F.col("mean") + F.when(month < shift_start, F.col("shift")).otherwise(0.0),
-        "taken": F.col("taken") | month.eqNullSafe(shift_start),
+        "mean": F.col("mean") + F.when(since < 0, F.col("shift")).otherwise(0.0),
+        "taken": F.when(F.abs(since) < rules.min_months, True).otherwise(F.col("taken")),
     }
     return lookup(months, shifts, _SERIES, "left").withColumns(changes).select(*months.columns)
 
 
-def _pairs_affected(pairs: DataFrame, found: DataFrame) -> DataFrame:
-    """All pairs of the stations that were just corrected or that have such a neighbour."""
-    corrected = found.select("station_id")
-    watching = lookup(pairs, corrected.toDF("neighbour_id"), ["neighbour_id"], "left_semi")
-    affected = watching.select("station_id").union(corrected).distinct()
+def _pairs_around(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """All pairs of the suspect stations and of those that compare with one."""
+    ids = suspects.select("station_id")
+    watching = lookup(pairs, ids.toDF("neighbour_id"), ["neighbour_id"], "left_semi")
+    affected = watching.select("station_id").union(ids).distinct()
     return pairs.join(affected, "station_id", "left_semi")

@@ -67,9 +67,10 @@ def upsert(
     latest = keep_last(records, ["station_id"], "feed_id")
     by_hand = [name for name in stations.columns if name not in records.columns]
     kept = stations.select("station_id", *by_hand, F.lit(True).alias("_known"))
-    changed = latest.join(kept, "station_id", "left").withColumns(
-        {name: F.when(F.col("_known"), F.col(name)).otherwise(defaults.get(name)) for name in by_hand}
-    )
+    changed = latest.join(kept, "station_id", "left")
+    for name in by_hand:
+        value = F.when(F.col("_known"), F.col(name)).otherwise(defaults.get(name))
+        changed = changed.withColumn(name, value)
     typed = changed.select([F.col(field.name).cast(field.dataType) for field in stations.schema])
     return stations.join(latest, "station_id", "left_anti").unionByName(typed)
 

@@ -120,7 +120,7 @@ def in_arrival_order(checked: DataFrame, files: Sequence[FileTally], after: int
 
 
 def _mark_known(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each wanted station once, with ``_known``. A union, unlike a join, has a usable size bound."""
+    """Each wanted station once, with ``_known``. Unlike a join, a union has a size bound."""
     listed = wanted.select("station_id", F.lit(True).alias("listed"))
     known = catalogue.select("station_id", F.lit(False).alias("listed"))
     return (

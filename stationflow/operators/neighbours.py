@@ -46,12 +46,14 @@ def nearest_stations(
     Returns ``station_id`` and ``neighbours``, a non-empty array of ``distance_m`` and
     ``neighbour_id``, nearest first. Equal distances go to the smaller id.
     """
-    # Searches are made per spot, not per station. One more is sought, as one may be the asker.
+    # Searches are made per spot, not per station. One more is sought, as one may be the asker. Ties
+    # go to the smaller id, so of many targets on one spot only the first few can ever be chosen.
     sought = count + 1
     reach_m = radius_m + _SLACK_M
     top_side_m = 2 * reach_m
     askers = positions(origins)
-    points, depth = _subdivide(_first_per_spot(positions(targets), sought, "station_id"), top_side_m)
+    contenders = _first_per_spot(positions(targets), sought, "station_id")
+    points, depth = _subdivide(contenders, top_side_m)
 
     def cell_at(level: int) -> Column:
         return _cell(top_side_m, F.least(F.lit(level), F.col("depth")))
@@ -141,7 +143,7 @@ def stations_with_rows(stations: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _first_per_spot(rows: DataFrame, count: int, *order: str) -> DataFrame:
-    """The first rows at each pair of coordinates. Spark applies the limit before the shuffle too."""
+    """The first rows at each pair of coordinates. Spark also cuts them before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(*_SPOT).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 

@@ -22,7 +22,7 @@ _COPIES_PER_CHUNK = 10_000
 def measured(dimension: DataFrame) -> DataFrame:
     """Save a dimension that seems too large to broadcast, so that its true size is known.
 
-    The estimate ignores filters and aggregates. Finding out is far cheaper than shuffling the facts.
+    The estimate ignores filters and aggregates. Finding out is cheaper than shuffling the facts.
     """
     return dimension if fits_broadcast(dimension) else materialize(dimension)
 
@@ -45,7 +45,7 @@ def lookup(
 def balanced_join(
     rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like :func:`lookup`, where ``per_key`` may be as large as ``rows`` and is too big to multiply.
+    """Like :func:`lookup`, for a ``per_key`` table that is too large to copy for every salt.
 
     A first pass over the keys of ``rows`` finds those that would overfill a task. Only they are
     salted, over all tasks. That pass decides where rows go, never which rows come out. It is run
@@ -99,7 +99,8 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
     if how not in _LEFT_JOINS:
         raise ValueError(f"how must be one of {_LEFT_JOINS}, not {how!r}")
     joined = left.join(right, list(on), how)
-    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(left.columns + joined.columns)))
+    in_order = dict.fromkeys(left.columns + joined.columns)
+    return joined.selectExpr(*(f"`{name}`" for name in in_order))
 
 
 def _salted_join(

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +62,29 @@ class OnFault(Enum):
     STOP = "stop"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load goes about its files.
+
+    Attributes:
+        on_fault: Leave a faulty file out, leave only its bad lines out, or keep the files before
+            it and stop.
+        resume: Pass over the files that the store's ``load_ledger`` already lists.
+        files_per_commit: Publish after this many files, so that a long load that dies can be
+            resumed. Each commit rewrites the years that it touches. None publishes once.
+        run_time: The stamp for added and overwritten rows; by default, the time of each commit.
+    """
+
+    on_fault: OnFault = OnFault.SKIP_FILE
+    resume: bool = False
+    files_per_commit: int | None = None
+    run_time: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.files_per_commit is not None and self.files_per_commit < 1:
+            raise ValueError("files_per_commit must be at least 1")
+
+
 @dataclass
 class LoadReport:
     """What a load did. The lines that it rejected are in the store's ``rejected_lines``."""
@@ -75,34 +97,37 @@ class LoadReport:
     unmatched_prefixes: list[str] = field(default_factory=list)
     missing_links: int = 0
 
+    def log(self) -> None:
+        log.info("%d rows collected from %d files", self.rows_collected, len(self.loaded_files))
+        if self.lines_rejected:
+            log.warning("%d lines rejected; see %s", self.lines_rejected, REJECTED_LINES.name)
+        if self.failed_files:
+            log.warning("files not loaded: %s", ", ".join(self.failed_files))
+        if self.stopped_at:
+            log.warning("stopped at the faulty file %s", self.stopped_at)
+        if self.unmatched_prefixes:
+            log.warning("no file starts with: %s", ", ".join(self.unmatched_prefixes))
+        if self.missing_links:
+            log.warning("%d links have no file; see %s", self.missing_links, MISSING_ARCHIVES.name)
+
 
 def load_archives(
     folder: str,
     prefixes: Sequence[str],
     stations: DataFrame,
     target: Store,
-    *,
-    on_fault: OnFault = OnFault.SKIP_FILE,
-    resume: bool = False,
-    run_time: datetime | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
     """Merge the archives that the year ``prefixes`` pick into the daily table, in name order.
 
-    Args:
-        stations: The ``station_id`` values to collect. They must be in the target's catalogue.
-        on_fault: Leave a faulty file out, leave only its bad lines out, or keep the files before
-            it and stop.
-        resume: Pass over the files that the target's ``load_ledger`` already lists.
-        run_time: The stamp for added and overwritten rows; by default, now.
+    ``stations`` has the ``station_id`` values to collect. They must be in the target's catalogue.
     """
     selection = select_archives(target.spark, folder, prefixes)
-    with target.transaction() as draft:
-        files = _not_in_ledger(draft, selection.files) if resume else selection.files
-        lines = scan_archives(target.spark, folder, files)
-        report = load_lines(draft, lines, stations, files, on_fault=on_fault, run_time=run_time)
-    report.unmatched_prefixes = selection.unmatched_prefixes
-    log_report(report)
-    return report
+    run = LoadRun(stations, options)
+    run.load_files(folder, selection.files, target)
+    run.report.unmatched_prefixes = selection.unmatched_prefixes
+    run.report.log()
+    return run.report
 
 
 def load_from_index(
@@ -111,10 +136,7 @@ def load_from_index(
     prefixes: Sequence[str],
     stations: DataFrame,
     target: Store,
-    *,
-    on_fault: OnFault = OnFault.SKIP_FILE,
-    resume: bool = False,
-    run_time: datetime | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> LoadReport:
     """Load the files of ``folder`` that directory listings link to, prefix by prefix.
 
@@ -122,69 +144,96 @@ def load_from_index(
     Links whose file has not been downloaded go to ``missing_archives``, and the load goes on.
     """
     spark = target.spark
+    run = LoadRun(stations, options, trace_cells=True)
     present = _file_names(spark, Folder(spark, folder).data_files())
     with Scratch(spark) as scratch, target.transaction() as draft:
         links = scratch.save(linked_files(pages, prefixes))
         found = present.join(links, "file_name").select("request_no", "file_name").collect()
-        linked = [row.file_name for row in sorted(found)]
+        run.report.missing_links = links.count() - len(found)
         draft.replace(MISSING_ARCHIVES, links.join(present, "file_name", "left_anti"))
-        files = _not_in_ledger(draft, linked) if resume else linked
-        lines = scan_archives(spark, folder, files)
-        report = load_lines(
-            draft, lines, stations, files, on_fault=on_fault, run_time=run_time, trace=True
-        )
-        report.missing_links = links.count() - len(linked)
-    report.unmatched_prefixes = unmatched_prefixes(prefixes, linked)
-    log_report(report)
-    return report
-
-
-def load_lines(
-    draft: Version,
-    lines: DataFrame,
-    stations: DataFrame,
-    files: Sequence[str] | None = None,
-    *,
-    on_fault: OnFault = OnFault.SKIP_FILE,
-    run_time: datetime | None = None,
-    trace: bool = False,
-) -> LoadReport:
-    """Check scanned lines, merge what may load and record the rest, within one transaction.
-
-    ``files`` gives the order of loading; without it, files load in name order. Merging them all at
-    once with that order as ``seq`` leaves the same cells as merging them one by one.
-    """
-    run_no = draft.counters[_RUN_COUNTER] = draft.counters.get(_RUN_COUNTER, 0) + 1
-    with Scratch(draft.spark) as scratch:
-        checked = number_lines(scratch.save(check_lines(lines, stations, draft.read(STATIONS))))
-        counted = tally_files(checked)
-        tallies = [counted.get(name, FileTally(name)) for name in files or counted]
-        handled, stopped = tallies, []
-        if on_fault is OnFault.STOP:
-            handled = list(takewhile(lambda file: not file.rejected, tallies))
-            stopped = tallies[len(handled) :][:1]
-        status = {file: _status(file, on_fault) for file in handled}
-        loaded = [file for file in handled if status[file] == "loaded"]
-        faulty = [file for file in handled if file.rejected]
-
-        if faulty:
-            draft.append(REJECTED_LINES, rejected_lines(checked))
-        if loaded:
-            readings = in_arrival_order(checked.where("accepted"), loaded)
-            merge_readings(draft, readings, run_time or utc_now())
-        if trace:
-            readings = in_arrival_order(checked.where("accepted"), loaded)
-            origins = latest_observations(readings.select("seq", *CELL_ORIGINS.columns))
-            draft.replace(CELL_ORIGINS, origins)
-    if handled:
-        _record(draft, run_no, status)
-    return LoadReport(
-        rows_collected=sum(file.accepted for file in loaded),
-        lines_rejected=sum(file.rejected for file in faulty),
-        loaded_files=[file.file_name for file in loaded],
-        failed_files=[file.file_name for file in handled if status[file] == "failed"],
-        stopped_at=stopped[0].file_name if stopped else None,
-    )
+        draft.clear(CELL_ORIGINS)
+    files = [row.file_name for row in sorted(found)]
+    run.load_files(folder, files, target)
+    run.report.unmatched_prefixes = unmatched_prefixes(prefixes, files)
+    run.report.log()
+    return run.report
+
+
+class LoadRun:
+    """One numbered run of the loader, which may take several transactions."""
+
+    def __init__(self, stations: DataFrame, options: LoadOptions, trace_cells: bool = False):
+        self.report = LoadReport()
+        self._stations = stations
+        self._options = options
+        self._trace_cells = trace_cells
+        self._number: int | None = None
+
+    def load_files(self, folder: str, files: Sequence[str], target: Store) -> None:
+        """Load files in the given order."""
+        if self._options.resume:
+            files = _not_in_ledger(target, files)
+        step = self._options.files_per_commit or max(len(files), 1)
+        for start in range(0, len(files), step):
+            group = files[start : start + step]
+            with target.transaction() as draft:
+                self.load_lines(draft, scan_archives(target.spark, folder, group), group)
+            if self.report.stopped_at:
+                return
+
+    def load_lines(self, draft: Version, lines: DataFrame, files: Sequence[str] = ()) -> None:
+        """Check scanned lines, merge what may load, and record the outcome of each file.
+
+        ``files`` gives the order of loading; without it, files load in name order. Merging them all
+        at once with that order as ``seq`` leaves the same cells as merging them one by one.
+        """
+        if self._number is None:
+            self._number = draft.counters[_RUN_COUNTER] = draft.counters.get(_RUN_COUNTER, 0) + 1
+        with Scratch(draft.spark) as scratch:
+            saved = scratch.save(check_lines(lines, self._stations, draft.read(STATIONS)))
+            checked = number_lines(saved)
+            tallies = tally_files(checked)
+            status = self._judge([tallies.get(name, FileTally(name)) for name in files or tallies])
+            if any(file.rejected for file in status):
+                draft.append(REJECTED_LINES, rejected_lines(checked))
+            if loaded := [file for file in status if status[file] == "loaded"]:
+                self._merge(draft, in_arrival_order(checked.where("accepted"), loaded))
+        if status:
+            self._record(draft, status)
+
+    def _judge(self, files: Sequence[FileTally]) -> dict[FileTally, str]:
+        """The ledger status of each file, up to the one at which the run stops."""
+        status = {}
+        for file in files:
+            if file.rejected and self._options.on_fault is OnFault.STOP:
+                self.report.stopped_at = file.file_name
+                break
+            if file.rejected and self._options.on_fault is OnFault.SKIP_FILE:
+                status[file] = "failed"
+            else:
+                status[file] = "loaded" if file.accepted else "empty"
+        return status
+
+    def _merge(self, draft: Version, readings: DataFrame) -> None:
+        merge_readings(draft, readings, self._options.run_time or utc_now())
+        if self._trace_cells:
+            earlier = draft.read(CELL_ORIGINS).withColumn("seq", F.lit(0))
+            contenders = earlier.unionByName(readings.select(*earlier.columns))
+            draft.replace(CELL_ORIGINS, latest_observations(contenders))
+
+    def _record(self, draft: Version, status: dict[FileTally, str]) -> None:
+        entries = []
+        for file, outcome in status.items():
+            rows_loaded = file.accepted if outcome == "loaded" else 0
+            entries.append((file.file_name, self._number, outcome, file.line_count, rows_loaded))
+            self.report.rows_collected += rows_loaded
+            self.report.lines_rejected += file.rejected
+            if outcome == "loaded":
+                self.report.loaded_files.append(file.file_name)
+            elif outcome == "failed":
+                self.report.failed_files.append(file.file_name)
+        rows = literal_rows(draft.spark, entries, LOAD_LEDGER.ddl)
+        draft.append(LOAD_LEDGER, rows.hint("rebalance"))
 
 
 def stage_lines(
@@ -225,37 +274,8 @@ def convert_archives(folder: str, target: Store) -> None:
         draft.replace(UNCONVERTED_LINES, rejected_lines(number_lines(saved)))
 
 
-def log_report(report: LoadReport) -> None:
-    log.info("%d rows collected from %d files", report.rows_collected, len(report.loaded_files))
-    if report.lines_rejected:
-        log.warning("%d lines rejected; see %s", report.lines_rejected, REJECTED_LINES.name)
-    if report.failed_files:
-        log.warning("files not loaded: %s", ", ".join(report.failed_files))
-    if report.stopped_at:
-        log.warning("stopped at the faulty file %s", report.stopped_at)
-    if report.unmatched_prefixes:
-        log.warning("no file starts with: %s", ", ".join(report.unmatched_prefixes))
-    if report.missing_links:
-        log.warning("%d links have no file; see %s", report.missing_links, MISSING_ARCHIVES.name)
-
-
-def _status(file: FileTally, on_fault: OnFault) -> str:
-    if file.rejected and on_fault is not OnFault.SKIP_LINE:
-        return "failed"
-    return "loaded" if file.accepted else "empty"
-
-
-def _record(draft: Version, run_no: int, status_of: dict[FileTally, str]) -> None:
-    entries = (
-        (file.file_name, run_no, status, file.line_count, file.accepted if status == "loaded" else 0)
-        for file, status in status_of.items()
-    )
-    rows = literal_rows(draft.spark, entries, LOAD_LEDGER.ddl)
-    draft.append(LOAD_LEDGER, rows.hint("rebalance"))
-
-
-def _not_in_ledger(draft: Version, files: Sequence[str]) -> list[str]:
-    recorded = draft.read(LOAD_LEDGER).join(_file_names(draft.spark, files), "file_name")
+def _not_in_ledger(store: Store, files: Sequence[str]) -> list[str]:
+    recorded = store.read(LOAD_LEDGER).join(_file_names(store.spark, files), "file_name")
     finished = {name for (name,) in recorded.select("file_name").distinct().collect()}
     return [name for name in files if name not in finished]
 

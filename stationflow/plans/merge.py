@@ -65,7 +65,7 @@ def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> N
 def save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
     """Save pivoted changes, each with the task that wrote it and its place there.
 
-    Those give every new row a unique id without a global sort, and a retry can no longer alter them.
+    Those give every new row a unique id without a global sort, which no retry can alter.
     """
     place = F.monotonically_increasing_id() % 2**_PLACE_BITS
     return scratch.save(changes.withColumns({"task": F.spark_partition_id(), "place": place}))

@@ -118,12 +118,13 @@ def wettest_five_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WETTEST_FIVE_DAYS_SQL = """
     WITH days AS (
-        SELECT station_id, obs_date, max(prcp) AS rain FROM daily_weather WHERE prcp >= 0 GROUP BY ALL
+        SELECT station_id, obs_date, max(prcp) AS rain
+        FROM daily_weather WHERE prcp >= 0 GROUP BY ALL
     ),
     spells AS (
-        SELECT station_id, obs_date, sum(rain) OVER five_days AS total FROM days
-        WINDOW five_days AS (PARTITION BY station_id ORDER BY obs_date RANGE INTERVAL 4 DAY PRECEDING)
-        QUALIFY count(*) OVER five_days = 5
+        SELECT station_id, obs_date, sum(rain) OVER spell AS total FROM days
+        WINDOW spell AS (PARTITION BY station_id ORDER BY obs_date RANGE INTERVAL 4 DAY PRECEDING)
+        QUALIFY count(*) OVER spell = 5
     )
     SELECT station_id, year(obs_date)::INTEGER AS obs_year,
         first(obs_date ORDER BY total DESC, obs_date) AS end_date, max(total) / 10 AS total_mm

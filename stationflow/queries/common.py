@@ -77,7 +77,8 @@ MERGE_STEPS_SQL = """
 CHECKED_LINES_SQL = r"""
     split AS (
         SELECT *, [
-            regexp_replace(part, '^[\t-\r ]+|[\t-\r ]+$', '', 'g') FOR part IN string_split(line, ',')
+            regexp_replace(part, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')
+            FOR part IN string_split(line, ',')
         ] AS f
         FROM archive_lines WHERE file_name LIKE '%.gz'
     ),
@@ -105,7 +106,9 @@ CHECKED_LINES_SQL = r"""
         SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS seq,
             coalesce(
                 element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW')
-                AND station_id IN (SELECT station_id FROM station_lists WHERE list_name = 'collect'),
+                AND station_id IN (
+                    SELECT station_id FROM station_lists WHERE list_name = 'collect'
+                ),
                 false
             ) AS collected,
             station_id IN (SELECT station_id FROM stations) AS known
@@ -114,7 +117,8 @@ CHECKED_LINES_SQL = r"""
     checked AS (
         SELECT *,
             CASE WHEN fault = 'short_line' THEN fault
-                WHEN collected THEN coalesce(fault, if(known, NULL, 'unknown_station')) END AS reason
+                WHEN collected THEN coalesce(fault, if(known, NULL, 'unknown_station'))
+            END AS reason
         FROM marked
     )
 """

@@ -50,7 +50,8 @@ def rows_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROWS_PER_YEAR_SQL = """
-    SELECT year(obs_date)::INTEGER AS obs_year, count(*) AS row_count FROM daily_weather GROUP BY ALL
+    SELECT year(obs_date)::INTEGER AS obs_year, count(*) AS row_count
+    FROM daily_weather GROUP BY ALL
 """
 
 
@@ -85,7 +86,8 @@ def year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 YEAR_GAPS_SQL = """
     WITH years AS (
-        SELECT 'station' AS scope, station_id, year(obs_date)::INTEGER AS obs_year FROM daily_weather
+        SELECT 'station' AS scope, station_id, year(obs_date)::INTEGER AS obs_year
+        FROM daily_weather
         UNION SELECT 'table', NULL, year(obs_date)::INTEGER FROM daily_weather
     )
     SELECT scope, station_id, obs_year + 1 AS first_missing_year,

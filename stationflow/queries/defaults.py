@@ -14,4 +14,6 @@ ANCHOR_STATION = "USC90000001"
 EXCLUDED_STATIONS = ("USW90000003",)
 
 # The states in which stations are expected.
-HOME_STATES = tuple("ME NH VT NY MA CT RI PA NJ MD DE VA WV NC SC GA FL AL TN KY OH OK IL CO".split())
+HOME_STATES = tuple(
+    "ME NH VT NY MA CT RI PA NJ MD DE VA WV NC SC GA FL AL TN KY OH OK IL CO".split()
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stationflow.operators import lines, links
 from stationflow.operators.skew import spread_if_small
 from stationflow.operators.staging import summarise_by_year
 from stationflow.plans import load
-from stationflow.plans.load import OnFault
+from stationflow.plans.load import LoadOptions, OnFault
 from stationflow.queries.common import CHECKED_LINES_SQL, MERGE_STEPS_SQL
 from stationflow.queries.defaults import COLLECT_LIST, RUN_TIME, YEAR_PREFIXES
 from stationflow.sources import archives
@@ -159,9 +160,8 @@ def load_archives(
     data = Dataset(spark, data_dir)
     store, wanted = data.working_copy(DAILY, STATIONS), data.station_list(collect)
     with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
-        load.load_archives(
-            folder.path, prefixes, wanted, store, on_fault=on_fault, run_time=run_time
-        )
+        options = LoadOptions(on_fault, run_time=run_time)
+        load.load_archives(folder.path, prefixes, wanted, store, options)
     return store.read(DAILY).drop("daily_id")
 
 
@@ -189,7 +189,9 @@ def load_archives_quarantine(
 
 LOAD_ARCHIVES_QUARANTINE_SQL = f"""
     WITH {CHECKED_LINES_SQL},
-    readings AS (SELECT * FROM checked WHERE collected AND reason IS NULL AND {_OF_WANTED_YEARS_SQL}),
+    readings AS (
+        SELECT * FROM checked WHERE collected AND reason IS NULL AND {_OF_WANTED_YEARS_SQL}
+    ),
     {MERGE_STEPS_SQL}
     SELECT * FROM merged
 """
@@ -206,12 +208,10 @@ def load_archives_resume(
     data = Dataset(spark, data_dir)
     root, wanted = data.working_copy(DAILY, STATIONS).root.path, data.station_list(collect)
     with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
-        for policy in (OnFault.STOP, OnFault.SKIP_FILE):
-            store = Store(spark, root)
-            load.load_archives(
-                folder.path, prefixes, wanted, store, on_fault=policy, resume=True, run_time=run_time
-            )
-    return store.read(LOAD_LEDGER)
+        run = partial(load.load_archives, folder.path, prefixes, wanted)
+        run(Store(spark, root), LoadOptions(OnFault.STOP, run_time=run_time))
+        run(Store(spark, root), LoadOptions(OnFault.SKIP_FILE, resume=True, run_time=run_time))
+    return Store(spark, root).read(LOAD_LEDGER)
 
 
 LOAD_ARCHIVES_RESUME_SQL = f"""
@@ -239,8 +239,8 @@ def load_from_index(
     data = Dataset(spark, data_dir)
     store, wanted = data.working_copy(DAILY, STATIONS), data.station_list(collect)
     with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
-        pages = data.read(INDEX_PAGES)
-        load.load_from_index(pages, folder.path, prefixes, wanted, store, run_time=run_time)
+        pages, options = data.read(INDEX_PAGES), LoadOptions(run_time=run_time)
+        load.load_from_index(pages, folder.path, prefixes, wanted, store, options)
     return store.read(CELL_ORIGINS)
 
 

@@ -177,7 +177,9 @@ MERGE_HEALTH_CHECKS_SQL = f"""
         SELECT 'before' AS phase, * EXCLUDE (daily_id) FROM daily_weather
         UNION ALL SELECT 'after', * FROM merged
     ),
-    short_days AS (SELECT phase FROM staged GROUP BY phase, station_id, obs_date HAVING count(*) < 4),
+    short_days AS (
+        SELECT phase FROM staged GROUP BY phase, station_id, obs_date HAVING count(*) < 4
+    ),
     repeats AS (
         SELECT phase FROM daily GROUP BY phase, station_id, obs_date, obs_minute HAVING count(*) > 1
     ),

@@ -108,7 +108,9 @@ FORECAST_HIGH_SQL = f"""
 """
 
 
-def today_rank_in_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def today_rank_in_history(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Where each station's forecast high stands among its past highs of the same calendar day."""
     data = Dataset(spark, data_dir)
     return forecasts.rank_today(data.read(FORECASTS), data.read(DAILY), run_date)

@@ -25,7 +25,10 @@ _ALL_DISTANCES_SQL = """
 
 
 def nearest_reporting_stations(
-    spark: SparkSession, data_dir: str, count: int = 3, radius_m: int = neighbours.NEIGHBOUR_RADIUS_M
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 3,
+    radius_m: int = neighbours.NEIGHBOUR_RADIUS_M,
 ) -> DataFrame:
     """For every station, the nearest stations that have a temperature history."""
     data = Dataset(spark, data_dir)

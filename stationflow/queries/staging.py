@@ -117,7 +117,9 @@ SOURCE_QUALITY_SCORECARD_SQL = f"""
         SELECT *, row_number() OVER last_first > 1 AS superseded,
             value IS DISTINCT FROM first_value(value) OVER last_first AS corrected
         FROM staged_readings
-        WINDOW last_first AS (PARTITION BY station_id, obs_date, obs_minute, element ORDER BY seq DESC)
+        WINDOW last_first AS (
+            PARTITION BY station_id, obs_date, obs_minute, element ORDER BY seq DESC
+        )
     )
     SELECT sflag, description, count(*) AS reading_count,
         count(DISTINCT station_id) AS station_count, count(nullif(qflag, '')) AS failed_count,

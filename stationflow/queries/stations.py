@@ -103,7 +103,9 @@ STATION_FEED_VIOLATIONS_SQL = """
             ('longitude', 'overflow', abs(longitude) >= 1000),
             ('elevation', 'overflow', abs(elevation) >= 10000)
         ]) AS test
-        FROM (SELECT *, count(station_id) OVER (PARTITION BY station_id) AS copies FROM station_feed)
+        FROM (
+            SELECT *, count(station_id) OVER (PARTITION BY station_id) AS copies FROM station_feed
+        )
     )
     SELECT feed_id, test[1] AS column_name, test[2] AS rule FROM rules WHERE test[3]
 """

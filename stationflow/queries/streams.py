@@ -32,7 +32,9 @@ from stationflow.tables import (
 )
 
 
-def stream_load_archives(spark: SparkSession, data_dir: str, collect: str = COLLECT_LIST) -> DataFrame:
+def stream_load_archives(
+    spark: SparkSession, data_dir: str, collect: str = COLLECT_LIST
+) -> DataFrame:
     """Merge archives as they arrive in a watched folder; return the final keys and measures."""
     data = Dataset(spark, data_dir)
     store, wanted = data.working_copy(DAILY, STATIONS), data.station_list(collect)

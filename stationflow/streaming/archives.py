@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.dates import utc_now
-from stationflow.plans.load import load_lines, log_report
+from stationflow.plans.load import LoadOptions, LoadRun
 from stationflow.sources.archives import ARCHIVE_SUFFIX, LINE_END, with_origin, with_position
 from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
@@ -26,7 +26,9 @@ def watch_archives(
     """
 
     def load(draft: Version, batch: DataFrame) -> None:
-        log_report(load_lines(draft, with_position(batch), stations, run_time=clock()))
+        run = LoadRun(stations, LoadOptions(run_time=clock()))
+        run.load_lines(draft, with_position(batch))
+        run.report.log()
 
     text = feed.reader(store.spark).text(
         feed.folder, lineSep=LINE_END, pathGlobFilter=f"*{ARCHIVE_SUFFIX}"

@@ -70,7 +70,7 @@ def open_days(store: Store) -> DataFrame:
 
 
 def monitor_arrivals(feed: Feed, store: Store, late_after_days: int = 30) -> StreamingQuery:
-    """Keep ``arrival_counts`` current. It has a row per day and element, so Spark holds the state."""
+    """Keep ``arrival_counts`` current. With a row per day and element, it fits Spark's state."""
     counts = arrivals.count_arrivals(feed.rows(store.spark, STAGED), late_after_days)
 
     def publish(draft: Version, totals: DataFrame) -> None:
@@ -80,7 +80,7 @@ def monitor_arrivals(feed: Feed, store: Store, late_after_days: int = 30) -> Str
 
 
 def prepare_records(daily: DataFrame, min_years: int = 3) -> DataFrame:
-    """Save the history that :func:`alert_on_records` compares with, so that no batch rebuilds it."""
+    """Save the history that :func:`alert_on_records` compares with, once for all batches."""
     return materialize(arrivals.calendar_histories(daily, min_years))
 
 

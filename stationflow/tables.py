@@ -193,7 +193,12 @@ STREAMED_CELLS = Table(
 
 ARRIVED_ELEMENTS = Table(
     "arrived_elements",
-    {"station_id": "string", "obs_date": "date", "missing_elements": "string", "last_seq": "bigint"},
+    {
+        "station_id": "string",
+        "obs_date": "date",
+        "missing_elements": "string",
+        "last_seq": "bigint",
+    },
     year_of="obs_date",
 )
 

@@ -19,6 +19,7 @@ LARGEST_INT = 2**31 - 1
 
 _ELEMENTS = ["TMAX", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "tmin", ""]
 _FLAGS = [None, None, None, None, "", "A", "a", "I", "?"]
+_SWITCHES = [True, False, None]
 _MINUTES = [None, None, None, 0, 420, 1440, -1]
 _YEARS = [1900, 1903, 1996, 2000, 2004, 2005, 2008, 2009, 2010, 2012]
 _STAMPS = [None, datetime(2011, 3, 13, 2, 30), datetime(2010, 2, 23, 23, 59, 59, 999999)]
@@ -52,8 +53,11 @@ def _value(random: Random) -> int | None:
 
 
 def _key(random: Random) -> dict:
-    station_id = random.choice(KNOWN + UNKNOWN + KNOWN[:1] * 3)
-    return {"station_id": station_id, "obs_date": _date(random), "obs_minute": random.choice(_MINUTES)}
+    return {
+        "station_id": random.choice(KNOWN + UNKNOWN + KNOWN[:1] * 3),
+        "obs_date": _date(random),
+        "obs_minute": random.choice(_MINUTES),
+    }
 
 
 def _staged(random: Random) -> list[dict]:
@@ -101,7 +105,7 @@ def _station_details(random: Random) -> dict:
 def _stations(random: Random) -> list[dict]:
     others = [f"USW{number:08d}" for number in range(60)]
     rows = [
-        {"station_id": one, **_station_details(random), "enabled": random.choice([True, False, None])}
+        {"station_id": one, **_station_details(random), "enabled": random.choice(_SWITCHES)}
         for one in KNOWN + others
     ]
     for number, row in enumerate(rows[:4]):
@@ -174,9 +178,9 @@ def _archive_lines(random: Random) -> list[dict]:
         "2011.csv.gz.tmp": 0.5,
     }
     rows = [
-        {"file_name": name, "line_no": number, "line": _archive_line(random, random.random() < share)}
+        {"file_name": name, "line_no": no, "line": _archive_line(random, random.random() < share)}
         for name, share in share_faulty.items()
-        for number in range(1, 300)
+        for no in range(1, 300)
     ]
     rows.append({"file_name": "2001.csv.gz", "line_no": 1, "line": "NOBODY,never,TMAX"})
     rows.append({"file_name": "2012.csv.gz", "line_no": 1, "line": ""})
@@ -187,12 +191,14 @@ def _archive_lines(random: Random) -> list[dict]:
 def _pages() -> list[dict]:
     names = ["2010.csv.gz", "1900.csv.gz", "2010.csv", "2009.csv.gz", "2003.csv.gz", "2010.csv.gz"]
     listing = "<table>" + "".join(f"<tr><td><a href={name}>file</a>" for name in names)
-    return [{"url": "https://mirror.example/", "html": html} for html in (listing, None, "", listing)]
+    pages = (listing, None, "", listing)
+    return [{"url": "https://mirror.example/", "html": html} for html in pages]
 
 
 def _payload(random: Random) -> str | None:
     highs = random.choices([41, 42.98, 89.96, 104, -40.0, None, "41", True, [41]], k=4)
-    sound = json.dumps({"summary": "mild", "temperatureMax": highs}, indent=random.choice([None, 1]))
+    indent = random.choice([None, 1])
+    sound = json.dumps({"summary": "mild", "temperatureMax": highs}, indent=indent)
     odd = [None, "", "null", "41", f"[{sound}]", sound[:-1], sound + "}", f"{sound} {sound}", "{}"]
     odd += [sound.replace('"', "'"), sound.lower(), f'{{"day": {sound}}}', '{"temperatureMax": 41}']
     return sound if random.random() < 0.7 else random.choice(odd)

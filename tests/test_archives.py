@@ -27,9 +27,8 @@ def in_line_order(rows, *columns):
 
 
 def test_fields_are_stripped_and_typed(spark):
-    parsed = parse_lines(
-        lines_of(spark, [' A\t,2000-02-29 ,TMAX,+007, ,I,a,2400,"x,y"', "A,19000101,PRCP,-12.5,,,,\r"])
-    )
+    texts = [' A\t,2000-02-29 ,TMAX,+007, ,I,a,2400,"x,y"', "A,19000101,PRCP,-12.5,,,,\r"]
+    parsed = parse_lines(lines_of(spark, texts))
     assert in_line_order(parsed, *READING_COLUMNS, "reason") == [
         ("A", date(2000, 2, 29), "TMAX", 7, None, "I", "a", 1440, None),
         ("A", date(1900, 1, 1), "PRCP", -13, None, None, None, None, None),

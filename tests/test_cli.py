@@ -51,7 +51,8 @@ def test_load_and_report(spark, store, root, tmp_path, capsys):
 def test_watch_and_enable_from_a_station_file(store, root, tmp_path):
     (tmp_path / "ids.txt").write_text(f"{golden.FIRST}\n {golden.SECOND}\n")
     wanted = f"--station-file {tmp_path}/ids.txt"
-    assert run(f"watch {root} {wanted} --folder {tmp_path}/in --checkpoint {tmp_path}/progress") == 0
+    feed = f"--folder {tmp_path}/in --checkpoint {tmp_path}/progress"
+    assert run(f"watch {root} {wanted} {feed}") == 0
     assert run(f"enable {root} {wanted}") == 0
     assert rows_of(store.read(DAILY), *KEY, *MEASURES) == golden.WITHOUT_STAMPS
     assert rows_of(store.read(STATIONS), "enabled") == [(True,), (True,)]

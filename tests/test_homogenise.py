@@ -28,7 +28,8 @@ PLANTED = [
 def network(spark):
     """Six stations with the same weather, plus noise, spikes, gaps and one far-off station."""
     random = np.random.default_rng(2)
-    weather = 150 * np.sin(np.arange(len(DAYS)) * 2 * np.pi / 365.25) + random.normal(0, 30, len(DAYS))
+    seasons = 150 * np.sin(np.arange(len(DAYS)) * 2 * np.pi / 365.25)
+    weather = seasons + random.normal(0, 30, len(DAYS))
     rows, stations = [], []
     for number in range(7):
         station_id = f"S{number}"
@@ -71,7 +72,7 @@ def test_no_shift_remains_and_the_latest_level_is_kept(network, shifts):
     assert adjusted.count() == daily.count()
     assert adjusted.where("obs_date >= '2005-05-01' AND adjusted_tmax <> tmax").isEmpty()
     level = adjusted.withColumns({name: adjusted[f"adjusted_{name}"] for name in ("tmax", "tmin")})
-    assert find_level_shifts(level.join(daily.select("daily_id", "prcp", "snow"), "daily_id"), stations).isEmpty()
+    assert find_level_shifts(level, stations).isEmpty()
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])

@@ -15,7 +15,7 @@ from tests.build import rows_of
 from tests.compare import run_sql
 
 LINKS_OF_ROW = {
-    '<td><a href=" a.gz\n">x</a> or <A HREF=\'b.gz\'>y</A><a href=c/>z</a></td>': ["a.gz", "b.gz", "c/"],
+    "<td><a href=\" a\n\">x</a> or <A HREF='b'>y</A><a href=c/>z</a></td>": ["a", "b", "c/"],
     '<td><img src="i"><br/>text<a name="n"></a><a data-href="no" href="a">x</a>': ["a"],
     '<td><a href="a?x=1&amp;y=&#50;&eacute;">x</a>': ["a?x=1&y=2é"],
     '<td><a title="a > b <td>" href="first" href="second">x</a><a href>y</a>': ["first", ""],

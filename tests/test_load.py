@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from stationflow.operators.reports import same_day_history
 from stationflow.plans import load
-from stationflow.plans.load import OnFault
+from stationflow.plans.load import LoadOptions, OnFault
 from stationflow.plans.merge import merge_staged
 from stationflow.queries import loading
 from stationflow.queries.common import CHECKED_LINES_SQL
@@ -56,8 +56,8 @@ def measures(store):
 
 
 def test_two_loads_give_the_golden_table_and_report(store, folder, wanted):
-    load.load_archives(folder, ["2010."], wanted, store, run_time=EARLIER)
-    load.load_archives(folder, ["2011"], wanted, store, run_time=LATER)
+    load.load_archives(folder, ["2010."], wanted, store, LoadOptions(run_time=EARLIER))
+    load.load_archives(folder, ["2011"], wanted, store, LoadOptions(run_time=LATER))
     assert rows_of(store.read(DAILY).drop("daily_id")) == golden.DAILY_ROWS
 
     history = same_day_history(store.read(DAILY), store.read(STATIONS), "CO", 1, 24)
@@ -82,14 +82,14 @@ def test_a_faulty_file_loads_nothing_and_is_reported(store, folder, wanted):
 
 
 def test_reloading_at_the_same_time_changes_nothing(store, folder, wanted):
-    load.load_archives(folder, ["20"], wanted, store, run_time=LATER)
+    load.load_archives(folder, ["20"], wanted, store, LoadOptions(run_time=LATER))
     before = rows_of(store.read(DAILY))
-    load.load_archives(folder, ["20"], wanted, store, run_time=LATER)
+    load.load_archives(folder, ["20"], wanted, store, LoadOptions(run_time=LATER))
     assert rows_of(store.read(DAILY)) == before
 
 
 def test_skipping_lines_loads_the_rest_of_a_faulty_file(store, folder, wanted):
-    report = load.load_archives(folder, ["2010_"], wanted, store, on_fault=OnFault.SKIP_LINE)
+    report = load.load_archives(folder, ["2010_"], wanted, store, LoadOptions(OnFault.SKIP_LINE))
     assert (report.rows_collected, report.lines_rejected, report.failed_files) == (1, 1, [])
     assert rows_of(store.read(DAILY), "tmax", "tmin") == [(None, -1)]
     assert rows_of(store.read(REJECTED_LINES)) == [BAD_LINE]
@@ -102,11 +102,12 @@ def test_nothing_collected_writes_no_daily_table(spark, store, folder):
 
 
 def test_a_resumed_load_reads_no_committed_file_again(store, folder, wanted):
-    first = load.load_archives(folder, ["20"], wanted, store, on_fault=OnFault.STOP, run_time=EARLIER)
+    until_a_fault = LoadOptions(OnFault.STOP, run_time=EARLIER)
+    first = load.load_archives(folder, ["20"], wanted, store, until_a_fault)
     assert (first.loaded_files, first.stopped_at) == (["2010.csv.gz"], "2010_1.csv.gz")
     Path(folder, "2010.csv.gz").write_bytes(b"no longer readable")
 
-    load.load_archives(folder, ["20"], wanted, store, resume=True, run_time=LATER)
+    load.load_archives(folder, ["20"], wanted, store, LoadOptions(resume=True, run_time=LATER))
     assert rows_of(store.read(DAILY).drop("daily_id")) == golden.DAILY_ROWS
     assert rows_of(store.read(REJECTED_LINES)) == [BAD_LINE]
     assert rows_of(store.read(LOAD_LEDGER)) == [
@@ -126,6 +127,18 @@ def test_a_truncated_download_fails_the_load_and_changes_nothing(store, folder,
     assert store.current().number == version
 
 
+def test_a_load_in_steps_keeps_what_it_published_before_it_died(store, folder, wanted):
+    Path(folder, "2011.csv.gz").write_bytes(b"half a download")
+    with pytest.raises(Py4JJavaError):
+        in_steps = LoadOptions(files_per_commit=1, run_time=EARLIER)
+        load.load_archives(folder, ["20"], wanted, store, in_steps)
+    assert rows_of(store.read(LOAD_LEDGER), "run_no", "status") == [(1, "failed"), (1, "loaded")]
+
+    write_archive(Path(folder), "2011.csv.gz", golden.YEAR_2011)
+    load.load_archives(folder, ["20"], wanted, store, LoadOptions(resume=True, run_time=LATER))
+    assert rows_of(store.read(DAILY).drop("daily_id")) == golden.DAILY_ROWS
+
+
 def test_an_indexed_load_follows_the_order_of_the_prefixes(spark, store, folder, wanted):
     names = ("2010.csv.gz", "2011.csv.gz", "2011_9.csv.gz", "2010.csv.gz")
     html = "<table><tr>" + "".join(f'<td><a href="{name}">get</a></td>' for name in names)

@@ -98,7 +98,8 @@ def test_any_split_into_batches_equals_merging_row_by_row(spark, stored, staged,
 
 
 def test_deduplicating_twice_changes_nothing(spark):
-    once = latest_observations(build.readings(spark, {"qflag": "I"}, {"value": 2}, {"obs_minute": 0}))
+    readings = build.readings(spark, {"qflag": "I"}, {"value": 2}, {"obs_minute": 0})
+    once = latest_observations(readings)
     assert rows_of(once, "seq", "value", "qflag") == [(2, 2, None), (3, None, None)]
     assert rows_of(latest_observations(once)) == rows_of(once)
 

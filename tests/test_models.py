@@ -10,6 +10,7 @@ from statistics import fmean, pstdev, pvariance
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from stationflow.models import zones
@@ -152,7 +153,7 @@ def test_there_are_no_more_zones_than_distinct_profiles(spark, levels, expected)
 
 
 def test_zones_are_mended_when_clustering_leaves_some_empty(spark, monkeypatch):
-    monkeypatch.setattr("pyspark.ml.clustering.KMeansModel.clusterCenters", lambda _: [np.zeros(12)])
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: [np.zeros(12)])
     levels = [0, 1, 100, 101, 200, 201, 300, 301, 900, 901]
     found = zones.climate_zones(flat_profiles(spark, levels)).stations
     assert set(rows_of(found, "zone")) == {(zone,) for zone in range(1, 6)}
@@ -179,7 +180,8 @@ def test_predicted_highs_beat_yesterday_without_seeing_the_future(spark, medium_
     assert result.model_error < 0.95 * result.baseline_error
 
     day = TEST_FROM + timedelta(100)
-    changed = daily.withColumn("tmax", F.col("tmax") + F.when(F.col("obs_date") >= day, 70).otherwise(0))
+    warming = F.when(F.col("obs_date") >= day, 70).otherwise(0)
+    changed = daily.withColumn("tmax", F.col("tmax") + warming)
     before, after = (
         rows_of(rows.where(F.col("obs_date") <= day), "station_id", "obs_date", "predicted_c")
         for rows in (result.rows, predict_next_day_high(changed, TEST_FROM).rows)
@@ -191,7 +193,8 @@ def test_predicted_highs_beat_yesterday_without_seeing_the_future(spark, medium_
 def test_a_low_is_estimated_for_every_row_outside_the_training_set(spark, data_dir):
     rows = models.estimate_missing_lows(spark, data_dir)
     sql = f"""
-        SELECT daily_id, station_id, obs_date, tmax, tmin, if(tmin IS NULL, 'fill', 'test') AS row_role
+        SELECT daily_id, station_id, obs_date, tmax, tmin,
+            if(tmin IS NULL, 'fill', 'test') AS row_role
         FROM daily_weather WHERE tmax IS NOT NULL AND (tmin IS NULL OR obs_date >= '{TEST_FROM}')
     """
     assert_matches_sql(rows.drop("estimated_tmin"), sql, data_dir)

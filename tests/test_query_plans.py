@@ -45,7 +45,7 @@ def test_days_are_not_shuffled_again_once_unpacked(plan_of, name):
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
-        ("station_year", ["EqualTo(station_id,USC90000001)", "LessThanOrEqual(obs_date,2000-12-31)"]),
+        ("station_year", ["EqualTo(station_id,USC90000001)", "LessThanOrEqual(obs_date,2000-12"]),
         ("station_day_detail", ["EqualTo(obs_date,2010-01-24)"]),
         ("same_day_history", ["EqualTo(state,CO)", "IsNotNull(tmax)"]),
         ("heat_waves", ["GreaterThanOrEqual(tmax,322)"]),

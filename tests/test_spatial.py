@@ -19,18 +19,19 @@ from tests.compare import assert_matches_sql
 def crowded_dir(tmp_path_factory) -> str:
     random = Random(5)
 
-    def scattered(count: int, latitude: float, longitude: float, degrees: float) -> list[tuple]:
+    def scattered(count: int, *centre: float, degrees: float = 0.02) -> list[tuple]:
         return [
-            (latitude + random.uniform(-degrees, degrees), longitude + random.uniform(-degrees, degrees))
+            tuple(middle + random.uniform(-degrees, degrees) for middle in centre)
             for _ in range(count)
         ]
 
     places = [(39.7, -105.0)] * 150
     for degrees in (0.0005, 0.02, 0.3, 1.5):
-        places += scattered(300, 39.7, -105.0, degrees)
-    places += [(lat, (lon + 180) % 360 - 180) for lat, lon in scattered(150, -17.0, 180.0, 0.02)]
-    places += [(min(lat, 90.0), random.uniform(-180, 180)) for lat, _ in scattered(150, 90, 0, 0.02)]
-    places += [(0.0, step * 0.0018) for step in range(60)] + [(1.0, step * 0.0019) for step in range(9)]
+        places += scattered(300, 39.7, -105.0, degrees=degrees)
+    places += [(lat, (lon + 180) % 360 - 180) for lat, lon in scattered(150, -17.0, 180.0)]
+    places += [(min(lat, 90.0), random.uniform(-180, 180)) for lat, _ in scattered(150, 90, 0)]
+    places += [(0.0, step * 0.0018) for step in range(60)]
+    places += [(1.0, step * 0.0019) for step in range(9)]
     places += [(None, 0.0), (0.0, None), (90.0001, 0.0), (0.0, 180.0001), (0.0, 360.0)]
     random.shuffle(places)
 
@@ -47,7 +48,8 @@ def crowded_dir(tmp_path_factory) -> str:
         {"station_id": one["station_id"], "obs_date": DAY, "tmax": random.randrange(300), "tmin": 0}
         for one in random.sample(stations, len(stations) * 2 // 3)
     ]
-    return write_snapshot(tmp_path_factory.mktemp("crowded"), [(STATIONS, stations), (DAILY, daily)])
+    folder = tmp_path_factory.mktemp("crowded")
+    return write_snapshot(folder, [(STATIONS, stations), (DAILY, daily)])
 
 
 @pytest.mark.parametrize(
@@ -71,7 +73,8 @@ def test_sites_of_crowded_stations(spark, crowded_dir):
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = Random(1).sample(range(2000), 2000)
     star = [(9000, leaf) for leaf in range(5000, 6000)]
-    links = literal_rows(spark, [*pairwise(chain), *star, *star, (7, 7), (3000, 3000)], "a int, b int")
+    loops = [(7, 7), (3000, 3000)]
+    links = literal_rows(spark, [*pairwise(chain), *star, *star, *loops], "a int, b int")
     expected = [(node, 0) for node in range(1, 2000)]
     expected += [(node, 5000) for node in (*range(5001, 6000), 9000)]
     assert rows_of(connected_components(links)) == expected
