@@ -130,6 +130,11 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     log.info("%d keys repaired", repair.repair_duplicate_keys(_store(spark, args)).count())
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the ledgers and quarantines that many small appends have scattered."""
+    schema.compact_tables(_store(spark, args))
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that only earlier versions of the store need. Nothing is removed."""
     for folder in _store(spark, args).unused_folders():
@@ -251,6 +256,7 @@ def _parser() -> ArgumentParser:
     sub = command("merge", _merge)
     sub.add_argument("--screen", action="store_true", help="hold back failed readings")
     command("repair", _repair)
+    command("compact", _compact)
     command("unused", _unused)
     command("watch", _watch, folder, stations, feed)
     command("stream", _stream, folder, feed).add_argument("job", choices=_STREAMS)

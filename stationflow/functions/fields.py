@@ -23,7 +23,18 @@ def split_fields(line: Column) -> Column:
 
 def field_text(fields: Column, name: str) -> Column:
     """One field without surrounding ASCII white space; null if the line is too short for it."""
-    return F.btrim(F.get(fields, FIELD_NAMES.index(name)), F.lit(string.whitespace))
+    return _stripped(F.get(fields, FIELD_NAMES.index(name)))
+
+
+def has_field(line: Column, name: str) -> Column:
+    """Whether the line has enough commas for a field other than the first."""
+    return F.substring_index(line, ",", FIELD_NAMES.index(name)) != line
+
+
+def peek_field(line: Column, name: str) -> Column:
+    """One stripped field of a line that has it, for a fraction of the cost of splitting."""
+    up_to_it = F.substring_index(line, ",", FIELD_NAMES.index(name) + 1)
+    return _stripped(F.substring_index(up_to_it, ",", -1))
 
 
 def blank_to_null(text: Column) -> Column:
@@ -46,3 +57,7 @@ def parse_minute(text: Column) -> Column:
     """A clock time ``HHMM`` from 0000 to 2400, as minutes after midnight."""
     minutes = text.substr(1, 2).try_cast("int") * 60 + text.substr(3, 2).try_cast("int")
     return F.when(text.rlike(_CLOCK_TIME), minutes)
+
+
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(string.whitespace))

@@ -18,6 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Elements that end where the next of their kind begins.
+_NEVER_NESTED = frozenset(("a", "p"))
+
 # For each part of a table, the elements that can hold it. Opening one closes all that lies between.
 _SECTIONS = {"table", "thead", "tbody", "tfoot"}
 _HOLDERS = {
@@ -28,7 +31,7 @@ _HOLDERS = {
 
 
 class _CellLinks(HTMLParser):
-    """Tracks the open elements, allowing for the end tags that listings tend to leave out."""
+    """Tracks the open elements within tables, allowing for end tags that listings leave out."""
 
     def __init__(self):
         super().__init__()
@@ -39,7 +42,9 @@ class _CellLinks(HTMLParser):
         if tag in _HOLDERS:
             while self._open and self._open[-1] not in _HOLDERS[tag]:
                 self._open.pop()
-        elif tag in ("a", "p"):
+        elif not self._open and tag != "table":
+            return
+        elif tag in _NEVER_NESTED or (tag == "li" and self._open[-1] == "li"):
             self.handle_endtag(tag)
         if tag == "a" and self._open[-1:] == ["td"]:
             hrefs = [value or "" for name, value in attrs if name == "href"]

@@ -76,15 +76,16 @@ def find_level_shifts(
     months = scratch.save(_monthly_means(daily, rules))
     open_pairs = pairs = scratch.save(_choose_pairs(months, stations, rules))
     shifts = literal_rows(daily.sparkSession, [], _SHIFTS_DDL)
+    open_months = months
     for pass_no in count(1):
-        suspects = scratch.save(_clearest_shifts(_steps(months, open_pairs, rules), rules))
+        suspects = scratch.save(_clearest_shifts(_steps(open_months, open_pairs, rules), rules))
         if suspects.isEmpty():
             log.info("pass %d found no further level shift", pass_no)
             return shifts
-        found = scratch.save(_unrivalled(suspects, pairs, rules))
-        shifts = shifts.union(found.withColumn("pass_no", F.lit(pass_no)).select(*shifts.columns))
-        months = scratch.save(_corrected(months, found, rules))
+        found = _unrivalled(suspects, pairs, rules).withColumn("pass_no", F.lit(pass_no))
+        shifts = scratch.save(shifts.union(found.select(*shifts.columns)))
         open_pairs = scratch.save(_pairs_around(pairs, suspects))
+        open_months = _corrected(_of_stations_in(months, open_pairs), shifts, rules)
 
 
 def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
@@ -148,7 +149,9 @@ def _choose_pairs(months: DataFrame, stations: DataFrame, rules: ShiftRules) ->
 
 def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
     """For each pair and month, the step in their difference there, and its size in errors."""
-    theirs = months.selectExpr("month_start", "station_id AS neighbour_id", "measure", "mean AS its")
+    theirs = months.selectExpr(
+        "month_start", "station_id AS neighbour_id", "measure", "mean AS its"
+    )
     both = lookup(months, pairs, ["station_id"]).join(theirs, theirs.columns[:3])
 
     # The sums on both sides of a month are differences of running totals.
@@ -211,15 +214,22 @@ def _unrivalled(suspects: DataFrame, pairs: DataFrame, rules: ShiftRules) -> Dat
     return suspects.join(meetings.where(close_by & stronger), _SERIES, "left_anti")
 
 
-def _corrected(months: DataFrame, found: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Lift the months before each shift to the level after it."""
-    shifts = found.select(*_SERIES, F.col("month_start").alias("shift_start"), "shift")
+def _corrected(months: DataFrame, shifts: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Lift the months before each shift to the level after it, and mark those around it taken."""
+    starts = shifts.select(*_SERIES, F.col("month_start").alias("shift_start"), "shift")
     since = F.months_between("month_start", "shift_start")
-    changes = {
-        "mean": F.col("mean") + F.when(since < 0, F.col("shift")).otherwise(0.0),
-        "taken": F.when(F.abs(since) < rules.min_months, True).otherwise(F.col("taken")),
-    }
-    return lookup(months, shifts, _SERIES, "left").withColumns(changes).select(*months.columns)
+    lift = F.sum(F.when(since < 0, F.col("shift")).otherwise(0.0))
+    taken = F.count_if(F.abs(since) < rules.min_months) > 0
+    return (
+        lookup(months, starts, _SERIES, "left")
+        .groupBy("month_start", *_SERIES)
+        .agg((F.first("mean") + lift).alias("mean"), taken.alias("taken"))
+    )
+
+
+def _of_stations_in(months: DataFrame, pairs: DataFrame) -> DataFrame:
+    ids = pairs.select(F.explode(F.array(*pairs.columns)).alias("station_id")).distinct()
+    return lookup(months, ids, ["station_id"], "left_semi")
 
 
 def _pairs_around(pairs: DataFrame, suspects: DataFrame) -> DataFrame:

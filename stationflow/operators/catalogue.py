@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.constraints import STATION_CONSTRAINTS
-from stationflow.operators.days import day_extremes
+from stationflow.operators.days import days_present, with_block
 from stationflow.operators.skew import keep_last, lookup, measured
 from stationflow.tables import MEASURES, STATIONS
 
@@ -84,11 +84,21 @@ def with_station(
 
 def inventory(stations: DataFrame, daily: DataFrame) -> DataFrame:
     """Each station's period of record and the number of dates on which it has each measure."""
-    counts = {"day_count": F.count("*"), **{f"{m}_days": F.count(m) for m in MEASURES}}
-    records = day_extremes(daily).groupBy("station_id").agg(
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-        *(count.alias(name) for name, count in counts.items()),
+    counted = {"day_count": "true", **{f"{name}_days": f"{name} IS NOT NULL" for name in MEASURES}}
+    records = (
+        with_block(daily)
+        .groupBy("station_id", "block")
+        .agg(
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+            *(F.bit_count(days_present(where)).alias(name) for name, where in counted.items()),
+        )
+        .groupBy("station_id")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *(F.sum(name).alias(name) for name in counted),
+        )
     )
     named = stations.select("station_id", "name", "state")
-    return named.join(records, "station_id", "left").fillna(0, list(counts))
+    return named.join(records, "station_id", "left").fillna(0, list(counted))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import in_years
 from stationflow.functions.measures import has_both_temperatures
-from stationflow.operators.days import by_date, day_extremes
-from stationflow.tables import ELEMENTS, KEY, STATION_DAY
+from stationflow.operators.days import by_date, day_extremes, per_day
+from stationflow.tables import ELEMENTS, STATION_DAY
 
 DAYS_PER_YEAR = 365
 
@@ -23,8 +23,7 @@ def date_coverage(rows: DataFrame) -> DataFrame:
 
 def duplicate_keys(daily: DataFrame) -> DataFrame:
     """The keys that several rows have, whether or not their measures agree."""
-    keys = daily.groupBy(*KEY).agg(F.count("*").alias("row_count"))
-    return keys.where(F.col("row_count") > 1)
+    return _rows_per_key(daily).where(F.col("row_count") > 1)
 
 
 def rows_per_year(daily: DataFrame) -> DataFrame:
@@ -86,26 +85,28 @@ def missing_day_runs(daily: DataFrame) -> DataFrame:
 
 def split_temperature_days(daily: DataFrame) -> DataFrame:
     """The days that reports drop although they have a high and a low, because no row has both."""
-    days = daily.groupBy(*STATION_DAY).agg(
-        F.count("*").alias("row_count"),
-        F.bool_or(has_both_temperatures()).alias("reported"),
-        F.max("tmax").alias("tmax"),
-        F.min("tmin").alias("tmin"),
-    )
+    figures = {
+        "row_count": ("count", "1"),
+        "reported": ("bool_or", "tmax IS NOT NULL AND tmin IS NOT NULL"),
+        "tmax": ("max", "tmax"),
+        "tmin": ("min", "tmin"),
+    }
+    days = per_day(daily, figures)
     return days.where(has_both_temperatures() & ~F.col("reported")).drop("reported")
 
 
 def health_checks(staged: DataFrame, daily: DataFrame) -> DataFrame:
     """The standing checks on the staging and the daily table, as one row."""
-    of_staging = _groups_per_date(staged, STATION_DAY, F.col("count") < len(ELEMENTS)).agg(
+    staged_days = staged.groupBy(*STATION_DAY).agg(F.count("*").alias("row_count"))
+    of_staging = _per_date(staged_days, F.col("row_count") < len(ELEMENTS)).agg(
         _total("rows").alias("staged_rows"),
         F.count("*").alias("staged_dates"),
-        _total("odd_groups").alias("incomplete_days"),
+        _total("findings").alias("incomplete_days"),
     )
-    of_daily = _groups_per_date(daily, KEY, F.col("count") > 1).agg(
+    of_daily = _per_date(_rows_per_key(daily), F.col("row_count") > 1).agg(
         _total("rows").alias("daily_rows"),
         *_date_range("daily_dates"),
-        _total("odd_groups").alias("duplicate_keys"),
+        _total("findings").alias("duplicate_keys"),
     )
     of_years = irregular_station_years(daily).agg(F.count("*").alias("irregular_years"))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
@@ -113,11 +114,14 @@ def health_checks(staged: DataFrame, daily: DataFrame) -> DataFrame:
     return parts.agg(*(F.max(name).alias(name) for name in parts.columns))
 
 
-def _groups_per_date(rows: DataFrame, group: tuple[str, ...], is_odd: Column) -> DataFrame:
-    """Per date, the number of rows and of groups whose ``count`` is odd in the given sense."""
-    groups = rows.groupBy(*group).count()
+def _rows_per_key(daily: DataFrame) -> DataFrame:
+    return per_day(daily, {"row_count": ("count", "1")}, also_by=["obs_minute"])
+
+
+def _per_date(groups: DataFrame, out_of_line: Column) -> DataFrame:
+    """Per date, the total ``row_count`` and the number of groups that are out of line."""
     return groups.groupBy("obs_date").agg(
-        F.sum("count").alias("rows"), F.count_if(is_odd).alias("odd_groups")
+        F.sum("row_count").alias("rows"), F.count_if(out_of_line).alias("findings")
     )
 
 

@@ -4,13 +4,12 @@ A station may have any number of rows for a date, but after this step it has no
 calendar has days. Windows and lists per station are therefore bounded however much it sends.
 
 Most days have a single row, so grouping by date would shuffle the whole table. Rows are grouped by
-blocks of consecutive days instead, with a slot for each day. The far fewer blocks are then brought
-together by station and unpacked, so that windows and aggregates per station need no more shuffles.
+blocks of consecutive days instead, with a slot for each day. That shuffles a fraction of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,14 +17,25 @@ from pyspark.sql import functions as F
 from stationflow.functions.measures import has_both_temperatures
 from stationflow.tables import MEASURES, STATION_DAY
 
+Figures = Mapping[str, tuple[str, str]]
+
 _BLOCK_BITS = 4
 _BLOCK_DAYS = 1 << _BLOCK_BITS
 
 
+def per_day(rows: DataFrame, figures: Figures, also_by: Sequence[str] = ()) -> DataFrame:
+    """Group by station, date and ``also_by``; see :func:`day_blocks` for ``figures``."""
+    return _pick_slots(day_blocks(rows, figures, also_by), figures, also_by)
+
+
 def day_extremes(daily: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Each station-day's smallest ``tmin`` and its largest value of the other measures."""
-    days = unpack_days(day_blocks(daily, measures).repartition("station_id"))
-    return days.selectExpr(*STATION_DAY, *(f"{name}[slot] AS {name}" for name in measures))
+    """Each station-day's smallest ``tmin`` and its largest value of the other measures.
+
+    The blocks are brought together by station before they are unpacked, so that windows and
+    aggregates per station need no further shuffle.
+    """
+    figures = {name: ("min" if name == "tmin" else "max", name) for name in measures}
+    return _pick_slots(day_blocks(daily, figures).repartition("station_id"), figures)
 
 
 def day_highs(daily: DataFrame) -> DataFrame:
@@ -59,16 +69,16 @@ def trailing_mean(value: Column, days: int, skip: int = 0) -> Column:
     return F.when(F.coalesce(reach, F.lit(0)) <= 2 * (skip + days), mean)
 
 
-def day_blocks(daily: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per station and ``block``: a bit in ``days`` for each date, and each measure as an array."""
+def day_blocks(rows: DataFrame, figures: Figures, also_by: Sequence[str] = ()) -> DataFrame:
+    """Per station and ``block``: a bit in ``days`` for each date, and each figure as an array.
 
-    def slots(measure: str) -> Column:
-        pick = "min" if measure == "tmin" else "max"
-        each = (f"{pick}(IF(slot = {slot}, {measure}, NULL))" for slot in range(_BLOCK_DAYS))
-        return F.expr(f"array({', '.join(each)})").alias(measure)
-
-    blocks = with_block(daily).groupBy("station_id", "block")
-    return blocks.agg(days_present(), *map(slots, measures))
+    ``figures`` gives each name a SQL aggregate and its argument, such as ``("max", "tmax")``.
+    """
+    arrays = []
+    for name, (function, argument) in figures.items():
+        each = (f"{function}(IF(slot = {slot}, {argument}, NULL))" for slot in range(_BLOCK_DAYS))
+        arrays.append(F.expr(f"array({', '.join(each)}) AS {name}"))
+    return with_block(rows).groupBy("station_id", "block", *also_by).agg(days_present(), *arrays)
 
 
 def unpack_days(blocks: DataFrame) -> DataFrame:
@@ -87,11 +97,16 @@ def with_block(rows: DataFrame) -> DataFrame:
     )
 
 
-def days_present() -> Column:
-    """An aggregate: ``days``, with the bit of every slot that occurs in the group."""
-    return F.expr("bit_or(shiftleft(1, slot))").alias("days")
+def days_present(where: str = "true") -> Column:
+    """An aggregate: ``days``, with the bit of every slot in which a row meets the SQL condition."""
+    return F.expr(f"bit_or(IF({where}, shiftleft(1, slot), 0))").alias("days")
 
 
 def has_day() -> Column:
     """Whether ``days`` has the bit of the row's ``slot``; false if ``days`` is null."""
     return F.expr("bit_get(days, slot) <=> 1")
+
+
+def _pick_slots(blocks: DataFrame, figures: Figures, also_by: Sequence[str] = ()) -> DataFrame:
+    values = (f"{name}[slot] AS {name}" for name in figures)
+    return unpack_days(blocks).selectExpr(*STATION_DAY, *also_by, *values)

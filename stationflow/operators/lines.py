@@ -12,9 +12,11 @@ from stationflow.functions.fields import (
     FIELD_NAMES,
     blank_to_null,
     field_text,
+    has_field,
     parse_date,
     parse_minute,
     parse_value,
+    peek_field,
     split_fields,
 )
 from stationflow.operators.constraints import READING_CONSTRAINTS
@@ -73,13 +75,12 @@ def check_lines(
     a reason, so that the result is small enough to save.
     """
     stations = measured(_mark_known(wanted, wanted if catalogue is None else catalogue))
-    split = lines.withColumn("_fields", split_fields(F.col("line")))
-    fields = F.col("_fields")
-    named = split.withColumn("station_id", field_text(fields, "station_id"))
-    collected = F.col("_known").isNotNull() & field_text(fields, "element").isin(*elements)
-    relevant = collected | (F.size(fields) < _IDENTIFYING_FIELDS)
+    line = F.col("line")
+    named = lines.withColumn("station_id", peek_field(line, "station_id"))
     marked = lookup(named, stations, ["station_id"], "left").drop("station_id")
-    parsed = _parse_fields(marked.withColumn("_fields", F.when(relevant, fields)))
+    collected = F.col("_known").isNotNull() & peek_field(line, "element").isin(*elements)
+    relevant = collected | ~has_field(line, "element")
+    parsed = _parse_fields(marked.withColumn("_fields", F.when(relevant, split_fields(line))))
 
     was_parsed = F.col("station_id").isNotNull()
     unknown = F.when(was_parsed & ~F.col("_known"), "unknown_station")

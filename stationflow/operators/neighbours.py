@@ -63,7 +63,8 @@ def nearest_stations(
     for level in range(depth):
         parts = points.groupBy(cell_at(level).alias("cell"), cell_at(level + 1).alias("part"))
         boxes = parts.agg(F.count("*").alias("members"), *geo.bounding_box())
-        frontier = _promising_parts(lookup(frontier, boxes, ["cell"]), sought, reach_m)
+        opened = lookup(frontier, boxes, ["cell"], salt_by=_SPOT)
+        frontier = _promising_parts(opened, sought, reach_m)
 
     members = points.select(
         cell_at(depth).alias("cell"),
@@ -71,7 +72,7 @@ def nearest_stations(
         *(F.col(name).alias(f"its_{name}") for name in _SPOT),
     )
     measured = (
-        lookup(frontier.select(*_SPOT, "cell"), members, ["cell"])
+        lookup(frontier.select(*_SPOT, "cell"), members, ["cell"], salt_by=_SPOT)
         .withColumn("distance_m", geo.distance_m(*_SPOT, "its_latitude", "its_longitude"))
         .where(F.col("distance_m") <= radius_m)
     )
@@ -111,9 +112,10 @@ def neighbour_outliers(
     The daily table keeps no quality flags, so this is how a wrong stored value is found.
     Neighbours are chosen once per station, not per date.
     """
-    blocks = materialize(day_blocks(daily.where(F.col("tmax").isNotNull()), ["tmax"]))
-    with_highs = stations_with_rows(stations, blocks)
-    nearest = nearest_stations(with_highs, with_highs, count, radius_m)
+    with_high = daily.where(F.col("tmax").isNotNull())
+    blocks = materialize(day_blocks(with_high, {"tmax": ("max", "tmax")}))
+    compared = stations_with_rows(stations, blocks)
+    nearest = nearest_stations(compared, compared, count, radius_m)
     ids = materialize(nearest.select("station_id", F.col("neighbours.neighbour_id").alias("ids")))
 
     # Highs travel to the stations that ask for them a block of days at a time.

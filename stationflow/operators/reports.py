@@ -106,4 +106,5 @@ def compare_with_today(
         station_series(history)
         .select("station_id", "point_no", "obs_date", F.inline(lines))
         .select("series", "station_id", "point_no", "label", "obs_date", "tmax_f")
+        .orderBy("series", "station_id", "point_no")
     )

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, FractionalType
 
 from stationflow.sources.scratch import materialize
-from stationflow.sources.sizes import estimated_bytes, fits_broadcast, task_count
+from stationflow.sources.sizes import estimated_bytes, fits_broadcast, input_bytes, task_count
 
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
 _LOOKUP_SALTS = 8
@@ -28,18 +29,26 @@ def measured(dimension: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``dimension`` with few rows per key.
 
     A dimension that passes the size check is broadcast. A larger one is joined on the key and a
     salt, which deals a hot key out to several tasks. The salt also puts a plain shuffle on both
     sides and lets no later step rely on it, which adaptive execution needs to split what is still
-    too large. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    too large.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        salt_by: The columns that decide a row's salt; by default, all that hold exact values.
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how)
-    return _salted_join(facts, dimension, on, how, F.lit(_LOOKUP_SALTS))
+    return _salted_join(facts, dimension, on, how, F.lit(_LOOKUP_SALTS), salt_by)
 
 
 def balanced_join(
@@ -53,25 +62,30 @@ def balanced_join(
     """
     if fits_broadcast(per_key):
         return _join(rows, F.broadcast(per_key), on, how)
-    key, tasks = F.xxhash64(*on), task_count(rows)
+    # The casts make equal keys hash alike on both sides, also if one has a narrower type.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    tasks = task_count(rows)
     hot = [] if fits_broadcast(rows) else _hot_values(rows, key, tasks)
     if not hot:
         return _join(rows, per_key, on, how)
-    return _salted_join(rows, per_key, on, how, F.when(key.isin(hot), tasks).otherwise(1))
+    return _salted_join(rows, per_key, on, how, F.when(key.isin(hot), 4 * tasks).otherwise(1))
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows out to all tasks ahead of a step that costs far more than their size suggests.
+    """Deal rows out to all cores ahead of a step that costs far more than their size suggests.
 
     The number of partitions is explicit, or adaptive execution would gather them up again.
     """
-    return rows.repartition(task_count(rows), *by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    by_size = input_bytes(rows) // _SMALLEST_SPLIT_BYTES
+    return rows.repartition(max(cores, min(by_size, task_count(rows))), *by)
 
 
 def spread_if_small(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Spread a table that a scan would read with fewer tasks than there are cores."""
+    """Spread a table that a scan would read with under half as many tasks as there are cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return spread(rows, *by) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    is_small = 2 * estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES
+    return spread(rows, *by) if is_small else rows
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -84,7 +98,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     chunks = rows.withColumn("_first", F.explode(starts))
     last = F.least(F.col("_first") + (_COPIES_PER_CHUNK - 1), F.col(times))
     copies = F.explode(F.sequence(F.col("_first"), last))
-    return spread(chunks, *chunks.columns).withColumn("copy_no", copies).drop("_first")
+    return spread(chunks, *_exact_columns(chunks)).withColumn("copy_no", copies).drop("_first")
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
@@ -104,14 +118,32 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, salts: Column
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    salts: Column,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each left row one of its key's ``salts``, by content so that a retry gives the same."""
-    salted = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    """Give each left row one of its key's ``salts``, and each right row all of them."""
+    salted = left.withColumn("_salt", F.pmod(F.hash(*salt_by or _exact_columns(left)), salts))
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns by which rows can be routed safely.
+
+    When a lost task is run again, its rows must go where they went before, or some are lost and
+    others doubled. A floating-point sum or a collected list may come out a little different.
+    """
+    return [
+        field.name
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+    ]
+
+
 def _hot_values(rows: DataFrame, key: Column, tasks: int) -> list[int]:
     """The most frequent values of ``key`` that have over half a task's fair share of the rows."""
     sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators.days import per_day
 from stationflow.operators.merge import join_on_key
 from stationflow.sources.scratch import materialize
 from stationflow.sources.store import Store, years_in
@@ -18,15 +19,12 @@ def repair_duplicate_keys(store: Store) -> DataFrame:
     Returns the repaired keys with their number of ``removed_rows``.
     """
     with store.transaction() as draft:
-        repeats = materialize(
-            draft.read(DAILY)
-            .groupBy(*KEY)
-            .agg((F.count("*") - 1).alias("removed_rows"), F.max("daily_id").alias("kept_id"))
-            .where(F.col("removed_rows") > 0)
-        )
+        figures = {"row_count": ("count", "1"), "kept_id": ("max", "daily_id")}
+        keys = per_day(draft.read(DAILY), figures, also_by=["obs_minute"])
+        repeats = materialize(keys.where(F.col("row_count") > 1))
         if years := years_in(repeats, "obs_date"):
             rows = join_on_key(draft.read(DAILY, years), repeats, "left")
             surplus = F.coalesce(F.col("daily_id") != F.col("kept_id"), F.lit(False))
             draft.append(REMOVED_DAILY_ROWS, rows.where(surplus))
             draft.replace(DAILY, rows.where(~surplus), years)
-    return repeats.drop("kept_id")
+    return repeats.select(*KEY, (F.col("row_count") - 1).alias("removed_rows"))

@@ -1,4 +1,4 @@
-"""Creating a store and changing the columns of its tables."""
+"""Creating a store, tidying its tables and changing their columns."""
 
 from __future__ import annotations
 
@@ -33,6 +33,14 @@ def clear_table(store: Store, table: Table) -> None:
         draft.clear(table)
 
 
+def compact_tables(store: Store, most_folders: int = 20) -> None:
+    """Rewrite in one piece each table, such as a ledger, that many small appends have scattered."""
+    with store.transaction() as draft:
+        for table in draft.tables():
+            if not table.year_of and len(draft.folders(table)) > most_folders:
+                draft.replace(table, draft.read(table).hint("rebalance"))
+
+
 def add_column(
     store: Store, table: Table, name: str, kind: str, default: bool | int | float | str | None
 ) -> None:

@@ -82,9 +82,10 @@ STATION_SITE_GROUPS_SQL = f"""
     ),
     reached AS (
         SELECT station_id AS origin, station_id FROM stations
+        WHERE station_id NOT IN (SELECT station_id FROM links WHERE neighbour_id < station_id)
         UNION
         SELECT origin, neighbour_id FROM reached JOIN links USING (station_id)
     )
-    SELECT origin AS station_id, min(station_id) AS site_id, count(*) AS site_size
-    FROM reached GROUP BY origin
+    SELECT *, count(*) OVER (PARTITION BY site_id) AS site_size
+    FROM (SELECT station_id, min(origin) AS site_id FROM reached GROUP BY station_id)
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators.skew import lookup, spread
-from stationflow.sources.filesystem import Folder
+from stationflow.sources.filesystem import Folder, escape_glob
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.sizes import task_count
@@ -85,9 +84,9 @@ def scan_archives(spark: SparkSession, folder: str, files: Sequence[str]) -> Dat
     if not files:
         ddl = "file_name string, block bigint, line string, position bigint"
         return literal_rows(spark, [], ddl)
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}") for name in files]
+    paths = [escape_glob(f"{folder}/{name}") for name in files]
     lines = with_position(with_origin(spark.read.text(paths, lineSep=LINE_END)))
-    sizes = list(map(Folder(spark, folder).file_sizes().get, files))
+    sizes = list(map(Folder(spark, folder).size_of, files))
     if max(sizes) <= max(LARGE_ARCHIVE_BYTES, 2 * sum(sizes) / task_count(lines)):
         return lines
     return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))

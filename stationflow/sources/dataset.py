@@ -21,6 +21,8 @@ class Dataset:
         self.spark = spark
         self.folder = folder
         store = Store(spark, folder)
+        if not store.root.exists():
+            raise FileNotFoundError(f"no such data folder: {folder}")
         self._version = store.current() if store.exists() else None
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """Spell a path so that readers take brackets and the like in it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder reached through Hadoop, so that local paths, HDFS and object stores all work."""
 
@@ -25,14 +31,18 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path(self.path))
         return self
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size in bytes of each file directly in the folder, in name order."""
-        files = (entry for entry in self._entries() if entry.isFile())
-        return dict(sorted((entry.getPath().getName(), entry.getLen()) for entry in files))
-
     def data_files(self) -> list[str]:
-        """The names of the files that Spark would read: markers and hidden files are left out."""
-        return [name for name in self.file_sizes() if not name.startswith(("_", "."))]
+        """The names of the files that Spark would read, sorted: not markers or hidden files."""
+        names = (entry.getPath().getName() for entry in self._entries() if entry.isFile())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        entries = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        return entries[-1].getPath().getName() if entries else None
+
+    def size_of(self, name: str) -> int:
+        return self._fs.getFileStatus(self._child(name)).getLen()
 
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())

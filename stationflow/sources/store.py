@@ -56,8 +56,8 @@ class Store:
     def current(self) -> Version:
         """The last published state of all tables."""
         version = Version(self.root)
-        if self.exists() and (commits := self._commits.data_files()):
-            version.load(self._commits.read_text(commits[-1]))
+        if last := self._commits.last_name("[0-9]*.json"):
+            version.load(self._commits.read_text(last))
         return version
 
     @contextmanager

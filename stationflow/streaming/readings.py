@@ -28,6 +28,8 @@ from stationflow.tables import (
     STREAMED_CELLS,
 )
 
+_MONITOR_STATE_PARTITIONS = 4
+
 
 def merge_stream(
     feed: Feed, store: Store, clock: Callable[[], datetime] = utc_now
@@ -71,7 +73,10 @@ def open_days(store: Store) -> DataFrame:
 
 def monitor_arrivals(feed: Feed, store: Store, late_after_days: int = 30) -> StreamingQuery:
     """Keep ``arrival_counts`` current. With a row per day and element, it fits Spark's state."""
-    counts = arrivals.count_arrivals(feed.rows(store.spark, STAGED), late_after_days)
+    # State has as many partitions as a shuffle. A session of its own keeps this small one to a few.
+    session = store.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", _MONITOR_STATE_PARTITIONS)
+    counts = arrivals.count_arrivals(feed.rows(session, STAGED), late_after_days)
 
     def publish(draft: Version, totals: DataFrame) -> None:
         draft.replace(ARRIVAL_COUNTS, totals)

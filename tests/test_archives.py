@@ -75,7 +75,7 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 @pytest.mark.parametrize("large_from", [0, archives.LARGE_ARCHIVE_BYTES])
 def test_line_numbers_hold_however_files_are_split_or_spread(
-    spark, tmp_path, configure, monkeypatch, large_from
+    spark, tmp_path, configure, monkeypatch, capsys, large_from
 ):
     monkeypatch.setattr(archives, "LARGE_ARCHIVE_BYTES", large_from)
     configure("spark.sql.shuffle.partitions", "16")
@@ -87,7 +87,8 @@ def test_line_numbers_hold_however_files_are_split_or_spread(
         write_archive(tmp_path, name, [f"{name} {number}\r" for number in range(1, 1001)])
 
     scanned = archives.scan_archives(spark, str(tmp_path), names)
-    assert (scanned.rdd.getNumPartitions() >= 16) is (large_from == 0)
+    scanned.explain()
+    assert ("Exchange" in capsys.readouterr().out) is (large_from == 0)
     numbered = archives.number_lines(materialize(scanned))
     expected = [(name, no, f"{name} {no}\r") for name in names for no in range(1, 1001)]
     assert rows_of(numbered, "file_name", "line_no", "line") == expected

@@ -11,7 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationflow import codes
-from stationflow.plans.schema import add_column, clear_table, create_store, drop_column
+from stationflow.plans.schema import (
+    add_column,
+    clear_table,
+    compact_tables,
+    create_store,
+    drop_column,
+)
 from stationflow.queries.coverage import STATION_YEAR_SQL, station_year
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
@@ -88,6 +94,21 @@ def test_a_working_copy_changes_without_its_source(spark, store):
         assert rows_of(changed.read(DAILY, [1900]), "tmax") == [(1,)]
 
 
+def test_compacting_gathers_appends_and_keeps_their_rows(spark, store):
+    for station_id in "ABC":
+        put(store, STATIONS, build.stations(spark, station_id))
+    compact_tables(store, most_folders=2)
+    assert len(store.read(STATIONS).inputFiles()) == 1
+    assert rows_of(store.read(STATIONS), "station_id") == [("A",), ("B",), ("C",)]
+
+
+def test_the_last_of_many_versions_is_current(store):
+    for number in range(1, 13):
+        with store.transaction() as draft:
+            draft.counters["run"] = number
+    assert (store.current().number, store.current().counters) == (12, {"run": 12})
+
+
 def test_recreating_drops_everything_and_fills_the_dictionaries(spark, store):
     put(store, DAILY, build.daily(spark, {"tmax": 1}))
     with store.transaction() as draft:
