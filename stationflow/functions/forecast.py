@@ -11,14 +11,15 @@ HIGHS_MEMBER = "temperatureMax"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def forecast_highs(payload: Column) -> Column:
+def forecast_highs(payload: Column, days: int | None = None) -> Column:
     """The payload's highs as ``array<double>``, with null in place of items that aren't numbers.
 
     The array is empty if the payload has no list of highs, and null if the payload is not one
-    complete JSON object.
+    complete JSON object. ``days`` asks for the highs of only so many days.
     """
     member = F.from_json(payload, f"{HIGHS_MEMBER} variant")[HIGHS_MEMBER]
-    highs = F.transform(F.try_variant_get(member, "$", "array<variant>"), _number)
+    items = F.try_variant_get(member, "$", "array<variant>")
+    highs = F.transform(F.slice(items, 1, days) if days else items, _number)
     return F.when(is_json_object(payload), F.coalesce(highs, F.array()))
 
 

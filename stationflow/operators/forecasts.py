@@ -26,7 +26,7 @@ def with_forecast_high(payloads: DataFrame) -> DataFrame:
     high = F.get(highs, 0)
     status = F.when(highs.isNull(), "unreadable").when(high.isNull(), "no_high").otherwise("ok")
     return (
-        payloads.withColumn("_highs", forecast_highs(F.col("payload")))
+        payloads.withColumn("_highs", forecast_highs(F.col("payload"), days=1))
         .withColumns({"forecast_date": F.to_date("fetched_at"), "high_f": high, "status": status})
         .drop("_highs")
     )

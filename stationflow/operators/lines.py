@@ -53,10 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = _parse_fields(lines.withColumn("_fields", split_fields(F.col("line"))))
     limits = READING_CONSTRAINTS.max_length
-    misfit = F.when(~F.length("station_id").between(1, limits["station_id"]), "bad_station").when(
-        ~F.length("element").between(1, limits["element"]), "bad_element"
-    )
-    return parsed.withColumn("reason", F.coalesce("reason", misfit))
+    bad_station = F.when(~F.length("station_id").between(1, limits["station_id"]), "bad_station")
+    bad_element = F.when(~F.length("element").between(1, limits["element"]), "bad_element")
+    return parsed.withColumn("reason", F.coalesce("reason", bad_station, bad_element))
 
 
 def check_lines(
@@ -84,10 +83,10 @@ def check_lines(
 
     was_parsed = F.col("station_id").isNotNull()
     unknown = F.when(was_parsed & ~F.col("_known"), "unknown_station")
-    judged = parsed.withColumn("reason", F.coalesce("reason", unknown)).drop("_known")
+    with_reason = parsed.withColumn("reason", F.coalesce("reason", unknown)).drop("_known")
     rejected = F.col("reason").isNotNull()
-    return judged.withColumns(
-        {"accepted": was_parsed & ~rejected, "line": F.when(rejected, F.col("line"))}
+    return with_reason.withColumns(
+        {"accepted": was_parsed & ~rejected, "line": F.when(rejected, line)}
     )
 
 
@@ -145,8 +144,8 @@ def _parse_fields(rows: DataFrame) -> DataFrame:
         **{flag: blank_to_null(F.col(f"_{flag}")) for flag in FLAGS},
         "obs_minute": parse_minute(F.col("_obs_minute")),
     }
-    judged = rows.withColumns(texts).withColumns(typed).withColumn("reason", _first_fault(fields))
-    return judged.drop("_fields", *texts)
+    parsed = rows.withColumns(texts).withColumns(typed)
+    return parsed.withColumn("reason", _first_fault(fields)).drop("_fields", *texts)
 
 
 def _first_fault(fields: Column) -> Column:

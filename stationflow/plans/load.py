@@ -193,7 +193,7 @@ class LoadRun:
             saved = scratch.save(check_lines(lines, self._stations, draft.read(STATIONS)))
             checked = number_lines(saved)
             tallies = tally_files(checked)
-            status = self._judge([tallies.get(name, FileTally(name)) for name in files or tallies])
+            status = self._decide([tallies.get(name, FileTally(name)) for name in files or tallies])
             if any(file.rejected for file in status):
                 draft.append(REJECTED_LINES, rejected_lines(checked))
             if loaded := [file for file in status if status[file] == "loaded"]:
@@ -201,7 +201,7 @@ class LoadRun:
         if status:
             self._record(draft, status)
 
-    def _judge(self, files: Sequence[FileTally]) -> dict[FileTally, str]:
+    def _decide(self, files: Sequence[FileTally]) -> dict[FileTally, str]:
         """The ledger status of each file, up to the one at which the run stops."""
         status = {}
         for file in files:

@@ -51,9 +51,9 @@ def hold_back(draft: Version, readings: DataFrame, *, screen: bool = False) -> D
     reason = F.when(F.col("orphan"), "unknown_station")
     if screen:
         reason = reason.when(failed_quality_check(), "failed_quality_check")
-    judged = mark_orphans(readings, draft.read(STATIONS)).withColumn("reason", reason)
-    draft.append(HELD_READINGS, judged.where(F.col("reason").isNotNull()))
-    return judged.where(F.col("reason").isNull()).select(*readings.columns)
+    with_reason = mark_orphans(readings, draft.read(STATIONS)).withColumn("reason", reason)
+    draft.append(HELD_READINGS, with_reason.where(F.col("reason").isNotNull()))
+    return with_reason.where(F.col("reason").isNull()).select(*readings.columns)
 
 
 def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> None:

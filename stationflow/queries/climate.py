@@ -133,6 +133,6 @@ WETTEST_FIVE_DAYS_SQL = """
 
 
 def approx_high_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usual range of highs per state and calendar month, to judge a day's high against."""
+    """The usual range of highs per state and calendar month, to set a day's high against."""
     data = Dataset(spark, data_dir)
     return sketches.high_percentiles(data.read(DAILY), data.read(STATIONS))

@@ -33,7 +33,8 @@ from stationflow.tables import (
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recreate a store that already holds the catalogue, and list its seven tables as read back."""
     data = Dataset(spark, data_dir)
-    store = data.working_copy(STATIONS)
+    store = data.working_copy()
+    data.copy_to(store, STATIONS)
     schema.create_store(store, data.read(ELEMENT_CODES), data.flag_codes())
     version = store.current()
     return reduce(DataFrame.union, (_contents(version, table) for table in version.tables()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,11 @@ _SETTINGS = {
 }
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run within the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:

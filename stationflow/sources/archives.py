@@ -23,8 +23,7 @@ ARCHIVE_SUFFIX = ".gz"
 # Only a line feed ends a line, so that a rejected line is reported exactly as it was sent.
 LINE_END = "\n"
 
-# A gzip file can only be unpacked by one task. If one is above this size and would hold the others
-# up, the tasks hand their lines on, in runs of _SPREAD_LINES, for the whole cluster to parse.
+# A gzip file can only be unpacked by one task. Up to this size, that task may also parse it.
 LARGE_ARCHIVE_BYTES = 2 << 20
 _SPREAD_LINES = 20_000
 
@@ -89,7 +88,7 @@ def scan_archives(spark: SparkSession, folder: str, files: Sequence[str]) -> Dat
     sizes = list(map(Folder(spark, folder).size_of, files))
     if max(sizes) <= max(LARGE_ARCHIVE_BYTES, 2 * sum(sizes) / task_count(lines)):
         return lines
-    return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))
+    return spread_lines(lines)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -108,6 +107,11 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hand counted lines on from the few tasks that unpack them to all that can parse them."""
+    return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))
+
+
 def number_lines(saved: DataFrame) -> DataFrame:
     """Replace ``block`` and ``position`` of a saved scan with ``line_no``, from 1 in each file.
 

@@ -10,7 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.dates import utc_now
 from stationflow.plans.load import LoadOptions, LoadRun
-from stationflow.sources.archives import ARCHIVE_SUFFIX, LINE_END, with_origin, with_position
+from stationflow.sources.archives import (
+    ARCHIVE_SUFFIX,
+    LARGE_ARCHIVE_BYTES,
+    LINE_END,
+    spread_lines,
+    with_origin,
+    with_position,
+)
+from stationflow.sources.sizes import input_bytes
 from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
 
@@ -27,7 +35,9 @@ def watch_archives(
 
     def load(draft: Version, batch: DataFrame) -> None:
         run = LoadRun(stations, LoadOptions(run_time=clock()))
-        run.load_lines(draft, with_position(batch))
+        lines = with_position(batch)
+        is_large = input_bytes(lines) > LARGE_ARCHIVE_BYTES
+        run.load_lines(draft, spread_lines(lines) if is_large else lines)
         run.report.log()
 
     text = feed.reader(store.spark).text(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.forecasts import current_highs, with_forecast_high
+from stationflow.operators.skew import spread_if_small
 from stationflow.sources.scratch import Scratch
 from stationflow.sources.store import Store, Version, years_in
 from stationflow.streaming.runner import Feed, start_stream
@@ -23,8 +24,9 @@ def track_forecasts(feed: Feed, store: Store) -> StreamingQuery:
     def upsert(draft: Version, batch: DataFrame) -> None:
         unreadable = F.col("status") == "unreadable"
         only_if_needed = F.when(unreadable, F.col("payload"))
+        forecasts = with_forecast_high(spread_if_small(batch, "forecast_id"))
         with Scratch(draft.spark) as scratch:
-            parsed = scratch.save(with_forecast_high(batch).withColumn("payload", only_if_needed))
+            parsed = scratch.save(forecasts.withColumn("payload", only_if_needed))
             draft.append(UNREADABLE_PAYLOADS, parsed.where(unreadable))
             years = years_in(parsed, "forecast_date")
             stored = draft.read(CURRENT_FORECASTS, years)

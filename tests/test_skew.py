@@ -55,6 +55,16 @@ def test_a_hot_key_is_spread_even_without_adaptive_execution(
     assert largest_share(join(facts, dimension, ["key"], "left")) < 1 / 4
 
 
+def test_a_row_goes_to_the_same_task_if_a_rerun_changes_its_floats(
+    facts, dimension, fixed_partitions
+):
+    def routes(seed: int) -> list[tuple]:
+        joined = lookup(facts.withColumn("mean", F.rand(seed)), dimension, ["key"])
+        return rows_of(joined.select("id", F.spark_partition_id().alias("task")))
+
+    assert routes(seed=1) == routes(seed=2)
+
+
 def test_a_join_that_salting_would_falsify_is_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, dimension, ["key"], "full")
