@@ -44,7 +44,7 @@ def estimate_missing_lows(daily: DataFrame, stations: DataFrame, test_from: date
     before_test = F.col("obs_date") < date_literal(test_from)
     days = with_station(_day_context(daily), stations, "elevation", how="left")
     features = _features()
-    highs = daily.where(F.col("tmax").isNotNull()).select(*_OUTPUT)
+    highs = daily.where(F.col("tmax").isNotNull()).select(*_OUTPUT, "prcp")
     described = balanced_join(highs, days, ["obs_date", "station_id"]).withColumns(features)
     rows = materialize(described.select(*_OUTPUT, "needs_low", *features))
 
@@ -94,12 +94,13 @@ def _features() -> dict[str, Column]:
     trust = F.col("known_days") / (F.col("known_days") + _HALF_TRUST_DAYS)
     elevation_km = F.when(F.col("elevation") > _LOWEST_ELEVATION_M, F.col("elevation") / 1000)
     warmth = F.col("tmax") - F.col("usual_high")
+    rain = F.coalesce("prcp", "day_prcp")
     features = {
         "own_range": trust * F.col("usual_range"),
         "newcomer": 1 - trust,
         "newcomer_elevation": (1 - trust) * elevation_km,
-        "wet": F.col("day_prcp") > 0,
-        "rain_unknown": F.col("day_prcp").isNull(),
+        "wet": rain > 0,
+        "rain_unknown": rain.isNull(),
         "warmth": clamp(warmth, _SPIKE),
         "spike": warmth - clamp(warmth, _SPIKE),
     }

@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 _TEMPERATURES = ("TMAX", "TMIN")
 _WEEK = ["week", "station_id", "element"]
 
-# Departures are measured in doublings, to a quarter, beyond what is everyday: 5 °C from the days
-# around a temperature, and 100 stored units (10 mm of rain, 100 mm of snow) for an amount.
+# Departures are measured in doublings, to a quarter, beyond what is everyday: 5 °C from the week's
+# other temperatures, and 100 stored units (10 mm of rain, 100 mm of snow) for an amount.
 _EVERYDAY_DEPARTURE = 50
 _EVERYDAY_AMOUNT = 100
 _STEPS_PER_DOUBLING = 4
@@ -42,8 +42,8 @@ class Suspects:
 def predict_quality_failures(readings: DataFrame, test_from: date) -> Suspects:
     """Train on the flags of readings dated before ``test_from`` and score the later ones, 0 to 1.
 
-    A temperature is suspect if it is far from the station's others of that week; an
-    amount if it is negative or very large. Flags are used only as training labels.
+    A temperature is suspect if it is far from the station's others of that week; an amount if it
+    is negative or very large. Flags are used only as training labels.
     """
     usable = readings.where(F.col("element").isin(*ELEMENTS) & F.col("value").isNotNull())
     is_temperature = F.col("element").isin(*_TEMPERATURES)

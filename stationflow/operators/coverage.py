@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.dates import in_years
-from stationflow.functions.measures import has_both_temperatures
+from stationflow.functions.dates import date_literal, in_years
+from stationflow.functions.measures import (
+    COLDEST_PLAUSIBLE,
+    HOTTEST_PLAUSIBLE,
+    has_both_temperatures,
+)
 from stationflow.operators.days import by_date, day_extremes, per_day
-from stationflow.tables import ELEMENTS, STATION_DAY
+from stationflow.tables import ELEMENTS, KEY, MEASURES, STATION_DAY
 
 DAYS_PER_YEAR = 365
 
+# No snow falls on a day whose low is 7 °C or more.
+_TOO_WARM_FOR_SNOW = 70
+
 
 def date_coverage(rows: DataFrame) -> DataFrame:
     """One row with a table's row count, exact number of dates, and first and last date."""
@@ -95,6 +104,39 @@ def split_temperature_days(daily: DataFrame) -> DataFrame:
     return days.where(has_both_temperatures() & ~F.col("reported")).drop("reported")
 
 
+def inconsistent_rows(daily: DataFrame) -> DataFrame:
+    """One row per stored row and ``problem`` that can't be true of any weather.
+
+    The merge lets failed readings through and keeps no flags, so they can only be found by value.
+    """
+    problems = {
+        "low_above_high": F.col("tmin") > F.col("tmax"),
+        "impossible_high": ~F.col("tmax").between(COLDEST_PLAUSIBLE, HOTTEST_PLAUSIBLE),
+        "impossible_low": ~F.col("tmin").between(COLDEST_PLAUSIBLE, HOTTEST_PLAUSIBLE),
+        "negative_precipitation": F.col("prcp") < 0,
+        "negative_snow": F.col("snow") < 0,
+        "snow_in_warmth": (F.col("snow") > 0) & (F.col("tmin") >= _TOO_WARM_FOR_SNOW),
+    }
+    found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
+    suspects = daily.where(reduce(or_, problems.values()))
+    return suspects.select("daily_id", *KEY, *MEASURES, F.explode(found).alias("problem"))
+
+
+def silent_stations(
+    wanted: DataFrame, daily: DataFrame, staged: DataFrame, today: date, max_days: int = 30
+) -> DataFrame:
+    """The wanted stations with nothing stored or staged for over ``max_days``, or nothing ever.
+
+    A load says nothing about a station that has closed or whose id was mistyped.
+    """
+    dated = daily.select(*STATION_DAY).union(staged.select(*STATION_DAY))
+    last_seen = dated.groupBy("station_id").agg(F.max("obs_date").alias("last_date"))
+    ids = wanted.select("station_id").dropna().distinct()
+    silence = F.datediff(date_literal(today), "last_date")
+    stations = ids.join(last_seen, "station_id", "left").withColumn("silent_days", silence)
+    return stations.where(silence.isNull() | (silence > max_days))
+
+
 def health_checks(staged: DataFrame, daily: DataFrame) -> DataFrame:
     """The standing checks on the staging and the daily table, as one row."""
     staged_days = staged.groupBy(*STATION_DAY).agg(F.count("*").alias("row_count"))

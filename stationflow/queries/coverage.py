@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.operators import coverage, sketches
 from stationflow.queries.common import REPORTED_DAYS_SQL
-from stationflow.queries.defaults import ANCHOR_STATION
+from stationflow.queries.defaults import ANCHOR_STATION, COLLECT_LIST, RUN_DATE
 from stationflow.sources.dataset import Dataset
 from stationflow.tables import DAILY, STAGED
 
@@ -122,6 +124,50 @@ SPLIT_TEMPERATURE_DAYS_SQL = f"""
 """
 
 
+def inconsistent_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that can't be true, such as a low above the high, with what is wrong."""
+    return coverage.inconsistent_rows(Dataset(spark, data_dir).read(DAILY))
+
+
+INCONSISTENT_DAILY_ROWS_SQL = """
+    WITH tested AS (
+        SELECT * EXCLUDE (created_at, modified_at), unnest([
+            if(tmin > tmax, 'low_above_high', NULL),
+            if(tmax < -900 OR tmax > 600, 'impossible_high', NULL),
+            if(tmin < -900 OR tmin > 600, 'impossible_low', NULL),
+            if(prcp < 0, 'negative_precipitation', NULL),
+            if(snow < 0, 'negative_snow', NULL),
+            if(snow > 0 AND tmin >= 70, 'snow_in_warmth', NULL)
+        ]) AS problem
+        FROM daily_weather
+    )
+    SELECT * FROM tested WHERE problem IS NOT NULL
+"""
+
+
+def silent_stations(
+    spark: SparkSession,
+    data_dir: str,
+    collect: str = COLLECT_LIST,
+    max_days: int = 30,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """The stations that are collected but have stopped reporting, or never did."""
+    data = Dataset(spark, data_dir)
+    wanted = data.station_list(collect)
+    return coverage.silent_stations(wanted, data.read(DAILY), data.read(STAGED), run_date, max_days)
+
+
+SILENT_STATIONS_SQL = """
+    SELECT station_id, max(obs_date) AS last_date,
+        (DATE '2012-01-24' - last_date)::INTEGER AS silent_days
+    FROM station_lists
+    LEFT JOIN (FROM daily_weather UNION ALL BY NAME FROM staged_readings) USING (station_id)
+    WHERE list_name = 'collect' AND station_id IS NOT NULL
+    GROUP BY station_id HAVING coalesce(silent_days > 30, true)
+"""
+
+
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the stations, dates and station-days that are covered, per year and overall."""
     return sketches.coverage_counts(Dataset(spark, data_dir).read(DAILY))

@@ -14,6 +14,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of these tables holds some 200,000 rows, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A load generates more classes than the default keeps, and a stream needs them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression takes longer than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

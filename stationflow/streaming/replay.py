@@ -26,8 +26,9 @@ def replay_rows(rows: DataFrame, row_id: str, start: StartStream, deliveries: in
         waiting = scratch / "waiting"
         lot = F.pmod(F.xxhash64(row_id), F.lit(deliveries))
         rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting.path)
-        lots = [waiting / name for name in waiting.subfolders()]
-        _deliver(scratch, [(lot, lot.data_files()) for lot in lots], start, keep_names=False)
+        folders = [waiting / name for name in waiting.subfolders()]
+        lots = [(folder, folder.data_files()) for folder in folders]
+        _deliver(scratch, lots, start, keep_names=False)
 
 
 def replay_archives(lines: DataFrame, start: StartStream, deliveries: int = 2) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timedelta
 from itertools import product
+from math import cos
 from random import Random
 
 from stationflow import tables
@@ -41,6 +42,23 @@ def awkward_tables(seed: int) -> list[tuple[Table, list[dict]]]:
     ]
 
 
+def patchy_years(seed: int) -> list[tuple[Table, list[dict]]]:
+    """Whole years of seasonal highs, with holes, repeats, wild values and odd states."""
+    random = Random(seed)
+    states = ["CO", "CO", "CO", "CO", "co", " ", "", None]
+    stations = [{"station_id": f"S{number}", "state": state} for number, state in enumerate(states)]
+    daily = []
+    for number in range(len(states) + 1):
+        first = date(random.choice([2007, 2008, 2009]), 1, 1)
+        for offset in range(200 if number == 3 else random.choice([731, 1000, 1200])):
+            high = round(150 + 20 * number - 120 * cos(offset / 58) + random.gauss(0, 30))
+            for _ in range(random.choices([0, 1, 2], [1, 10, 1])[0]):
+                tmax = random.choices([high, high + 250, 9999, None], [96, 1, 1, 2])[0]
+                day = first + timedelta(offset)
+                daily.append({"station_id": f"S{number}", "obs_date": day, "tmax": tmax})
+    return [(tables.DAILY, daily), (tables.STATIONS, stations), (tables.STAGED, [])]
+
+
 def _date(random: Random) -> date:
     month, day, spread = random.choice([(1, 24, 0), (1, 21, 7), (2, 27, 3), (12, 29, 5)])
     return date(random.choice(_YEARS), month, day) + timedelta(random.randint(0, spread))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from stationflow.session import build_session
 from stationflow.sources.scratch import SHARED_FOLDER_SETTING
 from stationflow.sources.store import Store
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, patchy_years
 from tests.build import write_snapshot
 
 
@@ -68,6 +68,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def patchy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("patchy"), patchy_years(seed=7))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     no_rows = [(table, []) for table, _ in awkward_tables(seed=7)]

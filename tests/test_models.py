@@ -29,7 +29,7 @@ from tests.compare import assert_matches_sql, run_sql
 TEST_FROM = date(2010, 1, 1)
 
 on_all_data = pytest.mark.parametrize(
-    "data_dir", ["medium_dir", "awkward_dir", "empty_dir"], indirect=True
+    "data_dir", ["medium_dir", "patchy_dir", "awkward_dir", "empty_dir"], indirect=True
 )
 
 
@@ -118,9 +118,10 @@ def test_state_year_index(spark, data_dir):
     assert_close(rows_of(models.state_year_index(spark, data_dir)), expected)
 
 
-def test_zones_are_a_settled_split_with_true_means(spark, medium_dir):
-    profiles = highs_of(medium_dir).pivot_table("tmax", "station_id", "month").dropna() / 10
-    result = zones.climate_zones(Dataset(spark, medium_dir).read(DAILY))
+@pytest.mark.parametrize("data_dir", ["medium_dir", "patchy_dir"], indirect=True)
+def test_zones_are_a_settled_split_with_true_means(spark, data_dir):
+    profiles = highs_of(data_dir).pivot_table("tmax", "station_id", "month").dropna() / 10
+    result = zones.climate_zones(Dataset(spark, data_dir).read(DAILY))
     found = result.stations.toPandas().set_index("station_id").sort_index()
     assert found.index.equals(profiles.index)
     assert found["zone"].unique().tolist() == [1, 2, 3, 4, 5]
