@@ -20,7 +20,7 @@ from stationflow.session import build_session
 from stationflow.sources.archives import read_archives
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.literals import station_ids
-from stationflow.sources.store import ConcurrentChangeError, Store
+from stationflow.sources.store import Store
 from stationflow.streaming import readings
 from stationflow.streaming.archives import watch_archives
 from stationflow.streaming.forecasts import track_forecasts
@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stationflow").setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master, memory=args.memory), args) or 0
-    except (AnalysisException, ConcurrentChangeError, OSError, ValueError) as error:
+    except (AnalysisException, OSError, RuntimeError, ValueError) as error:
         log.error("%s", error)
         return FAILED
 

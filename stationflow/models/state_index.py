@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.catalogue import with_station
@@ -52,7 +52,7 @@ def state_year_index(
 def _fit_offsets(records: DataFrame) -> DataFrame:
     """Each station's mean, over its years, of its value less that year's effect."""
 
-    def add_residual(total, year):
+    def add_residual(total: Column, year: Column) -> Column:
         effect = F.coalesce(F.try_element_at("effects", year["obs_year"]), F.lit(0.0))
         return total + year["high_c"] - effect
 

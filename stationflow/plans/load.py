@@ -7,7 +7,7 @@ files load, so a fault on a file's last line still keeps all of that file out.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from enum import Enum
@@ -71,7 +71,7 @@ class LoadOptions:
             it and stop.
         resume: Pass over the files that the store's ``load_ledger`` already lists.
         files_per_commit: Publish after this many files, so that a long load that dies can be
-            resumed. Each commit rewrites the years that it touches. None publishes once.
+            resumed. Each commit rewrites the years that it touches, so by default there are few.
         run_time: The stamp for added and overwritten rows; by default, the time of each commit.
     """
 
@@ -173,9 +173,7 @@ class LoadRun:
         """Load files in the given order."""
         if self._options.resume:
             files = _not_in_ledger(target, files)
-        step = self._options.files_per_commit or max(len(files), 1)
-        for start in range(0, len(files), step):
-            group = files[start : start + step]
+        for group in self._groups(files, target.spark.sparkContext.defaultParallelism):
             with target.transaction() as draft:
                 self.load_lines(draft, scan_archives(target.spark, folder, group), group)
             if self.report.stopped_at:
@@ -201,6 +199,14 @@ class LoadRun:
         if status:
             self._record(draft, status)
 
+    def _groups(self, files: Sequence[str], cores: int) -> Iterator[Sequence[str]]:
+        """The files of each commit. A run that may stop starts small, to read little in vain."""
+        fixed = self._options.files_per_commit
+        size = fixed or (cores if self._options.on_fault is OnFault.STOP else len(files))
+        while files:
+            yield files[:size]
+            files, size = files[size:], fixed or 4 * size
+
     def _decide(self, files: Sequence[FileTally]) -> dict[FileTally, str]:
         """The ledger status of each file, up to the one at which the run stops."""
         status = {}

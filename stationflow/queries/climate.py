@@ -136,3 +136,9 @@ def approx_high_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of highs per state and calendar month, to set a day's high against."""
     data = Dataset(spark, data_dir)
     return sketches.high_percentiles(data.read(DAILY), data.read(STATIONS))
+
+
+HIGHS_BY_STATE_AND_MONTH_SQL = """
+    SELECT state, month(obs_date) AS obs_month, list(tmax) AS highs
+    FROM daily_weather JOIN stations USING (station_id) WHERE tmax IS NOT NULL GROUP BY ALL
+"""

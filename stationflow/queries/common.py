@@ -72,15 +72,15 @@ MERGE_STEPS_SQL = """
     )
 """
 
-# Defines `parsed`, the typed lines of all archives with their `fault`, and `checked`, which adds
-# whether a load collects a line and the `reason` for which it rejects it.
-CHECKED_LINES_SQL = r"""
+# Given a relation `lines`, defines `parsed`, the typed lines with their `fault`, and `checked`,
+# which adds whether a load collects a line and the `reason` for which it rejects it.
+LINE_CHECK_STEPS_SQL = r"""
     split AS (
         SELECT *, [
             regexp_replace(part, '^[\t-\r ]+|[\t-\r ]+$', '', 'g')
             FOR part IN string_split(line, ',')
         ] AS f
-        FROM archive_lines WHERE file_name LIKE '%.gz'
+        FROM lines
     ),
     parsed AS (
         SELECT file_name, line_no, line, f[1] AS station_id,
@@ -123,6 +123,10 @@ CHECKED_LINES_SQL = r"""
     )
 """
 
+CHECKED_LINES_SQL = f"""
+    lines AS (SELECT * FROM archive_lines WHERE file_name LIKE '%.gz'), {LINE_CHECK_STEPS_SQL}
+"""
+
 # Each payload with `highs`, the list of its forecast highs, and whether it is `readable`.
 FORECAST_HIGHS_SQL = """
     SELECT *,

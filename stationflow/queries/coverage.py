@@ -171,3 +171,11 @@ SILENT_STATIONS_SQL = """
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the stations, dates and station-days that are covered, per year and overall."""
     return sketches.coverage_counts(Dataset(spark, data_dir).read(DAILY))
+
+
+EXACT_COVERAGE_COUNTS_SQL = """
+    SELECT year(obs_date) AS obs_year, count(*) AS row_count,
+        count(DISTINCT station_id) AS station_count, count(DISTINCT obs_date) AS date_count,
+        count(DISTINCT (station_id, obs_date)) AS station_day_count
+    FROM daily_weather GROUP BY ROLLUP (obs_year) ORDER BY obs_year NULLS FIRST
+"""

@@ -14,7 +14,7 @@ from stationflow.operators.skew import spread_if_small
 from stationflow.operators.staging import summarise_by_year
 from stationflow.plans import load
 from stationflow.plans.load import LoadOptions, OnFault
-from stationflow.queries.common import CHECKED_LINES_SQL, MERGE_STEPS_SQL
+from stationflow.queries.common import CHECKED_LINES_SQL, LINE_CHECK_STEPS_SQL, MERGE_STEPS_SQL
 from stationflow.queries.defaults import COLLECT_LIST, RUN_TIME, YEAR_PREFIXES
 from stationflow.sources import archives
 from stationflow.sources.dataset import Dataset
@@ -131,6 +131,14 @@ def stage_archives(
     return load.stage_lines(picked, data.station_list(collect), data.working_copy(STAGED), run_time)
 
 
+# The appended readings without their `seq`, of which only the order is fixed.
+APPENDED_READINGS_SQL = f"""
+    WITH {CHECKED_LINES_SQL}
+    SELECT * EXCLUDE (line, fault, seq, collected, known, reason) FROM checked
+    WHERE collected AND fault IS NULL AND {_OF_WANTED_YEARS_SQL}
+"""
+
+
 def convert_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all archives into a typed long table, and return its totals by year and element."""
     data = Dataset(spark, data_dir)
@@ -244,6 +252,18 @@ def load_from_index(
     return store.read(CELL_ORIGINS)
 
 
+# SQL can't read HTML, so the parameter `files` lists the linked files in request order.
+LAST_LOADED_CELLS_SQL = f"""
+    WITH lines AS (SELECT * FROM archive_lines WHERE list_contains($files, file_name)),
+    {LINE_CHECK_STEPS_SQL}
+    SELECT DISTINCT ON (station_id, obs_date, obs_minute, element)
+        station_id, obs_date, obs_minute, element, value, file_name
+    FROM checked WHERE collected
+        AND file_name NOT IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
+    ORDER BY list_position($files, file_name) DESC, line_no DESC
+"""
+
+
 def _lines_of_archives(data: Dataset, prefixes: Sequence[str] = ("",)) -> DataFrame:
     picked = data.read(ARCHIVE_LINES).where(archives.is_archive(F.col("file_name"), prefixes))
     return spread_if_small(picked, "line_no")

@@ -1,4 +1,7 @@
-"""Queries that fit curves, clean series and train models."""
+"""Queries that fit curves, clean series and train models.
+
+SQL can't state what a model learns, so beside such a query it states only which rows come out.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +20,7 @@ from stationflow.models import (
     zones,
 )
 from stationflow.operators.days import day_highs
-from stationflow.queries.common import REPORTED_DAYS_SQL
+from stationflow.queries.common import DAY_HIGHS_SQL, REPORTED_DAYS_SQL
 from stationflow.sources.dataset import Dataset
 from stationflow.tables import DAILY, ESTIMATED_LOWS, STAGED, STATIONS
 
@@ -74,6 +77,12 @@ def homogenise_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return homogenise.adjust_for_shifts(daily, station_level_shifts(spark, data_dir))
 
 
+STORED_TEMPERATURES_SQL = """
+    SELECT daily_id, station_id, obs_date, obs_minute, tmax, tmin
+    FROM daily_weather WHERE coalesce(tmax, tmin) IS NOT NULL
+"""
+
+
 def predict_next_day_high(
     spark: SparkSession, data_dir: str, test_from: date = date(2010, 1, 1)
 ) -> DataFrame:
@@ -81,6 +90,14 @@ def predict_next_day_high(
     return next_day.predict_next_day_high(Dataset(spark, data_dir).read(DAILY), test_from).rows
 
 
+DAYS_TO_PREDICT_SQL = f"""
+    WITH highs AS ({DAY_HIGHS_SQL})
+    SELECT a.station_id, a.obs_date, a.tmax / 10 AS actual_c, b.tmax / 10 AS previous_c
+    FROM highs a JOIN highs b ON b.station_id = a.station_id AND b.obs_date = a.obs_date - 1
+    WHERE a.obs_date >= '2010-01-01'
+"""
+
+
 def estimate_missing_lows(
     spark: SparkSession, data_dir: str, test_from: date = date(2010, 1, 1)
 ) -> DataFrame:
@@ -93,8 +110,21 @@ def estimate_missing_lows(
     return store.read(ESTIMATED_LOWS)
 
 
+ROWS_TO_ESTIMATE_SQL = """
+    SELECT daily_id, station_id, obs_date, tmax, tmin, if(tmin IS NULL, 'fill', 'test') AS row_role
+    FROM daily_weather WHERE tmax IS NOT NULL AND (tmin IS NULL OR obs_date >= '2010-01-01')
+"""
+
+
 def predict_quality_failures(
     spark: SparkSession, data_dir: str, test_from: date = date(2011, 1, 1)
 ) -> DataFrame:
     """How suspect each later reading is. How well that ranks the failed ones is logged."""
     return quality.predict_quality_failures(Dataset(spark, data_dir).read(STAGED), test_from).rows
+
+
+READINGS_TO_SCORE_SQL = """
+    SELECT seq, station_id, obs_date, element, value, coalesce(qflag, '') <> '' AS failed
+    FROM staged_readings WHERE element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW')
+        AND value IS NOT NULL AND obs_date >= '2011-01-01'
+"""

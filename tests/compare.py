@@ -10,18 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
+def run_sql(sql: str, data_dir: str | Path, **parameters) -> pa.Table:
     """Run SQL with each ``<table>.parquet`` of the folder as a view."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return connection.sql(sql).to_arrow_table()
+        return connection.sql(sql, params=parameters or None).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> int:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, **parameters) -> int:
     """Check names, types and rows, in any order, and return the number of rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = result.toArrow(), run_sql(sql, data_dir, **parameters)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows

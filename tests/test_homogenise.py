@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stationflow.models.homogenise import adjust_for_shifts, find_level_shifts
-from stationflow.queries.models import homogenise_station_series
+from stationflow.queries.models import STORED_TEMPERATURES_SQL, homogenise_station_series
 from stationflow.tables import STATIONS
 from tests import build
 from tests.build import rows_of
@@ -79,9 +79,6 @@ def test_no_shift_remains_and_the_latest_level_is_kept(network, shifts):
 def test_every_temperature_comes_back(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = homogenise_station_series(spark, data_dir)
-    sql = """
-        SELECT daily_id, station_id, obs_date, obs_minute, tmax, tmin
-        FROM daily_weather WHERE coalesce(tmax, tmin) IS NOT NULL
-    """
-    assert_matches_sql(rows.drop("adjusted_tmax", "adjusted_tmin"), sql, data_dir)
+    observed = rows.drop("adjusted_tmax", "adjusted_tmin")
+    assert_matches_sql(observed, STORED_TEMPERATURES_SQL, data_dir)
     assert rows.where("(tmax IS NULL) <> (adjusted_tmax IS NULL)").isEmpty()

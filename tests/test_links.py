@@ -12,7 +12,7 @@ from stationflow.queries import loading
 from stationflow.tables import INDEX_PAGES
 from tests import build
 from tests.build import rows_of
-from tests.compare import run_sql
+from tests.compare import assert_matches_sql, run_sql
 
 LINKS_OF_ROW = {
     "<td><a href=\" a\n\">x</a> or <A HREF='b'>y</A><a href=c/>z</a></td>": ["a", "b", "c/"],
@@ -85,3 +85,10 @@ def test_downloads_from_the_sample_pages(spark, medium_dir, sample_links):
             matches = list(enumerate(addresses, start=1)) or [(0, None)]
             expected += [(page_id, prefix, *match) for match in matches]
     assert rows_of(loading.plan_downloads(spark, medium_dir)) == sorted(expected)
+
+
+def test_loading_what_the_sample_pages_link_to(spark, medium_dir, sample_links):
+    linked = sorted({href for hrefs in sample_links.values() for href in hrefs})
+    files = [name for prefix in ("20", "190") for name in linked if name.startswith(prefix)]
+    cells = loading.load_from_index(spark, medium_dir)
+    assert assert_matches_sql(cells, loading.LAST_LOADED_CELLS_SQL, medium_dir, files=files) > 0

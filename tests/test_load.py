@@ -12,7 +12,6 @@ from stationflow.plans import load
 from stationflow.plans.load import LoadOptions, OnFault
 from stationflow.plans.merge import merge_staged
 from stationflow.queries import loading
-from stationflow.queries.common import CHECKED_LINES_SQL
 from stationflow.sources.archives import read_archives
 from stationflow.sources.literals import station_ids
 from stationflow.tables import (
@@ -158,16 +157,9 @@ def test_an_indexed_load_follows_the_order_of_the_prefixes(spark, store, folder,
 
 
 def test_an_indexed_load_of_awkward_files_matches_sql(spark, awkward_dir):
-    in_request_order = "['2009.csv.gz', '2010.csv', '2010.csv.gz', '1900.csv.gz']"
-    sql = f"""
-        WITH {CHECKED_LINES_SQL.replace("LIKE '%.gz'", f"IN {in_request_order}")}
-        SELECT DISTINCT ON (station_id, obs_date, obs_minute, element)
-            station_id, obs_date, obs_minute, element, value, file_name
-        FROM checked WHERE collected
-            AND file_name NOT IN (SELECT file_name FROM checked WHERE reason IS NOT NULL)
-        ORDER BY list_position({in_request_order}, file_name) DESC, line_no DESC
-    """
-    assert assert_matches_sql(loading.load_from_index(spark, awkward_dir), sql, awkward_dir) > 0
+    files = ["2009.csv.gz", "2010.csv", "2010.csv.gz", "1900.csv.gz"]
+    cells = loading.load_from_index(spark, awkward_dir)
+    assert assert_matches_sql(cells, loading.LAST_LOADED_CELLS_SQL, awkward_dir, files=files) > 0
 
 
 def test_staging_and_then_merging_equals_loading(spark, store, folder, wanted):
@@ -198,12 +190,7 @@ def test_staging_an_empty_batch_writes_nothing(spark, store, folder):
 def test_staged_readings_match_sql_and_are_numbered_in_order(spark, request, data):
     data_dir = request.getfixturevalue(data)
     staged = loading.stage_archives(spark, data_dir)
-    sql = f"""
-        WITH {CHECKED_LINES_SQL}
-        SELECT * EXCLUDE (line, fault, seq, collected, known, reason) FROM checked
-        WHERE collected AND fault IS NULL AND (file_name LIKE '190%' OR file_name LIKE '20%')
-    """
-    assert_matches_sql(staged.drop("seq"), sql, data_dir)
+    assert_matches_sql(staged.drop("seq"), loading.APPENDED_READINGS_SQL, data_dir)
     (stored,) = run_sql("SELECT max(seq) AS seq FROM staged_readings", data_dir).to_pylist()
     numbers = [stored["seq"]] + [row[-1] for row in rows_of(staged, "file_name", "line_no", "seq")]
     assert numbers == sorted(set(numbers))

@@ -163,13 +163,7 @@ def test_zones_are_mended_when_clustering_leaves_some_empty(spark, monkeypatch):
 @on_all_data
 def test_a_high_is_predicted_for_every_day_after_a_known_one(spark, data_dir):
     rows = models.predict_next_day_high(spark, data_dir)
-    sql = f"""
-        WITH highs AS ({DAY_HIGHS_SQL})
-        SELECT a.station_id, a.obs_date, a.tmax / 10 AS actual_c, b.tmax / 10 AS previous_c
-        FROM highs a JOIN highs b ON b.station_id = a.station_id AND b.obs_date = a.obs_date - 1
-        WHERE a.obs_date >= '{TEST_FROM}'
-    """
-    assert_matches_sql(rows.drop("predicted_c"), sql, data_dir)
+    assert_matches_sql(rows.drop("predicted_c"), models.DAYS_TO_PREDICT_SQL, data_dir)
     assert np.isfinite(rows.toArrow()["predicted_c"]).all()
 
 
@@ -193,12 +187,7 @@ def test_predicted_highs_beat_yesterday_without_seeing_the_future(spark, medium_
 @on_all_data
 def test_a_low_is_estimated_for_every_row_outside_the_training_set(spark, data_dir):
     rows = models.estimate_missing_lows(spark, data_dir)
-    sql = f"""
-        SELECT daily_id, station_id, obs_date, tmax, tmin,
-            if(tmin IS NULL, 'fill', 'test') AS row_role
-        FROM daily_weather WHERE tmax IS NOT NULL AND (tmin IS NULL OR obs_date >= '{TEST_FROM}')
-    """
-    assert_matches_sql(rows.drop("estimated_tmin"), sql, data_dir)
+    assert_matches_sql(rows.drop("estimated_tmin"), models.ROWS_TO_ESTIMATE_SQL, data_dir)
     assert all(-np.inf < row.estimated_tmin <= row.tmax for row in rows.collect())
 
 
@@ -228,12 +217,7 @@ def test_estimated_lows_beat_a_fixed_range_without_seeing_their_own(spark, mediu
 @on_all_data
 def test_every_later_reading_is_scored(spark, data_dir):
     rows = models.predict_quality_failures(spark, data_dir)
-    sql = """
-        SELECT seq, station_id, obs_date, element, value, coalesce(qflag, '') <> '' AS failed
-        FROM staged_readings WHERE element IN ('TMAX', 'TMIN', 'PRCP', 'SNOW')
-            AND value IS NOT NULL AND obs_date >= '2011-01-01'
-    """
-    assert_matches_sql(rows.drop("score"), sql, data_dir)
+    assert_matches_sql(rows.drop("score"), models.READINGS_TO_SCORE_SQL, data_dir)
     assert all(0 <= score <= 1 for (score,) in rows_of(rows, "score"))
 
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.operators.sketches import coverage_counts
-from stationflow.queries.climate import approx_high_percentiles
-from stationflow.queries.coverage import approx_coverage_counts
+from stationflow.queries.climate import HIGHS_BY_STATE_AND_MONTH_SQL, approx_high_percentiles
+from stationflow.queries.coverage import EXACT_COVERAGE_COUNTS_SQL, approx_coverage_counts
 from tests.build import rows_of
 from tests.compare import run_sql
 
@@ -18,12 +18,8 @@ on_all_data = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir", "emp
 @on_all_data
 def test_coverage_counts(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = """
-        SELECT year(obs_date) AS obs_year, count(*), count(DISTINCT station_id),
-            count(DISTINCT obs_date), count(DISTINCT (station_id, obs_date))
-        FROM daily_weather GROUP BY ROLLUP (obs_year) ORDER BY obs_year NULLS FIRST
-    """
-    exact = [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+    counts = run_sql(EXACT_COVERAGE_COUNTS_SQL, data_dir)
+    exact = [tuple(row.values()) for row in counts.to_pylist()]
     estimated = rows_of(approx_coverage_counts(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert [row[2:] for row in estimated] == [pytest.approx(row[2:], rel=0.03) for row in exact]
@@ -41,13 +37,9 @@ def test_coverage_counts_far_beyond_the_size_of_a_sketch(spark):
 @on_all_data
 def test_percentiles(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    sql = """
-        SELECT state, month(obs_date) AS obs_month, list(tmax) AS highs
-        FROM daily_weather JOIN stations USING (station_id) WHERE tmax IS NOT NULL GROUP BY ALL
-    """
     groups = {
         (row["state"], row["obs_month"]): np.array(row["highs"])
-        for row in run_sql(sql, data_dir).to_pylist()
+        for row in run_sql(HIGHS_BY_STATE_AND_MONTH_SQL, data_dir).to_pylist()
     }
     result = rows_of(approx_high_percentiles(spark, data_dir))
     assert len(result) == len(groups)
