@@ -31,8 +31,6 @@ Years = Collection[int] | None
 
 _YEAR = "obs_year"
 _FILE_BYTES = 64 << 20
-_SMALLEST_TASK_BYTES = 3 << 20
-_PIECES_OF_A_BUSY_YEAR = 8
 _ASSUMED_YEARS = 50
 
 
@@ -249,13 +247,10 @@ def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
 def _laid_out(rows: DataFrame, table: Table, year_count: int) -> DataFrame:
     """Arrange rows for files of a good size that each hold whole stations of one year.
 
-    Years are cut by station into pieces of about a file's size, and into a few even if they are
-    small, so that one busy year doesn't leave the other cores idle. Rebalancing then joins small
-    pieces into one task and splits any that a hot station has left too large.
+    Years too large for a file are cut by station. Rebalancing then joins small pieces into one task
+    and splits any that a busy year or a hot station has left too large.
     """
-    size = input_bytes(rows)
-    for_files = min(size // (year_count * _FILE_BYTES), task_count(rows))
-    pieces = max(for_files, min(size // _SMALLEST_TASK_BYTES, _PIECES_OF_A_BUSY_YEAR), 1)
+    pieces = min(1 + input_bytes(rows) // (year_count * _FILE_BYTES), task_count(rows))
     piece = F.pmod(F.hash("station_id"), F.lit(pieces))
     placed = rows.withColumns({_YEAR: F.year(table.year_of), "_piece": piece})
     balanced = placed.hint("rebalance", _YEAR, "_piece").drop("_piece")
