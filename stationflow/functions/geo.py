@@ -61,12 +61,17 @@ def bounding_box() -> list[Column]:
 
 def nearest_in_box_m() -> Column:
     """A lower bound for the straight line from the point to any point of the box."""
-    return _length([F.greatest(-above, -below, F.lit(0.0)) for above, below in _margins()])
+    return length([F.greatest(-above, -below, F.lit(0.0)) for above, below in _margins()])
 
 
 def farthest_in_box_m() -> Column:
     """An upper bound for the straight line from the point to any point of the box."""
-    return _length([F.greatest(above, below) for above, below in _margins()])
+    return length([F.greatest(above, below) for above, below in _margins()])
+
+
+def length(parts: list[Column]) -> Column:
+    """The length of a straight line from its extent along each axis."""
+    return F.sqrt(sum(part * part for part in parts))
 
 
 def _cell(side_m: Column, indexes: list[Column]) -> Column:
@@ -79,7 +84,3 @@ def _margins() -> list[tuple[Column, Column]]:
     return [
         (F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)) for axis in AXES
     ]
-
-
-def _length(parts: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))

@@ -59,20 +59,23 @@ def nearest_stations(
         return _cell(top_side_m, F.least(F.lit(level), F.col("depth")))
 
     spots = spread(askers.select(*_SPOT).distinct(), *_SPOT).withColumns(geo.cartesian())
-    frontier = spots.withColumn("cell", F.explode(geo.cells_in_reach(top_side_m, reach_m)))
+    in_reach = F.explode(geo.cells_in_reach(top_side_m, reach_m))
+    frontier = spots.withColumn("bound", F.lit(reach_m)).withColumn("cell", in_reach)
     for level in range(depth):
         parts = points.groupBy(cell_at(level).alias("cell"), cell_at(level + 1).alias("part"))
         boxes = parts.agg(F.count("*").alias("members"), *geo.bounding_box())
         opened = lookup(frontier, boxes, ["cell"], salt_by=_SPOT)
-        frontier = _promising_parts(opened, sought, reach_m)
+        frontier = _promising_parts(opened, sought)
 
     members = points.select(
         cell_at(depth).alias("cell"),
         F.col("station_id").alias("neighbour_id"),
-        *(F.col(name).alias(f"its_{name}") for name in _SPOT),
+        *(F.col(name).alias(f"its_{name}") for name in (*_SPOT, *geo.AXES)),
     )
+    straight_m = geo.length([F.col(axis) - F.col(f"its_{axis}") for axis in geo.AXES])
     measured = (
-        lookup(frontier.select(*_SPOT, "cell"), members, ["cell"], salt_by=_SPOT)
+        lookup(frontier, members, ["cell"], salt_by=_SPOT)
+        .where(straight_m <= F.col("bound"))
         .withColumn("distance_m", geo.distance_m(*_SPOT, "its_latitude", "its_longitude"))
         .where(F.col("distance_m") <= radius_m)
     )
@@ -167,16 +170,17 @@ def _subdivide(targets: DataFrame, top_side_m: float) -> tuple[DataFrame, int]:
     return materialize(marked.groupBy(points.columns).agg(F.count("count").alias("depth"))), deepest
 
 
-def _promising_parts(boxes: DataFrame, sought: int, reach_m: float) -> DataFrame:
-    """Per spot, drop the boxes that begin beyond a distance sure to take in enough targets."""
+def _promising_parts(boxes: DataFrame, sought: int) -> DataFrame:
+    """Tighten each spot's ``bound``, within which its nearest lie, and drop the boxes beyond it."""
     outwards = Window.partitionBy(*_SPOT).orderBy("far")
     enough = F.when(F.sum("members").over(outwards) >= sought, F.col("far") + _SLACK_M)
     sure_m = F.min("enough").over(Window.partitionBy(*_SPOT))
+    within_bound = F.col("near") <= F.col("bound")
     return (
         boxes.withColumns({"near": geo.nearest_in_box_m(), "far": geo.farthest_in_box_m()})
-        .where(F.col("near") <= reach_m)
+        .where(within_bound)
         .withColumn("enough", enough)
-        .withColumn("bound", F.coalesce(sure_m, F.lit(reach_m)))
-        .where(F.col("near") <= F.col("bound"))
-        .select(*_SPOT, *geo.AXES, F.col("part").alias("cell"))
+        .withColumn("bound", F.least(sure_m, F.col("bound")))
+        .where(within_bound)
+        .select(*_SPOT, *geo.AXES, "bound", F.col("part").alias("cell"))
     )
