@@ -13,18 +13,19 @@ from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """Map each ``node`` to ``root``, the smallest node that a chain of links joins it to.
 
-    ``links`` has two columns of node ids. The roots themselves get no row.
+    ``links`` has two columns of node ids. The roots themselves get no row. The result is saved in
+    ``scratch``, or else in a folder of its own, and the tables of the passes are removed.
     """
-    scratch = Scratch(links.sparkSession)
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = scratch.save(ordered.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    with Scratch(links.sparkSession) as passes:
+        edges = passes.save(ordered.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(edges):
+            edges = passes.save(_small_star(_large_star(edges)))
+        return (scratch or Scratch(links.sparkSession)).save(edges.toDF("node", "root"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
