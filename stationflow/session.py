@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression takes longer than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Up to this many folders are listed directly, which is quicker than a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,6 +34,18 @@ def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it.
+
+    That is enough on one machine or a shared mount. Elsewhere, install it or use ``--py-files``.
+    """
+    home = str(Path(__file__).resolve().parents[1])
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
