@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 _TARGET = re.compile(
     r"""
       (?<![\w.$-]) (?P<name>[\w.$-]+) ["'`]? \]? [ \t]*
-      (?: :[ \t]*[\w.&|\[\]]+[ \t]+=(?!=) | := | => | =(?![=~]) | :(?!:|//) ) [ \t]*
+      (?: :[ \t]*(?P<type>[\w.&|\[\]]+)[ \t]+=(?!=) | := | => | =(?![=~]) | :(?!:|//) ) [ \t]*
     | \#define [ \t]+ (?P<macro>\w+) [ \t]+
     | < (?P<tag>[\w.-]+) >
     """,
@@ -37,9 +37,13 @@ _PLACEHOLDER = re.compile(r"[$#]?\{([\w.]+)\}|\$(\w+)")
 
 @dataclass
 class Assignment:
-    """A name, the spans of the literals in its value, and the earlier assignments that it reads."""
+    """A name, the spans of the literals in its value, and the earlier assignments that it reads.
+
+    In ``name: annotation = value``, the annotation is a type, or else the real name after a label.
+    """
 
     name: str
+    annotation: str = ""
     quoted: list[tuple[int, int]] = field(default_factory=list)
     bare: list[tuple[int, int]] = field(default_factory=list)
     reads: list[int] = field(default_factory=list)
@@ -60,7 +64,8 @@ class _Lexer:
 
     def scan(self, at: int, end: int) -> None:
         while target := _TARGET.search(self.text, at, end):
-            assignment = Assignment(target[target.lastgroup].lstrip("$-"))
+            name = target["name"] or target["macro"] or target["tag"]
+            assignment = Assignment(name.lstrip("$-"), target["type"] or "")
             at = self._read_value(assignment, target.end(), end)
             self._bound[assignment.name] = len(self.assignments)
             self.assignments.append(assignment)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-Batches = Iterator[pa.RecordBatch]
-
+from stationflow.session import share_package
 
-def share_package(spark: SparkSession) -> None:
-    """Let workers import the library from where this process found it.
-
-    That is enough on one machine or a shared mount. Elsewhere, install it or use ``--py-files``.
-    """
-    home = str(Path(__file__).resolve().parents[2])
-    environment = spark.sparkContext.environment
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema) -> DataFrame:

@@ -23,7 +23,9 @@ from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.sizes import task_count
 
 _ORDER = ("url_key", "moment", "page", "file", "offset")
-_URL_PARTS = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(:\d+)?([^?#]*)\??([^#]*)"
+_URL_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(:\d+)?([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -31,7 +33,7 @@ def url_key(url: Column) -> Column:
 
     ``https://www.Example.org:443/a/?y=2&x=1#top`` becomes ``org,example)/a?x=1&y=2``.
     """
-    host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, at) for at in (1, 2, 3, 4))
+    host, port, path, query = (F.regexp_extract(F.lower(url), _URL_PARTS, n) for n in range(1, 5))
     arguments = F.array_join(F.sort_array(F.split(query, "&")), "&")
     return F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","),

@@ -20,7 +20,8 @@ _NUMBER = re.compile(
         (?P<iban> [A-Z]{{2}}\d\d (?:\ ?[A-Z\d]{{4}}){{2,7}} (?:\ ?\d{{1,3}})? )
       | (?<!:) (?P<ipv6> [\dA-Fa-f]{{1,4}} (?:::?[\dA-Fa-f]{{1,4}}){{2,7}} )
       | (?<!\d\.) (?P<ipv4> {_OCTET} (?:\.{_OCTET}){{3}} ) (?!\.\d)
-      | (?<!\d\.) (?P<card> \d{{13,19}} | \d{{4}}(?:[ -]\d{{4}}){{3}} | \d{{4}}[ -]\d{{6}}[ -]\d{{5}} )
+      | (?<!\d\.)
+        (?P<card> \d{{13,19}} | \d{{4}} (?: (?:[ -]\d{{4}}){{3}} | [ -]\d{{6}}[ -]\d{{5}} ))
       | (?P<ssn> \d{{3}}-\d\d-\d{{4}} )
       | (?:\+?1[ .-]?)? (?P<phone> (?:\(\d{{3}}\)\ ?\d{{3}}[ .-]|\d{{3}}[.-]\d{{3}}[.-]) \d{{4}} )
       | \+ (?:\d{{1,3}}(?=[ .(-])|[17]|\d\d) [ .-]?

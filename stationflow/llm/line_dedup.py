@@ -50,7 +50,8 @@ def keep_new_lines(documents: DataFrame, *, window: int = 3) -> DataFrame:
     """The input's columns after :func:`remove_repeated_lines`, less the rows it left wordless."""
     needed = wrap(documents, doc_id=F.col("doc_id"), text=F.col("text"))
     cleaned = remove_repeated_lines(needed, window=window)
-    return unwrap(cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)), "text")
+    survives = (F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)
+    return unwrap(cleaned.where(survives), "text")
 
 
 def _windows(keyed: DataFrame, window: int) -> DataFrame:

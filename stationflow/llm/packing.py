@@ -116,7 +116,7 @@ class OpenWindows:
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the tightest sequence, or a new one; return its number and the offset."""
+        """Put a piece into the tightest sequence or a new one; return that and the offset."""
         if not 0 < length <= self._window:
             raise ValueError(f"a piece of {length} tokens doesn't fit a window of {self._window}")
         if self._tree[1] >= length:

@@ -91,12 +91,13 @@ QUALITY_RULE_COUNTS_SQL = r"""
     WITH split AS (
         SELECT doc_id, coalesce(text, '') AS body,
             regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-            [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+            [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\t-\r ]')] AS lines
         FROM documents
     ),
     placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
     windows AS (
-        SELECT doc_id, i, word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
+        SELECT doc_id, i,
+            word || ' ' || lead(word, 1) OVER w || ' ' || lead(word, 2) OVER w AS three
         FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY i)
     ),
     repeated AS (
@@ -158,7 +159,8 @@ ARCHIVED_RECORDS_SQL = """
         SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
             sha256(coalesce(html, '')) AS payload_digest,
             CASE WHEN payload_bytes >= 100
-                THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS original
+                THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id)
+            END AS original
         FROM pages
     )
     SELECT * EXCLUDE (original), if(original IS NULL, 'response', 'revisit') AS record_type,

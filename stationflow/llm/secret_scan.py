@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -94,7 +95,8 @@ def _scored_literals(text: str) -> Iterator[Finding]:
         used = {kind for kind in _CHARACTER_CLASSES if kind.search(own)}
         classes.append(used.union(*(classes[source] for source in assignment.reads)))
         strength = lengths[-1] / _CONVINCING_LENGTH * min(1.0, 0.4 + 0.2 * len(classes[-1]))
-        verdicts.append((strength and strength * _sensitivity(assignment.name), assignment.name))
+        name = max(assignment.name, assignment.annotation, key=_sensitivity)
+        verdicts.append((strength * _sensitivity(name), name))
 
     for at in reversed(range(len(assignments))):
         score, name = verdicts[at]
@@ -110,6 +112,7 @@ def _real_literals(text: str, assignment: Assignment) -> list[tuple[int, int]]:
     return [span for span in assignment.quoted + bare if not _STAND_IN.fullmatch(text, *span)]
 
 
+@lru_cache(maxsize=4096)
 def _sensitivity(name: str) -> float:
     words = " ".join(_NAME_WORDS.findall(name)).lower()
     return next((weight for ending, weight in _SENSITIVE_NAMES if ending.search(words)), 0.0)

@@ -1,7 +1,7 @@
 """Shards of near-equal size that keep groups together, by longest-processing-time scheduling.
 
 Graham, "Bounds on Multiprocessing Timing Anomalies" (1969): the largest group goes first, each to
-the least-loaded shard. One heap for all groups would be one task. So the heaviest groups form a lane
+the least-loaded shard. One heap for all groups would be one task. So the heaviest form a lane
 of their own, the others are dealt into lanes of the same length, and each of those starts from its
 share of the heaviest groups' loads and levels them out.
 """
@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.llm.batches import share_package
 from stationflow.llm.frames import running_totals, unwrap, whole_text, wrap
 from stationflow.operators.skew import balanced_join
+from stationflow.session import share_package
 from stationflow.sources.scratch import Scratch, materialize
 
 _ID_BYTES = 8

@@ -1,7 +1,7 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002).
 
 Copies are first reduced to their distinct fingerprints. Two of those that differ in at most *d*
-bits agree in one of any *d* + 1 disjoint blocks of bits, so Spark deals them into a bucket per block
+bits agree in one of any *d* + 1 disjoint blocks, so Spark deals them into a bucket per block
 value, and each task searches its buckets with a :class:`GrayIndex`. A bucket that is too large is
 dealt again by the bits in which its members differ. No near pair is ever lost.
 """
@@ -94,7 +94,7 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links that connect the values of ``fingerprint`` just as all near pairs would."""
     if not 0 <= max_distance < 64 or max_bucket < 2**max_distance:
-        raise ValueError("max_distance must be from 0 to 63, and max_bucket at least 2 to its power")
+        raise ValueError("max_distance must be 0 to 63, and max_bucket at least 2 to its power")
     blocks = max_distance + 1
     masks = [_signed(sum(1 << at for at in range(block, 64, blocks))) for block in range(blocks)]
     entries = _deal(distinct.withColumns({"bucket": F.lit(0), "masks": F.lit(masks)}))
@@ -115,7 +115,9 @@ def _with_first_member(
     if shingle_words < 1:
         raise ValueError("a shingle must hold a word")
     signed = map_values(
-        lambda text: _signed(fingerprint(text, shingle_words)), "bigint", whole_text().cast("binary")
+        lambda text: _signed(fingerprint(text, shingle_words)),
+        "bigint",
+        whole_text().cast("binary"),
     )
     members = materialize(
         documents.select(document_key().alias("document"), signed.alias("fingerprint"))

@@ -132,4 +132,5 @@ def _alphabet_of(character: str) -> str:
     first = ord(character) & ~0x7F
     kind = _script_of(character), unicodedata.category(character)
     neighbours = map(chr, range(first, first + 0x80))
-    return "".join(one for one in neighbours if (_script_of(one), unicodedata.category(one)) == kind)
+    alike = (one for one in neighbours if (_script_of(one), unicodedata.category(one)) == kind)
+    return "".join(alike)

@@ -13,6 +13,7 @@ import uuid
 from datetime import datetime
 from functools import partial
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,7 +69,7 @@ def write_warc(
             written as the start of 1970.
     """
     payload = whole_text("html").cast("binary")
-    moment = F.coalesce(captured_at.cast("timestamp_ntz").cast("string"), F.lit("1970-01-01 00:00:00"))
+    moment = F.nvl(captured_at.cast("timestamp_ntz").cast("string"), F.lit("1970-01-01 00:00:00"))
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         whole_text("url").alias("url"),
@@ -112,7 +113,7 @@ def _pack(level: int, batches: Batches) -> Batches:
         for first in range(0, len(batch), _RECORDS_AT_ONCE):
             pages = batch.slice(first, _RECORDS_AT_ONCE).to_pylist()
             members = (pack_record(*_record(**page), level) for page in pages)
-            # A member ends with its size, whose last byte is zero below 16 MB, as an empty one's is.
+            # A member ends with its size, so in a zero below 16 MB. An empty one follows the rest.
             cut = [(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members]
             yield pa.record_batch({"member": cut})
 
@@ -125,7 +126,7 @@ def _record(
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page_id, digest),
         "WARC-Date": date,
-        "WARC-Target-URI": _NOT_IN_A_URI.sub(lambda bad: f"%{ord(bad[0]):02X}", url or "about:blank"),
+        "WARC-Target-URI": _NOT_IN_A_URI.sub(lambda bad: quote(bad[0]), url or "about:blank"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Page-ID": page_id,
         "Content-Type": "application/http;msgtype=response",
