@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
@@ -101,11 +101,10 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     return spread(chunks, *_exact_columns(chunks)).withColumn("copy_no", copies).drop("_first")
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """Keep the whole row with the largest ``order`` per key, reducing before the shuffle."""
-    others = [name for name in rows.columns if name not in key]
-    last = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_last"))
-    return last.select([name if name in key else f"_last.{name}" for name in rows.columns])
+def keep_last(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """Keep the whole row with the largest ``order`` per key. Spark also cuts before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

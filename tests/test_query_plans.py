@@ -36,6 +36,12 @@ def test_the_pivot_is_one_hash_aggregate_over_the_columns_it_needs(plan_of):
     assert "flag" not in plan
 
 
+def test_repeated_readings_are_cut_before_their_one_shuffle(plan_of):
+    plan = plan_of("latest_observations")
+    counts = [steps(plan, name) for name in ("Exchange", "WindowGroupLimit", "SortAggregate")]
+    assert counts == [1, 2, 0]
+
+
 @pytest.mark.parametrize("name", ["heat_waves", "wettest_five_days", "calendar_day_records"])
 def test_days_are_not_shuffled_again_once_unpacked(plan_of, name):
     after_unpacking, _ = plan_of(name).split("Generate", maxsplit=1)
