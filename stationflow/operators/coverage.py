@@ -23,6 +23,10 @@ DAYS_PER_YEAR = 365
 # No snow falls on a day whose low is 7 °C or more.
 _TOO_WARM_FOR_SNOW = 70
 
+# Just beyond the most ever measured in a day: rain in tenths of a millimetre, snow in millimetres.
+_MOST_PRECIPITATION = 19_000
+_MOST_SNOW = 2_600
+
 
 def date_coverage(rows: DataFrame) -> DataFrame:
     """One row with a table's row count, exact number of dates, and first and last date."""
@@ -115,6 +119,8 @@ def inconsistent_rows(daily: DataFrame) -> DataFrame:
         "impossible_low": ~F.col("tmin").between(COLDEST_PLAUSIBLE, HOTTEST_PLAUSIBLE),
         "negative_precipitation": F.col("prcp") < 0,
         "negative_snow": F.col("snow") < 0,
+        "impossible_precipitation": F.col("prcp") > _MOST_PRECIPITATION,
+        "impossible_snow": F.col("snow") > _MOST_SNOW,
         "snow_in_warmth": (F.col("snow") > 0) & (F.col("tmin") >= _TOO_WARM_FOR_SNOW),
     }
     found = F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))

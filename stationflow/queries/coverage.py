@@ -137,6 +137,8 @@ INCONSISTENT_DAILY_ROWS_SQL = """
             if(tmin < -900 OR tmin > 600, 'impossible_low', NULL),
             if(prcp < 0, 'negative_precipitation', NULL),
             if(snow < 0, 'negative_snow', NULL),
+            if(prcp > 19000, 'impossible_precipitation', NULL),
+            if(snow > 2600, 'impossible_snow', NULL),
             if(snow > 0 AND tmin >= 70, 'snow_in_warmth', NULL)
         ]) AS problem
         FROM daily_weather
