@@ -15,7 +15,7 @@ from stationflow.models.linear import fit_regression
 from stationflow.operators.catalogue import with_station
 from stationflow.operators.days import by_date, trailing_mean
 from stationflow.operators.skew import balanced_join
-from stationflow.sources.scratch import materialize
+from stationflow.sources.scratch import Scratch, materialize
 from stationflow.tables import STATION_DAY
 
 log = logging.getLogger(__name__)
@@ -41,23 +41,25 @@ def estimate_missing_lows(daily: DataFrame, stations: DataFrame, test_from: date
     without a low have ``row_role`` ``fill``; later complete rows are the ``test``. No estimate
     depends on a low of its own station and date. The baseline is the high less the mean range.
     """
-    before_test = F.col("obs_date") < date_literal(test_from)
     days = with_station(_day_context(daily), stations, "elevation", how="left")
     features = _features()
     highs = daily.where(F.col("tmax").isNotNull()).select(*_OUTPUT, "prcp")
     described = balanced_join(highs, days, ["obs_date", "station_id"]).withColumns(features)
-    rows = materialize(described.select(*_OUTPUT, "needs_low", *features))
+    with Scratch(daily.sparkSession) as scratch:
+        rows = scratch.save(described.select(*_OUTPUT, "needs_low", *features))
+        return _fit_and_estimate(rows, list(features), test_from)
+
 
+def _fit_and_estimate(rows: DataFrame, features: list[str], test_from: date) -> Estimates:
+    before_test = F.col("obs_date") < date_literal(test_from)
     high, low = F.col("tmax").cast("double"), F.col("tmin")
     is_training = before_test & low.isNotNull()
     believable = if_plausible(high).isNotNull() & if_plausible(low).isNotNull()
     training = rows.where(is_training & believable & ~F.col("needs_low"))
-    day_range = F.greatest(fit_regression(training, list(features), high - low), F.lit(0.0))
-    estimates = rows.where(~is_training).select(
-        *_OUTPUT,
-        F.when(low.isNull(), "fill").otherwise("test").alias("row_role"),
-        (high - day_range).alias("estimated_tmin"),
-    )
+    day_range = F.greatest(fit_regression(training, features, high - low), F.lit(0.0))
+    role = F.when(low.isNull(), "fill").otherwise("test").alias("row_role")
+    estimate = (high - day_range).alias("estimated_tmin")
+    estimates = materialize(rows.where(~is_training).select(*_OUTPUT, role, estimate))
     mean_range = rows.where(is_training).agg(F.avg(high - low)).first()[0] or 0.0
     result = evaluate(estimates, low, F.col("estimated_tmin"), high - mean_range)
     log.info("lows in tenths of °C, against a fixed daily range: %s", result.describe())

@@ -14,7 +14,7 @@ from stationflow.models.evaluation import Estimates, evaluate
 from stationflow.models.linear import fit_regression
 from stationflow.models.trends import expected_high_c, seasonal_curves
 from stationflow.operators.days import by_date, day_highs, trailing_mean
-from stationflow.sources.scratch import materialize
+from stationflow.sources.scratch import Scratch, materialize
 from stationflow.tables import STATION_DAY
 
 log = logging.getLogger(__name__)
@@ -36,11 +36,13 @@ def predict_next_day_high(daily: DataFrame, test_from: date) -> Estimates:
     curves = seasonal_curves(
         day_highs(daily.where(in_training & if_plausible(F.col("tmax")).isNotNull()))
     )
-    days = materialize(_features(day_highs(daily), curves))
-    training = days.where(in_training & F.col("plausible_c").isNotNull())
-    change = fit_regression(training, _FEATURES, F.col("plausible_c") - F.col("start_c"))
-    predicted = (F.col("start_c") + change).alias("predicted_c")
-    rows = days.where(~in_training).select(*STATION_DAY, "actual_c", "previous_c", predicted)
+    with Scratch(daily.sparkSession) as scratch:
+        days = scratch.save(_features(day_highs(daily), curves))
+        training = days.where(in_training & F.col("plausible_c").isNotNull())
+        change = fit_regression(training, _FEATURES, F.col("plausible_c") - F.col("start_c"))
+        predicted = (F.col("start_c") + change).alias("predicted_c")
+        later = days.where(~in_training)
+        rows = materialize(later.select(*STATION_DAY, "actual_c", "previous_c", predicted))
     result = evaluate(rows, F.col("actual_c"), F.col("predicted_c"), F.col("previous_c"))
     log.info("next day's high in °C, against the previous day's: %s", result.describe())
     return result

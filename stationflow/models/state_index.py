@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.operators.catalogue import with_station
 from stationflow.operators.days import day_highs
 from stationflow.operators.skew import lookup
-from stationflow.sources.scratch import Scratch
+from stationflow.sources.scratch import Scratch, materialize
 
 
 def state_year_index(
@@ -24,7 +24,6 @@ def state_year_index(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    scratch = Scratch(daily.sparkSession)
     records = (
         day_highs(daily)
         .groupBy("station_id", F.year("obs_date").alias("obs_year"))
@@ -34,8 +33,12 @@ def state_year_index(
         .agg(F.array_sort(F.collect_list(F.struct("obs_year", "high_c"))).alias("years"))
     )
     in_states = with_station(records, stations.where(F.col("state") != ""), "state")
-    records = scratch.save(in_states.select("state", "years"))
+    with Scratch(daily.sparkSession) as scratch:
+        saved = scratch.save(in_states.select("state", "years"))
+        return materialize(_fit_in_turn(saved, iterations, scratch))
 
+
+def _fit_in_turn(records: DataFrame, iterations: int, scratch: Scratch) -> DataFrame:
     no_effects = F.create_map().cast("map<int, double>")
     offsets = _fit_offsets(records.withColumn("effects", no_effects))
     for _ in range(iterations - 1):
