@@ -19,6 +19,7 @@ from stationflow.queries import all_queries
 from stationflow.session import build_session
 from stationflow.sources.archives import read_archives
 from stationflow.sources.dataset import Dataset
+from stationflow.sources.layout import Layout
 from stationflow.sources.literals import station_ids
 from stationflow.sources.store import Store
 from stationflow.streaming import readings
@@ -76,9 +77,10 @@ def _init(spark: SparkSession, args: Namespace) -> None:
         raise FileExistsError(f"{args.store} is a store already; --replace drops its tables")
     if args.codes:
         given = Dataset(spark, args.codes)
-        schema.create_store(store, given.read(tables.ELEMENT_CODES), given.flag_codes())
+        dictionaries = given.read(tables.ELEMENT_CODES), given.flag_codes()
     else:
-        schema.create_store(store, codes.element_codes(spark), codes.flag_codes(spark))
+        dictionaries = codes.element_codes(spark), codes.flag_codes(spark)
+    schema.create_store(store, *dictionaries, Layout(station_buckets=args.station_buckets))
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -125,14 +127,29 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge.merge_staged(_store(spark, args), screen=args.screen)
 
 
+def _discard(spark: SparkSession, args: Namespace) -> None:
+    """Empty the staging table without merging it, and report what each station lost."""
+    _emit(merge.discard_staged(_store(spark, args)), args)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Merge the held readings whose station has been catalogued since."""
+    judged = merge.release_held(_store(spark, args), screen=args.screen)
+    for outcome, count in sorted(judged.groupBy("outcome").count().collect()):
+        log.info("%d readings %s", count, outcome)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Keep only the last row added of each key in the daily table."""
     log.info("%d keys repaired", repair.repair_duplicate_keys(_store(spark, args)).count())
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the ledgers and quarantines that many small appends have scattered."""
-    schema.compact_tables(_store(spark, args))
+    """Rewrite what many small appends have scattered, or divide the store anew."""
+    store = _store(spark, args)
+    if args.station_buckets is not None:
+        schema.change_layout(store, Layout(station_buckets=args.station_buckets))
+    schema.compact_tables(store)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +254,9 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
+    buckets = {"type": int, "help": "into how many parts each month is divided by station"}
     sub = command("init", _init)
+    sub.add_argument("--station-buckets", default=1, **buckets)
     sub.add_argument("--codes", help="a data folder to take the dictionaries from")
     sub.add_argument("--replace", action="store_true", help="drop an existing store's tables")
     sub = command("import", _import)
@@ -255,8 +274,11 @@ def _parser() -> ArgumentParser:
     command("convert", _convert, folder)
     sub = command("merge", _merge)
     sub.add_argument("--screen", action="store_true", help="hold back failed readings")
+    command("discard", _discard, output)
+    sub = command("release", _release)
+    sub.add_argument("--screen", action="store_true", help="go on holding failed readings")
     command("repair", _repair)
-    command("compact", _compact)
+    command("compact", _compact).add_argument("--station-buckets", **buckets)
     command("unused", _unused)
     command("watch", _watch, folder, stations, feed)
     command("stream", _stream, folder, feed).add_argument("job", choices=_STREAMS)

@@ -58,6 +58,8 @@ def record_highs(readings: DataFrame, histories: DataFrame, min_years: int = 3)
     """The unflagged highs above all of their calendar day's history in earlier years."""
     sound = (F.col("element") == "TMAX") & F.col("value").isNotNull() & ~failed_quality_check()
     incoming = readings.where(sound).select("seq", *STATION_DAY, "value", _calendar_day())
+    days = [day for (day,) in incoming.select("calendar_day").distinct().collect()]
+    histories = histories.where(F.col("calendar_day").isin(days))
     earlier = F.filter("highs", lambda high: high["obs_date"] < F.col("obs_date"))
     return (
         balanced_join(incoming, histories, ["calendar_day", "station_id"])

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.fields import (
@@ -22,6 +23,7 @@ from stationflow.functions.fields import (
 from stationflow.operators.constraints import READING_CONSTRAINTS
 from stationflow.operators.skew import lookup, measured
 from stationflow.sources.literals import literal_rows
+from stationflow.sources.sizes import fits_broadcast
 from stationflow.tables import ELEMENTS, FLAGS
 
 # A line needs its station, date and element before anyone can tell whether it is wanted.
@@ -30,19 +32,14 @@ _IDENTIFYING_FIELDS = 3
 
 @dataclass(frozen=True)
 class FileTally:
-    """What the check of one file found."""
+    """What the check of one file found. Nothing is counted in a file with ``damage``."""
 
     file_name: str
-    line_count: int = 0
+    line_count: int | None = 0
     accepted: int = 0
     rejected: int = 0
-    first_line_no: int = 1
-    last_line_no: int = 0
-
-    @property
-    def span(self) -> int:
-        """How many arrival numbers the file's lines take up."""
-        return self.last_line_no - self.first_line_no + 1
+    first_reason: str | None = None
+    damage: str | None = None
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -63,23 +60,30 @@ def check_lines(
     wanted: DataFrame,
     catalogue: DataFrame | None = None,
     elements: Sequence[str] = ELEMENTS,
+    keep: Callable[[DataFrame, Column], DataFrame] = lambda rows, which: rows.where(which),
 ) -> DataFrame:
-    """Decide for each line whether a load accepts, rejects or ignores it.
+    """The lines that a load accepts or rejects. The others are dropped before any shuffle.
 
     A line is collected if its station is in ``wanted`` and its element in ``elements``. Only such
     lines are parsed, so faults elsewhere go unnoticed, except that a line too short to be
-    identified is always rejected. Given a ``catalogue``, the station must also be in it.
+    identified is always rejected. Given a ``catalogue``, the station must also be in it. If the
+    stations are too many to broadcast, the lines of collected elements are shuffled to meet them.
 
     Adds the eight typed fields, ``accepted`` and ``reason``. ``line`` is kept only where there is
     a reason, so that the result is small enough to save.
+
+    Args:
+        keep: How to narrow the lines down to those that meet a condition.
     """
     stations = measured(_mark_known(wanted, wanted if catalogue is None else catalogue))
     line = F.col("line")
+    too_short, of_element = ~has_field(line, "element"), peek_field(line, "element").isin(*elements)
+    if not fits_broadcast(stations):
+        lines = keep(lines, too_short | of_element)
     named = lines.withColumn("station_id", peek_field(line, "station_id"))
     marked = lookup(named, stations, ["station_id"], "left").drop("station_id")
-    collected = F.col("_known").isNotNull() & peek_field(line, "element").isin(*elements)
-    relevant = collected | ~has_field(line, "element")
-    parsed = _parse_fields(marked.withColumn("_fields", F.when(relevant, split_fields(line))))
+    relevant = keep(marked, (F.col("_known").isNotNull() & of_element) | too_short)
+    parsed = _parse_fields(relevant.withColumn("_fields", split_fields(line)))
 
     was_parsed = F.col("station_id").isNotNull()
     unknown = F.when(was_parsed & ~F.col("_known"), "unknown_station")
@@ -97,26 +101,48 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_no", reason, "line")
 
 
-def tally_files(checked: DataFrame) -> dict[str, FileTally]:
-    """Count each file's lines by outcome. One row per file is fetched, in name order."""
-    tallies = checked.groupBy("file_name").agg(
-        F.count("*"), F.count_if("accepted"), F.count("reason"), F.min("line_no"), F.max("line_no")
-    )
-    return {row.file_name: FileTally(*row) for row in sorted(tallies.collect())}
+def outcome_counts() -> list[Column]:
+    """The aggregates over a block of checked lines from which :func:`tally_files` adds up."""
+    rejected_at = F.when(F.col("reason").isNotNull(), F.col("position"))
+    return [
+        F.count_if("accepted").alias("accepted"),
+        F.count("reason").alias("rejected"),
+        F.min_by("reason", rejected_at).alias("reason"),
+    ]
+
+
+def tally_files(blocks: DataFrame) -> dict[str, FileTally]:
+    """Each file's lines by outcome. One row per file is fetched, to decide which files load."""
+    first_reason = F.min_by("reason", F.when(F.col("rejected") > 0, F.col("block")))
+    sums = (F.sum(name) for name in ("lines", "accepted", "rejected"))
+    tallies = blocks.groupBy("file_name").agg(*sums, first_reason)
+    return {row.file_name: FileTally(*row) for row in tallies.collect()}
 
 
-def in_arrival_order(checked: DataFrame, files: Sequence[FileTally], after: int = 0) -> DataFrame:
-    """Keep the lines of ``files`` and add ``seq``, rising from ``after`` by file and then by line.
+def in_arrival_order(checked: DataFrame, files: Sequence[FileTally]) -> DataFrame:
+    """Keep the lines of ``files`` and add ``seq``, rising by file and then by line.
 
     Each file gets its own range of numbers, so the lines need no global sort.
     """
-    shifts = []
-    for file in files:
-        shifts.append((file.file_name, after + 1 - file.first_line_no))
-        after += file.span
-    ranges = literal_rows(checked.sparkSession, shifts, "file_name string, _shift bigint")
-    seq = F.col("line_no") + F.col("_shift")
-    return lookup(checked, ranges, ["file_name"]).withColumn("seq", seq).drop("_shift")
+    shifts = accumulate((file.line_count for file in files), initial=0)
+    ranges = zip((file.file_name for file in files), shifts)
+    ddl = "file_name string, shift bigint"
+    return with_seq(checked, literal_rows(checked.sparkSession, ranges, ddl))
+
+
+def seq_ranges(lines: DataFrame, after: int) -> DataFrame:
+    """Per file, in name order, the ``shift`` that numbers its lines on, up to its ``last_seq``."""
+    files = lines.groupBy("file_name").agg(
+        F.max("line_no").alias("last"), (F.max("line_no") - F.min("line_no") + 1).alias("span")
+    )
+    by_name = Window.partitionBy(F.isnull("file_name")).orderBy("file_name")
+    numbered = files.withColumn("last_seq", F.sum("span").over(by_name) + after)
+    return numbered.withColumn("shift", F.col("last_seq") - F.col("last"))
+
+
+def with_seq(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    shifted = lookup(lines, ranges.select("file_name", "shift"), ["file_name"])
+    return shifted.withColumn("seq", F.col("line_no") + F.col("shift")).drop("shift")
 
 
 def _mark_known(wanted: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import stamp
 from stationflow.operators.days import days_present, has_day, with_block
-from stationflow.operators.skew import balanced_join, keep_last
-from stationflow.tables import KEY, MEASURE_OF_ELEMENT, MEASURES, STATION_DAY
+from stationflow.operators.skew import balanced_join, keep_last, lookup, measured
+from stationflow.tables import CELL, KEY, MEASURE_OF_ELEMENT, MEASURES, STATION_DAY
 
 # Joins use a stand-in for a missing time, outside the range of any int, so that such times match.
 _NO_TIME = -(2**31) - 1
@@ -27,7 +27,7 @@ _JOIN_KEY = [*STATION_DAY, "_time"]
 
 def latest_observations(readings: DataFrame) -> DataFrame:
     """The last arrival of each key and element, with its own flags and other columns."""
-    return keep_last(readings, [*KEY, "element"], "seq")
+    return keep_last(readings, CELL, "seq")
 
 
 def pivot_elements(readings: DataFrame) -> DataFrame:
@@ -67,6 +67,21 @@ def join_on_key(
     return balanced_join(_with_time(rows), right, [*_JOIN_KEY, *also_on], how).drop("_time")
 
 
+def stored_cells(daily: DataFrame) -> DataFrame:
+    """The daily table in long form: each cell's ``stored_value``, from its key's last row."""
+    last = keep_last(daily.select(*KEY, "daily_id", *MEASURES), KEY, "daily_id")
+    named = last.withColumnsRenamed({name: element for element, name in MEASURE_OF_ELEMENT.items()})
+    cells = named.unpivot(list(KEY), list(MEASURE_OF_ELEMENT), "element", "stored_value")
+    return cells.where(F.col("stored_value").isNotNull())
+
+
+def with_stored_value(cells: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add to rows with a key and an element the ``stored_value`` that the daily table has there."""
+    stations = measured(cells.select("station_id").distinct())
+    stored = stored_cells(lookup(daily, stations, ["station_id"], "left_semi"))
+    return join_on_key(cells, stored, "left", also_on=["element"])
+
+
 def unseen_keys(changes: DataFrame, daily: DataFrame) -> DataFrame:
     """The rows of ``changes``, one per key, whose key the daily table lacks.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators import catalogue
+from stationflow.plans.upsert import append_new
 from stationflow.sources.store import Store
 from stationflow.tables import REJECTED_STATIONS, STATIONS
 
@@ -15,7 +16,7 @@ def load_station_feed(store: Store, feed: DataFrame) -> None:
     checked = catalogue.check_feed(feed)
     valid = F.col("reason").isNull()
     with store.transaction() as draft:
-        draft.append(REJECTED_STATIONS, checked.where(~valid))
+        append_new(draft, REJECTED_STATIONS, checked.where(~valid))
         records, defaults = checked.where(valid).drop("reason"), draft.definition(STATIONS).defaults
         draft.replace(STATIONS, catalogue.upsert(draft.read(STATIONS), records, defaults))
 

@@ -1,7 +1,8 @@
 """Loading folders of yearly archives into a store.
 
-Each file is unpacked and checked once, and the outcome is saved. Only then is it decided which
-files load, so a fault on a file's last line still keeps all of that file out.
+Damaged files are found first. The lines of the others are checked once, and the few that matter
+are saved. Only then is it decided which files load, so a fault on a file's last line still keeps
+all of that file out.
 """
 
 from __future__ import annotations
@@ -20,25 +21,30 @@ from stationflow.operators.lines import (
     FileTally,
     check_lines,
     in_arrival_order,
+    outcome_counts,
     parse_lines,
     rejected_lines,
+    seq_ranges,
     tally_files,
+    with_seq,
 )
 from stationflow.operators.links import linked_files
-from stationflow.operators.merge import latest_observations
-from stationflow.plans.merge import merge_readings
+from stationflow.operators.skew import keep_last
+from stationflow.plans.merge import merge_readings, note_overtaken
+from stationflow.plans.upsert import append_new, parts_to_rewrite
 from stationflow.sources.archives import (
+    ArchiveFolder,
+    count_blocks,
+    fold_others,
     number_lines,
-    scan_archives,
-    select_archives,
     unmatched_prefixes,
 )
-from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.scratch import Scratch, materialize
+from stationflow.sources.scratch import Scratch
 from stationflow.sources.store import Store, Version
 from stationflow.tables import (
     ARCHIVED_READINGS,
+    CELL,
     CELL_ORIGINS,
     LOAD_LEDGER,
     MISSING_ARCHIVES,
@@ -52,16 +58,25 @@ from stationflow.tables import (
 log = logging.getLogger(__name__)
 
 _RUN_COUNTER = "load_run"
+# What a load brings is newer than any reading that was staged before it.
+_NEWEST_SEQ = 2**63 - 1
 
 
 class OnFault(Enum):
-    """What a load does about a file that has a rejected line."""
+    """What a load does about a file that has a rejected line. Of a damaged one, nothing loads."""
 
     SKIP_FILE = "skip-file"
     SKIP_LINE = "skip-line"
     STOP = "stop"
 
 
+class Precedence(Enum):
+    """Which file wins a cell, for a load that records the winners in ``cell_origins``."""
+
+    LOAD_ORDER = ("seq",)
+    FILE_NAME = ("file_name", "seq")
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load goes about its files.
@@ -69,9 +84,9 @@ class LoadOptions:
     Attributes:
         on_fault: Leave a faulty file out, leave only its bad lines out, or keep the files before
             it and stop.
-        resume: Pass over the files that the store's ``load_ledger`` already lists.
+        resume: Pass over the files that the store's ``load_ledger`` lists, except as damaged.
         files_per_commit: Publish after this many files, so that a long load that dies can be
-            resumed. Each commit rewrites the years that it touches, so by default there are few.
+            resumed. Each commit rewrites the parts that it corrects, so by default there are few.
         run_time: The stamp for added and overwritten rows; by default, the time of each commit.
     """
 
@@ -87,7 +102,10 @@ class LoadOptions:
 
 @dataclass
 class LoadReport:
-    """What a load did. The lines that it rejected are in the store's ``rejected_lines``."""
+    """What a load did. The lines that it rejected are in the store's ``rejected_lines``.
+
+    ``failed_files`` includes the damaged ones; the store's ``load_ledger`` has the reasons.
+    """
 
     rows_collected: int = 0
     lines_rejected: int = 0
@@ -117,14 +135,17 @@ def load_archives(
     stations: DataFrame,
     target: Store,
     options: LoadOptions = LoadOptions(),
+    trace_cells: bool = False,
 ) -> LoadReport:
     """Merge the archives that the year ``prefixes`` pick into the daily table, in name order.
 
     ``stations`` has the ``station_id`` values to collect. They must be in the target's catalogue.
+    With ``trace_cells``, ``cell_origins`` records which file set each cell.
     """
-    selection = select_archives(target.spark, folder, prefixes)
-    run = LoadRun(stations, options)
-    run.load_files(folder, selection.files, target)
+    archives = ArchiveFolder(target.spark, folder)
+    selection = archives.select(prefixes)
+    run = LoadRun(archives, stations, options, Precedence.LOAD_ORDER if trace_cells else None)
+    run.load_files(selection.files, target)
     run.report.unmatched_prefixes = selection.unmatched_prefixes
     run.report.log()
     return run.report
@@ -144,16 +165,16 @@ def load_from_index(
     Links whose file has not been downloaded go to ``missing_archives``, and the load goes on.
     """
     spark = target.spark
-    run = LoadRun(stations, options, trace_cells=True)
-    present = _file_names(spark, Folder(spark, folder).data_files())
+    archives = ArchiveFolder(spark, folder)
+    run = LoadRun(archives, stations, options, Precedence.LOAD_ORDER)
+    present = _file_names(spark, archives.names)
     with Scratch(spark) as scratch, target.transaction() as draft:
         links = scratch.save(linked_files(pages, prefixes))
         found = present.join(links, "file_name").select("request_no", "file_name").collect()
         run.report.missing_links = links.count() - len(found)
         draft.replace(MISSING_ARCHIVES, links.join(present, "file_name", "left_anti"))
-        draft.clear(CELL_ORIGINS)
     files = [row.file_name for row in sorted(found)]
-    run.load_files(folder, files, target)
+    run.load_files(files, target)
     run.report.unmatched_prefixes = unmatched_prefixes(prefixes, files)
     run.report.log()
     return run.report
@@ -162,42 +183,55 @@ def load_from_index(
 class LoadRun:
     """One numbered run of the loader, which may take several transactions."""
 
-    def __init__(self, stations: DataFrame, options: LoadOptions, trace_cells: bool = False):
+    def __init__(
+        self,
+        archives: ArchiveFolder,
+        stations: DataFrame,
+        options: LoadOptions,
+        precedence: Precedence | None = None,
+    ):
         self.report = LoadReport()
+        self._archives = archives
         self._stations = stations
         self._options = options
-        self._trace_cells = trace_cells
+        self._precedence = precedence
         self._number: int | None = None
 
-    def load_files(self, folder: str, files: Sequence[str], target: Store) -> None:
+    def load_files(self, files: Sequence[str], target: Store) -> None:
         """Load files in the given order."""
         if self._options.resume:
-            files = _not_in_ledger(target, files)
+            files = not_in_ledger(target.current(), files, except_as="damaged")
         for group in self._groups(files, target.spark.sparkContext.defaultParallelism):
             with target.transaction() as draft:
-                self.load_lines(draft, scan_archives(target.spark, folder, group), group)
+                self.load_group(draft, group)
             if self.report.stopped_at:
                 return
 
-    def load_lines(self, draft: Version, lines: DataFrame, files: Sequence[str] = ()) -> None:
-        """Check scanned lines, merge what may load, and record the outcome of each file.
+    def load_group(self, draft: Version, files: Sequence[str]) -> None:
+        """Check some files, merge what may load, and record the outcome of each.
 
-        ``files`` gives the order of loading; without it, files load in name order. Merging them all
-        at once with that order as ``seq`` leaves the same cells as merging them one by one.
+        Merging them all at once, with their order as ``seq``, leaves the same cells as merging them
+        one by one.
         """
         if self._number is None:
             self._number = draft.counters[_RUN_COUNTER] = draft.counters.get(_RUN_COUNTER, 0) + 1
+        damage = self._archives.damaged(files)
+        lines = self._archives.scan([name for name in files if name not in damage])
+        relevant = check_lines(lines, self._stations, draft.read(STATIONS), keep=fold_others)
+        of_these_files = F.col("file_name").between(min(files), max(files))
         with Scratch(draft.spark) as scratch:
-            saved = scratch.save(check_lines(lines, self._stations, draft.read(STATIONS)))
-            checked = number_lines(saved)
-            tallies = tally_files(checked)
-            status = self._decide([tallies.get(name, FileTally(name)) for name in files or tallies])
+            saved = scratch.save(relevant)
+            blocks = scratch.save(count_blocks(saved, *outcome_counts()))
+            checked, tallies = number_lines(saved, blocks), tally_files(blocks)
+            tallies |= {name: FileTally(name, None, damage=why) for name, why in damage.items()}
+            status = self._decide([tallies.get(name, FileTally(name)) for name in files])
             if any(file.rejected for file in status):
-                draft.append(REJECTED_LINES, rejected_lines(checked))
+                append_new(draft, REJECTED_LINES, rejected_lines(checked), of_these_files)
             if loaded := [file for file in status if status[file] == "loaded"]:
-                self._merge(draft, in_arrival_order(checked.where("accepted"), loaded))
+                self._merge(draft, in_arrival_order(checked.where("accepted"), loaded), scratch)
         if status:
-            self._record(draft, status)
+            entries = self._record(draft.spark, status)
+            append_new(draft, LOAD_LEDGER, entries, of_these_files, ignoring=["run_no"])
 
     def _groups(self, files: Sequence[str], cores: int) -> Iterator[Sequence[str]]:
         """The files of each commit. A run that may stop starts small, to read little in vain."""
@@ -211,35 +245,42 @@ class LoadRun:
         """The ledger status of each file, up to the one at which the run stops."""
         status = {}
         for file in files:
-            if file.rejected and self._options.on_fault is OnFault.STOP:
+            if (file.damage or file.rejected) and self._options.on_fault is OnFault.STOP:
                 self.report.stopped_at = file.file_name
                 break
-            if file.rejected and self._options.on_fault is OnFault.SKIP_FILE:
+            if file.damage:
+                status[file] = "damaged"
+            elif file.rejected and self._options.on_fault is OnFault.SKIP_FILE:
                 status[file] = "failed"
             else:
                 status[file] = "loaded" if file.accepted else "empty"
         return status
 
-    def _merge(self, draft: Version, readings: DataFrame) -> None:
-        merge_readings(draft, readings, self._options.run_time or utc_now())
-        if self._trace_cells:
-            earlier = draft.read(CELL_ORIGINS).withColumn("seq", F.lit(0))
+    def _merge(self, draft: Version, readings: DataFrame, scratch: Scratch) -> None:
+        if self._precedence:
+            parts = parts_to_rewrite(draft, CELL_ORIGINS, readings)
+            earlier = draft.read(CELL_ORIGINS, parts=parts).withColumn("seq", F.lit(0))
             contenders = earlier.unionByName(readings.select(*earlier.columns))
-            draft.replace(CELL_ORIGINS, latest_observations(contenders))
+            winners = scratch.save(keep_last(contenders, CELL, *self._precedence.value))
+            draft.replace(CELL_ORIGINS, winners, parts)
+            readings = winners.where(F.col("seq") > 0)
+        note_overtaken(draft, readings.withColumn("seq", F.lit(_NEWEST_SEQ)))
+        merge_readings(draft, readings, self._options.run_time or utc_now())
 
-    def _record(self, draft: Version, status: dict[FileTally, str]) -> None:
+    def _record(self, spark: SparkSession, status: dict[FileTally, str]) -> DataFrame:
+        """Add the files to the report, and return their rows for the ledger."""
         entries = []
         for file, outcome in status.items():
             rows_loaded = file.accepted if outcome == "loaded" else 0
-            entries.append((file.file_name, self._number, outcome, file.line_count, rows_loaded))
+            counts, reason = (file.line_count, rows_loaded), file.damage or file.first_reason
+            entries.append((file.file_name, self._number, outcome, *counts, reason))
             self.report.rows_collected += rows_loaded
             self.report.lines_rejected += file.rejected
             if outcome == "loaded":
                 self.report.loaded_files.append(file.file_name)
-            elif outcome == "failed":
+            elif outcome != "empty":
                 self.report.failed_files.append(file.file_name)
-        rows = literal_rows(draft.spark, entries, LOAD_LEDGER.ddl)
-        draft.append(LOAD_LEDGER, rows.hint("rebalance"))
+        return literal_rows(spark, entries, LOAD_LEDGER.ddl).hint("rebalance")
 
 
 def stage_lines(
@@ -251,37 +292,51 @@ def stage_lines(
     is not well-formed goes to ``rejected_lines`` without failing its file. Stations are checked
     against the catalogue only by the merge.
     """
-    checked = materialize(check_lines(lines, stations))
-    files = list(tally_files(checked).values())
+    scratch = Scratch(target.spark)
+    checked = scratch.save(check_lines(lines, stations))
+    accepted = checked.where("accepted")
+    staged, rejected = checked.agg(F.count_if("accepted"), F.count("reason")).first()
     with target.transaction() as draft:
-        last_seq = draft.last_serial(STAGED)
-        readings = in_arrival_order(checked.where("accepted"), files, after=last_seq)
-        if any(file.rejected for file in files):
-            draft.append(REJECTED_LINES, rejected_lines(checked))
-        if any(file.accepted for file in files):
+        ranges = scratch.save(seq_ranges(accepted, after=draft.last_serial(STAGED)))
+        readings = with_seq(accepted, ranges)
+        if rejected:
+            append_new(draft, REJECTED_LINES, rejected_lines(checked))
+        if staged:
             stamped = readings.withColumn("created_at", stamp(run_time or utc_now()))
-            draft.append(STAGED, stamped, last_serial=last_seq + sum(file.span for file in files))
-    log.info("%d rows staged", sum(file.accepted for file in files))
+            draft.append(STAGED, stamped, last_serial=ranges.agg(F.max("last_seq")).first()[0])
+    log.info("%d rows staged", staged)
     return readings.select("file_name", "line_no", "seq", *READING_COLUMNS)
 
 
 def convert_archives(folder: str, target: Store) -> None:
     """Turn all archives into ``archived_readings``, so that no later job has to unpack them.
 
-    Every station and element is kept. A rerun replaces the table and its quarantine.
+    Every station and element is kept. A damaged file gives one row in the quarantine, without a
+    line. A rerun replaces the table and its quarantine.
     """
-    spark = target.spark
-    lines = scan_archives(spark, folder, select_archives(spark, folder).files)
+    archives = ArchiveFolder(target.spark, folder)
+    files = archives.select().files
+    damage = archives.damaged(files)
+    lines = archives.scan_spread([name for name in files if name not in damage])
     rejected = F.col("reason").isNotNull()
     parsed = parse_lines(lines).withColumn("line", F.when(rejected, F.col("line")))
-    with Scratch(spark) as scratch, target.transaction() as draft:
+    left_out = ((name, None, reason, None) for name, reason in damage.items())
+    with Scratch(target.spark) as scratch, target.transaction() as draft:
         saved = scratch.save(parsed)
+        unconverted = rejected_lines(number_lines(saved, scratch.save(count_blocks(saved))))
+        whole_files = literal_rows(target.spark, left_out, UNCONVERTED_LINES.ddl)
         draft.replace(ARCHIVED_READINGS, saved.where(~rejected))
-        draft.replace(UNCONVERTED_LINES, rejected_lines(number_lines(saved)))
+        draft.replace(UNCONVERTED_LINES, unconverted.union(whole_files))
+    if damage:
+        log.warning("files not converted: %s", ", ".join(sorted(damage)))
 
 
-def _not_in_ledger(store: Store, files: Sequence[str]) -> list[str]:
-    recorded = store.read(LOAD_LEDGER).join(_file_names(store.spark, files), "file_name")
+def not_in_ledger(version: Version, files: Sequence[str], except_as: str = "") -> list[str]:
+    """The files that the ledger doesn't list, or lists only with the status ``except_as``."""
+    if not files:
+        return []
+    ledger = version.read(LOAD_LEDGER).where(F.col("status") != except_as)
+    recorded = ledger.join(_file_names(version.spark, files), "file_name")
     finished = {name for (name,) in recorded.select("file_name").distinct().collect()}
     return [name for name in files if name not in finished]
 

@@ -1,25 +1,35 @@
-"""Merging readings into the stored daily table."""
+"""Merging readings into the stored daily table, and holding back those that can't be merged yet."""
 
 from __future__ import annotations
 
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import utc_now
 from stationflow.functions.measures import failed_quality_check
-from stationflow.operators.constraints import mark_orphans
-from stationflow.operators.merge import apply_changes, pivot_elements
-from stationflow.sources.scratch import Scratch
+from stationflow.operators.constraints import mark_orphans, of_known_stations
+from stationflow.operators.merge import apply_changes, join_on_key, pivot_elements
+from stationflow.plans.upsert import parts_to_rewrite
+from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.store import Store, Version, with_defaults
-from stationflow.tables import DAILY, ELEMENTS, HELD_READINGS, STAGED, STATIONS
+from stationflow.tables import (
+    CELL,
+    DAILY,
+    ELEMENTS,
+    HELD_READINGS,
+    OVERTAKEN_CELLS,
+    STAGED,
+    STATIONS,
+)
 
 log = logging.getLogger(__name__)
 
 # monotonically_increasing_id() puts the row's place within its task in this many low bits.
 _PLACE_BITS = 33
+_UNKNOWN_STATION = "unknown_station"
 
 
 def merge_staged(
@@ -27,12 +37,13 @@ def merge_staged(
 ) -> DataFrame:
     """Merge the staging table into the daily table and empty it; return the readings merged.
 
-    Readings of unknown stations go to ``held_readings``. With ``screen``, so do those that failed a
-    quality check, which lets an earlier clean reading win; and elements that have no column are
-    then ignored, where they would otherwise add a row without measures.
+    Readings of unknown stations go to ``held_readings``, until :func:`release_held` takes them up.
+    With ``screen``, so do those that failed a quality check, which lets an earlier clean reading
+    win; and elements that have no column are then ignored, where they would otherwise add a row
+    without measures.
 
-    All three tables change in one transaction, so after a stop at any point, a rerun finds either
-    all of the work still to do or none of it.
+    All tables change in one transaction, so after a stop at any point, a rerun finds either all of
+    the work still to do or none of it.
     """
     with store.transaction() as draft:
         staged = draft.read(STAGED)
@@ -46,14 +57,75 @@ def merge_staged(
     return readings
 
 
+def discard_staged(store: Store) -> DataFrame:
+    """Empty the staging table without merging it; return what each station lost."""
+    with store.transaction() as draft:
+        staged = draft.read(STAGED)
+        draft.clear(STAGED)
+    return staged.groupBy("station_id").agg(
+        F.count("*").alias("discarded_rows"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+    )
+
+
+def release_held(
+    store: Store, run_time: datetime | None = None, *, screen: bool = False
+) -> DataFrame:
+    """Merge the held readings whose station has been catalogued since, and stop holding them.
+
+    Returns every reading that was held, with its ``outcome``: still ``held``; ``superseded``, if a
+    newer one for its cell has been merged or is released with it; or else ``merged``. ``screen``
+    is as for :func:`merge_staged`.
+    """
+    with Scratch(store.spark) as scratch, store.transaction() as draft:
+        held = mark_orphans(draft.read(HELD_READINGS), draft.read(STATIONS))
+        was_waiting = F.col("reason") == _UNKNOWN_STATION
+        reason = F.when(was_waiting, _reason_to_hold(screen)).otherwise(F.col("reason"))
+        reviewed = scratch.save(held.withColumn("reason", reason).drop("orphan"))
+
+        is_free = F.col("reason").isNull()
+        rivals = reviewed.where(is_free).select(*CELL, "seq").union(draft.read(OVERTAKEN_CELLS))
+        newest = rivals.groupBy(*CELL).agg(F.max("seq").alias("newest"))
+        outcome = F.when(~is_free, "held").when(F.col("seq") < F.col("newest"), "superseded")
+        judged = materialize(
+            join_on_key(reviewed, newest, "left", also_on=["element"])
+            .withColumn("outcome", outcome.otherwise("merged"))
+            .drop("newest")
+        )
+        if not judged.where(is_free).isEmpty():
+            winners = judged.where(F.col("outcome") == "merged")
+            if screen:
+                winners = winners.where(F.col("element").isin(*ELEMENTS))
+            merge_readings(draft, winners, run_time or utc_now())
+            draft.replace(HELD_READINGS, judged.where(~is_free))
+            draft.clear(OVERTAKEN_CELLS)
+    return judged
+
+
 def hold_back(draft: Version, readings: DataFrame, *, screen: bool = False) -> DataFrame:
     """Write the readings that may not be merged to ``held_readings``, and return the others."""
-    reason = F.when(F.col("orphan"), "unknown_station")
-    if screen:
-        reason = reason.when(failed_quality_check(), "failed_quality_check")
-    with_reason = mark_orphans(readings, draft.read(STATIONS)).withColumn("reason", reason)
+    marked = mark_orphans(readings, draft.read(STATIONS))
+    with_reason = marked.withColumn("reason", _reason_to_hold(screen))
+    passed = with_reason.where(F.col("reason").isNull()).select(*readings.columns)
+    note_overtaken(draft, passed)
     draft.append(HELD_READINGS, with_reason.where(F.col("reason").isNotNull()))
-    return with_reason.where(F.col("reason").isNull()).select(*readings.columns)
+    return passed
+
+
+def note_overtaken(draft: Version, merging: DataFrame) -> None:
+    """Remember the ``seq`` of readings that are merged while others of their cell await release.
+
+    The daily table keeps no ``seq``, so a release couldn't tell otherwise. There is something to
+    note only between the cataloguing of a station and the release of its readings.
+    """
+    if not draft.may_hold(HELD_READINGS):
+        return
+    waiting = draft.read(HELD_READINGS).where(F.col("reason") == _UNKNOWN_STATION)
+    cells = of_known_stations(waiting.select(*CELL), draft.read(STATIONS))
+    if not cells.isEmpty():
+        rivals = join_on_key(merging, cells.distinct(), "left_semi", also_on=["element"])
+        draft.append(OVERTAKEN_CELLS, rivals.groupBy(*CELL).agg(F.max("seq").alias("seq")))
 
 
 def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> None:
@@ -72,15 +144,19 @@ def save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(draft: Version, changes: DataFrame, run_time: datetime) -> None:
-    """Apply saved changes, reading and rewriting only the years that they touch."""
-    years, tasks, places = changes.agg(
-        F.collect_set(F.year("obs_date")), F.max("task") + 1, F.max("place") + 1
-    ).first()
-    if not years:
+    """Apply saved changes. Only the parts in which they meet a stored key are rewritten."""
+    tasks, places = changes.agg(F.max("task") + 1, F.max("place") + 1).first()
+    if not tasks:
         return
     last_id = draft.last_serial(DAILY)
     new_id = F.col("task").cast("bigint") * places + F.col("place") + (last_id + 1)
     numbered = with_defaults(changes.withColumn(DAILY.serial, new_id), draft.definition(DAILY))
-    merged = apply_changes(draft.read(DAILY, years), numbered, run_time)
-    draft.replace(DAILY, merged, years, last_serial=last_id + tasks * places)
-    log.info("merged into %d years from %d to %d", len(years), min(years), max(years))
+    parts = parts_to_rewrite(draft, DAILY, changes)
+    merged = apply_changes(draft.read(DAILY, parts=parts), numbered, run_time)
+    draft.replace(DAILY, merged, parts, last_serial=last_id + tasks * places)
+    log.info("merged; %d parts of %s were rewritten", len(parts), DAILY.name)
+
+
+def _reason_to_hold(screen: bool) -> Column:
+    reason = F.when(F.col("orphan"), _UNKNOWN_STATION)
+    return reason.when(failed_quality_check(), "failed_quality_check") if screen else reason

@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 from stationflow.operators.days import per_day
 from stationflow.operators.merge import join_on_key
 from stationflow.sources.scratch import materialize
-from stationflow.sources.store import Store, years_in
+from stationflow.sources.store import Store
 from stationflow.tables import DAILY, KEY, REMOVED_DAILY_ROWS
 
 
 def repair_duplicate_keys(store: Store) -> DataFrame:
     """Keep only the last row added of each key; the others go to ``removed_daily_rows``.
 
-    Cells of different rows are never mixed, and only years that have a repeat are rewritten.
+    Cells of different rows are never mixed, and only parts that have a repeat are rewritten.
     Returns the repaired keys with their number of ``removed_rows``.
     """
     with store.transaction() as draft:
         figures = {"row_count": ("count", "1"), "kept_id": ("max", "daily_id")}
         keys = per_day(draft.read(DAILY), figures, also_by=["obs_minute"])
         repeats = materialize(keys.where(F.col("row_count") > 1))
-        if years := years_in(repeats, "obs_date"):
-            rows = join_on_key(draft.read(DAILY, years), repeats, "left")
+        if parts := draft.parts_of(DAILY, repeats):
+            rows = join_on_key(draft.read(DAILY, parts=parts), repeats, "left")
             surplus = F.coalesce(F.col("daily_id") != F.col("kept_id"), F.lit(False))
             draft.append(REMOVED_DAILY_ROWS, rows.where(surplus))
-            draft.replace(DAILY, rows.where(~surplus), years)
+            draft.replace(DAILY, rows.where(~surplus), parts)
     return repeats.select(*KEY, (F.col("row_count") - 1).alias("removed_rows"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.sources.store import Store
+from stationflow.sources.layout import Layout
+from stationflow.sources.store import Store, part_of_folder
 from stationflow.tables import CORE_TABLES, ELEMENT_CODES, FLAG_DICTIONARIES, Table
 
 
-def create_store(store: Store, element_codes: DataFrame, flag_codes: DataFrame) -> None:
+def create_store(
+    store: Store, element_codes: DataFrame, flag_codes: DataFrame, layout: Layout = Layout()
+) -> None:
     """Drop whatever tables the store has, create its seven and fill the four dictionaries.
 
     Ledgers, quarantines and stream tables are dropped too, since they describe the old contents.
@@ -20,6 +24,7 @@ def create_store(store: Store, element_codes: DataFrame, flag_codes: DataFrame)
         for table in draft.tables():
             draft.drop(table)
         draft.counters.clear()
+        draft.layout = layout
         for table in CORE_TABLES:
             draft.define(table)
         draft.append(ELEMENT_CODES, element_codes)
@@ -27,20 +32,29 @@ def create_store(store: Store, element_codes: DataFrame, flag_codes: DataFrame)
             draft.append(table, flag_codes.where(F.col("flag_kind") == kind))
 
 
-def clear_table(store: Store, table: Table) -> None:
-    """Empty one table, for instance to discard staged readings instead of merging them."""
-    with store.transaction() as draft:
-        draft.clear(table)
-
-
 def compact_tables(store: Store, most_folders: int = 20) -> None:
-    """Rewrite in one piece each table, such as a ledger, that many small appends have scattered."""
+    """Rewrite in one piece each table or part that many small appends have scattered."""
     with store.transaction() as draft:
         for table in draft.tables():
-            if not table.year_of and len(draft.folders(table)) > most_folders:
+            folders = draft.folders(table)
+            if table.year_of:
+                counts = Counter(map(part_of_folder, folders))
+                if parts := [part for part, count in counts.items() if count > most_folders]:
+                    draft.replace(table, draft.read(table, parts=parts), parts)
+            elif len(folders) > most_folders:
                 draft.replace(table, draft.read(table).hint("rebalance"))
 
 
+def change_layout(store: Store, layout: Layout) -> None:
+    """Divide all dated tables anew, as when their parts have grown too large to rewrite often."""
+    with store.transaction() as draft:
+        if layout != draft.layout:
+            dated = [(table, draft.read(table)) for table in draft.tables() if table.year_of]
+            draft.layout = layout
+            for table, rows in dated:
+                draft.replace(table, rows)
+
+
 def add_column(
     store: Store, table: Table, name: str, kind: str, default: bool | int | float | str | None
 ) -> None:
@@ -61,8 +75,8 @@ def add_column(
 def drop_column(store: Store, table: Table, name: str, *, rewrite: bool = False) -> None:
     """Take a column out of the stored schema, which costs the same for a table of any size.
 
-    Its values stay unread in the files until their year is next merged, unless ``rewrite`` asks
-    for new files now. If the table has no such column, nothing changes.
+    Its values stay unread in the files until their part is next rewritten, unless ``rewrite``
+    asks for new files now. If the table has no such column, nothing changes.
     """
     with store.transaction() as draft:
         old = draft.definition(table)

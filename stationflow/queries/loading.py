@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.operators import lines, links
+from stationflow.operators import audit, lines, links
+from stationflow.operators.merge import with_stored_value
 from stationflow.operators.skew import spread_if_small
 from stationflow.operators.staging import summarise_by_year
 from stationflow.plans import load
@@ -23,6 +24,7 @@ from stationflow.sources.store import Store
 from stationflow.tables import (
     ARCHIVE_LINES,
     ARCHIVED_READINGS,
+    CELL,
     CELL_ORIGINS,
     DAILY,
     INDEX_PAGES,
@@ -40,11 +42,12 @@ def select_year_files(
     spark: SparkSession, data_dir: str, prefixes: Sequence[str] = ("190", "2010", "20", "1850")
 ) -> DataFrame:
     """The archives that year prefixes pick, with their line counts, and prefixes that pick none."""
-    folder = archives.pack_archives(Dataset(spark, data_dir).read(ARCHIVE_LINES)).path
-    selection = archives.select_archives(spark, folder, prefixes)
+    packed = archives.pack_archives(Dataset(spark, data_dir).read(ARCHIVE_LINES))
+    folder = archives.ArchiveFolder(spark, packed.path)
+    selection = folder.select(prefixes)
     picks = [(prefix, name) for name, prefix in selection.prefix_of_file.items()]
     picks += [(prefix, None) for prefix in selection.unmatched_prefixes]
-    counts = archives.scan_archives(spark, folder, selection.files).groupBy("file_name").count()
+    counts = folder.scan(selection.files).groupBy("file_name").count()
     return (
         literal_rows(spark, picks, "prefix string, file_name string")
         .join(counts, "file_name", "left")
@@ -219,7 +222,7 @@ def load_archives_resume(
         run = partial(load.load_archives, folder.path, prefixes, wanted)
         run(Store(spark, root), LoadOptions(OnFault.STOP, run_time=run_time))
         run(Store(spark, root), LoadOptions(OnFault.SKIP_FILE, resume=True, run_time=run_time))
-    return Store(spark, root).read(LOAD_LEDGER)
+    return Store(spark, root).read(LOAD_LEDGER).drop("reason")
 
 
 LOAD_ARCHIVES_RESUME_SQL = f"""
@@ -249,7 +252,8 @@ def load_from_index(
     with archives.pack_archives(data.read(ARCHIVE_LINES)) as folder:
         pages, options = data.read(INDEX_PAGES), LoadOptions(run_time=run_time)
         load.load_from_index(pages, folder.path, prefixes, wanted, store, options)
-    return store.read(CELL_ORIGINS)
+    cells = with_stored_value(store.read(CELL_ORIGINS), store.read(DAILY))
+    return cells.select(*CELL, F.col("stored_value").alias("value"), "file_name")
 
 
 # SQL can't read HTML, so the parameter `files` lists the linked files in request order.
@@ -264,6 +268,41 @@ LAST_LOADED_CELLS_SQL = f"""
 """
 
 
+def reconcile_archives(
+    spark: SparkSession, data_dir: str, collect: str = COLLECT_LIST
+) -> DataFrame:
+    """Per station, year and element, how far the daily table and the archives agree."""
+    data = Dataset(spark, data_dir)
+    return audit.reconcile(_lines_of_archives(data), data.read(DAILY), data.station_list(collect))
+
+
+RECONCILE_ARCHIVES_SQL = f"""
+    WITH {CHECKED_LINES_SQL},
+    archived AS (
+        SELECT station_id, obs_date, [obs_minute] AS at_time, element, arg_max(value, seq) AS a
+        FROM checked WHERE collected AND fault IS NULL GROUP BY ALL
+    ),
+    last_rows AS (
+        SELECT * FROM daily_weather
+        WHERE station_id IN (SELECT station_id FROM station_lists WHERE list_name = 'collect')
+        QUALIFY daily_id = max(daily_id) OVER (PARTITION BY station_id, obs_date, obs_minute)
+    ),
+    in_store AS (
+        SELECT station_id, obs_date, [obs_minute] AS at_time,
+            unnest(['TMAX', 'TMIN', 'PRCP', 'SNOW']) AS element,
+            unnest([tmax, tmin, prcp, snow]) AS s
+        FROM last_rows
+    )
+    SELECT station_id, year(obs_date)::INTEGER AS obs_year, element,
+        count(*) FILTER (a = s) AS equal_count, count(*) FILTER (a <> s) AS different_count,
+        count(*) FILTER (s IS NULL) AS archive_only_count,
+        count(*) FILTER (a IS NULL) AS store_only_count,
+        max(abs(a::BIGINT - s)) AS largest_difference
+    FROM archived FULL JOIN in_store USING (station_id, obs_date, at_time, element)
+    WHERE coalesce(a, s) IS NOT NULL GROUP BY ALL
+"""
+
+
 def _lines_of_archives(data: Dataset, prefixes: Sequence[str] = ("",)) -> DataFrame:
     picked = data.read(ARCHIVE_LINES).where(archives.is_archive(F.col("file_name"), prefixes))
     return spread_if_small(picked, "line_no")

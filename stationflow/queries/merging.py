@@ -13,7 +13,7 @@ from stationflow.operators import merge, reports
 from stationflow.operators.constraints import of_known_stations
 from stationflow.operators.coverage import health_checks
 from stationflow.plans import repair, schema
-from stationflow.plans.merge import merge_staged
+from stationflow.plans.merge import discard_staged, merge_staged
 from stationflow.queries.common import FAHRENHEIT_COLUMNS_SQL, KNOWN_READINGS_SQL, MERGE_STEPS_SQL
 from stationflow.queries.defaults import EXCLUDED_STATIONS, RUN_TIME, STATE
 from stationflow.sources.dataset import Dataset
@@ -31,10 +31,9 @@ from stationflow.tables import (
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recreate a store that already holds the catalogue, and list its seven tables as read back."""
+    """Create a store, fill its dictionaries, and list its seven tables as read back."""
     data = Dataset(spark, data_dir)
     store = data.working_copy()
-    data.copy_to(store, STATIONS)
     schema.create_store(store, data.read(ELEMENT_CODES), data.flag_codes())
     version = store.current()
     return reduce(DataFrame.union, (_contents(version, table) for table in version.tables()))
@@ -233,6 +232,27 @@ REFRESH_SAME_DAY_HISTORY_SQL = f"""
 """
 
 
+def discard_staged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the staging table without merging it; per station, what went and what is left."""
+    store = Dataset(spark, data_dir).working_copy(STAGED, DAILY)
+    report, counts = discard_staged(store), {"staged_rows": STAGED, "daily_rows": DAILY}
+    for name, table in counts.items():
+        left = store.read(table).groupBy("station_id").agg(F.count("*").alias(name))
+        report = report.join(left, "station_id", "full")
+    return report.fillna(0, ["discarded_rows", *counts])
+
+
+DISCARD_STAGED_READINGS_SQL = """
+    SELECT station_id, count(seq) AS discarded_rows, min(obs_date) AS first_date,
+        max(obs_date) AS last_date, 0::BIGINT AS staged_rows, count(daily_id) AS daily_rows
+    FROM (
+        SELECT station_id, seq, obs_date FROM staged_readings
+        UNION ALL BY NAME SELECT station_id, daily_id FROM daily_weather
+    )
+    GROUP BY station_id
+"""
+
+
 def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the daily table with one row per key; return it with each key's removed rows."""
     store = Dataset(spark, data_dir).working_copy(DAILY)

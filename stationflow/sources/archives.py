@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.operators.skew import lookup, spread
 from stationflow.sources.filesystem import Folder, escape_glob
+from stationflow.sources.gzip_check import find_gzip_damage
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.scratch import Scratch, materialize
+from stationflow.sources.scratch import Scratch
 from stationflow.sources.sizes import task_count
 
 ARCHIVE_SUFFIX = ".gz"
@@ -27,6 +28,12 @@ LINE_END = "\n"
 LARGE_ARCHIVE_BYTES = 2 << 20
 _SPREAD_LINES = 20_000
 
+# Spark takes such names for hidden files or for addresses, and can't read them. A file that should
+# have one is stored under the prefix and its percent-encoded name, and is read under its own again.
+_UNREADABLE_NAME = re.compile(r"^[._]|:|\._COPYING_$")
+_ENCODED_PREFIX = "encoded~"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -45,15 +52,94 @@ class Selection:
         return list(self.prefix_of_file)
 
 
-def select_archives(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> Selection:
-    """Pick the ``.gz`` files whose name starts with any prefix: ``190`` is a whole decade."""
-    names = [name for name in Folder(spark, folder).data_files() if name.endswith(ARCHIVE_SUFFIX)]
-    picked = {
-        name: next(prefix for prefix in prefixes if name.startswith(prefix))
-        for name in names
-        if name.startswith(tuple(prefixes))
-    }
-    return Selection(picked, unmatched_prefixes(prefixes, names))
+class ArchiveFolder:
+    """A download folder as of one listing."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path = path
+        self._sizes = Folder(spark, path).file_sizes()
+        self._stored = {own_name(stored): stored for stored in self._sizes}
+
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._stored)
+
+    def select(self, prefixes: Sequence[str] = ("",)) -> Selection:
+        """Pick the ``.gz`` files whose name starts with any prefix: ``190`` is a whole decade."""
+        names = [name for name in self.names if name.endswith(ARCHIVE_SUFFIX)]
+        picked = {
+            name: next(prefix for prefix in prefixes if name.startswith(prefix))
+            for name in names
+            if name.startswith(tuple(prefixes))
+        }
+        return Selection(picked, unmatched_prefixes(prefixes, names))
+
+    def unseen(self, files: Sequence[str]) -> dict[str, str]:
+        """The files that a scan would pass over or can't open, each with the reason."""
+        reasons = {}
+        for name in files:
+            if _UNREADABLE_NAME.search(self._stored[name]):
+                reasons[name] = "Spark can't open a file of this name; rename it"
+            elif name.endswith(ARCHIVE_SUFFIX) and not self._size(name):
+                reasons[name] = "the file has no bytes"
+        return reasons
+
+    def damaged(self, files: Sequence[str]) -> dict[str, str]:
+        """The files that can't be read whole, each with the reason."""
+        unseen = self.unseen(files)
+        zipped = [name for name in files if name.endswith(ARCHIVE_SUFFIX) and name not in unseen]
+        sizes = {self._stored[name]: self._size(name) for name in zipped}
+        broken = find_gzip_damage(self.spark, self._path, sizes)
+        return unseen | {own_name(stored): reason for stored, reason in broken.items()}
+
+    def scan(self, files: Sequence[str]) -> DataFrame:
+        """Read each file once, as ``file_name``, ``block``, ``position``, ``lines`` and ``line``.
+
+        ``block`` and ``position`` fix the order of lines without a shuffle or a second read;
+        :func:`number_lines` turns them into line numbers. ``lines`` is how many a row stands for. A
+        byte-order mark at the very start of a file names its encoding, and is no part of a line.
+        """
+        if unseen := self.unseen(files):
+            raise OSError("; ".join(f"{name}: {reason}" for name, reason in unseen.items()))
+        if not files:
+            ddl = "file_name string, block bigint, position bigint, lines bigint, line string"
+            return literal_rows(self.spark, [], ddl)
+        paths = [escape_glob(f"{self._path}/{self._stored[name]}") for name in files]
+        stored = _percent_decoded(F.col("_metadata.file_name"))
+        own = _percent_decoded(F.substr(stored, F.lit(len(_ENCODED_PREFIX) + 1)))
+        return self.spark.read.text(paths, lineSep=LINE_END).select(
+            F.when(stored.startswith(_ENCODED_PREFIX), own).otherwise(stored).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            # Counted before any shuffle, so a task that is run again counts alike.
+            F.monotonically_increasing_id().alias("position"),
+            F.lit(1).cast("bigint").alias("lines"),
+            F.col("value").alias("line"),
+        )
+
+    def scan_spread(self, files: Sequence[str]) -> DataFrame:
+        """Like :meth:`scan`, handing the lines of an oversized file on to all tasks."""
+        lines, sizes = self.scan(files), [0, *map(self._size, files)]
+        if max(sizes) <= max(LARGE_ARCHIVE_BYTES, 2 * sum(sizes) / task_count(lines)):
+            return lines
+        return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))
+
+    def _size(self, name: str) -> int:
+        return self._sizes[self._stored[name]]
+
+
+def stored_name(name: str) -> str:
+    """The name under which Spark can read a file that is called ``name``."""
+    if _UNREADABLE_NAME.search(name) or name.startswith(_ENCODED_PREFIX):
+        return _ENCODED_PREFIX + re.sub("[%:]|_$", lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+    return name
+
+
+def own_name(stored: str) -> str:
+    """The reverse of :func:`stored_name`."""
+    if stored.startswith(_ENCODED_PREFIX):
+        return unquote(stored.removeprefix(_ENCODED_PREFIX))
+    return stored
 
 
 def unmatched_prefixes(prefixes: Sequence[str], names: Sequence[str]) -> list[str]:
@@ -63,87 +149,73 @@ def unmatched_prefixes(prefixes: Sequence[str], names: Sequence[str]) -> list[st
 
 
 def is_archive(file_name: Column, prefixes: Sequence[str] = ("",)) -> Column:
-    """The rule of :func:`select_archives`, for a table of lines."""
+    """The rule of :meth:`ArchiveFolder.select`, for a table of lines."""
     matches = reduce(or_, (file_name.startswith(prefix) for prefix in prefixes), F.lit(False))
     return matches & file_name.endswith(ARCHIVE_SUFFIX)
 
 
 def read_archives(spark: SparkSession, folder: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """Unpack the archives that the prefixes pick, as ``file_name``, ``line_no`` and ``line``."""
-    lines = scan_archives(spark, folder, select_archives(spark, folder, prefixes).files)
-    return number_lines(materialize(lines)).select("file_name", "line_no", "line")
+    """Unpack the archives that the prefixes pick, as ``file_name``, ``line_no`` and ``line``.
 
-
-def scan_archives(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
-    """Read each file once, as ``file_name``, ``block``, ``line`` and ``position``.
-
-    ``block`` and ``position`` fix the order of lines without a shuffle or a second read;
-    :func:`number_lines` turns them into line numbers.
+    A file that can't be read whole is an error.
     """
-    if not files:
-        ddl = "file_name string, block bigint, line string, position bigint"
-        return literal_rows(spark, [], ddl)
-    paths = [escape_glob(f"{folder}/{name}") for name in files]
-    lines = with_position(with_origin(spark.read.text(paths, lineSep=LINE_END)))
-    sizes = list(map(Folder(spark, folder).size_of, files))
-    if max(sizes) <= max(LARGE_ARCHIVE_BYTES, 2 * sum(sizes) / task_count(lines)):
-        return lines
-    return spread_lines(lines)
-
-
-def with_origin(text: DataFrame) -> DataFrame:
-    """Name the file and the block of it that each line of a batch or streaming scan comes from."""
-    encoded = F.col("_metadata.file_name")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
+    archives, scratch = ArchiveFolder(spark, folder), Scratch(spark)
+    lines = scratch.save(archives.scan_spread(archives.select(prefixes).files))
+    numbered = number_lines(lines, scratch.save(count_blocks(lines)))
+    return numbered.select("file_name", "line_no", "line")
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Count lines as they are read. Apply it before any shuffle: a rerun task then counts alike."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
+def fold_others(scanned: DataFrame, wanted: Column) -> DataFrame:
+    """Keep the ``wanted`` rows of a scan, and fold the others into one per block, without a line.
 
+    That happens in the task that reads them, and leaves enough to number and count all lines.
+    """
+    kept = [name for name in scanned.columns if name not in ("file_name", "block", "lines")]
+    keys = (F.when(F.col("_wanted"), F.col(name)).alias(name) for name in kept)
+    return (
+        scanned.withColumns({"_wanted": wanted, "_first": F.col("position")})
+        .groupBy("file_name", "block", *keys)
+        .agg(F.min("_first").alias("_first"), F.sum("lines").alias("lines"))
+        .withColumn("position", F.col("_first"))
+        .drop("_first")
+    )
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Hand counted lines on from the few tasks that unpack them to all that can parse them."""
-    return spread(lines, F.floor(F.col("position") / _SPREAD_LINES))
 
+def count_blocks(saved: DataFrame, *figures: Column) -> DataFrame:
+    """Per block of a saved scan: its ``lines``, any further aggregates, and its numbering."""
+    blocks = saved.groupBy("file_name", "block").agg(
+        F.min("position").alias("first"), F.sum("lines").alias("lines"), *figures
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    return blocks.withColumn("shift", lines_so_far - F.col("lines") + 1 - F.col("first"))
 
-def number_lines(saved: DataFrame) -> DataFrame:
-    """Replace ``block`` and ``position`` of a saved scan with ``line_no``, from 1 in each file.
 
-    One row per block of a file is fetched, which is as many as Spark lists to plan the scan.
-    """
-    blocks = saved.groupBy("file_name", "block").agg(F.min("position"), F.count("*")).collect()
-    lines_before = Counter()
-    shifts = []
-    for file_name, block, first_position, line_count in sorted(blocks):
-        shifts.append((file_name, block, lines_before[file_name] + 1 - first_position))
-        lines_before[file_name] += line_count
-    ddl = "file_name string, block bigint, shift bigint"
-    shifted = lookup(saved, literal_rows(saved.sparkSession, shifts, ddl), ["file_name", "block"])
+def number_lines(saved: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give a saved scan ``line_no``, from 1 in each file, by its :func:`count_blocks`."""
+    shifted = lookup(saved, blocks.select("file_name", "block", "shift"), ["file_name", "block"])
     line_no = F.col("position") + F.col("shift")
-    return shifted.withColumn("line_no", line_no).drop("block", "position", "shift")
+    return shifted.withColumn("line_no", line_no).drop("block", "position", "lines", "shift")
 
 
 def pack_archives(lines: DataFrame) -> Scratch:
     """Write a table of ``file_name``, ``line_no`` and ``line`` back as files in a scratch folder.
 
     Names that end in ``.gz`` are gzipped. Each file is sorted on disk and streamed out by a task.
+    An :class:`ArchiveFolder` reads exactly the same names and lines from them.
     """
     spark = lines.sparkSession
     folder = Scratch(spark).create()
     zipped = F.col("file_name").endswith(ARCHIVE_SUFFIX)
+    # A reader takes one mark off the front of a file, so a first line that has one needs another.
+    is_marked = (F.col("line_no") == 1) & F.col("line").startswith(_BYTE_ORDER_MARK)
+    line = F.when(is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
     with Scratch(spark) as work:
         for codec, wanted in (("gzip", zipped), ("none", ~zipped)):
             parts = work / codec
             (
                 spread(lines.where(wanted), "file_name")
                 .sortWithinPartitions("file_name", "line_no")
-                .select("file_name", "line")
+                .select("file_name", line.alias("line"))
                 .write.partitionBy("file_name")
                 .option("maxRecordsPerFile", 0)
                 .option("zlib.compress.level", "BEST_SPEED")
@@ -151,6 +223,11 @@ def pack_archives(lines: DataFrame) -> Scratch:
             )
             for name in parts.subfolders():
                 part = parts / name
-                (file,) = part.data_files()
-                part.move(file, folder, unquote(name.removeprefix("file_name=")))
+                (file,) = part.part_files()
+                part.move(file, folder, stored_name(unquote(name.removeprefix("file_name="))))
     return folder
+
+
+def _percent_decoded(name: Column) -> Column:
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(name.contains("%"), decoded), name)

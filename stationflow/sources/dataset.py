@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import in_years
+from stationflow.sources.filesystem import Folder
+from stationflow.sources.layout import Layout
 from stationflow.sources.scratch import Scratch
 from stationflow.sources.store import Store
-from stationflow.tables import FLAG_CODES, FLAG_DICTIONARIES, STATION_LISTS, Table
+from stationflow.tables import DAILY, FLAG_CODES, FLAG_DICTIONARIES, STATION_LISTS, Table
 
 
 class Dataset:
@@ -59,6 +61,7 @@ class Dataset:
         """
         store = Store(self.spark, Scratch(self.spark).path)
         with store.transaction() as draft:
+            draft.layout = self._layout()
             for table in tables:
                 if not self._version:
                     draft.clone(table, [self._snapshot_path(table)])
@@ -69,5 +72,10 @@ class Dataset:
                     draft.clone(self._version.definition(table), paths)
         return store
 
+    def _layout(self) -> Layout:
+        if self._version:
+            return self._version.layout
+        return Layout.for_bytes(Folder(self.spark, self._snapshot_path(DAILY)).total_bytes())
+
     def _snapshot_path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"

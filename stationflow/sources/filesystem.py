@@ -31,19 +31,26 @@ class Folder:
         self._fs.mkdirs(self._hadoop_path(self.path))
         return self
 
-    def data_files(self) -> list[str]:
-        """The names of the files that Spark would read, sorted: not markers or hidden files."""
-        names = (entry.getPath().getName() for entry in self._entries() if entry.isFile())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of every file by its name, from one listing."""
+        files = (entry for entry in self._entries() if entry.isFile())
+        return {entry.getPath().getName(): entry.getLen() for entry in files}
+
+    def part_files(self) -> list[str]:
+        """The data files among those that a Spark job wrote here."""
+        return sorted(name for name in self.file_sizes() if name.startswith("part-"))
+
+    def total_bytes(self) -> int:
+        """The size of all that lies here and below; 0 if nothing does."""
+        if not self.exists():
+            return 0
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, without fetching all the others."""
         entries = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return entries[-1].getPath().getName() if entries else None
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getLen()
-
     def subfolders(self) -> list[str]:
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 

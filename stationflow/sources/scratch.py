@@ -41,11 +41,15 @@ class Scratch(Folder):
     def __exit__(self, *exception) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them as a table with no lineage and a known size."""
+    def save(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as a table with no lineage and a known size.
+
+        Args:
+            by: A column whose values get a folder each, so that a filter on it skips the others.
+        """
         path = f"{self.path}/{uuid.uuid4().hex}"
         # Version 2 pages store rising line and row numbers as differences, in next to no space.
-        rows.write.option("parquet.writer.version", "v2").parquet(path)
+        rows.write.option("parquet.writer.version", "v2").parquet(path, partitionBy=by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 

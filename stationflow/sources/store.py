@@ -5,7 +5,7 @@ folders and then publishes one small JSON file that lists the current folders of
 that stops early has published nothing, and a reader never sees half a merge. Nothing is deleted.
 
     <root>/_commits/0000000007.json
-    <root>/daily_weather/write-<id>/obs_year=2010/part-*.parquet
+    <root>/daily_weather/write-<id>/part=2010_1/part-*.parquet
     <root>/stations/write-<id>/part-*.parquet
 """
 
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import in_years
 from stationflow.sources.filesystem import Folder
+from stationflow.sources.layout import Layout, year_of_part
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.sizes import input_bytes, task_count
 from stationflow.tables import Table
 
 Years = Collection[int] | None
+Parts = Collection[str] | None
 
-_YEAR = "obs_year"
-_FILE_BYTES = 64 << 20
-_ASSUMED_YEARS = 50
+_PART = "part"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -92,7 +91,7 @@ class Store:
         for table in self.root.subfolders():
             for write in (f"{table}/{name}" for name in (self.root / table).subfolders()):
                 if write in partly_used:
-                    unused += [f"{write}/{year}" for year in (self.root / write).subfolders()]
+                    unused += [f"{write}/{part}" for part in (self.root / write).subfolders()]
                 elif write.startswith(f"{table}/write-"):
                     unused.append(write)
         return [f"{self.root.path}/{folder}" for folder in unused if folder not in used]
@@ -105,7 +104,7 @@ class _Contents:
     definition: Table
     folders: list[str] = field(default_factory=list)
     cloned_paths: list[str] = field(default_factory=list)
-    replaced_years: list[int] = field(default_factory=list)
+    replaced_parts: list[str] = field(default_factory=list)
     last_serial: int | None = None
 
 
@@ -113,23 +112,29 @@ class Version:
     """One state of a store. Changes to it count only once a transaction publishes it.
 
     ``counters`` holds the progress of loads and streams, so that it is published with the data.
+    ``layout`` divides all tables that have a date.
     """
 
     def __init__(self, root: Folder):
         self.spark = root.spark
         self.number = 0
         self.counters: dict[str, int] = {}
+        self.layout = Layout()
         self._root = root
         self._tables: dict[str, _Contents] = {}
 
     def dump(self) -> str:
         tables = [asdict(contents) for contents in self._tables.values()]
-        return json.dumps({"number": self.number, "counters": self.counters, "tables": tables})
+        state = {"number": self.number, "counters": self.counters, "layout": asdict(self.layout)}
+        return json.dumps({**state, "tables": tables})
 
     def load(self, text: str) -> None:
         state = json.loads(text)
         self.number, self.counters = state["number"], state["counters"]
+        # Stores from before there were layouts have a part per year.
+        self.layout = Layout(**state.get("layout", {"monthly": False}))
         for contents in state["tables"]:
+            contents.pop("replaced_years", None)
             fields = contents.pop("definition")
             table = Table(**{**fields, "order": tuple(fields["order"])})
             self._tables[table.name] = _Contents(table, **contents)
@@ -141,34 +146,49 @@ class Version:
         """The table as stored, which migrations may have changed, or else as declared."""
         return self._contents(table).definition
 
-    def folders(self, table: Table, years: Years = None) -> list[str]:
-        """The folders, relative to the root, that hold the table or some years of it."""
-        folders = self._contents(table).folders
-        if years is None:
-            return list(folders)
-        if not table.year_of:
-            raise ValueError(f"{table.name} is not stored by year")
-        endings = tuple(f"/{_YEAR}={year}" for year in years)
-        return [folder for folder in folders if folder.endswith(endings)]
+    def folders(self, table: Table, parts: Parts = None) -> list[str]:
+        """The folders, relative to the root, that hold the table or some parts of it."""
+        contents = self._contents(table)
+        if parts is None or not contents.definition.year_of:
+            return list(contents.folders)
+        wanted = set(parts)
+        return [folder for folder in contents.folders if part_of_folder(folder) in wanted]
+
+    def parts_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The parts of a dated table that some rows fall in."""
+        parts = rows.select(self.layout.part(table.year_of)).distinct()
+        return sorted(part for (part,) in parts.collect())
+
+    def may_hold(self, table: Table, parts: Parts = None) -> bool:
+        """False if the table, or those parts of it, can be seen to be empty without reading."""
+        return bool(self.folders(table, parts)) or self.is_clone(table)
 
     def is_clone(self, table: Table) -> bool:
         """Whether some of the table's rows still lie outside the store; see :meth:`clone`."""
         return bool(self._contents(table).cloned_paths)
 
-    def read(self, table: Table, years: Years = None) -> DataFrame:
-        """Read a table, or only the folders of some years. One never written to is empty."""
+    def read(self, table: Table, years: Years = None, parts: Parts = None) -> DataFrame:
+        """Read a table, or only the folders of some years or parts. One never written is empty."""
         contents = self._contents(table)
-        ddl = contents.definition.ddl
-        parts = []
-        if paths := [f"{self._root.path}/{folder}" for folder in self.folders(table, years)]:
-            parts.append(self.spark.read.schema(ddl).parquet(*paths))
-        all_replaced = years is not None and set(years) <= set(contents.replaced_years)
-        if contents.cloned_paths and not all_replaced:
+        ddl, folders = contents.definition.ddl, self.folders(table, parts)
+        if years is not None:
+            if not table.year_of:
+                raise ValueError(f"{table.name} is not stored by date")
+            folders = [one for one in folders if year_of_part(part_of_folder(one)) in years]
+        pieces = []
+        if folders:
+            paths = (f"{self._root.path}/{folder}" for folder in folders)
+            pieces.append(self.spark.read.schema(ddl).parquet(*paths))
+        still_cloned = None if parts is None else set(parts).difference(contents.replaced_parts)
+        if contents.cloned_paths and still_cloned != set():
             rows = self.spark.read.schema(ddl).parquet(*contents.cloned_paths)
-            if contents.replaced_years:
-                rows = rows.where(~in_years(table.year_of, contents.replaced_years))
-            parts.append(rows if years is None else rows.where(in_years(table.year_of, years)))
-        return reduce(DataFrame.union, parts) if parts else literal_rows(self.spark, [], ddl)
+            if still_cloned:
+                of_years = in_years(table.year_of, set(map(year_of_part, still_cloned)))
+                rows = rows.where(of_years & self.layout.in_parts(table.year_of, still_cloned))
+            elif contents.replaced_parts:
+                rows = rows.where(~self.layout.in_parts(table.year_of, contents.replaced_parts))
+            pieces.append(rows if years is None else rows.where(in_years(table.year_of, years)))
+        return reduce(DataFrame.union, pieces) if pieces else literal_rows(self.spark, [], ddl)
 
     def last_serial(self, table: Table) -> int:
         """The highest row number given out. Scans the table only if no writer has recorded it."""
@@ -184,7 +204,7 @@ class Version:
     def clone(self, table: Table, paths: list[str]) -> None:
         """Start a table as a copy of Parquet data elsewhere, which is read but never changed.
 
-        The copy is made on write: only the years that a job replaces get files of their own.
+        The copy is made on write: only the parts that a job replaces get files of their own.
         """
         self._tables[table.name] = _Contents(table, cloned_paths=paths)
 
@@ -198,25 +218,25 @@ class Version:
 
     def append(self, table: Table, rows: DataFrame, last_serial: int | None = None) -> None:
         """Add rows. A writer that numbers them passes the highest number that it gave out."""
-        self._write(table, rows, _ASSUMED_YEARS, last_serial)
+        self._write(table, rows, last_serial)
 
     def replace(
-        self, table: Table, rows: DataFrame, years: Years = None, last_serial: int | None = None
+        self, table: Table, rows: DataFrame, parts: Parts = None, last_serial: int | None = None
     ) -> None:
-        """Put ``rows`` in place of the whole table, or of the given years only."""
-        if years is None:
+        """Remove all rows, or those of the given parts, and add ``rows``, wherever they belong."""
+        if parts is None:
             self.clear(table)
         else:
-            contents, replaced = self._contents(table), self.folders(table, years)
+            contents, replaced = self._contents(table), set(self.folders(table, parts))
             contents.folders = [folder for folder in contents.folders if folder not in replaced]
             if contents.cloned_paths:
-                contents.replaced_years = sorted({*contents.replaced_years, *years})
-        self._write(table, rows, len(years) if years else _ASSUMED_YEARS, last_serial)
+                contents.replaced_parts = sorted({*contents.replaced_parts, *parts})
+        self._write(table, rows, last_serial)
 
     def _contents(self, table: Table) -> _Contents:
         return self._tables.get(table.name) or _Contents(table)
 
-    def _write(self, table: Table, rows: DataFrame, year_count: int, serial: int | None) -> None:
+    def _write(self, table: Table, rows: DataFrame, serial: int | None) -> None:
         contents = self._tables.setdefault(table.name, _Contents(table))
         table = contents.definition
         name = f"{table.name}/write-{uuid.uuid4().hex}"
@@ -224,34 +244,23 @@ class Version:
         typed = (f"CAST(`{column}` AS {kind})" for column, kind in table.columns.items())
         rows = with_defaults(rows, table).selectExpr(*typed)
         if table.year_of:
-            _laid_out(rows, table, year_count).write.partitionBy(_YEAR).parquet(target.path)
-            years = (folder for folder in target.subfolders() if folder.startswith(_YEAR))
-            contents.folders += [f"{name}/{year}" for year in years]
+            # Rebalancing joins small parts into one task, and splits any that is too large for one.
+            placed = rows.withColumn(_PART, self.layout.part(table.year_of))
+            ordered = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.order)
+            ordered.write.partitionBy(_PART).parquet(target.path)
+            parts = (folder for folder in target.subfolders() if folder.startswith(f"{_PART}="))
+            contents.folders += [f"{name}/{part}" for part in parts]
         else:
             rows.write.parquet(target.path)
             contents.folders.append(name)
         contents.last_serial = serial
 
 
-def years_in(rows: DataFrame, date_column: str) -> list[int]:
-    """The years that rows fall in, to limit a read and a rewrite to them."""
-    return [year for (year,) in rows.select(F.year(date_column)).distinct().collect()]
+def part_of_folder(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add the columns that ``rows`` leaves out and for which the table declares a default."""
     omitted = {name: value for name, value in table.defaults.items() if name not in rows.columns}
     return rows.withColumns({name: F.lit(value) for name, value in omitted.items()})
-
-
-def _laid_out(rows: DataFrame, table: Table, year_count: int) -> DataFrame:
-    """Arrange rows for files of a good size that each hold whole stations of one year.
-
-    Years too large for a file are cut by station. Rebalancing then joins small pieces into one task
-    and splits any that a busy year or a hot station has left too large.
-    """
-    pieces = min(1 + input_bytes(rows) // (year_count * _FILE_BYTES), task_count(rows))
-    piece = F.pmod(F.hash("station_id"), F.lit(pieces))
-    placed = rows.withColumns({_YEAR: F.year(table.year_of), "_piece": piece})
-    balanced = placed.hint("rebalance", _YEAR, "_piece").drop("_piece")
-    return balanced.sortWithinPartitions(_YEAR, *table.order)

@@ -2,45 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.dates import utc_now
-from stationflow.plans.load import LoadOptions, LoadRun
-from stationflow.sources.archives import (
-    ARCHIVE_SUFFIX,
-    LARGE_ARCHIVE_BYTES,
-    LINE_END,
-    spread_lines,
-    with_origin,
-    with_position,
-)
-from stationflow.sources.sizes import input_bytes
+from stationflow.plans.load import LoadOptions, LoadRun, Precedence, not_in_ledger
+from stationflow.sources.archives import ARCHIVE_SUFFIX, ArchiveFolder, own_name
 from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def watch_archives(
     feed: Feed, stations: DataFrame, store: Store, clock: Callable[[], datetime] = utc_now
 ) -> StreamingQuery:
     """Merge each new ``.gz`` file into the daily table, all or nothing, as a batch load would.
 
-    Files of one micro-batch apply in name order. A faulty file is recorded in ``load_ledger`` and
-    the stream goes on. There is no watermark, since a correction may be for any date. Spark takes
-    each file name once, so a corrected year needs a new name.
+    Of two files with the same cell, that with the greater name wins, whichever came first;
+    ``cell_origins`` remembers it. So neither file times nor batch sizes nor restarts change the
+    table. A faulty or damaged file is recorded in ``load_ledger`` and the stream goes on. There is
+    no watermark, since a correction may be for any date. Spark takes each file name once, so a
+    corrected year needs a new name.
     """
 
-    def load(draft: Version, batch: DataFrame) -> None:
-        run = LoadRun(stations, LoadOptions(run_time=clock()))
-        lines = with_position(batch)
-        is_large = input_bytes(lines) > LARGE_ARCHIVE_BYTES
-        run.load_lines(draft, spread_lines(lines) if is_large else lines)
-        run.report.log()
-
-    text = feed.reader(store.spark).text(
-        feed.folder, lineSep=LINE_END, pathGlobFilter=f"*{ARCHIVE_SUFFIX}"
-    )
-    return start_stream(with_origin(text), feed, store, load)
+    def load(draft: Version, arrived: Sequence[str]) -> None:
+        folder = ArchiveFolder(store.spark, feed.folder)
+        # Spark offers neither hidden nor empty files, so those are looked for to be reported.
+        overlooked = not_in_ledger(draft, list(folder.unseen(folder.select().files)))
+        if files := sorted({*arrived, *overlooked}):
+            run = LoadRun(folder, stations, LoadOptions(run_time=clock()), Precedence.FILE_NAME)
+            run.load_group(draft, files)
+            run.report.log()
+
+    def load_batch(draft: Version, batch: DataFrame) -> None:
+        load(draft, [own_name(unquote(name)) for (name,) in batch.collect()])
+
+    with store.transaction() as draft:
+        load(draft, [])
+    reader = feed.reader(store.spark).format("binaryFile").schema(_FILE_COLUMNS)
+    arrivals = reader.load(feed.folder, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
+    return start_stream(arrivals.select("_metadata.file_name"), feed, store, load_batch)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.operators.forecasts import current_highs, with_forecast_high
 from stationflow.operators.skew import spread_if_small
+from stationflow.plans.upsert import parts_to_rewrite
 from stationflow.sources.scratch import Scratch
-from stationflow.sources.store import Store, Version, years_in
+from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
 from stationflow.tables import CURRENT_FORECASTS, FORECASTS, UNREADABLE_PAYLOADS
 
@@ -28,9 +29,9 @@ def track_forecasts(feed: Feed, store: Store) -> StreamingQuery:
         with Scratch(draft.spark) as scratch:
             parsed = scratch.save(forecasts.withColumn("payload", only_if_needed))
             draft.append(UNREADABLE_PAYLOADS, parsed.where(unreadable))
-            years = years_in(parsed, "forecast_date")
-            stored = draft.read(CURRENT_FORECASTS, years)
+            parts = parts_to_rewrite(draft, CURRENT_FORECASTS, parsed)
+            stored = draft.read(CURRENT_FORECASTS, parts=parts)
             contenders = stored.unionByName(parsed.select(*stored.columns))
-            draft.replace(CURRENT_FORECASTS, current_highs(contenders), years)
+            draft.replace(CURRENT_FORECASTS, current_highs(contenders), parts)
 
     return start_stream(feed.rows(store.spark, FORECASTS), feed, store, upsert)

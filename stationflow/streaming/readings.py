@@ -1,7 +1,8 @@
 """Streams over readings, which may come late by years, out of order or twice.
 
 No reading is ever too late, so no watermark could expire state per station and date. Such state
-is kept in stored tables by year instead of in executor memory, and a batch touches only its years.
+is kept in stored tables instead of in executor memory, and a batch rewrites only the parts of them
+in which it meets a stored key.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from stationflow.functions.dates import utc_now
 from stationflow.operators import arrivals
 from stationflow.operators.merge import pivot_newer_elements
 from stationflow.plans.merge import hold_back, merge_changes, save_changes
-from stationflow.sources.scratch import Scratch, materialize
-from stationflow.sources.store import Store, Version, years_in
+from stationflow.plans.upsert import parts_to_rewrite
+from stationflow.sources.scratch import Scratch
+from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
 from stationflow.tables import (
     ARRIVAL_COUNTS,
@@ -41,12 +43,12 @@ def merge_stream(
     """
 
     def merge(draft: Version, batch: DataFrame) -> None:
-        years = years_in(batch, "obs_date")
-        seen = draft.read(STREAMED_CELLS, years)
+        parts = parts_to_rewrite(draft, STREAMED_CELLS, batch)
+        seen = draft.read(STREAMED_CELLS, parts=parts)
         with Scratch(draft.spark) as scratch:
             keys = save_changes(scratch, pivot_newer_elements(hold_back(draft, batch), seen))
             merge_changes(draft, keys.where("sent"), clock())
-            draft.replace(STREAMED_CELLS, keys, years)
+            draft.replace(STREAMED_CELLS, keys, parts)
 
     return start_stream(feed.rows(store.spark, STAGED), feed, store, merge)
 
@@ -58,9 +60,9 @@ def track_missing_elements(feed: Feed, store: Store) -> StreamingQuery:
     """
 
     def update(draft: Version, batch: DataFrame) -> None:
-        years = years_in(batch, "obs_date")
-        known = draft.read(ARRIVED_ELEMENTS, years)
-        draft.replace(ARRIVED_ELEMENTS, arrivals.note_elements(known, batch), years)
+        parts = parts_to_rewrite(draft, ARRIVED_ELEMENTS, batch)
+        known = draft.read(ARRIVED_ELEMENTS, parts=parts)
+        draft.replace(ARRIVED_ELEMENTS, arrivals.note_elements(known, batch), parts)
 
     return start_stream(feed.rows(store.spark, STAGED), feed, store, update)
 
@@ -85,8 +87,10 @@ def monitor_arrivals(feed: Feed, store: Store, late_after_days: int = 30) -> Str
 
 
 def prepare_records(daily: DataFrame, min_years: int = 3) -> DataFrame:
-    """Save the history that :func:`alert_on_records` compares with, once for all batches."""
-    return materialize(arrivals.calendar_histories(daily, min_years))
+    """Save the history that :func:`alert_on_records` compares with, a folder per calendar day."""
+    histories = arrivals.calendar_histories(daily, min_years).hint("rebalance", "calendar_day")
+    ordered = histories.sortWithinPartitions("calendar_day", "station_id")
+    return Scratch(daily.sparkSession).save(ordered, by="calendar_day")
 
 
 def alert_on_records(
@@ -94,7 +98,8 @@ def alert_on_records(
 ) -> StreamingQuery:
     """Append to ``record_alerts`` each sound high that beats its calendar day's stored record.
 
-    ``histories`` comes from :func:`prepare_records`. Streamed readings don't join it.
+    ``histories`` comes from :func:`prepare_records`. Streamed readings don't join it, and a batch
+    reads only its own calendar days from it.
     """
 
     def alert(draft: Version, batch: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationflow.sources.archives import pack_archives
+from stationflow.sources.archives import own_name, pack_archives
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.scratch import Scratch
 from stationflow.streaming.runner import Feed
@@ -27,14 +27,14 @@ def replay_rows(rows: DataFrame, row_id: str, start: StartStream, deliveries: in
         lot = F.pmod(F.xxhash64(row_id), F.lit(deliveries))
         rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting.path)
         folders = [waiting / name for name in waiting.subfolders()]
-        lots = [(folder, folder.data_files()) for folder in folders]
+        lots = [(folder, folder.part_files()) for folder in folders]
         _deliver(scratch, lots, start, keep_names=False)
 
 
 def replay_archives(lines: DataFrame, start: StartStream, deliveries: int = 2) -> None:
     """Deliver a table of archive lines as files in name order, restarting the stream per lot."""
     with pack_archives(lines) as waiting, Scratch(lines.sparkSession) as scratch:
-        names = waiting.data_files()
+        names = sorted(waiting.file_sizes(), key=own_name)
         ends = [len(names) * number // deliveries for number in range(deliveries + 1)]
         lots = [(waiting, names[first:end]) for first, end in pairwise(ends)]
         _deliver(scratch, lots, start, keep_names=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 KEY = ("station_id", "obs_date", "obs_minute")
+CELL = (*KEY, "element")
 STATION_DAY = ("station_id", "obs_date")
 FLAGS = ("mflag", "qflag", "sflag")
 
@@ -25,7 +26,7 @@ class Table:
 
     Attributes:
         columns: Column names, in order, with their Spark SQL types.
-        year_of: The date column by whose year a store divides the table, if any.
+        year_of: The date column by which a store divides the table into parts, if any.
         order: The columns by which rows are sorted within each stored file.
         serial: The column that numbers rows in the order they were added, if any.
         defaults: Values for columns that written rows leave out.
@@ -142,7 +143,7 @@ FORECASTS = Table(
     },
 )
 
-# What jobs set aside, kept so that it can be inspected and sent again.
+# What jobs set aside, kept so that it can be inspected. Held readings can be released later.
 
 REJECTED_LINES = Table(
     "rejected_lines",
@@ -151,6 +152,8 @@ REJECTED_LINES = Table(
 
 HELD_READINGS = Table("held_readings", {**STAGED.columns, "reason": "string"})
 
+OVERTAKEN_CELLS = Table("overtaken_cells", {**_KEY_COLUMNS, "element": "string", "seq": "bigint"})
+
 REJECTED_STATIONS = Table("rejected_stations", {**STATION_FEED.columns, "reason": "string"})
 
 REMOVED_DAILY_ROWS = Table("removed_daily_rows", DAILY.columns)
@@ -167,13 +170,16 @@ LOAD_LEDGER = Table(
         "status": "string",
         "line_count": "bigint",
         "rows_loaded": "bigint",
+        "reason": "string",
     },
 )
 
 MISSING_ARCHIVES = Table("missing_archives", {"file_name": "string"})
 
 CELL_ORIGINS = Table(
-    "cell_origins", {**_KEY_COLUMNS, "element": "string", "value": "int", "file_name": "string"}
+    "cell_origins",
+    {**_KEY_COLUMNS, "element": "string", "value": "int", "file_name": "string"},
+    year_of="obs_date",
 )
 
 ARCHIVED_READINGS = Table(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,12 +15,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from stationflow.sources.store import Store
+from stationflow.streaming.runner import Feed
 from stationflow.tables import DAILY, STAGED, STATIONS, Table
 
 DAY = date(2010, 1, 24)
 EARLIER = datetime(2012, 1, 23, 6)
 LATER = datetime(2012, 1, 24, 6)
 
+_arrival_times = count(1_600_000_000)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -84,6 +89,37 @@ def write_archive(folder: Path, name: str, lines: Sequence[str]) -> None:
     (folder / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
 
 
+def damage_archives(folder: Path, lines: Sequence[str]) -> dict[str, str]:
+    """Write archives whose damage is made up for the tests; return a word of each one's reason."""
+    whole = gzip.compress("".join(f"{line}\n" for line in lines).encode())
+    damaged = {
+        "2010_cut.gz": (whole[:-20], "cut"),
+        "2010_no_end.gz": (whole[:-4], "cut"),
+        "2010_second_member_cut.gz": (whole + whole[:30], "cut"),
+        "2010_checksum.gz": (whole[:-8] + bytes(4) + whole[-4:], "corrupt"),
+        "2010_not_gzip.gz": (b"<html>Not found</html>", "corrupt"),
+        "2010_void.gz": (b"", "no bytes"),
+        **dict.fromkeys(("_2010.gz", ".2010.gz", "2010 12:00.gz"), (whole, "name")),
+    }
+    for name, (content, _) in damaged.items():
+        (folder / name).write_bytes(content)
+    return {name: word for name, (_, word) in damaged.items()}
+
+
+def deliver(feed: Feed, *rows: dict, table: Table = STAGED) -> None:
+    """Put a file into a watched folder, later than all before it."""
+    arrival = next(_arrival_times)
+    path = Path(feed.folder, f"{arrival}.parquet")
+    usual = {"station_id": "A", "obs_date": DAY, "element": "TMAX", "created_at": LATER}
+    pq.write_table(arrow_table(table, ({**usual, **row} for row in rows)), path)
+    os.utime(path, (arrival, arrival))
+
+
+def deliver_archive(feed: Feed, name: str, lines: list[str], at: int | None = None) -> None:
+    write_archive(Path(feed.folder), name, lines)
+    os.utime(Path(feed.folder, name), (at or next(_arrival_times),) * 2)
+
+
 def write_snapshot(folder: Path, tables: Iterable[tuple[Table, Iterable[dict]]]) -> str:
     folder.mkdir(exist_ok=True)
     for table, rows in tables:

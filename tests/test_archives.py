@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from stationflow.operators.lines import check_lines, parse_lines
-from stationflow.sources import archives
+from stationflow.sources import archives, gzip_check
 from stationflow.sources.literals import station_ids
 from stationflow.sources.scratch import materialize
 from stationflow.tables import ARCHIVE_LINES, READING_COLUMNS
@@ -56,21 +56,40 @@ def test_each_line_gets_its_first_fault_and_only_wanted_lines_are_checked(spark)
     }
     wanted, catalogue = station_ids(spark, ["A", "A", "GHOST"]), build.stations(spark, "A", "OTHER")
     checked = check_lines(lines_of(spark, verdicts), wanted, catalogue)
-    assert in_line_order(checked, "accepted", "reason") == list(verdicts.values())
+    expected = [(no, *verdict) for no, verdict in enumerate(verdicts.values(), 1) if any(verdict)]
+    assert rows_of(checked, "line_no", "accepted", "reason") == expected
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_unwanted_lines_are_folded_before_any_shuffle(spark, tmp_path, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    unwanted = ["B,20100124,TMAX,1,,,,", "A,20100124,SNWD,1,,,,"] * 50
+    for name in ("a.gz", "b.gz"):
+        write_archive(tmp_path, name, [*unwanted, "A,20100124,TMAX,1,,,,", "short", *unwanted])
+    scanned = archives.ArchiveFolder(spark, str(tmp_path)).scan(["a.gz", "b.gz"])
+    checked = check_lines(scanned, station_ids(spark, ["A"]), keep=archives.fold_others)
+
+    above_scan, _ = checked._jdf.queryExecution().executedPlan().toString().split("FileScan text")
+    assert "TMAX,TMIN" in above_scan.rpartition("Exchange")[2]
+    saved = materialize(checked)
+    blocks = archives.count_blocks(saved)
+    assert rows_of(blocks, "lines") == [(202,), (202,)]
+    numbered = rows_of(archives.number_lines(saved, blocks), "line_no", "accepted", "reason")
+    assert numbered == sorted([(1, False, None), (101, True, None), (102, False, "short_line")] * 2)
 
 
 def test_overlapping_prefixes_pick_a_file_once(spark, tmp_path):
     for name in ("2010.csv.gz", "2011.csv.gz", "2010.csv", "2010.csv.GZ", "1999.csv.gz"):
         write_archive(tmp_path, name, [])
     (tmp_path / "2012.gz").mkdir()
-    selection = archives.select_archives(spark, str(tmp_path), ["201", "2010", "1850"])
+    selection = archives.ArchiveFolder(spark, str(tmp_path)).select(["201", "2010", "1850"])
     assert selection.prefix_of_file == {"2010.csv.gz": "201", "2011.csv.gz": "201"}
     assert selection.unmatched_prefixes == ["1850"]
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        archives.select_archives(spark, str(tmp_path / "nowhere"))
+        archives.ArchiveFolder(spark, str(tmp_path / "nowhere"))
 
 
 @pytest.mark.parametrize("large_from", [0, archives.LARGE_ARCHIVE_BYTES])
@@ -86,10 +105,11 @@ def test_line_numbers_hold_however_files_are_split_or_spread(
     for name in names:
         write_archive(tmp_path, name, [f"{name} {number}\r" for number in range(1, 1001)])
 
-    scanned = archives.scan_archives(spark, str(tmp_path), names)
+    scanned = archives.ArchiveFolder(spark, str(tmp_path)).scan_spread(names)
     scanned.explain()
     assert ("Exchange" in capsys.readouterr().out) is (large_from == 0)
-    numbered = archives.number_lines(materialize(scanned))
+    saved = materialize(scanned)
+    numbered = archives.number_lines(saved, archives.count_blocks(saved))
     expected = [(name, no, f"{name} {no}\r") for name in names for no in range(1, 1001)]
     assert rows_of(numbered, "file_name", "line_no", "line") == expected
 
@@ -105,3 +125,34 @@ def test_packed_files_hold_their_lines_in_order(spark):
         folder = Path(packed.path.removeprefix("file:"))
         assert gzip.decompress((folder / "2010.csv.gz").read_bytes()) == expected
         assert (folder / "notes.txt").read_bytes() == expected
+
+
+def test_any_name_and_a_leading_byte_order_mark_come_back_through_files(spark):
+    names = ["_x.gz", ".x.gz", "12:00 100%25+.gz", "encoded~_x.gz", "x.gz"]
+    rows = [
+        {"file_name": name, "line_no": number, "line": f"\ufeff{name}"}
+        for name in names
+        for number in (1, 2)
+    ]
+    table = build.frame(spark, ARCHIVE_LINES, rows)
+    with archives.pack_archives(table) as packed:
+        assert archives.ArchiveFolder(spark, packed.path).damaged(names) == {}
+        assert rows_of(archives.read_archives(spark, packed.path)) == rows_of(table)
+
+
+def test_reading_never_passes_over_a_file_in_silence(spark, tmp_path):
+    write_archive(tmp_path, "_2010.gz", ["a line"])
+    with pytest.raises(OSError, match="_2010.gz"):
+        archives.read_archives(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("held_whole", [0, gzip_check.HELD_WHOLE_BYTES])
+def test_damage_is_told_by_the_bytes_at_any_size(spark, tmp_path, monkeypatch, held_whole):
+    monkeypatch.setattr(gzip_check, "HELD_WHOLE_BYTES", held_whole)
+    expected = build.damage_archives(tmp_path, [str(number) for number in range(500)])
+    write_archive(tmp_path, "no lines.gz", [])
+    (tmp_path / "two members.gz").write_bytes(gzip.compress(b"a\n") * 2)
+    folder = archives.ArchiveFolder(spark, str(tmp_path))
+    found = folder.damaged(folder.names)
+    assert found.keys() == expected.keys()
+    assert all(word in found[name] for name, word in expected.items())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stationflow.operators.constraints import READING_CONSTRAINTS, find_violations
+from stationflow.operators.coverage import inconsistent_rows
 from stationflow.plans.catalogue import enable_stations, load_station_feed
 from stationflow.plans.schema import add_column
 from stationflow.sources.literals import station_ids
@@ -24,10 +25,10 @@ def test_a_feed_replaces_details_but_not_the_switch(spark, store):
     for _ in range(2):
         load_station_feed(store, build.frame(spark, STATION_FEED, records))
         assert rows_of(store.read(STATIONS), "station_id", "state", "name", "enabled") == expected
-    assert set(rows_of(store.read(REJECTED_STATIONS), "feed_id", "reason")) == {
+    assert rows_of(store.read(REJECTED_STATIONS), "feed_id", "reason") == [
         (2, "state:too_long,elevation:overflow"),
         (4, "station_id:not_null"),
-    }
+    ]
 
 
 def test_a_feed_leaves_columns_that_were_added_to_the_catalogue(spark, store):
@@ -55,3 +56,9 @@ def test_readings_are_checked_against_the_staging_constraints(spark):
         (9, "seq", "duplicate_key"),
         (9, "seq", "duplicate_key"),
     ]
+
+
+def test_amounts_beyond_any_record_are_impossible(spark):
+    rows = build.daily(spark, {"snow": 9999}, {"prcp": 99999}, {"snow": 1925, "prcp": 18250})
+    found = rows_of(inconsistent_rows(rows), "daily_id", "problem")
+    assert found == [(1, "impossible_snow"), (2, "impossible_precipitation")]

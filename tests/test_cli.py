@@ -58,6 +58,17 @@ def test_watch_and_enable_from_a_station_file(store, root, tmp_path):
     assert rows_of(store.read(STATIONS), "enabled") == [(True,), (True,)]
 
 
+def test_discard_release_and_divide(spark, store, root, tmp_path, capsys):
+    write_archive(tmp_path / "in", "2012.csv.gz", ["NEWCOMER,20120101,TMAX,5,,,,"])
+    stage = f"stage {root} --folder {tmp_path}/in --stations NEWCOMER --years 2012"
+    assert [run(stage), run(f"discard {root}"), run(stage), run(f"merge {root}")] == [0] * 4
+    assert "NEWCOMER" in capsys.readouterr().out and store.read(DAILY).isEmpty()
+    build.put(store, STATIONS, build.stations(spark, "NEWCOMER"))
+    assert [run(f"release {root}"), run(f"compact {root} --station-buckets 3")] == [0, 0]
+    assert rows_of(store.read(DAILY), "tmax") == [(5,)]
+    assert store.current().layout.station_buckets == 3
+
+
 def test_mistakes_change_nothing(store, root, tmp_path):
     assert run(f"init {root}") == FAILED
     assert run(f"merge {tmp_path}/typo") == FAILED

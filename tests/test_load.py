@@ -5,14 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from stationflow.operators.reports import same_day_history
 from stationflow.plans import load
 from stationflow.plans.load import LoadOptions, OnFault
-from stationflow.plans.merge import merge_staged
+from stationflow.plans.merge import merge_staged, release_held
 from stationflow.queries import loading
-from stationflow.sources.archives import read_archives
+from stationflow.sources.archives import ArchiveFolder, read_archives
 from stationflow.sources.literals import station_ids
 from stationflow.tables import (
     ARCHIVED_READINGS,
@@ -82,9 +81,10 @@ def test_a_faulty_file_loads_nothing_and_is_reported(store, folder, wanted):
 
 def test_reloading_at_the_same_time_changes_nothing(store, folder, wanted):
     load.load_archives(folder, ["20"], wanted, store, LoadOptions(run_time=LATER))
-    before = rows_of(store.read(DAILY))
+    tables = (DAILY, REJECTED_LINES, LOAD_LEDGER)
+    before = [rows_of(store.read(table)) for table in tables]
     load.load_archives(folder, ["20"], wanted, store, LoadOptions(run_time=LATER))
-    assert rows_of(store.read(DAILY)) == before
+    assert [rows_of(store.read(table)) for table in tables] == before
 
 
 def test_skipping_lines_loads_the_rest_of_a_faulty_file(store, folder, wanted):
@@ -110,30 +110,44 @@ def test_a_resumed_load_reads_no_committed_file_again(store, folder, wanted):
     assert rows_of(store.read(DAILY).drop("daily_id")) == golden.DAILY_ROWS
     assert rows_of(store.read(REJECTED_LINES)) == [BAD_LINE]
     assert rows_of(store.read(LOAD_LEDGER)) == [
-        ("2010.csv.gz", 1, "loaded", 9, 7),
-        ("2010_1.csv.gz", 2, "failed", 2, 0),
-        ("2011.csv.gz", 2, "loaded", 5, 5),
-        ("2012.csv.gz", 2, "empty", 0, 0),
+        ("2010.csv.gz", 1, "loaded", 9, 7, None),
+        ("2010_1.csv.gz", 2, "failed", 2, 0, "bad_date"),
+        ("2011.csv.gz", 2, "loaded", 5, 5, None),
+        ("2012.csv.gz", 2, "empty", 0, 0, None),
     ]
 
 
-def test_a_truncated_download_fails_the_load_and_changes_nothing(store, folder, wanted):
-    file = Path(folder, "2011.csv.gz")
-    file.write_bytes(file.read_bytes()[:-20])
-    version = store.current().number
-    with pytest.raises(Py4JJavaError, match="2011.csv.gz"):
-        load.load_archives(folder, ["20"], wanted, store)
-    assert store.current().number == version
+def test_damaged_files_load_nothing_and_the_sound_ones_do(store, folder, wanted):
+    damaged = build.damage_archives(Path(folder), golden.FAULTY[:1] * 50)
+    report = load.load_archives(folder, [""], wanted, store)
+    assert measures(store) == golden.WITHOUT_STAMPS
+    assert report.failed_files == sorted([*damaged, "2010_1.csv.gz"])
+    entries = store.read(LOAD_LEDGER).where("status = 'damaged' AND line_count IS NULL")
+    reasons = dict(rows_of(entries, "file_name", "reason"))
+    assert all(word in reasons[name] for name, word in damaged.items())
 
 
-def test_a_load_in_steps_keeps_what_it_published_before_it_died(store, folder, wanted):
+def test_resuming_takes_up_a_file_that_was_downloaded_again(store, folder, wanted):
+    # The damage is made up for the test.
     Path(folder, "2011.csv.gz").write_bytes(b"half a download")
-    with pytest.raises(Py4JJavaError):
+    load.load_archives(folder, ["20"], wanted, store)
+    write_archive(Path(folder), "2011.csv.gz", golden.YEAR_2011)
+    report = load.load_archives(folder, ["20"], wanted, store, LoadOptions(resume=True))
+    assert (report.loaded_files, measures(store)) == (["2011.csv.gz"], golden.WITHOUT_STAMPS)
+
+
+def test_a_load_in_steps_keeps_what_it_published_before_it_died(store, folder, wanted, monkeypatch):
+    def die_at_2011(_, files) -> dict:
+        if files == ["2011.csv.gz"]:
+            raise ConnectionError("simulated crash")
+        return {}
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ArchiveFolder, "damaged", die_at_2011)
         in_steps = LoadOptions(files_per_commit=1, run_time=EARLIER)
         load.load_archives(folder, ["20"], wanted, store, in_steps)
     assert rows_of(store.read(LOAD_LEDGER), "run_no", "status") == [(1, "failed"), (1, "loaded")]
 
-    write_archive(Path(folder), "2011.csv.gz", golden.YEAR_2011)
     load.load_archives(folder, ["20"], wanted, store, LoadOptions(resume=True, run_time=LATER))
     assert rows_of(store.read(DAILY).drop("daily_id")) == golden.DAILY_ROWS
 
@@ -147,6 +161,7 @@ def test_an_indexed_load_follows_the_order_of_the_prefixes(spark, store, folder,
     assert report.loaded_files == ["2011.csv.gz", "2010.csv.gz"]
     assert (report.missing_links, report.unmatched_prefixes) == (1, ["2012"])
     assert rows_of(store.read(MISSING_ARCHIVES)) == [("2011_9.csv.gz",)]
+    load.load_from_index(pages, folder, ["2011", "2010"], wanted, store, LoadOptions(resume=True))
     revised = f"station_id = '{golden.SECOND}' AND obs_date = '2010-01-24'"
     assert rows_of(store.read(DAILY).where(revised), "tmax", "snow") == [(100, 20)]
     assert rows_of(store.read(CELL_ORIGINS).where(revised), "element", "value", "file_name") == [
@@ -162,6 +177,16 @@ def test_an_indexed_load_of_awkward_files_matches_sql(spark, awkward_dir):
     assert assert_matches_sql(cells, loading.LAST_LOADED_CELLS_SQL, awkward_dir, files=files) > 0
 
 
+def test_a_release_overwrites_nothing_that_was_loaded_meanwhile(spark, store, folder):
+    held = [{"station_id": golden.SECOND, "element": name, "value": 1} for name in ("TMAX", "PRCP")]
+    put(store, STAGED, build.readings(spark, *held))
+    merge_staged(store)
+    put(store, STATIONS, build.stations(spark, golden.SECOND))
+    load.load_archives(folder, ["2011"], station_ids(spark, [golden.SECOND]), store)
+    assert rows_of(release_held(store), "seq", "outcome") == [(1, "superseded"), (2, "merged")]
+    assert rows_of(store.read(DAILY), "tmax", "prcp") == [(111, 1)]
+
+
 def test_staging_and_then_merging_equals_loading(spark, store, folder, wanted):
     last_seq = 0
     for prefix, run_time in (("2010.", EARLIER), ("2011", LATER)):

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationflow.operators.merge import apply_changes, latest_observations, pivot_elements
-from stationflow.plans.merge import merge_staged
+from stationflow.plans.merge import discard_staged, merge_staged, release_held
 from stationflow.plans.repair import repair_duplicate_keys
 from stationflow.plans.schema import add_column
 from stationflow.sources.store import Store, Version
@@ -129,6 +129,39 @@ def test_screening_lets_an_earlier_clean_reading_win(filled):
     assert held == [(2, "failed_quality_check"), (3, "unknown_station")]
 
 
+def test_discarding_leaves_the_other_tables_and_can_be_repeated(spark, filled):
+    daily = rows_of(filled.read(DAILY))
+    assert rows_of(discard_staged(filled)) == [("A", 3, DAY, DAY), ("B", 1, DAY, DAY)]
+    assert discard_staged(filled).isEmpty() and rows_of(filled.read(DAILY)) == daily
+    put(filled, STAGED, build.readings(spark, {"value": 5}))
+    assert rows_of(filled.read(STAGED), "value") == [(5,)]
+
+
+@pytest.mark.parametrize("screen", [False, True])
+def test_held_readings_are_released_without_overwriting_newer_ones(spark, store, screen):
+    def merge(*rows: tuple) -> None:
+        names = ("seq", "element", "station_id", "qflag")
+        staged = ({**dict(zip(names, row)), "value": row[0]} for row in rows)
+        put(store, STAGED, build.readings(spark, *staged))
+        merge_staged(store, EARLIER, screen=screen)
+
+    merge((10, "TMAX"), (20, "TMIN"), (30, "PRCP"), (31, "PRCP", "A", "X"), (40, "TMAX", "B"))
+    put(store, STATIONS, build.stations(spark, "A"))
+    merge((11, "TMAX"), (19, "TMIN"))
+
+    outcomes = rows_of(release_held(store, LATER, screen=screen), "seq", "outcome")
+    of_rain = ["merged", "held"] if screen else ["superseded", "merged"]
+    assert [outcome for _, outcome in outcomes] == ["superseded", "merged", *of_rain, "held"]
+    stored = rows_of(store.read(DAILY), "tmax", "tmin", "prcp", "created_at", "modified_at")
+    assert stored == [(11, 20, 30 if screen else 31, EARLIER, LATER)]
+    still_held = [(31, "failed_quality_check")] * screen + [(40, "unknown_station")]
+    assert rows_of(store.read(HELD_READINGS), "seq", "reason") == still_held
+
+    version = store.current().number
+    release_held(store, LATER)
+    assert store.current().number == version
+
+
 def test_a_rerun_after_a_stop_does_the_work_exactly_once(filled, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Version, "clear", lambda *_: 1 / 0)

@@ -11,13 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationflow import codes
-from stationflow.plans.schema import (
-    add_column,
-    clear_table,
-    compact_tables,
-    create_store,
-    drop_column,
-)
+from stationflow.plans.merge import discard_staged
+from stationflow.plans.schema import add_column, compact_tables, create_store, drop_column
 from stationflow.queries.coverage import STATION_YEAR_SQL, station_year
 from stationflow.sources.dataset import Dataset
 from stationflow.sources.scratch import SHARED_FOLDER_SETTING, Scratch, shared_folder
@@ -47,15 +42,15 @@ def test_the_slower_of_two_writers_fails(spark, store):
 def test_a_reader_keeps_its_version(spark, store):
     put(store, STAGED, build.readings(spark, {"value": 1}))
     before = store.read(STAGED)
-    clear_table(store, STAGED)
+    discard_staged(store)
     assert (before.count(), store.read(STAGED).count()) == (1, 0)
 
 
-def test_replacing_a_year_leaves_the_files_of_the_others(spark, store):
+def test_replacing_a_part_leaves_the_files_of_the_others(spark, store):
     put(store, DAILY, build.daily(spark, {"obs_date": date(1900, 1, 1)}, {"tmax": 1}))
     old_files = store.read(DAILY, [1900]).inputFiles()
     with store.transaction() as draft:
-        draft.replace(DAILY, build.daily(spark, {"tmax": 2}), years=[2010])
+        draft.replace(DAILY, build.daily(spark, {"tmax": 2}), parts=["2010_1"])
     assert store.read(DAILY, [1900]).inputFiles() == old_files
     assert len(old_files) == 1
     assert rows_of(store.read(DAILY), "obs_date", "tmax") == [
@@ -76,7 +71,7 @@ def test_unused_folders_are_exactly_those_of_replaced_data(spark, store):
 
     replaced = folders_of(store.read(DAILY, [2010])) | folders_of(store.read(STAGED))
     with store.transaction() as draft:
-        draft.replace(DAILY, build.daily(spark, {}), years=[2010])
+        draft.replace(DAILY, build.daily(spark, {}), parts=["2010_1"])
         draft.clear(STAGED)
     assert set(store.unused_folders()) == replaced
 
@@ -85,7 +80,7 @@ def test_a_working_copy_changes_without_its_source(spark, store):
     put(store, DAILY, build.daily(spark, {"obs_date": date(1900, 1, 1), "tmax": 1}, {"tmax": 2}))
     copy = Dataset(spark, store.root.path).working_copy(DAILY, STAGED)
     with copy.transaction() as draft:
-        draft.replace(DAILY, build.daily(spark, {"tmax": 3}), years=[2010])
+        draft.replace(DAILY, build.daily(spark, {"tmax": 3}), parts=["2010_1"])
     copy_of_copy = Dataset(spark, copy.root.path).working_copy(DAILY)
 
     assert rows_of(store.read(DAILY), "tmax") == [(1,), (2,)]
@@ -159,7 +154,7 @@ def test_queries_read_a_store_like_a_snapshot_but_only_the_years_needed(spark, s
     Dataset(spark, small_dir).copy_to(store, DAILY)
     result = station_year(spark, store.root.path)
     assert assert_matches_sql(result, STATION_YEAR_SQL, small_dir) > 0
-    assert all("obs_year=2000" in file for file in result.inputFiles())
+    assert all("part=2000_" in file for file in result.inputFiles())
 
 
 def test_scratch_removes_only_itself(spark):

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import re
+from dataclasses import replace
 from datetime import date, datetime
-from itertools import count
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stationflow.operators.arrivals import record_highs
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import station_ids
 from stationflow.streaming import readings
@@ -23,16 +23,15 @@ from stationflow.tables import (
     DAILY,
     FORECASTS,
     HELD_READINGS,
+    KEY,
     LOAD_LEDGER,
+    MEASURES,
     RECORD_ALERTS,
-    STAGED,
     STATIONS,
     UNREADABLE_PAYLOADS,
 )
 from tests import build, golden
-from tests.build import DAY, EARLIER, LATER, put, rows_of, write_archive
-
-_arrival_times = count(1_600_000_000)
+from tests.build import DAY, EARLIER, LATER, deliver, deliver_archive, put, rows_of
 
 
 @pytest.fixture
@@ -41,19 +40,6 @@ def feed(tmp_path: Path) -> Feed:
     return Feed(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1)
 
 
-def deliver(feed: Feed, *rows: dict, table=STAGED) -> None:
-    arrival = next(_arrival_times)
-    path = Path(feed.folder, f"{arrival}.parquet")
-    usual = {"station_id": "A", "obs_date": DAY, "element": "TMAX", "created_at": LATER}
-    pq.write_table(build.arrow_table(table, ({**usual, **row} for row in rows)), path)
-    os.utime(path, (arrival, arrival))
-
-
-def deliver_archive(feed: Feed, name: str, lines: list[str]) -> None:
-    write_archive(Path(feed.folder), name, lines)
-    os.utime(Path(feed.folder, name), (next(_arrival_times),) * 2)
-
-
 @pytest.fixture(params=["before", "after"])
 def crash_then_restart(request, monkeypatch):
     """Run a stream that dies just before or just after publishing a batch, and run it again."""
@@ -74,9 +60,13 @@ def crash_then_restart(request, monkeypatch):
     return run
 
 
-def test_archives_load_in_order_across_a_restart(spark, store, feed):
+@pytest.fixture
+def wanted(spark, store):
     put(store, STATIONS, build.stations(spark, golden.FIRST, golden.SECOND))
-    wanted = station_ids(spark, [golden.FIRST, golden.SECOND])
+    return station_ids(spark, [golden.FIRST, golden.SECOND])
+
+
+def test_archives_load_in_order_across_a_restart(store, feed, wanted):
     deliver_archive(feed, "2010.csv.gz", golden.YEAR_2010)
     deliver_archive(feed, "2011.csv.gz.tmp", golden.YEAR_2011)
     watch_archives(feed, wanted, store, clock=lambda: EARLIER).awaitTermination()
@@ -92,6 +82,33 @@ def test_archives_load_in_order_across_a_restart(spark, store, feed):
     ]
 
 
+@pytest.mark.parametrize(("per_batch", "file_time"), [(1, None), (3, 1_500_000_000), (None, None)])
+def test_the_later_name_wins_whatever_the_file_times_and_batches(
+    store, feed, wanted, per_batch, file_time
+):
+    feed = replace(feed, files_per_batch=per_batch)
+    outdated = ["USW00000002,20100124,TMAX,1,,,Z,", "USW00000002,20100124,SNOW,1,,,A,"]
+    deliver_archive(feed, "2011.csv.gz", golden.YEAR_2011, file_time)
+    deliver_archive(feed, "2010_2.csv.gz", outdated, file_time)
+    deliver_archive(feed, "2010_1.csv.gz", [], file_time)
+    deliver_archive(feed, "2009.csv.gz", outdated, file_time)
+    watch_archives(feed, wanted, store).awaitTermination()
+    deliver_archive(feed, "2010.csv.gz", golden.YEAR_2010, file_time)
+    watch_archives(feed, wanted, store).awaitTermination()
+    assert rows_of(store.read(DAILY), *KEY, *MEASURES) == golden.WITHOUT_STAMPS
+
+
+def test_damaged_archives_are_recorded_once_and_the_stream_goes_on(store, feed, wanted):
+    feed = replace(feed, files_per_batch=None)
+    damaged = build.damage_archives(Path(feed.folder), golden.FAULTY[:1] * 50)
+    for name, lines in (("2010.csv.gz", golden.YEAR_2010), ("2011.csv.gz", golden.YEAR_2011)):
+        deliver_archive(feed, name, lines)
+        watch_archives(feed, wanted, store).awaitTermination()
+    assert rows_of(store.read(DAILY), *KEY, *MEASURES) == golden.WITHOUT_STAMPS
+    set_aside = rows_of(store.read(LOAD_LEDGER).where("status <> 'loaded'"), "file_name", "status")
+    assert set_aside == [(name, "damaged") for name in sorted(damaged)]
+
+
 def test_an_older_reading_in_a_later_batch_changes_nothing(spark, store, feed, crash_then_restart):
     put(store, STATIONS, build.stations(spark, "A"))
     put(store, DAILY, build.daily(spark, {"tmax": 1, "prcp": 1}, {"tmax": 2, "prcp": 2}))
@@ -139,6 +156,13 @@ def test_a_crash_repeats_no_alert(spark, store, feed, crash_then_restart):
     assert alerts == [(1, 30, 3), (3, 30, 3)]
 
 
+def test_alerts_read_only_the_calendar_days_of_their_batch(spark, capsys):
+    stored = ({"obs_date": date(2000, month, 24), "tmax": 1} for month in (1, 2))
+    past = readings.prepare_records(build.daily(spark, *stored), min_years=1)
+    record_highs(build.readings(spark, {"value": 5}), past).explain("formatted")
+    assert re.search(r"PartitionFilters: .*calendar_day#\d+ = 124", capsys.readouterr().out)
+
+
 def test_a_late_or_unusable_forecast_replaces_nothing(store, feed):
     # The cut-off payload is made up for the test.
     fetches = [(12, "[50]}"), (9, "[40]}"), (17, "[null]}"), (18, "[60")]
