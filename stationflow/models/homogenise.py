@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.measures import if_plausible, median_of_sorted
 from stationflow.operators.days import day_extremes
-from stationflow.operators.neighbours import nearest_stations, stations_with_rows
-from stationflow.operators.skew import keep_last, lookup
+from stationflow.operators.neighbours import nearest_stations
+from stationflow.operators.skew import balanced_join, keep_last, lookup
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.scratch import Scratch
+from stationflow.sources.scratch import Scratch, materialize
 from stationflow.tables import KEY
 
 log = logging.getLogger(__name__)
@@ -37,8 +38,8 @@ class ShiftRules:
     """What counts as a level shift. Temperatures are in tenths of °C.
 
     Attributes:
-        neighbours: How many stations each is compared with. They are those that share the longest
-            period with it among the ``nearest`` within ``radius_m``.
+        neighbours: How many stations each is compared with at any time. They are the nearest within
+            ``radius_m`` among those that report the same measure around that time.
         spike: A day this far from its month's median is left out of the monthly mean.
         min_days: The days that a month needs to have a mean.
         window_months: How many shared months on each side of a step are looked at.
@@ -50,7 +51,6 @@ class ShiftRules:
     """
 
     neighbours: int = 8
-    nearest: int = 30
     radius_m: int = 500_000
     spike: int = 130
     min_days: int = 20
@@ -62,39 +62,58 @@ class ShiftRules:
     min_witnesses: int = 2
 
 
+@dataclass(frozen=True)
+class ShiftSearch:
+    """What a search found, and where it could look.
+
+    Attributes:
+        shifts: One row per shift of a station's ``tmax`` or ``tmin``, with the pass that found it.
+            ``shift`` is how much higher the station reads from ``month_start`` on.
+        tested: The stations, measures and months in which enough neighbours had a say to bear out a
+            shift. Elsewhere, that none was found means nothing.
+    """
+
+    shifts: DataFrame
+    tested: DataFrame
+
+
 def find_level_shifts(
     daily: DataFrame, stations: DataFrame, rules: ShiftRules = ShiftRules()
-) -> DataFrame:
-    """One row per shift of a station's ``tmax`` or ``tmin``, with the pass that found it.
+) -> ShiftSearch:
+    """Search all series for shifts, until none remain.
 
-    ``shift`` is how much higher the station reads from ``month_start`` on. Each pass takes the
-    clearest shift of every series and corrects for it, which can uncover others. The next pass
-    looks only at the stations that this may have changed anything for. The search ends when a pass
-    finds nothing, as it must, since every shift uses up some months of its series.
+    Each pass takes the clearest shift of every series and corrects for it, which can uncover
+    others. The next pass looks only at the stations that this may have changed anything for. The
+    search ends when a pass finds nothing, as it must, since every shift uses up some months of its
+    series.
     """
-    scratch = Scratch(daily.sparkSession)
-    months = scratch.save(_monthly_means(daily, rules))
-    open_pairs = pairs = scratch.save(_choose_pairs(months, stations, rules))
-    shifts = literal_rows(daily.sparkSession, [], _SHIFTS_DDL)
-    open_months = months
-    for pass_no in count(1):
-        suspects = scratch.save(_clearest_shifts(_steps(open_months, open_pairs, rules), rules))
-        if suspects.isEmpty():
-            log.info("pass %d found no further level shift", pass_no)
-            return shifts
-        found = _unrivalled(suspects, pairs, rules).withColumn("pass_no", F.lit(pass_no))
-        shifts = scratch.save(shifts.union(found.select(*shifts.columns)))
-        open_pairs = scratch.save(_pairs_around(pairs, suspects))
-        open_months = _corrected(_of_stations_in(months, open_pairs), shifts, rules)
-
-
-def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
+    with Scratch(daily.sparkSession) as scratch:
+        open_months = months = scratch.save(_monthly_means(daily, rules))
+        open_pairs = pairs = scratch.save(_choose_pairs(months, stations, rules, scratch))
+        shifts, tested = literal_rows(daily.sparkSession, [], _SHIFTS_DDL), []
+        for pass_no in count(1):
+            votes = scratch.save(_votes(_steps(open_months, open_pairs, rules), rules))
+            tested.append(votes.select(*_SERIES, "month_start"))
+            suspects = scratch.save(_clearest_shifts(votes, rules))
+            if suspects.isEmpty():
+                break
+            found = _unrivalled(suspects, pairs, rules).withColumn("pass_no", F.lit(pass_no))
+            shifts = scratch.save(shifts.union(found.select(*shifts.columns)))
+            open_pairs = scratch.save(_pairs_around(pairs, suspects))
+            open_months = _corrected(_of_stations_in(months, open_pairs), shifts, rules)
+        log.info("pass %d found no further level shift", pass_no)
+        everywhere = reduce(DataFrame.union, tested).distinct()
+        return ShiftSearch(materialize(shifts), materialize(everywhere))
+
+
+def adjust_for_shifts(daily: DataFrame, search: ShiftSearch) -> DataFrame:
     """Each row that has a temperature, with it brought to the station's present level.
 
     The observed values stay beside ``adjusted_tmax`` and ``adjusted_tmin``, in tenths of °C.
+    ``tmax_tested`` and ``tmin_tested`` say whether a shift in that month could have been found.
     """
     listed = F.collect_list(F.struct("measure", "month_start", "shift"))
-    per_station = shifts.groupBy("station_id").agg(F.sort_array(listed).alias("shifts"))
+    per_station = search.shifts.groupBy("station_id").agg(F.sort_array(listed).alias("shifts"))
 
     def adjusted(measure: str) -> Column:
         def add_if_later(total: Column, one: Column) -> Column:
@@ -105,8 +124,13 @@ def adjust_for_shifts(daily: DataFrame, shifts: DataFrame) -> DataFrame:
         return (F.col(measure) + correction).alias(f"adjusted_{measure}")
 
     rows = daily.select("daily_id", *KEY, *_TEMPERATURES).dropna("all", subset=_TEMPERATURES)
-    with_shifts = lookup(rows, per_station, ["station_id"], "left")
-    return with_shifts.select(*rows.columns, *map(adjusted, _TEMPERATURES))
+    marks = {f"{name}_tested": F.bool_or(F.col("measure") == name) for name in _TEMPERATURES}
+    month = ["station_id", "month_start"]
+    tested = search.tested.groupBy(month).agg(*(mark.alias(name) for name, mark in marks.items()))
+    with_shifts = lookup(rows, per_station, ["station_id"], "left").select(
+        *rows.columns, *map(adjusted, _TEMPERATURES), F.trunc("obs_date", "month").alias(month[1])
+    )
+    return balanced_join(with_shifts, tested, month, "left").fillna(False, [*marks]).drop(month[1])
 
 
 def _monthly_means(daily: DataFrame, rules: ShiftRules) -> DataFrame:
@@ -129,22 +153,31 @@ def _monthly_means(daily: DataFrame, rules: ShiftRules) -> DataFrame:
     )
 
 
-def _choose_pairs(months: DataFrame, stations: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Each station with the nearby ones whose records overlap its own the most."""
-    periods = (
-        months.groupBy("station_id")
-        .agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
-        .where(F.months_between("last", "first") + 1 >= 2 * rules.min_months)
+def _choose_pairs(
+    months: DataFrame, stations: DataFrame, rules: ShiftRules, scratch: Scratch
+) -> DataFrame:
+    """Each station with all that are at some time among its nearest reporting ones.
+
+    The search is made anew every ``min_months``, among the series that have enough months on both
+    sides of that time to bear out a step. So stations that had closed never take up the places.
+    """
+    number = F.year("month_start") * 12 + F.month("month_start")
+    series = Window.partitionBy(*_SERIES).orderBy("time")
+    before = F.count("*").over(series.rangeBetween(-rules.window_months, -1))
+    after = F.count("*").over(series.rangeBetween(0, rules.window_months - 1))
+    reporting = scratch.save(
+        months.select(*_SERIES, number.alias("time"))
+        .withColumn("fewer_side", F.least(before, after))
+        .where(F.col("fewer_side") >= rules.min_months)
+        .select(*_SERIES, F.floor(F.col("time") / rules.min_months).alias("period"))
+        .distinct()
+        .join(stations.select("station_id", "latitude", "longitude"), "station_id")
+    )
+    nearest = nearest_stations(
+        reporting, reporting, rules.neighbours, rules.radius_m, ["measure", "period"], scratch.save
     )
-    compared = stations_with_rows(stations, periods)
-    nearby = nearest_stations(compared, compared, rules.nearest, rules.radius_m)
-    candidates = nearby.join(periods, "station_id").select(*periods.columns, F.inline("neighbours"))
-    theirs = periods.toDF("neighbour_id", "their_first", "their_last")
-    shared = F.datediff(F.least("last", "their_last"), F.greatest("first", "their_first"))
-    best_first = Window.partitionBy("station_id").orderBy(-shared, "distance_m", "neighbour_id")
-    ranked = lookup(candidates, theirs, ["neighbour_id"]).where(shared > 0)
-    ranked = ranked.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= rules.neighbours).select("station_id", "neighbour_id")
+    each = F.explode("neighbours.neighbour_id").alias("neighbour_id")
+    return nearest.select("station_id", each).distinct()
 
 
 def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
@@ -184,8 +217,8 @@ def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
     )
 
 
-def _clearest_shifts(steps: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Per series, the month with the strongest step that most of its neighbours bear out."""
+def _votes(steps: DataFrame, rules: ShiftRules) -> DataFrame:
+    """What the neighbours say of each month of a series, where enough of them have a say."""
     score = F.col("score")
     rise, fall = score >= rules.min_score, score <= -rules.min_score
     mean_rise, mean_fall = (F.avg(F.when(seen, F.col("step"))) for seen in (rise, fall))
@@ -195,6 +228,11 @@ def _clearest_shifts(steps: DataFrame, rules: ShiftRules) -> DataFrame:
         F.count("*").alias("voters"),
         F.round(F.abs(F.sum(score)), 6).alias("strength"),
     )
+    return votes.where(F.col("voters") >= rules.min_witnesses)
+
+
+def _clearest_shifts(votes: DataFrame, rules: ShiftRules) -> DataFrame:
+    """Per series, the month with the strongest step that most of its neighbours bear out."""
     borne_out = votes.where(
         (F.col("witnesses") >= rules.min_witnesses)
         & (F.col("witnesses") * 2 > F.col("voters"))

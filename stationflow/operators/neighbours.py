@@ -9,6 +9,8 @@ they lie.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,63 +32,72 @@ _LEVELS = 8
 _SLACK_M = 2.0
 
 
-def positions(stations: DataFrame) -> DataFrame:
+def positions(stations: DataFrame, *also: str) -> DataFrame:
     """The id and coordinates, as doubles, of the stations that have a place on the globe."""
     latitude = F.col("latitude").cast("double")
     longitude = F.when(F.abs(latitude) == 90, 0.0).otherwise(F.col("longitude").cast("double"))
-    located = stations.where(geo.has_position())
-    return located.select("station_id", latitude.alias("latitude"), longitude.alias("longitude"))
+    place = latitude.alias("latitude"), longitude.alias("longitude")
+    return stations.where(geo.has_position()).select("station_id", *place, *also)
 
 
 def nearest_stations(
-    origins: DataFrame, targets: DataFrame, count: int, radius_m: int = NEIGHBOUR_RADIUS_M
+    origins: DataFrame,
+    targets: DataFrame,
+    count: int,
+    radius_m: int = NEIGHBOUR_RADIUS_M,
+    within: Sequence[str] = (),
+    save: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """For each origin, up to ``count`` nearest other targets within the radius.
 
     Returns ``station_id`` and ``neighbours``, a non-empty array of ``distance_m`` and
     ``neighbour_id``, nearest first. Equal distances go to the smaller id.
+
+    Args:
+        within: Columns, such as a period, in which a target must equal the origin. They are kept.
+        save: Where to keep the tables that the result reads.
     """
+    spot, cell = [*within, *_SPOT], [*within, "cell"]
     # Searches are made per spot, not per station. One more is sought, as one may be the asker. Ties
     # go to the smaller id, so of many targets on one spot only the first few can ever be chosen.
     sought = count + 1
     reach_m = radius_m + _SLACK_M
     top_side_m = 2 * reach_m
-    askers = positions(origins)
-    contenders = _first_per_spot(positions(targets), sought, "station_id")
-    points, depth = _subdivide(contenders, top_side_m)
+    askers = positions(origins, *within)
+    contenders = _first_per(spot, positions(targets, *within), sought, "station_id")
+    points, depth = _subdivide(contenders, top_side_m, cell, save)
 
     def cell_at(level: int) -> Column:
         return _cell(top_side_m, F.least(F.lit(level), F.col("depth")))
 
-    spots = spread(askers.select(*_SPOT).distinct(), *_SPOT).withColumns(geo.cartesian())
+    spots = spread(askers.select(spot).distinct(), *spot).withColumns(geo.cartesian())
     in_reach = F.explode(geo.cells_in_reach(top_side_m, reach_m))
     frontier = spots.withColumn("bound", F.lit(reach_m)).withColumn("cell", in_reach)
     for level in range(depth):
-        parts = points.groupBy(cell_at(level).alias("cell"), cell_at(level + 1).alias("part"))
-        boxes = parts.agg(F.count("*").alias("members"), *geo.bounding_box())
-        opened = lookup(frontier, boxes, ["cell"], salt_by=_SPOT)
-        frontier = _promising_parts(opened, sought)
+        parts = [*within, cell_at(level).alias("cell"), cell_at(level + 1).alias("part")]
+        boxes = points.groupBy(parts).agg(F.count("*").alias("members"), *geo.bounding_box())
+        opened = lookup(frontier, boxes, cell, salt_by=_SPOT)
+        frontier = _promising_parts(opened, spot, sought)
 
     members = points.select(
+        *within,
         cell_at(depth).alias("cell"),
         F.col("station_id").alias("neighbour_id"),
         *(F.col(name).alias(f"its_{name}") for name in (*_SPOT, *geo.AXES)),
     )
     straight_m = geo.length([F.col(axis) - F.col(f"its_{axis}") for axis in geo.AXES])
     measured = (
-        lookup(frontier, members, ["cell"], salt_by=_SPOT)
+        lookup(frontier, members, cell, salt_by=_SPOT)
         .where(straight_m <= F.col("bound"))
         .withColumn("distance_m", geo.distance_m(*_SPOT, "its_latitude", "its_longitude"))
         .where(F.col("distance_m") <= radius_m)
     )
     found = F.array_sort(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("found")
-    per_spot = (
-        _first_per_spot(measured, sought, "distance_m", "neighbour_id").groupBy(*_SPOT).agg(found)
-    )
+    nearest = _first_per(spot, measured, sought, "distance_m", "neighbour_id")
     others = F.filter("found", lambda one: one["neighbour_id"] != F.col("station_id"))
     return (
-        lookup(askers, per_spot, _SPOT)
-        .select("station_id", F.slice(others, 1, count).alias("neighbours"))
+        lookup(askers, nearest.groupBy(spot).agg(found), spot)
+        .select("station_id", *within, F.slice(others, 1, count).alias("neighbours"))
         .where(F.size("neighbours") > 0)
     )
 
@@ -147,9 +158,9 @@ def stations_with_rows(stations: DataFrame, rows: DataFrame) -> DataFrame:
     return stations.join(rows.select("station_id").distinct(), "station_id", "left_semi")
 
 
-def _first_per_spot(rows: DataFrame, count: int, *order: str) -> DataFrame:
+def _first_per(spot: Sequence[str], rows: DataFrame, count: int, *order: str) -> DataFrame:
     """The first rows at each pair of coordinates. Spark also cuts them before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(*_SPOT).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*spot).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
@@ -157,24 +168,26 @@ def _cell(top_side_m: float, level: Column) -> Column:
     return geo.grid_cell(top_side_m / F.pow(F.lit(_SPLITS_PER_SIDE), level))
 
 
-def _subdivide(targets: DataFrame, top_side_m: float) -> tuple[DataFrame, int]:
+def _subdivide(
+    targets: DataFrame, top_side_m: float, cell: Sequence[str], save: Callable
+) -> tuple[DataFrame, int]:
     """Give each target the ``depth`` at which its cell stops being crowded; also the deepest."""
-    points = materialize(targets.withColumns(geo.cartesian()))
+    points = save(targets.withColumns(geo.cartesian()))
     levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
     cells = levels.withColumn("cell", _cell(top_side_m, F.col("level")))
-    crowded = cells.groupBy("cell", "level").count().where(F.col("count") > _CELL_CAPACITY)
+    crowded = cells.groupBy(*cell, "level").count().where(F.col("count") > _CELL_CAPACITY)
     deepest = crowded.agg(F.max("level") + 1).first()[0] or 0
     if not deepest:
         return points.withColumn("depth", F.lit(0)), 0
-    marked = lookup(cells, crowded, ["cell", "level"], "left")
-    return materialize(marked.groupBy(points.columns).agg(F.count("count").alias("depth"))), deepest
+    marked = lookup(cells, crowded, [*cell, "level"], "left")
+    return save(marked.groupBy(points.columns).agg(F.count("count").alias("depth"))), deepest
 
 
-def _promising_parts(boxes: DataFrame, sought: int) -> DataFrame:
+def _promising_parts(boxes: DataFrame, spot: Sequence[str], sought: int) -> DataFrame:
     """Tighten each spot's ``bound``, within which its nearest lie, and drop the boxes beyond it."""
-    outwards = Window.partitionBy(*_SPOT).orderBy("far")
+    outwards = Window.partitionBy(*spot).orderBy("far")
     enough = F.when(F.sum("members").over(outwards) >= sought, F.col("far") + _SLACK_M)
-    sure_m = F.min("enough").over(Window.partitionBy(*_SPOT))
+    sure_m = F.min("enough").over(Window.partitionBy(*spot))
     within_bound = F.col("near") <= F.col("bound")
     return (
         boxes.withColumns({"near": geo.nearest_in_box_m(), "far": geo.farthest_in_box_m()})
@@ -182,5 +195,5 @@ def _promising_parts(boxes: DataFrame, sought: int) -> DataFrame:
         .withColumn("enough", enough)
         .withColumn("bound", F.least(sure_m, F.col("bound")))
         .where(within_bound)
-        .select(*_SPOT, *geo.AXES, "bound", F.col("part").alias("cell"))
+        .select(*spot, *geo.AXES, "bound", F.col("part").alias("cell"))
     )

@@ -68,13 +68,14 @@ def climate_zones(spark: SparkSession, data_dir: str, zone_count: int = 5) -> Da
 def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and by how much a station's temperatures shifted against its neighbours'."""
     data = Dataset(spark, data_dir)
-    return homogenise.find_level_shifts(data.read(DAILY), data.read(STATIONS))
+    return homogenise.find_level_shifts(data.read(DAILY), data.read(STATIONS)).shifts
 
 
 def homogenise_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored temperature beside its value with the station's level shifts taken out."""
-    daily = Dataset(spark, data_dir).read(DAILY)
-    return homogenise.adjust_for_shifts(daily, station_level_shifts(spark, data_dir))
+    """Every stored temperature with level shifts taken out, and whether it could be tested."""
+    data = Dataset(spark, data_dir)
+    search = homogenise.find_level_shifts(data.read(DAILY), data.read(STATIONS))
+    return homogenise.adjust_for_shifts(data.read(DAILY), search)
 
 
 STORED_TEMPERATURES_SQL = """

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.models.homogenise import adjust_for_shifts, find_level_shifts
 from stationflow.queries.models import STORED_TEMPERATURES_SQL, homogenise_station_series
-from stationflow.tables import STATIONS
+from stationflow.sources.dataset import Dataset
+from stationflow.sources.filesystem import Folder
+from stationflow.sources.literals import literal_rows
+from stationflow.sources.scratch import shared_folder
+from stationflow.tables import DAILY, STATIONS
 from tests import build
 from tests.build import rows_of
 from tests.compare import assert_matches_sql
@@ -53,11 +59,12 @@ def network(spark):
 
 
 @pytest.fixture(scope="module")
-def shifts(network):
+def search(network):
     return find_level_shifts(*network)
 
 
-def test_planted_shifts_and_no_others_are_found(shifts):
+def test_planted_shifts_and_no_others_are_found(search):
+    shifts = search.shifts
     found = rows_of(shifts, "station_id", "measure", "month_start", "shift")
     assert [row[:2] for row in found] == [row[:2] for row in PLANTED]
     for (*_, month, shift), (*_, true_month, true_shift) in zip(found, PLANTED):
@@ -66,19 +73,88 @@ def test_planted_shifts_and_no_others_are_found(shifts):
     assert max(rows_of(shifts, "pass_no")) == (2,)
 
 
-def test_no_shift_remains_and_the_latest_level_is_kept(network, shifts):
+def test_no_shift_remains_and_the_latest_level_is_kept(network, search):
     daily, stations = network
-    adjusted = adjust_for_shifts(daily, shifts)
+    adjusted = adjust_for_shifts(daily, search)
     assert adjusted.count() == daily.count()
     assert adjusted.where("obs_date >= '2005-05-01' AND adjusted_tmax <> tmax").isEmpty()
     level = adjusted.withColumns({name: adjusted[f"adjusted_{name}"] for name in ("tmax", "tmin")})
-    assert find_level_shifts(level, stations).isEmpty()
+    assert find_level_shifts(level, stations).shifts.isEmpty()
+
+
+def test_rows_that_could_not_be_tested_are_marked(network, search):
+    adjusted = adjust_for_shifts(network[0], search).where("year(obs_date) BETWEEN 2001 AND 2006")
+    marks = rows_of(adjusted.select("station_id", "tmax_tested", "tmin_tested").distinct())
+    assert marks == [(f"S{number}", number < 6, number < 6) for number in range(7)]
+
+
+@pytest.mark.parametrize("closed", [30, 300])
+def test_nearer_stations_that_have_closed_hide_no_shift(spark, closed):
+    is_open = F.col("id") < 6
+    north = F.when(is_open, F.sign("id") * 0.22).otherwise(F.col("id") / 10_000)
+    stations = spark.range(6 + closed).withColumns(
+        {"station_id": F.col("id").cast("string"), "latitude": 40 + north, "longitude": F.lit(0)}
+    )
+    days = F.when(is_open, F.expr("sequence(7305, 8765)")).otherwise(F.expr("sequence(0, 730)"))
+    daily = stations.withColumn("day", F.explode(days)).selectExpr(
+        "station_id",
+        "date_from_unix_date(day) AS obs_date",
+        "hash(day) % 50 + hash(day, id) % 9 + IF(id = 0 AND year(obs_date) > 1991, 50, 0) AS tmax",
+        "int(NULL) AS tmin",
+    )
+    (found,) = find_level_shifts(daily, stations).shifts.collect()
+    assert (found.station_id, found.month_start, found.witnesses) == ("0", date(1992, 1, 1), 5)
+    assert found.shift == pytest.approx(50, abs=2)
+
+
+def test_nine_tenths_of_the_shifts_planted_in_the_sample_data_are_found(spark, large_dir):
+    """Every station that can be tested shifts by 2 °C, in one of four far-apart copies."""
+    daily, stations = map(Dataset(spark, large_dir).read, (DAILY, STATIONS))
+    unchanged = find_level_shifts(daily, stations)
+    months = defaultdict(list)
+    for station_id, _, month in rows_of(unchanged.tested.where("measure = 'tmax'")):
+        months[station_id].append(month)
+    starts, steps = {}, []
+    for number, (station_id, tested) in enumerate(months.items()):
+        name = f"{station_id}/{number % 4}"
+        starts[name] = tested[len(tested) // 2]
+        steps.append((name, starts[name], 20 * (-1) ** (number // 4)))
+
+    def copies(rows):
+        numbered = rows.withColumn("copy", F.explode(F.lit([0, 1, 2, 3])))
+        return numbered.withColumn("station_id", F.concat_ws("/", "station_id", "copy"))
+
+    planted = literal_rows(spark, steps, "station_id string, start date, step int")
+    shifted = copies(daily).join(planted, "station_id", "left")
+    highs = {"tmax": F.expr("tmax + IF(obs_date >= start, step, 0)"), "tmin": F.expr("int(NULL)")}
+    turned = F.expr("pmod(longitude + 180 + 72 * copy, 360) - 180")
+    network = shifted.withColumns(highs), copies(stations).withColumn("longitude", turned)
+
+    found = find_level_shifts(*network).shifts.collect()
+    hits = [
+        row
+        for row in found
+        if row.measure == "tmax"
+        and abs((row.month_start - starts.get(row.station_id, date.min)).days) <= 62
+    ]
+    assert len(starts) >= 150 and len(hits) >= 0.9 * len(starts)
+    there_before = 4 * unchanged.shifts.where("measure = 'tmax'").count()
+    assert len(found) - len(hits) <= there_before + 0.1 * len(starts)
+
+
+def test_a_search_leaves_only_its_results_behind(spark, network):
+    shared = Folder(spark, shared_folder(spark)).create()
+    before = shared.subfolders()
+    search = find_level_shifts(network[0].where("year(obs_date) < 2002"), network[1])
+    files = " ".join(search.shifts.inputFiles() + search.tested.inputFiles())
+    left = [shared / name for name in shared.subfolders() if name not in before]
+    assert all(table in files for folder in left for table in folder.subfolders())
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 def test_every_temperature_comes_back(spark, request, data):
     data_dir = request.getfixturevalue(data)
     rows = homogenise_station_series(spark, data_dir)
-    observed = rows.drop("adjusted_tmax", "adjusted_tmin")
+    observed = rows.drop("adjusted_tmax", "adjusted_tmin", "tmax_tested", "tmin_tested")
     assert_matches_sql(observed, STORED_TEMPERATURES_SQL, data_dir)
     assert rows.where("(tmax IS NULL) <> (adjusted_tmax IS NULL)").isEmpty()
