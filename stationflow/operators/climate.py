@@ -162,3 +162,27 @@ def _ranked(value: Column, tie_break: Column) -> Column:
 
 def _month_start() -> Column:
     return F.trunc("obs_date", "month").alias("month_start")
+
+
+def frost_free_seasons(daily: DataFrame, stations: DataFrame, min_days: int = 300) -> DataFrame:
+    """Each season's last spring frost, first autumn frost and the days between, against the usual.
+
+    A frost is a low below 0. A season is a calendar year, or July to June south of the equator, and
+    is named after the year in which it ends. ``usual_days`` is the station's median.
+    """
+    lows = day_extremes(daily.where(F.col("tmin").isNotNull()), ["tmin"])
+    months_ahead = F.when(F.col("latitude") < 0, 6).otherwise(0)
+    as_if_north = F.add_months("obs_date", months_ahead)
+    frost, in_spring = F.when(F.col("tmin") < 0, F.col("obs_date")), F.month(as_if_north) <= 6
+    return (
+        lows.join(stations.select("station_id", "latitude"), "station_id", "left")
+        .groupBy("station_id", F.year(as_if_north).alias("season_year"))
+        .agg(
+            F.count("*").cast("int").alias("day_count"),
+            F.max(F.when(in_spring, frost)).alias("last_spring_frost"),
+            F.min(F.when(~in_spring, frost)).alias("first_autumn_frost"),
+        )
+        .where(F.col("day_count") >= min_days)
+        .withColumn("frost_free_days", F.datediff("first_autumn_frost", "last_spring_frost") - 1)
+        .selectExpr("*", "median(frost_free_days) OVER (PARTITION BY station_id) AS usual_days")
+    )

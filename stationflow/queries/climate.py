@@ -132,6 +132,31 @@ WETTEST_FIVE_DAYS_SQL = """
 """
 
 
+def frost_free_season(spark: SparkSession, data_dir: str, min_days: int = 300) -> DataFrame:
+    """Each station's growing season between its frosts, year by year and against the usual."""
+    data = Dataset(spark, data_dir)
+    return climate.frost_free_seasons(data.read(DAILY), data.read(STATIONS), min_days)
+
+
+FROST_FREE_SEASON_SQL = """
+    WITH lows AS (
+        SELECT station_id, obs_date, min(tmin) < 0 AS frost, coalesce(latitude < 0, false) AS south
+        FROM daily_weather LEFT JOIN stations USING (station_id) WHERE tmin IS NOT NULL GROUP BY ALL
+    ),
+    seasons AS (
+        SELECT station_id,
+            (year(obs_date) + if(south AND month(obs_date) > 6, 1, 0))::INTEGER AS season_year,
+            count(*)::INTEGER AS day_count,
+            max(obs_date) FILTER (frost AND (month(obs_date) > 6) = south) AS last_spring_frost,
+            min(obs_date) FILTER (frost AND (month(obs_date) > 6) <> south) AS first_autumn_frost
+        FROM lows GROUP BY ALL HAVING day_count >= 300
+    )
+    SELECT *, (first_autumn_frost - last_spring_frost - 1)::INTEGER AS frost_free_days,
+        median(frost_free_days) OVER (PARTITION BY station_id) AS usual_days
+    FROM seasons
+"""
+
+
 def approx_high_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of highs per state and calendar month, to set a day's high against."""
     data = Dataset(spark, data_dir)

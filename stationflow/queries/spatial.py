@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationflow.operators import neighbours
+from stationflow.operators import grid, neighbours
 from stationflow.operators.sites import site_groups
 from stationflow.queries.common import DAY_HIGHS_SQL, REPORTED_DAYS_SQL
 from stationflow.sources.dataset import Dataset
@@ -89,3 +89,43 @@ STATION_SITE_GROUPS_SQL = f"""
     SELECT *, count(*) OVER (PARTITION BY site_id) AS site_size
     FROM (SELECT station_id, min(origin) AS site_id FROM reached GROUP BY station_id)
 """
+
+
+def monthly_temperature_grid(
+    spark: SparkSession, data_dir: str, count: int = 8, radius_m: int = 100_000
+) -> DataFrame:
+    """Monthly mean highs on a half-degree grid, for maps and for places without a station."""
+    data = Dataset(spark, data_dir)
+    return grid.monthly_grid(data.read(DAILY), data.read(STATIONS), count, radius_m)
+
+
+MONTHLY_TEMPERATURE_GRID_SQL = f"""
+    WITH months AS (
+        SELECT station_id, date_trunc('month', obs_date)::DATE AS month_start, avg(tmax / 10) AS c
+        FROM ({DAY_HIGHS_SQL}) GROUP BY ALL HAVING count(*) >= 20
+    ),
+    points AS (
+        SELECT r::INTEGER AS grid_row, c::INTEGER AS grid_col,
+            r / 2 - 89.75 AS lat, c / 2 - 179.75 AS lon
+        FROM range(360) grid_rows (r), range(720) grid_columns (c)
+    ),
+    distances AS (
+        SELECT station_id, grid_row, grid_col,
+            round(2 * 6371000 * asin(sqrt(least(1, sin(radians(lat - latitude) / 2) ** 2
+                + cos(radians(lat)) * cos(radians(latitude))
+                    * sin(radians(lon - longitude) / 2) ** 2
+            ))))::INTEGER AS d
+        FROM stations JOIN points ON lat BETWEEN latitude - 1 AND latitude + 1
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+            AND station_id IN (SELECT station_id FROM months)
+    ),
+    taken AS (
+        SELECT *, 1 / greatest(d, 1000) ** 2 AS weight
+        FROM distances JOIN months USING (station_id) WHERE d <= 100000
+        QUALIFY row_number()
+            OVER (PARTITION BY grid_row, grid_col, month_start ORDER BY d, station_id) <= 8
+    )
+    SELECT grid_row, grid_col, month_start, count(*)::INTEGER AS station_count,
+        min(d) AS nearest_m, sum(weight * c) / sum(weight) AS high_c
+    FROM taken GROUP BY ALL
+"""

@@ -18,6 +18,7 @@ KNOWN = ["USC90000001", "USW90000002", "USW90000003", "USW90000004", "usc9000000
 UNKNOWN = ["USC90000001 ", "XXX00000000"]
 LARGEST_INT = 2**31 - 1
 
+_SOUTHERN = "ASN00000001"
 _ELEMENTS = ["TMAX", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "tmin", ""]
 _FLAGS = [None, None, None, None, "", "A", "a", "I", "?"]
 _SWITCHES = [True, False, None]
@@ -96,6 +97,8 @@ def _daily(random: Random) -> list[dict]:
     keys = [_key(random) for _ in range(3000)]
     for station_id, year, day in product(KNOWN + UNKNOWN, (2008, 2009, 2010), range(1, 23)):
         keys.append({"station_id": station_id, "obs_date": date(year, 7, day)})
+    for station_id, day in product([KNOWN[3], UNKNOWN[1], _SOUTHERN], range(800)):
+        keys.append({"station_id": station_id, "obs_date": date(2003, 12, 1) + timedelta(day)})
     return [
         {
             "daily_id": daily_id,
@@ -128,7 +131,7 @@ def _stations(random: Random) -> list[dict]:
     ]
     for number, row in enumerate(rows[:4]):
         row.update(state="CO", latitude=39.7, longitude=-105.0 + number // 2 / 100)
-    return rows
+    return [*rows, {"station_id": _SOUTHERN, "latitude": -35.3, "longitude": 149.2}]
 
 
 def _feed(random: Random) -> list[dict]:

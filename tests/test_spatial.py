@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
 from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationflow.operators.components import connected_components
 from stationflow.queries import spatial
@@ -64,6 +66,15 @@ def test_neighbours_of_crowded_stations(spark, crowded_dir, query, sql):
     assert assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir) > 100
 
 
+def test_the_grid_around_crowds_the_pole_and_the_date_line(spark, crowded_dir, tmp_path):
+    days = spark.read.parquet(f"{crowded_dir}/{DAILY.name}.parquet").where("daily_id % 4 = 0")
+    month = F.expr("explode(sequence(DATE '2010-01-01', DATE '2010-01-19' + int(daily_id % 5)))")
+    days.withColumn("obs_date", month).write.parquet(f"{tmp_path}/{DAILY.name}.parquet")
+    shutil.copy(f"{crowded_dir}/{STATIONS.name}.parquet", tmp_path)
+    grid = spatial.monthly_temperature_grid(spark, str(tmp_path))
+    assert assert_matches_sql(grid, spatial.MONTHLY_TEMPERATURE_GRID_SQL, tmp_path) > 1400
+
+
 def test_sites_of_crowded_stations(spark, crowded_dir):
     sites = spatial.station_site_groups(spark, crowded_dir)
     assert_matches_sql(sites, spatial.STATION_SITE_GROUPS_SQL, crowded_dir)
