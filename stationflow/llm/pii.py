@@ -22,6 +22,7 @@ from stationflow.sources.scratch import Scratch, materialize
 
 _ENTITY = ["kind", "value"]
 _OFFER = ["kind", "surrogate"]
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ATTEMPTS_PER_PASS = 4
 
 
@@ -31,10 +32,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
     Rewrites ``text`` and adds ``replacements``, the ``kind``, ``start`` and ``end`` of each
     surrogate in the new text. Texts without personal data, null and empty ones among them, come
     back unchanged and are never shuffled. Ids aren't read, so they may be null or repeated; equal
-    texts get equal results.
-
-    The result reads the affected rows, still unchanged, from the shared scratch folder. Guard that
-    folder like the input.
+    texts get equal results. The working tables that hold real values are removed before it returns.
 
     Args:
         key: A secret. The same key and corpus give the same surrogates.
@@ -43,25 +41,23 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("surrogates need a key")
     scanned = wrap(documents, mentions=_mentions())
     has_mentions = F.size("mentions") > 0
-    affected = materialize(
-        scanned.where(has_mentions).withColumn("row_no", F.monotonically_increasing_id())
-    )
-    mentions = affected.select("row_no", F.inline("mentions"))
     with Scratch(documents.sparkSession) as scratch:
+        affected = scratch.save(
+            scanned.where(has_mentions).withColumn("row_no", F.monotonically_increasing_id())
+        )
+        mentions = affected.select("row_no", F.inline("mentions"))
         surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key, scratch)
-        edit = F.struct("start", "end", *_OFFER)
-        edits = materialize(
+        edits = (
             lookup(mentions, surrogates, _ENTITY, salt_by=["row_no", "start"])
             .groupBy("row_no")
-            .agg(F.array_sort(F.collect_list(edit)).alias("edits"))
+            .agg(F.array_sort(F.collect_list(F.struct("start", "end", *_OFFER))).alias("edits"))
         )
+        ddl = f"text string, replacements {_SPANS}"
+        outcome = map_values(_rewrite, ddl, F.col("row.text"), F.col("edits")).alias("outcome")
+        rewritten = materialize(affected.join(edits, "row_no").select("row", outcome))
 
-    spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    outcome = map_values(_rewrite, f"text string, spans {spans}", F.col("row.text"), F.col("edits"))
-    rewritten = affected.join(edits, "row_no").select("row", outcome.alias("outcome"))
-    untouched = scanned.where(~has_mentions).select("row", "row.text", F.array().cast(spans))
-    everything = rewritten.select("row", "outcome.*").union(untouched)
-    return unwrap(everything.toDF("row", "text", "replacements"), "text", "replacements")
+    untouched = scanned.where(~has_mentions).select("row", "row.text", F.array().cast(_SPANS))
+    return unwrap(rewritten.select("row", "outcome.*").union(untouched), "text", "replacements")
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
