@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 _SCORED = "query_id bigint, vec_id bigint, score double"
 _CELL_ENTRIES = 32
 _MOST_CENTROIDS = 512
+_SMALLEST_BLOCK = 2048
 
 
 def nearest_neighbours(
@@ -76,7 +77,6 @@ def nearest_neighbours(
     cell_sizes = np.bincount(counted["cell"], counted["count"], index.cell_count).astype(np.int64)
     trial = bounded_sample(filed.where("is_query"), "vec_id", sample_queries).toArrow()
     depth = total if recall == 1 else _depth_for_recall(filed, index, cell_sizes, trial, k, recall)
-    block_size = min(block_size, math.ceil(total / spark.sparkContext.defaultParallelism))
     return _top(_search(filed, index, cell_sizes, depth, k, block_size, query_count), k)
 
 
@@ -139,17 +139,19 @@ def _search(
     The cells lie end to end, and a hash gives each entry a place within its cell's stretch, so a
     crowded cell spans several blocks. Queries come in batches, and each meets a copy of a block.
     """
-    layout = filed.sparkSession.sparkContext.broadcast((index, cell_sizes))
+    context = filed.sparkSession.sparkContext
+    layout = context.broadcast((index, cell_sizes))
     query_batches = math.ceil(query_count / block_size)
+    per_core = math.ceil(cell_sizes.sum() / context.defaultParallelism)
+    block_size = min(block_size, max(per_core, _SMALLEST_BLOCK))
     vectors = filed.select("vec_id", "embedding", "cell")
     schema = vectors.withColumn("block", F.col("cell")).schema
     entries = map_batches(vectors, partial(_into_blocks, layout, block_size), schema).withColumn(
         "batch", F.explode(F.sequence(F.lit(0), F.lit(query_batches - 1)))
     )
     queries = filed.where("is_query").select("vec_id", "embedding")
-    tasks = max(query_batches, filed.sparkSession.sparkContext.defaultParallelism)
     probes = map_batches(
-        queries.repartition(tasks, "vec_id"),
+        queries.repartition(max(query_batches, context.defaultParallelism), "vec_id"),
         partial(_route, layout, block_size, depth),
         f"{queries.schema.toDDL()}, block bigint, cells array<int>",
     ).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(query_batches)))
