@@ -58,10 +58,10 @@ def plan_mix(
         raise ValueError("a mix needs weights and a share that aren't negative, and an epoch")
     size = F.zeroifnull(word_count(whole_text()) if size is None else size).cast("bigint")
     quality = prose_quality(whole_text()) if quality is None else quality
-    source = F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
-    drawn = wrap(documents, source=source, size=size, quality=quality).withColumn(
-        "draw", _draw(seed)
-    )
+    name = F.col("source").cast("string")
+    source = F.struct(name.isNull().alias("unnamed"), name.alias("name"))
+    measured = wrap(documents, source=source, size=size, quality=quality)
+    drawn = measured.withColumn("draw", _draw(seed))
 
     with Scratch(documents.sparkSession) as scratch:
         draws = scratch.save(drawn.select("source", "size", "draw"))
