@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stationflow.llm.frames import WORD, document_key, unwrap, whole_text, wrap
 from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import Scratch, materialize
-from stationflow.sources.sizes import fits_broadcast
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
 
@@ -37,8 +36,8 @@ def remove_repeated_lines(documents: DataFrame, *, window: int = 3) -> DataFrame
         spans = _merge_overlaps(F.array_sort(F.collect_set("span"))).alias("removed_spans")
         removals = materialize(later.groupBy("document").agg(spans))
 
-    # Either way the texts are never sorted, and they are shuffled once at most.
-    removals = removals.hint("broadcast" if fits_broadcast(removals) else "shuffle_hash")
+    # Removals grow with the corpus, so the texts come to them: shuffled once, and never sorted.
+    removals = removals.hint("shuffle_hash")
     spans = F.coalesce("removed_spans", F.array())
     lost = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     text = F.when(F.isnull("removed_spans"), F.col("row.text")).otherwise(_text_between(spans))
