@@ -24,7 +24,7 @@ from stationflow.llm.secret_scan import PATTERN_KINDS, find_secrets
 from stationflow.llm.sharding import assign_shards, same_text, stored_size
 from stationflow.llm.simhash import group_near_duplicates
 from stationflow.llm.tokens import vocabulary_path
-from stationflow.llm.vector_search import nearest_neighbours
+from stationflow.llm.vector_search import VectorIndex
 from stationflow.llm.warc import read_warc, write_warc
 from stationflow.sources.scratch import Scratch, materialize
 
@@ -171,9 +171,9 @@ ARCHIVED_RECORDS_SQL = """
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth id, the embeddings with the largest inner product among all others."""
-    is_query = F.col("vec_id") % corpus.QUERY_ID_DIVISOR == 0
     embeddings = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(embeddings, is_query, k=corpus.NEIGHBOURS)
+    queries = embeddings.where(F.col("vec_id") % corpus.QUERY_ID_DIVISOR == 0)
+    return VectorIndex.build(embeddings).search(queries, k=corpus.NEIGHBOURS)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from stationflow.llm.batches import Batches, map_batches
 from stationflow.llm.frames import bounded_sample
 from stationflow.llm.multi_index import MultiIndex, Shortlists
-from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -33,134 +33,127 @@ _MOST_CENTROIDS = 512
 _SMALLEST_BLOCK = 2048
 
 
-def nearest_neighbours(
-    embeddings: DataFrame,
-    is_query: Column,
-    *,
-    k: int = 20,
-    recall: float = 0.96,
-    sample_vectors: int = 20_000,
-    sample_queries: int = 256,
-    block_size: int = 32_768,
-) -> DataFrame:
-    """For each query row, the ``k`` other rows found to have the largest inner product with it.
-
-    Reads ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
-    ``score``, the exact product in double precision. Ties go to the smaller id, and a query gets
-    fewer than ``k`` rows only if there are no more.
-
-    Rows take no part if their id or vector is null, or the vector is empty, zero, has a null or
-    non-finite component, or isn't of the most common length (the longer of two equally common). Of
-    the remaining rows that share an id, the smallest vector counts.
-
-    Args:
-        recall: The share of the true neighbours to find, as measured on the sample queries.
-        sample_vectors: The most vectors that the centroids are fitted on.
-        sample_queries: The most queries that are also answered by brute force.
-        block_size: About how many vectors, and how many queries, a task holds at once.
+@dataclass(frozen=True)
+class VectorIndex:
+    """The ``entries`` of a table of ``vec_id`` and ``embedding``, each filed under its cell.
+
+    Rows take no part, as entries or as queries, if their id or vector is null, or the vector is
+    empty, zero, has a null or non-finite component, or isn't of the index's ``dimension``. That is
+    the most common length, or the longer of two equally common. Of the remaining rows that share an
+    id, the smallest vector counts.
     """
-    if k < 1 or not 0 < recall <= 1:
-        raise ValueError("k must be positive, and recall above 0 and at most 1")
-    spark = embeddings.sparkSession
-    with Scratch(spark) as scratch:
-        vectors = scratch.save(_usable_vectors(embeddings, is_query))
-        total, query_count = vectors.agg(F.count("*"), F.count_if("is_query")).first()
-        if total < 2 or not query_count:
-            return _top(literal_rows(spark, [], _SCORED), k)
-        sample = bounded_sample(vectors, "vec_id", sample_vectors).toArrow()
-        centroids = min(math.ceil(math.sqrt(total / _CELL_ENTRIES)), _MOST_CENTROIDS)
-        index = MultiIndex.fit(_matrix(sample), centroids)
-        schema = vectors.withColumn("cell", F.lit(None).cast("bigint")).schema
-        filed = materialize(map_batches(vectors, partial(_file, index), schema))
-
-    counted = filed.groupBy("cell").count().toArrow()
-    cell_sizes = np.bincount(counted["cell"], counted["count"], index.cell_count).astype(np.int64)
-    trial = bounded_sample(filed.where("is_query"), "vec_id", sample_queries).toArrow()
-    depth = total if recall == 1 else _depth_for_recall(filed, index, cell_sizes, trial, k, recall)
-    return _top(_search(filed, index, cell_sizes, depth, k, block_size, query_count), k)
-
-
-def _usable_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
+
+    entries: DataFrame
+    dimension: int
+    quantiser: MultiIndex
+    cell_sizes: np.ndarray
+
+    @classmethod
+    def build(cls, embeddings: DataFrame, *, sample_vectors: int = 20_000) -> VectorIndex:
+        """Index every row, with centroids that are fitted on at most ``sample_vectors`` of them."""
+        lengths = _sound(embeddings).groupBy(F.size("embedding").alias("length")).count()
+        dimension = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
+        with Scratch(embeddings.sparkSession) as scratch:
+            vectors = scratch.save(_usable(embeddings, dimension))
+            centroids = min(math.ceil(math.sqrt(vectors.count() / _CELL_ENTRIES)), _MOST_CENTROIDS)
+            sample = bounded_sample(vectors, "vec_id", sample_vectors).toArrow()
+            quantiser = MultiIndex.fit(_matrix(sample), centroids)
+            schema = f"{vectors.schema.toDDL()}, cell bigint"
+            entries = materialize(map_batches(vectors, partial(_file, quantiser), schema))
+        cell_sizes = np.zeros(quantiser.cell_count, np.int64)
+        counted = entries.groupBy("cell").count().toArrow()
+        cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        return cls(entries, dimension, quantiser, cell_sizes)
+
+    def search(
+        self,
+        queries: DataFrame,
+        *,
+        k: int = 20,
+        recall: float = 0.96,
+        sample_queries: int = 256,
+        block_size: int = 32_768,
+    ) -> DataFrame:
+        """For each query, the ``k`` entries of another id found to have the largest inner product.
+
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact product in double
+        precision. Ties go to the smaller id. A query gets fewer rows only if there are no more.
+
+        Args:
+            recall: The share of the true neighbours to find, as measured on the sample queries.
+            sample_queries: The most queries that are also answered by brute force.
+            block_size: About how many entries, and how many queries, a task holds at once.
+        """
+        if k < 1 or not 0 < recall <= 1:
+            raise ValueError("k must be positive, and recall above 0 and at most 1")
+        queries, total = materialize(_usable(queries, self.dimension)), int(self.cell_sizes.sum())
+        depth = total
+        if recall < 1 and total > k + 1 and not queries.isEmpty():
+            trial = bounded_sample(queries, "vec_id", sample_queries).toArrow()
+            depth = self._depth_for_recall(trial, k, recall)
+        return _top(self._best_per_block(queries, depth, k, block_size), k)
+
+    def _depth_for_recall(self, trial: pa.Table, k: int, recall: float) -> int:
+        """How many entries the ``trial`` queries must see to find that share of their best."""
+        ids, queries, sizes = trial["vec_id"].to_numpy(), _matrix(trial), self.cell_sizes
+        shared = self.entries.sparkSession.sparkContext.broadcast((ids, queries))
+        exact = _top(map_batches(self.entries, partial(_brute_force, shared, k), _SCORED), k)
+        found = self.entries.join(F.broadcast(exact), "vec_id").select("query_id", "cell").toArrow()
+        owners, cells = found["query_id"].to_numpy(), found["cell"].to_numpy()
+        needed = []
+        for query_id, query in zip(ids, queries):
+            order = np.fromiter(self.quantiser.traverse(query), np.int64)
+            seen_before = np.empty_like(order)
+            seen_before[order] = np.cumsum(sizes[order]) - sizes[order]
+            needed.extend(seen_before[cells[owners == query_id]] + 1)
+        depth = max(int(np.quantile(needed, recall, method="higher")), k + 1)
+        measured = np.mean(np.array(needed) <= depth)
+        log.info("recall %.3f with %d of %d entries per query", measured, depth, sizes.sum())
+        return depth
+
+    def _best_per_block(self, queries: DataFrame, depth: int, k: int, block_size: int) -> DataFrame:
+        """Each query's best entries in each block that it probes.
+
+        The cells lie end to end, and a hash gives each entry a place within its cell's stretch, so
+        a crowded cell spans several blocks. Queries come in batches, each meeting a block's copy.
+        """
+        context = queries.sparkSession.sparkContext
+        layout = context.broadcast((self.quantiser, self.cell_sizes))
+        query_batches = max(1, math.ceil(queries.count() / block_size))
+        per_core = math.ceil(self.cell_sizes.sum() / context.defaultParallelism)
+        block_size = min(block_size, max(per_core, _SMALLEST_BLOCK))
+        blocks = map_batches(
+            self.entries,
+            partial(_into_blocks, layout, block_size),
+            f"{self.entries.schema.toDDL()}, block bigint",
+        ).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(query_batches - 1))))
+        probes = map_batches(
+            queries.repartition(max(query_batches, context.defaultParallelism), "vec_id"),
+            partial(_route, layout, block_size, depth),
+            f"{queries.schema.toDDL()}, block bigint, cells array<int>",
+        ).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(query_batches)))
+
+        def rerank(entries: pa.Table, probes: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_rerank(entries, probes, k)])
+
+        tiles = blocks.groupBy("block", "batch").cogroup(probes.groupBy("block", "batch"))
+        return tiles.applyInArrow(rerank, _SCORED)
+
+
+def _sound(embeddings: DataFrame) -> DataFrame:
     def is_unusable(component: Column) -> Column:
         return component.isNull() | F.isnan(component) | (F.abs(component) == math.inf)
 
-    sound = embeddings.select(F.col("vec_id").cast("bigint"), "embedding", is_query.alias("asks"))
-    sound = sound.where(
+    return embeddings.select(F.col("vec_id").cast("bigint"), "embedding").where(
         F.isnotnull("vec_id")
         & ~F.exists("embedding", is_unusable)
         & F.exists("embedding", lambda component: component != 0)
     )
-    lengths = sound.groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0]
-    return (
-        sound.where(F.size("embedding") == F.lit(usual))
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"), F.bool_or("asks").alias("is_query"))
-    )
 
 
-def _depth_for_recall(
-    filed: DataFrame,
-    index: MultiIndex,
-    cell_sizes: np.ndarray,
-    trial: pa.Table,
-    k: int,
-    recall: float,
-) -> int:
-    """How many entries the ``trial`` queries must see to find that share of their neighbours."""
-    ids, queries = trial["vec_id"].to_numpy(), _matrix(trial)
-    shared = filed.sparkSession.sparkContext.broadcast((ids, queries))
-    exact = _top(map_batches(filed, partial(_brute_force, shared, k), _SCORED), k)
-    found = filed.join(F.broadcast(exact), "vec_id").select("query_id", "cell").toArrow()
-    owners, cells = found["query_id"].to_numpy(), found["cell"].to_numpy()
-    needed = []
-    for query_id, query in zip(ids, queries):
-        order = np.fromiter(index.traverse(query), np.int64)
-        seen_before = np.empty_like(order)
-        seen_before[order] = np.cumsum(cell_sizes[order]) - cell_sizes[order]
-        needed.extend(seen_before[cells[owners == query_id]] + 1)
-    depth = max(int(np.quantile(needed, recall, method="higher")), k + 1)
-    measured = np.mean(np.array(needed) <= depth)
-    log.info("recall %.3f with %d of %d entries per query", measured, depth, cell_sizes.sum())
-    return depth
-
-
-def _search(
-    filed: DataFrame,
-    index: MultiIndex,
-    cell_sizes: np.ndarray,
-    depth: int,
-    k: int,
-    block_size: int,
-    query_count: int,
-) -> DataFrame:
-    """Each query's best entries in each block that it probes.
-
-    The cells lie end to end, and a hash gives each entry a place within its cell's stretch, so a
-    crowded cell spans several blocks. Queries come in batches, and each meets a copy of a block.
-    """
-    context = filed.sparkSession.sparkContext
-    layout = context.broadcast((index, cell_sizes))
-    query_batches = math.ceil(query_count / block_size)
-    per_core = math.ceil(cell_sizes.sum() / context.defaultParallelism)
-    block_size = min(block_size, max(per_core, _SMALLEST_BLOCK))
-    vectors = filed.select("vec_id", "embedding", "cell")
-    schema = vectors.withColumn("block", F.col("cell")).schema
-    entries = map_batches(vectors, partial(_into_blocks, layout, block_size), schema).withColumn(
-        "batch", F.explode(F.sequence(F.lit(0), F.lit(query_batches - 1)))
-    )
-    queries = filed.where("is_query").select("vec_id", "embedding")
-    probes = map_batches(
-        queries.repartition(max(query_batches, context.defaultParallelism), "vec_id"),
-        partial(_route, layout, block_size, depth),
-        f"{queries.schema.toDDL()}, block bigint, cells array<int>",
-    ).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(query_batches)))
-
-    def rerank(entries: pa.Table, probes: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_rerank(entries, probes, k)])
-
-    tiles = entries.groupBy("block", "batch").cogroup(probes.groupBy("block", "batch"))
-    return tiles.applyInArrow(rerank, _SCORED)
+def _usable(embeddings: DataFrame, dimension: int) -> DataFrame:
+    fitting = _sound(embeddings).where(F.size("embedding") == dimension)
+    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _top(scored: DataFrame, k: int) -> DataFrame:

@@ -6,12 +6,11 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from stationflow.llm import queries
 from stationflow.llm.corpus import read_table
 from stationflow.llm.multi_index import MultiIndex
-from stationflow.llm.vector_search import nearest_neighbours
+from stationflow.llm.vector_search import VectorIndex
 from stationflow.sources.literals import literal_rows
 from tests.build import rows_of
 from tests.llm import corpora
@@ -21,6 +20,10 @@ def embeddings(spark, rows):
     return literal_rows(spark, rows, "vec_id bigint, embedding array<float>")
 
 
+def nearest_neighbours(table, is_query: str, **options):
+    return VectorIndex.build(table, sample_vectors=2000).search(table.where(is_query), **options)
+
+
 def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple]:
     vectors, rows = vectors.astype(np.float32).astype(float), []
     for query in range(0, len(vectors), every):
@@ -46,7 +49,7 @@ def test_a_full_search_is_exact_across_blocks_with_a_crowd_of_copies(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 9))
     vectors[::3] = vectors[0]
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, F.col("vec_id") % 4 == 0, k=6, recall=1, block_size=50)
+    found = nearest_neighbours(table, "vec_id % 4 = 0", k=6, recall=1, block_size=50)
     assert rows_of(found) == brute_force(vectors, 4, 6)
 
 
@@ -56,7 +59,7 @@ def test_recall_holds_for_unseen_queries_while_most_entries_are_skipped(spark, c
     vectors = (around + chance.normal(0, 0.3, around.shape)) * chance.uniform(0.5, 2, (8000, 1))
     table = embeddings(spark, enumerate(vectors.tolist()))
     with caplog.at_level("INFO", "stationflow"):
-        found = nearest_neighbours(table, F.col("vec_id") % 8 == 0, k=10, sample_vectors=2000)
+        found = nearest_neighbours(table, "vec_id % 8 = 0", k=10)
     assert recall_of(rows_of(found), brute_force(vectors, 8, 10)) >= 0.9
     _, seen, total = caplog.records[-1].args
     assert seen < total / 5
@@ -66,16 +69,17 @@ def test_odd_rows_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1], [1, 1, 1]]
     rows = [(0, [1, 0]), (0, [1, 0]), (1, [2, 0]), (1, [9, 0]), (2, [2, 5]), (None, [7, 7])]
     table = corpora.with_clashing_columns(embeddings(spark, [*rows, *enumerate(unusable, start=3)]))
-    found = nearest_neighbours(table, ~F.col("vec_id").isin(1, 2))
+    found = nearest_neighbours(table, "vec_id NOT IN (1, 2)")
     assert rows_of(found) == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
     for few in ([], rows[:1]):
-        nothing = nearest_neighbours(embeddings(spark, few), F.lit(True))
+        nothing = nearest_neighbours(embeddings(spark, few), "true")
         assert nothing.isEmpty() and nothing.dtypes == found.dtypes
 
 
-def test_a_single_dimension(spark):
-    table = embeddings(spark, [(0, [1.0]), (1, [-2.0]), (2, [3.0])])
-    assert rows_of(nearest_neighbours(table, F.col("vec_id") == 0, k=1)) == [(0, 1, 2, 3.0)]
+def test_one_index_of_a_single_dimension_serves_queries_from_elsewhere(spark):
+    index = VectorIndex.build(embeddings(spark, [(0, [1.0]), (1, [-2.0]), (2, [3.0])]))
+    for query, best in (([2.0], (2, 6.0)), ([-1.0], (1, 2.0))):
+        assert rows_of(index.search(embeddings(spark, [(9, query)]), k=1)) == [(9, 1, *best)]
 
 
 def test_the_query_finds_nine_tenths_with_exact_scores(spark, medium_dir):
