@@ -10,6 +10,7 @@ import gzip
 import hashlib
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from itertools import islice
@@ -31,7 +32,7 @@ from stationflow.llm.warc_records import (
     unpack_records,
 )
 from stationflow.operators.skew import lookup
-from stationflow.sources.filesystem import escape_glob
+from stationflow.sources.filesystem import Folder, escape_glob
 from stationflow.sources.scratch import Scratch
 
 CAPTURES = """
@@ -39,6 +40,7 @@ CAPTURES = """
     refers_to bigint, payload_bytes bigint, payload_digest string, file string, offset bigint,
     length bigint, payload binary
 """
+_SUFFIX = ".warc.gz"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -57,8 +59,8 @@ def write_warc(
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is a
-    response and the others are revisits of it. The files, named ``part-*``, are gzipped record by
-    record, as web archives usually are, so that an index can point into them.
+    response and the others are revisits of it. The ``.warc.gz`` files are gzipped record by record,
+    as web archives usually are, so that an index can point into them.
 
     Null html is an empty payload, a null or empty url is ``about:blank``, and spaces and control
     characters in one are percent-encoded. Rows that share the smallest id are all responses. A row
@@ -90,10 +92,11 @@ def write_warc(
         # The text writer copies bytes as they are, and puts back the zero that ends each member.
         writer = members.select(F.col("member").cast("string")).write
         writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
+    _name_archives(Folder(pages.sparkSession, folder))
 
 
 def read_warc(spark: SparkSession, folder: str, *, payloads: bool = True) -> DataFrame:
-    """One row of :data:`CAPTURES` for each response and revisit in a folder of gzipped archives.
+    """One row of :data:`CAPTURES` for each response and revisit in a folder's ``.warc.gz`` files.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) describe the full payload, also for a
     revisit, which has no ``payload``. ``offset`` and ``length`` locate a record in its ``file``. A
@@ -102,12 +105,23 @@ def read_warc(spark: SparkSession, folder: str, *, payloads: bool = True) -> Dat
     Args:
         payloads: Whether to return the payloads, which are checked either way.
     """
-    files = spark.read.format("binaryFile").load(escape_glob(folder))
+    files = spark.read.format("binaryFile").load(escape_glob(folder), pathGlobFilter=f"*{_SUFFIX}")
     schema = to_arrow_schema(StructType.fromDDL(CAPTURES))
     named = files.select("_metadata.file_name", "content")
     return map_batches(named, partial(_unpack, schema, payloads), CAPTURES)
 
 
+def _name_archives(folder: Folder) -> None:
+    """Spark ends the names in ``.txt``. This costs a rename per file, as its own commit does."""
+
+    def rename(name: str) -> None:
+        folder.move(name, folder, name.removesuffix(".txt") + _SUFFIX)
+
+    written = [name for name, size in folder.file_sizes().items() if size and name.endswith(".txt")]
+    with ThreadPoolExecutor() as renames:
+        list(renames.map(rename, written))
+
+
 def _pack(level: int, batches: Batches) -> Batches:
     for batch in batches:
         for first in range(0, len(batch), _RECORDS_AT_ONCE):
