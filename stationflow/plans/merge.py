@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import utc_now
 from stationflow.functions.measures import failed_quality_check
 from stationflow.operators.constraints import mark_orphans, of_known_stations
-from stationflow.operators.merge import apply_changes, join_on_key, pivot_elements
+from stationflow.operators.merge import (
+    apply_changes,
+    join_on_key,
+    pivot_elements,
+    pivot_newer_elements,
+)
 from stationflow.plans.upsert import parts_to_rewrite
 from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.store import Store, Version, with_defaults
@@ -23,6 +28,7 @@ from stationflow.tables import (
     OVERTAKEN_CELLS,
     STAGED,
     STATIONS,
+    STREAMED_CELLS,
 )
 
 log = logging.getLogger(__name__)
@@ -97,7 +103,8 @@ def release_held(
             winners = judged.where(F.col("outcome") == "merged")
             if screen:
                 winners = winners.where(F.col("element").isin(*ELEMENTS))
-            merge_readings(draft, winners, run_time or utc_now())
+            merge = merge_out_of_order if STREAMED_CELLS in draft.tables() else merge_readings
+            merge(draft, winners, run_time or utc_now())
             draft.replace(HELD_READINGS, judged.where(~is_free))
             draft.clear(OVERTAKEN_CELLS)
     return judged
@@ -131,10 +138,20 @@ def note_overtaken(draft: Version, merging: DataFrame) -> None:
 def merge_readings(draft: Version, readings: DataFrame, run_time: datetime) -> None:
     """Apply readings of known stations to the daily table."""
     with Scratch(draft.spark) as scratch:
-        merge_changes(draft, save_changes(scratch, pivot_elements(readings)), run_time)
+        _merge_changes(draft, _save_changes(scratch, pivot_elements(readings)), run_time)
+
+
+def merge_out_of_order(draft: Version, readings: DataFrame, run_time: datetime) -> None:
+    """Like :func:`merge_readings`, leaving the cells that ``streamed_cells`` knows to be newer."""
+    parts = parts_to_rewrite(draft, STREAMED_CELLS, readings)
+    seen = draft.read(STREAMED_CELLS, parts=parts)
+    with Scratch(draft.spark) as scratch:
+        keys = _save_changes(scratch, pivot_newer_elements(readings, seen))
+        _merge_changes(draft, keys.where("sent"), run_time)
+        draft.replace(STREAMED_CELLS, keys, parts)
 
 
-def save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
+def _save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
     """Save pivoted changes, each with the task that wrote it and its place there.
 
     Those give every new row a unique id without a global sort, which no retry can alter.
@@ -143,7 +160,7 @@ def save_changes(scratch: Scratch, changes: DataFrame) -> DataFrame:
     return scratch.save(changes.withColumns({"task": F.spark_partition_id(), "place": place}))
 
 
-def merge_changes(draft: Version, changes: DataFrame, run_time: datetime) -> None:
+def _merge_changes(draft: Version, changes: DataFrame, run_time: datetime) -> None:
     """Apply saved changes. Only the parts in which they meet a stored key are rewritten."""
     tasks, places = changes.agg(F.max("task") + 1, F.max("place") + 1).first()
     if not tasks:

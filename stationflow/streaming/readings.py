@@ -16,19 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.dates import utc_now
 from stationflow.operators import arrivals
-from stationflow.operators.merge import pivot_newer_elements
-from stationflow.plans.merge import hold_back, merge_changes, save_changes
+from stationflow.plans.merge import hold_back, merge_out_of_order
 from stationflow.plans.upsert import parts_to_rewrite
 from stationflow.sources.scratch import Scratch
 from stationflow.sources.store import Store, Version
 from stationflow.streaming.runner import Feed, start_stream
-from stationflow.tables import (
-    ARRIVAL_COUNTS,
-    ARRIVED_ELEMENTS,
-    RECORD_ALERTS,
-    STAGED,
-    STREAMED_CELLS,
-)
+from stationflow.tables import ARRIVAL_COUNTS, ARRIVED_ELEMENTS, RECORD_ALERTS, STAGED
 
 _MONITOR_STATE_PARTITIONS = 4
 
@@ -43,12 +36,7 @@ def merge_stream(
     """
 
     def merge(draft: Version, batch: DataFrame) -> None:
-        parts = parts_to_rewrite(draft, STREAMED_CELLS, batch)
-        seen = draft.read(STREAMED_CELLS, parts=parts)
-        with Scratch(draft.spark) as scratch:
-            keys = save_changes(scratch, pivot_newer_elements(hold_back(draft, batch), seen))
-            merge_changes(draft, keys.where("sent"), clock())
-            draft.replace(STREAMED_CELLS, keys, parts)
+        merge_out_of_order(draft, hold_back(draft, batch), clock())
 
     return start_stream(feed.rows(store.spark, STAGED), feed, store, merge)
 

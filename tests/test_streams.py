@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationflow.operators.arrivals import record_highs
+from stationflow.plans.merge import release_held
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import station_ids
 from stationflow.streaming import readings
@@ -125,6 +126,16 @@ def test_an_older_reading_in_a_later_batch_changes_nothing(spark, store, feed, c
     assert rows_of(store.read(HELD_READINGS), "seq") == [(3,)]
 
 
+def test_an_older_reading_does_not_undo_a_release(spark, store, feed):
+    deliver(feed, {"seq": 9, "value": 90})
+    readings.merge_stream(feed, store).awaitTermination()
+    put(store, STATIONS, build.stations(spark, "A"))
+    release_held(store)
+    deliver(feed, {"seq": 5, "value": 50})
+    readings.merge_stream(feed, store).awaitTermination()
+    assert rows_of(store.read(DAILY), "tmax") == [(90,)]
+
+
 def test_a_late_reading_closes_a_day_and_a_repeat_does_not_reopen_it(store, feed):
     def open_days_after(*rows: dict) -> list[tuple]:
         deliver(feed, *rows)
