@@ -37,15 +37,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
-        return F.array_join(spans, ",")
-
     return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -127,7 +123,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         _texts(spark, data_dir), (key or corpus.TRIAL_SURROGATE_KEY).encode()
     )
     count = F.size("replacements").cast("bigint").alias("n_replaced")
-    return replaced.select("doc_id", "text", count, "replacements")
+    return replaced.select("doc_id", "text", count, _listed(F.col("replacements")).alias("spans"))
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,5 +215,10 @@ DEDUPLICATED_LINES_SQL = r"""
 """
 
 
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
