@@ -25,7 +25,7 @@ from stationflow.llm.frames import unwrap, whole_text, wrap
 from stationflow.llm.tokens import ID_TYPE, encoder_for
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
-_ENCODED_AT_ONCE_BYTES = 6 << 20
+_ENCODED_AT_ONCE_BYTES = 2 << 20
 _SEQUENCES_PER_POOL = 1 << 32
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 250_000
 _CLOSING_MARKS = b'.,!?;:")#$%&*'
 # Latin, Greek and Cyrillic letters. None of them combines with the one before it.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x482)])))
