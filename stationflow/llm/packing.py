@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from stationflow.llm.batches import Batches, map_batches, slices_by_weight
 from stationflow.llm.frames import unwrap, whole_text, wrap
 from stationflow.llm.tokens import ID_TYPE, encoder_for
+from stationflow.sources.sizes import task_count
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 _ENCODED_AT_ONCE_BYTES = 2 << 20
@@ -78,7 +79,8 @@ def place_pieces(pieces: DataFrame, *, window: int = 2048, pools: int = 1) -> Da
         "pool", F.pmod(F.xxhash64("row.doc_id", "row.start", "length"), F.lit(pools))
     )
     ties = ["row.doc_id", "row.start", F.xxhash64("row")]
-    ordered = dealt.repartition("pool").sortWithinPartitions("pool", F.desc("length"), *ties)
+    in_turn = dealt.repartitionById(min(pools, task_count(dealt)), F.col("pool").cast("int"))
+    ordered = in_turn.sortWithinPartitions("pool", F.desc("length"), *ties)
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return unwrap(map_batches(ordered, partial(_place, window), schema), "sequence_id", "offset")
 
