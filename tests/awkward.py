@@ -31,7 +31,7 @@ def awkward_tables(seed: int) -> list[tuple[Table, list[dict]]]:
     random = Random(seed)
     return [
         (tables.STAGED, _staged(random)),
-        (tables.DAILY, _daily(random)),
+        (tables.DAILY, _daily(random) + _seasons_of_lows(Random(seed))),
         (tables.STATIONS, _stations(random)),
         (tables.STATION_FEED, _feed(random)),
         (tables.STATION_LISTS, _lists(random)),
@@ -97,8 +97,6 @@ def _daily(random: Random) -> list[dict]:
     keys = [_key(random) for _ in range(3000)]
     for station_id, year, day in product(KNOWN + UNKNOWN, (2008, 2009, 2010), range(1, 23)):
         keys.append({"station_id": station_id, "obs_date": date(year, 7, day)})
-    for station_id, day in product([KNOWN[3], UNKNOWN[1], _SOUTHERN], range(800)):
-        keys.append({"station_id": station_id, "obs_date": date(2003, 12, 1) + timedelta(day)})
     return [
         {
             "daily_id": daily_id,
@@ -111,6 +109,15 @@ def _daily(random: Random) -> list[dict]:
     ]
 
 
+def _seasons_of_lows(random: Random) -> list[dict]:
+    days = [date(2003, 12, 1) + timedelta(number) for number in range(800)]
+    keys = product([KNOWN[3], UNKNOWN[1], _SOUTHERN], days)
+    return [
+        {"daily_id": daily_id, "station_id": station_id, "obs_date": day, "tmin": _value(random)}
+        for daily_id, (station_id, day) in enumerate(keys, start=9000)
+    ]
+
+
 def _station_details(random: Random) -> dict:
     latitude, longitude = random.choice([(39.7, -105.0)] * 4 + [(0.0, 179.999), (89.998, 10.0)])
     return {

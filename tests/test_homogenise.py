@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from stationflow.models.homogenise import adjust_for_shifts, find_level_shifts
 from stationflow.queries.models import STORED_TEMPERATURES_SQL, homogenise_station_series
+from stationflow.sources import scratch
 from stationflow.sources.dataset import Dataset
-from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import literal_rows
-from stationflow.sources.scratch import shared_folder
 from stationflow.tables import DAILY, STATIONS
 from tests import build
 from tests.build import rows_of
@@ -142,13 +141,11 @@ def test_nine_tenths_of_the_shifts_planted_in_the_sample_data_are_found(spark, l
     assert len(found) - len(hits) <= there_before + 0.1 * len(starts)
 
 
-def test_a_search_leaves_only_its_results_behind(spark, network):
-    shared = Folder(spark, shared_folder(spark)).create()
-    before = shared.subfolders()
+def test_a_search_leaves_only_its_results_behind(network, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     search = find_level_shifts(network[0].where("year(obs_date) < 2002"), network[1])
     files = " ".join(search.shifts.inputFiles() + search.tested.inputFiles())
-    left = [shared / name for name in shared.subfolders() if name not in before]
-    assert all(table in files for folder in left for table in folder.subfolders())
+    assert [table.name in files for table in tmp_path.glob("*/*")] == [True, True]
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
