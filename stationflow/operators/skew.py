@@ -52,7 +52,11 @@ def lookup(
 
 
 def balanced_join(
-    rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Like :func:`lookup`, for a ``per_key`` table that is too large to copy for every salt.
 
@@ -68,7 +72,8 @@ def balanced_join(
     hot = [] if fits_broadcast(rows) else _hot_values(rows, key, tasks)
     if not hot:
         return _join(rows, per_key, on, how)
-    return _salted_join(rows, per_key, on, how, F.when(key.isin(hot), 4 * tasks).otherwise(1))
+    salts = F.when(key.isin(hot), 4 * tasks).otherwise(1)
+    return _salted_join(rows, per_key, on, how, salts, salt_by)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
