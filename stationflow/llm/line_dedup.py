@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.llm.frames import WORD, document_key, unwrap, whole_text, wrap
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import balanced_join
 from stationflow.sources.scratch import Scratch, materialize
 
 _WHITE_SPACE = " \t\r\x0b\x0c"
@@ -30,9 +30,8 @@ def remove_repeated_lines(documents: DataFrame, *, window: int = 3) -> DataFrame
     with Scratch(documents.sparkSession) as scratch:
         windows = scratch.save(_windows(keyed, window))
         repeated = scratch.save(_first_occurrences(windows))
-        later = lookup(windows, repeated, ["lines"], salt_by=["document", "span"]).where(
-            F.struct("document", "span") != F.col("first")
-        )
+        shared = balanced_join(windows, repeated, ["lines"], salt_by=["document", "span"])
+        later = shared.where(F.struct("document", "span") != F.col("first"))
         spans = _merge_overlaps(F.array_sort(F.collect_set("span"))).alias("removed_spans")
         removals = materialize(later.groupBy("document").agg(spans))
 

@@ -48,6 +48,12 @@ def test_random_texts_with_hot_windows_equal_a_sequential_pass(spark, no_broadca
     assert [text for _, text in rows_of(cleaned, "doc_id", "text")] == one_by_one(texts)
 
 
+def test_a_window_that_every_document_has_is_kept_once(spark, no_broadcast):
+    table = spark.range(30_000).selectExpr("id AS doc_id", r"concat('a\nb\nc\n', id) AS text")
+    whole = remove_repeated_lines(table).where("text <> string(doc_id)")
+    assert rows_of(whole, "doc_id", "text") == [(0, "a\nb\nc\n0")]
+
+
 def test_odd_rows(spark):
     rows = [*corpora.odd_rows(), (None, corpora.prose(4, lines=4))]
     table = corpora.with_clashing_columns(corpora.documents(spark, rows))
