@@ -21,7 +21,7 @@ from stationflow.llm.batches import Batches, map_batches, map_values, whole_grou
 from stationflow.llm.frames import document_key, whole_text, wrap
 from stationflow.llm.gray_index import GrayIndex
 from stationflow.operators.components import connected_components
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import balanced_join, lookup
 from stationflow.sources.scratch import Scratch, materialize
 from stationflow.sources.sizes import fits_broadcast, task_count
 
@@ -137,8 +137,8 @@ def _with_first_member(
             .select("fingerprint", "own_first", F.coalesce("root", "fingerprint").alias("root"))
         )
         firsts = shared.groupBy("root").agg(F.min("own_first").alias("first"))
-        grouped = materialize(lookup(shared, firsts, ["root"]).select("fingerprint", "first"))
-    joined = lookup(members, grouped, ["fingerprint"], "left", salt_by=["document"])
+        grouped = materialize(balanced_join(shared, firsts, ["root"]).drop("own_first", "root"))
+    joined = balanced_join(members, grouped, ["fingerprint"], "left", salt_by=["document"])
     return joined.withColumn("first", F.coalesce("first", "document"))
 
 

@@ -102,6 +102,14 @@ def test_odd_rows_and_a_chain_of_edits(spark, no_broadcast):
     assert group_near_duplicates(table.limit(0)).isEmpty()
 
 
+def test_a_huge_group_of_copies_is_salted(spark, no_broadcast):
+    table = spark.range(40_000).selectExpr("id AS doc_id", "string(id * int(id < 99)) AS text")
+    grouped = group_near_duplicates(table)
+    assert "_salt" in corpora.plan_of(grouped)
+    sizes = rows_of(grouped.groupBy("component_id").count())
+    assert sizes == [(0, 39_902), *((doc_id, 1) for doc_id in range(1, 99))]
+
+
 def test_the_query_equals_comparing_all_pairs(spark, small_dir):
     rows = rows_of(read_table(spark, small_dir, "documents"), "doc_id", "text")
     assert rows_of(queries.simhash_components(spark, small_dir)) == expected_rows(rows)
