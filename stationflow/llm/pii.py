@@ -17,7 +17,7 @@ from stationflow.llm.batches import map_values
 from stationflow.llm.entities import find_mentions
 from stationflow.llm.frames import unwrap, whole_text, wrap
 from stationflow.llm.surrogates import propose, render
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import balanced_join
 from stationflow.sources.scratch import Scratch, materialize
 
 _ENTITY = ["kind", "value"]
@@ -48,7 +48,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
         mentions = affected.select("row_no", F.inline("mentions"))
         surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key, scratch)
         edits = (
-            lookup(mentions, surrogates, _ENTITY, salt_by=["row_no", "start"])
+            balanced_join(mentions, surrogates, _ENTITY, salt_by=["row_no", "start"])
             .groupBy("row_no")
             .agg(F.array_sort(F.collect_list(F.struct("start", "end", *_OFFER))).alias("edits"))
         )
