@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
 from stationflow.sources.scratch import materialize
-from stationflow.sources.sizes import estimated_bytes, fits_broadcast, input_bytes, task_count
+from stationflow.sources.sizes import (
+    estimated_bytes,
+    fits_broadcast,
+    input_bytes,
+    known_bytes,
+    task_count,
+)
 
 _LEFT_JOINS = ("inner", "left", "left_semi", "left_anti")
-_LOOKUP_SALTS = 8
+_FEWEST_SALTS = 8
+_FACT_BYTES_PER_COPIED_BYTE = 10
 _SAMPLE_SHARE = 0.01
 _HOT_KEYS_SOUGHT = 100
 _FEWEST_HOT_ROWS = 10_000
@@ -38,9 +45,9 @@ def lookup(
     """Join ``facts``, whose keys may be hot, to a ``dimension`` with few rows per key.
 
     A dimension that passes the size check is broadcast. A larger one is joined on the key and a
-    salt, which deals a hot key out to several tasks. The salt also puts a plain shuffle on both
-    sides and lets no later step rely on it, which adaptive execution needs to split what is still
-    too large.
+    salt, which deals a hot key out to several tasks: the smaller the dimension is beside the facts,
+    the more. The salt also puts a plain shuffle on both sides and lets no later step rely on it,
+    which adaptive execution needs to split what is still too large.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -48,7 +55,7 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how)
-    return _salted_join(facts, dimension, on, how, F.lit(_LOOKUP_SALTS), salt_by)
+    return _salted_join(facts, dimension, on, how, F.lit(_salt_count(facts, dimension)), salt_by)
 
 
 def balanced_join(
@@ -121,6 +128,12 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
     return joined.selectExpr(*(f"`{name}`" for name in in_order))
 
 
+def _salt_count(facts: DataFrame, dimension: DataFrame) -> int:
+    """Up to a salt per task, as long as the dimension's copies stay a tenth of the facts' size."""
+    per_salt = _FACT_BYTES_PER_COPIED_BYTE * max(estimated_bytes(dimension), 1)
+    return max(_FEWEST_SALTS, min(known_bytes(facts) // per_salt, task_count(facts)))
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

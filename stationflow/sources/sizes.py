@@ -16,6 +16,13 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def known_bytes(rows: DataFrame) -> int:
+    """The smaller of the estimate and the largest input; 0 if the source doesn't tell its size."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    largest = input_bytes(rows)
+    return min(largest, estimated_bytes(rows)) if largest < unknown else 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -55,6 +55,24 @@ def test_a_hot_key_is_spread_even_without_adaptive_execution(
     assert largest_share(join(facts, dimension, ["key"], "left")) < 1 / 4
 
 
+@pytest.mark.parametrize(("keys", "tasks"), [(10, range(30, 65)), (ROWS, range(2, 9))])
+def test_a_hot_key_gets_as_many_tasks_as_copying_the_dimension_is_worth(
+    spark, facts, configure, fixed_partitions, keys, tasks
+):
+    configure("spark.sql.shuffle.partitions", "64")
+    joined = lookup(facts, spark.range(keys).toDF("key"), ["key"])
+    placed = rows_of(joined.select("key", F.spark_partition_id().alias("task")))
+    hot = [task for key, task in placed if key == 0]
+    assert len(set(hot)) in tasks and len(hot) == facts.where("key = 0").count()
+
+
+def test_facts_of_unknown_size_get_few_salts(spark, facts, configure, fixed_partitions):
+    configure("spark.sql.shuffle.partitions", "64")
+    unsized = spark.createDataFrame(facts.where("key = 0").take(500), facts.schema)
+    joined = lookup(unsized, spark.range(10).toDF("key"), ["key"])
+    assert 1 < joined.select(F.spark_partition_id()).distinct().count() <= 8
+
+
 def test_a_row_goes_to_the_same_task_if_a_rerun_changes_its_floats(
     facts, dimension, fixed_partitions
 ):
