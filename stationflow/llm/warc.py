@@ -31,7 +31,7 @@ from stationflow.llm.warc_records import (
     parse_head,
     unpack_records,
 )
-from stationflow.operators.skew import lookup
+from stationflow.operators.skew import balanced_join
 from stationflow.sources.filesystem import Folder, escape_glob
 from stationflow.sources.scratch import Scratch
 
@@ -87,7 +87,7 @@ def write_warc(
             .where(F.col("pages") > 1)
             .drop("pages")
         )
-        marked = lookup(rows, originals, ["digest"], "left", salt_by=["page_id", "url"])
+        marked = balanced_join(rows, originals, ["digest"], "left", salt_by=["page_id", "url"])
         members = map_batches(marked, partial(_pack, compression_level), "member binary")
         # The text writer copies bytes as they are, and puts back the zero that ends each member.
         writer = members.select(F.col("member").cast("string")).write
