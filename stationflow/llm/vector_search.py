@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from stationflow.llm.batches import Batches, map_batches
 from stationflow.llm.frames import bounded_sample
 from stationflow.llm.multi_index import MultiIndex, Shortlists
+from stationflow.operators.skew import lookup
 from stationflow.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -115,23 +116,24 @@ class VectorIndex:
         """Each query's best entries in each block that it probes.
 
         The cells lie end to end, and a hash gives each entry a place within its cell's stretch, so
-        a crowded cell spans several blocks. Queries come in batches, each meeting a block's copy.
+        a crowded cell spans several blocks.
         """
         context = queries.sparkSession.sparkContext
         layout = context.broadcast((self.quantiser, self.cell_sizes))
-        query_batches = max(1, math.ceil(queries.count() / block_size))
+        routing_tasks = max(context.defaultParallelism, math.ceil(queries.count() / block_size))
         per_core = math.ceil(self.cell_sizes.sum() / context.defaultParallelism)
-        block_size = min(block_size, max(per_core, _SMALLEST_BLOCK))
+        per_block = min(block_size, max(per_core, _SMALLEST_BLOCK))
         blocks = map_batches(
             self.entries,
-            partial(_into_blocks, layout, block_size),
+            partial(_into_blocks, layout, per_block),
             f"{self.entries.schema.toDDL()}, block bigint",
-        ).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(query_batches - 1))))
+        )
         probes = map_batches(
-            queries.repartition(max(query_batches, context.defaultParallelism), "vec_id"),
-            partial(_route, layout, block_size, depth),
+            queries.repartition(routing_tasks, "vec_id"),
+            partial(_route, layout, per_block, depth),
             f"{queries.schema.toDDL()}, block bigint, cells array<int>",
-        ).withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(query_batches)))
+        )
+        blocks, probes = tile_blocks(blocks, materialize(probes), block_size)
 
         def rerank(entries: pa.Table, probes: pa.Table) -> pa.Table:
             return pa.Table.from_batches([_rerank(entries, probes, k)])
@@ -140,6 +142,23 @@ class VectorIndex:
         return tiles.applyInArrow(rerank, _SCORED)
 
 
+def tile_blocks(blocks: DataFrame, probes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each block's probes into a ``batch`` of about ``size``, and copy the block for each.
+
+    So entries are shuffled as often as they are in demand, and not at all if no query wants them.
+    """
+    batches = F.ceil(F.count("*") / size).cast("int").alias("batches")
+    demand = materialize(probes.groupBy("block").agg(batches))
+
+    def with_batch(rows: DataFrame, batch: Column) -> DataFrame:
+        return lookup(rows, demand, ["block"]).withColumn("batch", batch).drop("batches")
+
+    return (
+        with_batch(blocks, F.explode(F.sequence(F.lit(0), F.col("batches") - 1))),
+        with_batch(probes, F.pmod(F.xxhash64("vec_id"), F.col("batches")).cast("int")),
+    )
+
+
 def _sound(embeddings: DataFrame) -> DataFrame:
     def is_unusable(component: Column) -> Column:
         return component.isNull() | F.isnan(component) | (F.abs(component) == math.inf)

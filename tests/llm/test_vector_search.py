@@ -10,7 +10,7 @@ import pytest
 from stationflow.llm import queries
 from stationflow.llm.corpus import read_table
 from stationflow.llm.multi_index import MultiIndex
-from stationflow.llm.vector_search import VectorIndex
+from stationflow.llm.vector_search import VectorIndex, tile_blocks
 from stationflow.sources.literals import literal_rows
 from tests.build import rows_of
 from tests.llm import corpora
@@ -53,6 +53,16 @@ def test_a_full_search_is_exact_across_blocks_with_a_crowd_of_copies(spark):
     assert rows_of(found) == brute_force(vectors, 4, 6)
 
 
+def test_a_block_is_copied_only_as_often_as_its_probes_need(spark):
+    blocks = spark.range(3).selectExpr("id AS vec_id", "id AS block")
+    probes = spark.range(1005).selectExpr("id AS vec_id", "id DIV 1000 AS block")
+    copies, dealt = tile_blocks(blocks, probes, 250)
+    tiles = rows_of(dealt.groupBy("block", "batch").count())
+    expected = [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
+    assert rows_of(copies, "block", "batch") == [tile[:2] for tile in tiles] == expected
+    assert sum(size for *_, size in tiles) == 1005 and max(size for *_, size in tiles) < 300
+
+
 def test_recall_holds_for_unseen_queries_while_most_entries_are_skipped(spark, caplog):
     chance = np.random.default_rng(2)
     around = chance.normal(size=(40, 16))[chance.integers(40, size=8000)]
