@@ -7,7 +7,15 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from stationflow.llm.names import GIVEN_NAMES, TITLES
+from stationflow.llm.names import (
+    GIVEN_NAMES,
+    STREET_PARTICLES,
+    STREETS_AFTER_NAME,
+    STREETS_AFTER_NUMBER,
+    STREETS_BEFORE_NAME,
+    STREETS_WITHIN_NAME,
+    TITLES,
+)
 
 GIVEN_NAME_POOLS = {name: pool for pool in GIVEN_NAMES.values() for name in pool}
 
@@ -29,6 +37,19 @@ _NUMBER = re.compile(
     ) (?![\dA-Za-z])""",
     re.VERBOSE | re.ASCII,
 )
+_PROPER = r"[A-ZÀ-ÖØ-Þ][^\W\d_]+"
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_PARTICLES)})\ ){{0,2}}{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_HOUSE = r"[1-9][0-9]{0,4}[A-Za-z]?(?![\w@]|[ .,:-][0-9])"
+# A kind of street that comes last lies outside the group, so "St" and "Street" are one address.
+_ADDRESS = re.compile(
+    rf"""(?<!\w) (?<![0-9][.,:-]) (?:
+        ( {_HOUSE} \ {_STREET_NAME} ) \ (?:{"|".join(STREETS_AFTER_NAME)}) \b
+      | ( {_HOUSE} ,? \ (?i:{"|".join(STREETS_AFTER_NUMBER)}) \ {_STREET_NAME} )
+      | ( (?i:{"|".join(STREETS_BEFORE_NAME)}) \ {_STREET_NAME} ,? \ {_HOUSE} )
+      | ( {_PROPER} (?:[ -](?=[A-Z]))? (?i:{"|".join(STREETS_WITHIN_NAME)}) \ {_HOUSE} )
+    )""",
+    re.VERBOSE,
+)
 _NAME_CUE = re.compile(rf"(?:{'|'.join([*TITLES, *GIVEN_NAME_POOLS])})\.? ")
 _NAME_WORD = re.compile(r"(?:[OD]['’])?[^\W\d_]+")
 _LONGEST_NAME_WORDS = 4
@@ -47,9 +68,10 @@ def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Of two that overlap, the earlier one counts, and then the longer.
 
     A name is a known given name or a title, followed by capitalised words. Each of its words is an
-    entity, and is also found wherever else the text has it, as in "Anna Weber ... Weber said".
+    entity, and is also found wherever else the text has it, as in "Anna Weber ... Weber said". A
+    street address is a house number and a named street, in English, French, Spanish or German.
     """
-    found = [*_emails(text), *_numbers(text), *_names(text)]
+    found = [*_emails(text), *_numbers(text), *_street_addresses(text), *_names(text)]
     mentions: list[Mention] = []
     for mention in sorted(found, key=lambda one: (one.start, -one.end)):
         if not mentions or mentions[-1].end <= mention.start:
@@ -98,6 +120,12 @@ def _is_valid(kind: str, value: str) -> bool:
     return True
 
 
+def _street_addresses(text: str) -> Iterator[Mention]:
+    if _DIGIT.search(text):
+        for match in _ADDRESS.finditer(text):
+            yield Mention(*match.span(match.lastindex), "address", match[match.lastindex])
+
+
 def _names(text: str) -> Iterator[Mention]:
     words: set[str] = set()
     for cue in _NAME_CUE.finditer(text):

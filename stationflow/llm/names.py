@@ -1,4 +1,4 @@
-"""What the recogniser and the generator of personal names know, by script."""
+"""What the recogniser and the generator know about the names of people and streets."""
 
 # Forms of address after which capitalised words are a name.
 TITLES = (
@@ -31,6 +31,15 @@ GENDERED_ENDINGS = (
     *"πούλου πουλος ου ος ης ας η α".split(),
 )
 
+# Kinds of street, by where an address has them: "12 Elm Road", "12 rue Basse", "Calle Mayor 12" and
+# "Gartenweg 12".
+STREETS_AFTER_NAME = "Street St Avenue Ave Road Rd Lane Boulevard Blvd Drive Terrace".split()
+STREETS_AFTER_NUMBER = "rue avenue boulevard chemin allée impasse quai".split()
+STREETS_BEFORE_NAME = "Calle Avenida Paseo Plaza Camino".split()
+STREETS_WITHIN_NAME = "straße strasse gasse weg allee platz".split()
+# Small words between the kind of a street and its name.
+STREET_PARTICLES = "de del des du la las los".split()
+
 # Consonants and vowels from which pronounceable words are made.
 SOUNDS = {
     "LATIN": ("bcdfghklmnprstvz", "aeiou"),

@@ -27,7 +27,7 @@ _ATTEMPTS_PER_PASS = 4
 
 
 def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, e-mail and IP addresses, and phone, card, bank and social security numbers.
+    """Replace names, street, e-mail and IP addresses, and phone, card, bank and identity numbers.
 
     Rewrites ``text`` and adds ``replacements``, the ``kind``, ``start`` and ``end`` of each
     surrogate in the new text. Texts without personal data, null and empty ones among them, come

@@ -8,17 +8,26 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import re
 import string
 import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 
 from stationflow.llm.entities import GIVEN_NAME_POOLS, iban_remainder, luhn_remainder
-from stationflow.llm.names import GENDERED_ENDINGS, SOUNDS
+from stationflow.llm.names import (
+    GENDERED_ENDINGS,
+    SOUNDS,
+    STREET_PARTICLES,
+    STREETS_AFTER_NUMBER,
+    STREETS_BEFORE_NAME,
+    STREETS_WITHIN_NAME,
+)
 
 # After so many taken proposals a format counts as full, and the next ones are a little longer.
 ATTEMPTS_PER_FORMAT = 8
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
+_STREET_WORDS = {*STREETS_AFTER_NUMBER, *map(str.lower, STREETS_BEFORE_NAME), *STREETS_WITHIN_NAME}
 
 
 class _Draws:
@@ -75,6 +84,21 @@ def _name(draws: _Draws, value: str, extra: int) -> str:
             return (stem + ending).capitalize()
 
 
+def _address(draws: _Draws, value: str, extra: int) -> str:
+    """Another house in an invented street of the same kind."""
+
+    def replace(part: re.Match) -> str:
+        word = part[0]
+        if word[0].isdigit():
+            return draws.text("123456789", 1 + extra) + draws.like(word[1:])
+        if word in STREET_PARTICLES or word.lower() in _STREET_WORDS:
+            return word
+        kind = next((one for one in STREETS_WITHIN_NAME if word.endswith(one)), "")
+        return _name(draws, word.removesuffix(kind), extra) + kind
+
+    return re.sub(r"\w+", replace, value)
+
+
 def _email(draws: _Draws, value: str, extra: int) -> str:
     address, _, top_level = value.rpartition(".")
     return f"{draws.like(address[0] * extra + address)}.{top_level}"
@@ -110,6 +134,7 @@ def _ipv6(draws: _Draws, value: str, extra: int) -> str:
 
 _GENERATORS = {
     "name": _name,
+    "address": _address,
     "email": _email,
     "phone": _digits,
     "ssn": _digits,

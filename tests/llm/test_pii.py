@@ -57,12 +57,44 @@ def test_a_surrogate_has_the_type_and_format_of_its_entity(written, kind, form):
         "Version 1.2.3.4.5 of 2024-01-15 at 12:30:45 costs 1,299.00, or 300.1.2.3.",
         "Pi is 3.1415926535897932 and the hash is a1234567890123456b.",
         "The Big Apple. I met Anna. Then We left. DrMaria Things, std::vector and a@b.",
+        "In 1999 the Road ended, 3 Big Stores shut on Elm Street. Er ging weg 5 Tage, Geh weg 2.",
     ],
 )
 def test_clean_text_has_no_mentions(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize(
+    ("written", "form"),
+    [
+        ("417B Old Quarry Road", r"\d{3}[A-Z] [A-Z][a-z]{2} [A-Z][a-z]{5} Road"),
+        ("12, rue de la Fontaine", r"\d\d, rue de la [A-Z][a-z]{7}"),
+        ("Calle del Molino, 7", r"Calle del [A-Z][a-z]{5}, \d"),
+        ("Mühlenstraße 25a", r"[A-Z][a-z]{5}straße \d\d[a-z]"),
+        ("Bremer Platz 3", r"[A-Z][a-z]{5} Platz \d"),
+    ],
+)
+def test_a_street_address_keeps_only_its_kind_and_form(written, form):
+    ((start, end, kind, value),) = find_mentions(f"{written}.")
+    new = render(kind, written[:end], propose(KEY, kind, value, 0)) + written[end:]
+    assert (start, kind) == (0, "address") and re.fullmatch(form, new)
+    assert not re.search("Quarry|Fontaine|Molino|Mühlen|Bremer", new)
+    assert [mention.kind for mention in find_mentions(new)] == ["address"]
+
+
+@pytest.mark.parametrize(
+    ("written", "kind"),
+    [("192.0.2.17", "ipv4"), ("4111 1111 1111 1111", "card"), ("12@example.org", "email")],
+)
+def test_a_street_does_not_take_the_start_of_another_entity_for_its_house(written, kind):
+    assert [mention.kind for mention in find_mentions(f"Gartenweg {written}")] == [kind]
+
+
+def test_one_address_has_one_surrogate_and_its_neighbour_another(spark):
+    full, short, next_door = replaced(spark, ["41 Quarry Street", "41 Quarry St", "43 Quarry St"])
+    assert full == f"{short}reet" and short != next_door and "Quarry" not in short + next_door
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     latin, cyrillic, other = replaced(
         spark,
@@ -96,7 +128,9 @@ def test_a_crowded_format_gives_distinct_surrogates_and_no_real_value(spark, no_
     assert new[len(real) :] == new[:1] * 50
 
 
-@pytest.mark.parametrize("unit", ["a.", ".", "1", "1 ", "a@", "Anna ", "a:", "@a-"])
+@pytest.mark.parametrize(
+    "unit", ["a.", ".", "1", "1 ", "a@", "Anna ", "a:", "@a-", "Weg", "1 Ab-"]
+)
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
     find_mentions("@ 1 " + unit * 50_000)
