@@ -26,7 +26,7 @@ from stationflow.llm.tokens import ID_TYPE, encoder_for
 from stationflow.sources.sizes import task_count
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
-_ENCODED_AT_ONCE_BYTES = 2 << 20
+_ENCODED_AT_ONCE_BYTES = 1 << 20
 _SEQUENCES_PER_POOL = 1 << 32
 
 
@@ -154,6 +154,8 @@ def _cut(definition: Broadcast, window: int, end_id: int, batches: Batches) -> B
             ids, ends = encoder.encode(batch["text"][rows])
             tokens = np.diff(ends, prepend=0) + 1
             yield _pieces(batch["doc_id"][rows], np.insert(ids, ends, end_id), tokens, window)
+            # Arrow's allocator would keep what the words of a slice took, many times its size.
+            pa.default_memory_pool().release_unused()
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, window: int) -> pa.RecordBatch:
