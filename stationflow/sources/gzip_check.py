@@ -5,71 +5,41 @@ Spark's own choices are to fail the whole job or to keep the readable start of s
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from stationflow.session import share_package
 from stationflow.sources.filesystem import escape_glob
+from stationflow.sources.gzip_streams import map_gzip_files, unpack_members
 
-# A task holds a file up to this size in memory. A larger one is streamed, in a job of its own.
-HELD_WHOLE_BYTES = 128 << 20
-
-_CHUNK_BYTES = 1 << 15
+_SMALLEST_GZIP_BYTES = 20
 _CUT = "the file is cut short"
 _CORRUPT = "the file is corrupt"
-_READER_COMPLAINT = re.compile(r"EOFException|(?:Zlib|Gzip)\w*(?:Decompressor|Inflater)")
 
 
 def find_gzip_damage(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> dict[str, str]:
-    """Unpack the named files on the executors, and return what is wrong with the damaged ones."""
-    paths = {name: escape_glob(f"{folder}/{name}") for name in sizes}
-    large = [name for name, size in sizes.items() if size > HELD_WHOLE_BYTES]
-    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as jobs:
-        damage = dict(zip(large, jobs.map(partial(_read_through, spark), map(paths.pop, large))))
-    if paths:
-        share_package(spark)
-        check = F.arrow_udf(_damage_of_each, "string")
-        files = spark.read.format("binaryFile").load(list(paths.values()))
-        found = files.select("_metadata.file_name", F.explode(F.array(check("content"))))
-        damage |= {unquote(name): reason for name, reason in found.dropna().collect()}
-    return {name: reason for name, reason in damage.items() if reason}
+    """Stream the named files through one job, and return what is wrong with the damaged ones."""
+    if not sizes:
+        return {}
+    paths = [escape_glob(f"{folder}/{name}") for name in sizes]
+    found = map_gzip_files(spark, paths, _report, "name string, reason string")
+    too_small = {name: _CUT for name, size in sizes.items() if size < _SMALLEST_GZIP_BYTES}
+    return too_small | dict(found.collect())
 
 
-def gzip_damage(content: bytes) -> str | None:
+def gzip_damage(chunks: Iterable[bytes]) -> str | None:
     """Why the bytes aren't a series of whole gzip members with the right checksums, or None."""
-    content, at = memoryview(content), 0
-    while True:
-        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        while not member.eof:
-            if not (chunk := content[at : at + _CHUNK_BYTES]):
-                return _CUT
-            try:
-                member.decompress(chunk)
-            except zlib.error:
-                return _CORRUPT
-            at += len(chunk) - len(member.unused_data)
-        if at == len(content):
-            return None
-
-
-def _damage_of_each(contents: pa.Array) -> pa.Array:
-    return pa.array([gzip_damage(content.as_buffer()) for content in contents], pa.string())
+    try:
+        members = sum(end is not None for _, end in unpack_members(chunks))
+    except EOFError:
+        return _CUT
+    except zlib.error:
+        return _CORRUPT
+    return None if members else _CUT
 
 
-def _read_through(spark: SparkSession, path: str) -> str | None:
-    try:
-        spark.read.option("ignoreCorruptFiles", False).text(path).count()
-    except Py4JJavaError as error:
-        if not (complaint := _READER_COMPLAINT.search(str(error))):
-            raise
-        return _CUT if complaint[0] == "EOFException" else _CORRUPT
-    return None
+def _report(name: str, chunks: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    if reason := gzip_damage(chunks):
+        yield pa.record_batch({"name": [name], "reason": [reason]})

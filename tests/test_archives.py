@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from stationflow.operators.lines import check_lines, parse_lines
-from stationflow.sources import archives, gzip_check
+from stationflow.sources import archives
 from stationflow.sources.literals import station_ids
 from stationflow.sources.scratch import materialize
 from stationflow.tables import ARCHIVE_LINES, READING_COLUMNS
@@ -146,9 +146,7 @@ def test_reading_never_passes_over_a_file_in_silence(spark, tmp_path):
         archives.read_archives(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("held_whole", [0, gzip_check.HELD_WHOLE_BYTES])
-def test_damage_is_told_by_the_bytes_at_any_size(spark, tmp_path, monkeypatch, held_whole):
-    monkeypatch.setattr(gzip_check, "HELD_WHOLE_BYTES", held_whole)
+def test_damage_is_told_by_the_bytes(spark, tmp_path):
     expected = build.damage_archives(tmp_path, [str(number) for number in range(500)])
     write_archive(tmp_path, "no lines.gz", [])
     (tmp_path / "two members.gz").write_bytes(gzip.compress(b"a\n") * 2)
