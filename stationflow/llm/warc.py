@@ -10,10 +10,10 @@ import gzip
 import hashlib
 import re
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
-from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -33,6 +33,7 @@ from stationflow.llm.warc_records import (
 )
 from stationflow.operators.skew import balanced_join
 from stationflow.sources.filesystem import Folder, escape_glob
+from stationflow.sources.gzip_streams import map_gzip_files
 from stationflow.sources.scratch import Scratch
 
 CAPTURES = """
@@ -45,6 +46,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _RECORDS_AT_ONCE = 512
+_BYTES_AT_ONCE = 8 << 20
 
 
 def write_warc(
@@ -99,16 +101,14 @@ def read_warc(spark: SparkSession, folder: str, *, payloads: bool = True) -> Dat
     """One row of :data:`CAPTURES` for each response and revisit in a folder's ``.warc.gz`` files.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-256) describe the full payload, also for a
-    revisit, which has no ``payload``. ``offset`` and ``length`` locate a record in its ``file``. A
-    task holds one compressed file at a time. A damaged file or a wrong digest fails the read.
+    revisit, which has no ``payload``. ``offset`` and ``length`` locate a record in its ``file``.
+    Files are streamed, so they may have any size. A damaged file or a wrong digest fails the read.
 
     Args:
         payloads: Whether to return the payloads, which are checked either way.
     """
-    files = spark.read.format("binaryFile").load(escape_glob(folder), pathGlobFilter=f"*{_SUFFIX}")
-    schema = to_arrow_schema(StructType.fromDDL(CAPTURES))
-    named = files.select("_metadata.file_name", "content")
-    return map_batches(named, partial(_unpack, schema, payloads), CAPTURES)
+    unpack = partial(_unpack, to_arrow_schema(StructType.fromDDL(CAPTURES)), payloads)
+    return map_gzip_files(spark, [escape_glob(folder)], unpack, CAPTURES, f"*{_SUFFIX}")
 
 
 def _name_archives(folder: Folder) -> None:
@@ -158,19 +158,19 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{digest}').urn}>"
 
 
-def _unpack(schema: pa.Schema, payloads: bool, batches: Batches) -> Batches:
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            captures = (
-                _capture(name, record, payloads)
-                for record in unpack_records(content.as_buffer())
-                if record.headers.get("warc-type") in ("response", "revisit")
-            )
-            try:
-                while rows := list(islice(captures, _RECORDS_AT_ONCE)):
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-            except ValueError as error:
-                raise ValueError(f"{name}: {error}") from error
+def _unpack(schema: pa.Schema, payloads: bool, name: str, chunks: Iterable[bytes]) -> Batches:
+    rows, held = [], 0
+    try:
+        for record in unpack_records(chunks):
+            if record.headers.get("warc-type") in ("response", "revisit"):
+                rows.append(_capture(name, record, payloads))
+                held += len(record.block)
+            if len(rows) == _RECORDS_AT_ONCE or held > _BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+    except ValueError as error:
+        raise ValueError(f"{name}: {error}") from error
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _capture(file: str, record: Record, with_payload: bool) -> dict[str, object]:

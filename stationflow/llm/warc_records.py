@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+from stationflow.sources.gzip_streams import GZIP_WINDOW_BITS, unpack_members
+
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP = 16 + zlib.MAX_WBITS
-_UNPACKED_AT_ONCE = 1 << 14
 
 
 class Record(NamedTuple):
@@ -37,13 +37,13 @@ def parse_head(data: bytes, start: int = 0) -> tuple[dict[str, str], int]:
 
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     record = format_message("WARC/1.1", {**headers, "Content-Length": len(block)}, block)
-    packer = zlib.compressobj(level, wbits=_GZIP)
+    packer = zlib.compressobj(level, wbits=GZIP_WINDOW_BITS)
     return packer.compress(record + _BLANK_LINE) + packer.flush()
 
 
-def unpack_records(archive: bytes) -> Iterator[Record]:
-    """The records of a ``.warc.gz`` file. Raises ``ValueError`` if it is cut or corrupt."""
-    for offset, length, data in _members(memoryview(archive)):
+def unpack_records(chunks: Iterable[bytes]) -> Iterator[Record]:
+    """The records in the bytes of a ``.warc.gz`` file. A cut or corrupt one is a ``ValueError``."""
+    for offset, length, data in _members(chunks):
         at = 0
         while at < len(data):
             headers, start = parse_head(data, at)
@@ -54,17 +54,15 @@ def unpack_records(archive: bytes) -> Iterator[Record]:
             at = end + len(_BLANK_LINE)
 
 
-def _members(archive: memoryview) -> Iterator[tuple[int, int, bytes]]:
-    offset = 0
-    while offset < len(archive):
-        unpacker, parts, at = zlib.decompressobj(_GZIP), [], offset
-        while not unpacker.eof:
-            if not (chunk := archive[at : at + _UNPACKED_AT_ONCE]):
-                raise ValueError(f"the gzip member at byte {offset} is cut short")
-            try:
-                parts.append(unpacker.decompress(chunk))
-            except zlib.error as error:
-                raise ValueError(f"the gzip member at byte {offset} is corrupt") from error
-            at += len(chunk) - len(unpacker.unused_data)
-        yield offset, at - offset, b"".join(parts)
-        offset = at
+def _members(chunks: Iterable[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    offset, parts = 0, []
+    try:
+        for part, end in unpack_members(chunks):
+            parts.append(part)
+            if end is not None:
+                yield offset, end - offset, b"".join(parts)
+                offset, parts = end, []
+    except EOFError as error:
+        raise ValueError(f"the gzip member at byte {offset} is cut short") from error
+    except zlib.error as error:
+        raise ValueError(f"the gzip member at byte {offset} is corrupt") from error

@@ -6,6 +6,7 @@ import gzip
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -62,6 +63,21 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, no_broadcast):
         assert f"WARC-Record-ID: {record_id}\r\n".encode() in record
 
 
+def test_an_archive_of_many_chunks_from_another_writer_is_read_whole(spark, tmp_path):
+    chance = random.Random(0)
+    payloads = [chance.randbytes(chance.randrange(1 << 19)) for _ in range(50)]
+    members = [pack_record({"WARC-Type": "warcinfo"}, b"software: another", 1)]
+    for page_id, payload in enumerate(payloads):
+        headers = {"WARC-Type": "response", "WARC-Date": "2012-01-24T12:00:00Z", "Page-ID": page_id}
+        members.append(pack_record(headers, b"HTTP/1.1 200 OK\r\n\r\n" + payload, 1))
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(members))
+    captures = read_warc(spark, str(tmp_path))
+    assert rows_of(captures, "file", "offset", "length", "payload") == [
+        ("a crawl.warc.gz", offset, len(member), payload)
+        for offset, member, payload in zip(accumulate(map(len, members)), members[1:], payloads)
+    ]
+
+
 def test_no_pages_give_no_captures(spark, tmp_path):
     write_warc(literal_rows(spark, [], PAGES), f"{tmp_path}/out", F.col("fetched"))
     assert merge_capture_index(read_warc(spark, f"{tmp_path}/out")).isEmpty()
@@ -73,7 +89,7 @@ def test_damage_is_an_error():
     short_block = gzip.compress(gzip.decompress(member)[:-6])
     for damaged in (member[:-3], member[:-8] + bytes(8), member + b"junk", short_block):
         with pytest.raises(ValueError, match="gzip member"):
-            list(unpack_records(damaged))
+            list(unpack_records([damaged]))
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
