@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from stationflow.llm.names import (
     GIVEN_NAMES,
+    NAME_PARTICLES,
     STREET_PARTICLES,
     STREETS_AFTER_NAME,
     STREETS_AFTER_NUMBER,
@@ -52,24 +53,29 @@ _ADDRESS = re.compile(
 )
 _NAME_CUE = re.compile(rf"(?:{'|'.join([*TITLES, *GIVEN_NAME_POOLS])})\.? ")
 _NAME_WORD = re.compile(r"(?:[OD]['’])?[^\W\d_]+")
+_PARTICLES = re.compile(rf"(?:(?:{'|'.join(NAME_PARTICLES)})[ -]){{0,2}}")
 _LONGEST_NAME_WORDS = 4
 
 
 class Mention(NamedTuple):
-    """A span of code points, and the ``value`` that all spellings of its entity share."""
+    """A span of code points, and the ``value`` that all spellings of its entity share.
+
+    ``gender`` is set for a word that the text has between a telling title and a surname.
+    """
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None = None
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Of two that overlap, the earlier one counts, and then the longer.
 
     A name is a known given name or a title, followed by capitalised words. Each of its words is an
-    entity, and is also found wherever else the text has it, as in "Anna Weber ... Weber said". A
-    street address is a house number and a named street, in English, French, Spanish or German.
+    entity, and is also found wherever else the text has it, as in "Anna von Weber ... WEBER said".
+    A street address is a house number and a named street, in English, French, Spanish or German.
     """
     found = [*_emails(text), *_numbers(text), *_street_addresses(text), *_names(text)]
     mentions: list[Mention] = []
@@ -128,28 +134,34 @@ def _street_addresses(text: str) -> Iterator[Mention]:
 
 def _names(text: str) -> Iterator[Mention]:
     words: set[str] = set()
+    genders: dict[str, str] = {}
     for cue in _NAME_CUE.finditer(text):
         first = cue[0].rstrip(". ")
         ends_sentence = first not in TITLES and "." in cue[0]
         if not ends_sentence and not text[cue.start() - 1 : cue.start()].isalnum():
-            following = _capitalised_words(text, cue.end())
+            following = [word for word in _capitalised_words(text, cue.end()) if word not in TITLES]
             words.update([first, *following] if following else [])
+            if len(following) > 1 and (gender := TITLES.get(first)):
+                genders.setdefault(following[0], gender)
     words.difference_update(TITLES)
     if words:
-        for word in _NAME_WORD.finditer(text):
-            if word[0] in words:
-                kind = "given_name" if word[0] in GIVEN_NAME_POOLS else "name"
-                yield Mention(*word.span(), kind, word[0])
+        spellings = {spelling: word for word in sorted(words) for spelling in (word, word.upper())}
+        for written in _NAME_WORD.finditer(text):
+            if word := spellings.get(written[0]):
+                kind = "given_name" if word in GIVEN_NAME_POOLS else "name"
+                yield Mention(*written.span(), kind, word, genders.get(word))
 
 
 def _capitalised_words(text: str, at: int) -> list[str]:
     words: list[str] = []
-    while len(words) < _LONGEST_NAME_WORDS and (word := _NAME_WORD.match(text, at)):
-        is_initial = len(word[0]) == 1 and text.startswith(". ", word.end())
-        if not word[0][0].isupper() or not (is_initial or word[0][-1].islower()):
+    while len(words) < _LONGEST_NAME_WORDS:
+        if not (word := _NAME_WORD.match(text, _PARTICLES.match(text, at).end())):
+            break
+        abbreviated = (len(word[0]) == 1 or word[0] in TITLES) and text.startswith(". ", word.end())
+        if not word[0][0].isupper() or not (abbreviated or word[0][-1].islower()):
             break
-        words += [] if is_initial else [word[0]]
-        at = word.end() + 1 + is_initial
+        words += [] if abbreviated else [word[0]]
+        at = word.end() + 1 + abbreviated
         if text[at - 1 : at] not in (" ", "-"):
             break
     return words

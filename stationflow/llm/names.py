@@ -1,10 +1,14 @@
 """What the recogniser and the generator know about the names of people and streets."""
 
-# Forms of address after which capitalised words are a name.
-TITLES = (
-    "Mr Mrs Ms Miss Mx Dr Prof Sir Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra "
-    "Господин Госпожа Κύριος Κυρία"
-).split()
+# Forms of address after which capitalised words are a name, with the gender that they show.
+TITLES = {
+    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Госпожа Κυρία".split(), "female"),
+    **dict.fromkeys("Mr Sir Herr Herrn Monsieur Señor Sr Господин Κύριος".split(), "male"),
+    **dict.fromkeys("Mx Dr Prof".split()),
+}
+
+# Small words within a name, as in "van der Berg".
+NAME_PARTICLES = "al bin da de del della den der di du ibn la le van von".split()
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -24,6 +28,16 @@ GIVEN_NAMES = {
     ("GREEK", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
 
+# Endings that make an invented word sound like a given name, by script and gender.
+GIVEN_NAME_ENDINGS = {
+    ("LATIN", "female"): "ella etta ina issa".split(),
+    ("LATIN", "male"): "ando ard bert us".split(),
+    ("CYRILLIC", "female"): "ана ина ия".split(),
+    ("CYRILLIC", "male"): "ей ий имир".split(),
+    ("GREEK", "female"): "ία ίνα ούλα".split(),
+    ("GREEK", "male"): "άκης έας ιος".split(),
+}
+
 # Endings that show the gender of a name's bearer, longest first.
 GENDERED_ENDINGS = (
     *"dóttir skaya ova ová eva ska ski sky ov ev a".split(),

@@ -1,8 +1,9 @@
 """Replacing personal data with realistic surrogates, consistently over a whole corpus.
 
 One entity gets one surrogate in every document and spelling, so references still refer. Different
-entities get different ones, and no surrogate is a real value from the corpus. Given names, which
-identify nobody, are the exception to the last: they are exchanged among those of their gender.
+entities get different ones, and no surrogate is a real value from the corpus. Common given names,
+which identify nobody, are the exception to the last: they are exchanged among those of their
+gender. Any other given name takes the gender that the titles before it show most often.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
             scanned.where(has_mentions).withColumn("row_no", F.monotonically_increasing_id())
         )
         mentions = affected.select("row_no", F.inline("mentions"))
-        surrogates = assign_surrogates(mentions.select(_ENTITY).distinct(), key, scratch)
+        surrogates = assign_surrogates(_entities(mentions), key, scratch)
         edits = (
             balanced_join(mentions, surrogates, _ENTITY, salt_by=["row_no", "start"])
             .groupBy("row_no")
@@ -61,19 +62,20 @@ def replace_personal_data(documents: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> DataFrame:
-    """Give each distinct ``kind`` and ``value`` a ``surrogate`` that nothing else has.
+    """Give each distinct ``kind`` and ``value`` a ``surrogate`` of its own, to suit its ``gender``.
 
     In each pass an entity claims the first of its proposals that is neither real nor given away. Of
     several claimants the smallest value wins, and the others go on to their next proposals.
     """
     waiting = scratch.save(entities)
-    real = waiting.where(F.col("kind") != "given_name").toDF(*_OFFER)
-    granted = [waiting.limit(0).withColumn("surrogate", F.col("value"))]
+    real = waiting.where(F.col("kind") != "given_name").select(_ENTITY).toDF(*_OFFER)
+    granted = [waiting.limit(0).select(*_ENTITY, F.col("value").alias("surrogate"))]
     for first_attempt in count(0, _ATTEMPTS_PER_PASS):
         if waiting.isEmpty():
             return reduce(DataFrame.unionByName, granted)
         attempts = range(first_attempt, first_attempt + _ATTEMPTS_PER_PASS)
-        proposals = map_values(partial(_proposals, key, attempts), "array<string>", *_ENTITY)
+        proposer = partial(_proposals, key, attempts)
+        proposals = map_values(proposer, "array<string>", *_ENTITY, "gender")
         taken = reduce(DataFrame.union, (one.select(_OFFER) for one in granted), real)
         winners = (
             waiting.select(*_ENTITY, F.posexplode(proposals).alias("attempt", "surrogate"))
@@ -88,12 +90,19 @@ def assign_surrogates(entities: DataFrame, key: bytes, scratch: Scratch) -> Data
 
 
 def _mentions() -> Column:
-    ddl = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
+    ddl = "array<struct<start: bigint, end: bigint, kind: string, value: string, gender: string>>"
     return map_values(find_mentions, ddl, whole_text())
 
 
-def _proposals(key: bytes, attempts: range, kind: str, value: str) -> list[str]:
-    return [propose(key, kind, value, attempt) for attempt in attempts]
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each entity once, with the ``gender`` that most of its mentions have; null on a tie."""
+    lead = F.count_if(F.col("gender") == "female") - F.count_if(F.col("gender") == "male")
+    gender = F.when(lead > 0, "female").when(lead < 0, "male")
+    return mentions.groupBy(_ENTITY).agg(gender.alias("gender"))
+
+
+def _proposals(key: bytes, attempts: range, kind: str, value: str, gender: str | None) -> list[str]:
+    return [propose(key, kind, value, attempt, gender) for attempt in attempts]
 
 
 def _rewrite(text: str, edits: list[dict]) -> tuple[str, list[tuple[str, int, int]]]:

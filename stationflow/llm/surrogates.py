@@ -17,17 +17,21 @@ from functools import lru_cache
 from stationflow.llm.entities import GIVEN_NAME_POOLS, iban_remainder, luhn_remainder
 from stationflow.llm.names import (
     GENDERED_ENDINGS,
+    GIVEN_NAME_ENDINGS,
     SOUNDS,
     STREET_PARTICLES,
     STREETS_AFTER_NUMBER,
     STREETS_BEFORE_NAME,
     STREETS_WITHIN_NAME,
+    TITLES,
 )
 
 # After so many taken proposals a format counts as full, and the next ones are a little longer.
 ATTEMPTS_PER_FORMAT = 8
 _OCTETS_BY_WIDTH = {1: range(1, 10), 2: range(10, 100), 3: range(100, 255)}
 _STREET_WORDS = {*STREETS_AFTER_NUMBER, *map(str.lower, STREETS_BEFORE_NAME), *STREETS_WITHIN_NAME}
+# Listed given names stand in for each other, so an invented name must not be one of them.
+_RESERVED_WORDS = {*GIVEN_NAME_POOLS, *TITLES}
 
 
 class _Draws:
@@ -47,12 +51,18 @@ class _Draws:
         return "".join(self.choice(_alphabet_of(character)) for character in model)
 
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
-    """A surrogate for an entity, in the same form as its ``value``."""
+def propose(key: bytes, kind: str, value: str, attempt: int, gender: str | None = None) -> str:
+    """A surrogate for an entity, in the same form as its ``value``.
+
+    Args:
+        gender: ``female`` or ``male`` for a given name that isn't listed.
+    """
     if kind == "given_name":
         return _next_given_name(key, value)
-    draws = _Draws(key, kind, value, attempt)
-    return _GENERATORS[kind](draws, value, attempt // ATTEMPTS_PER_FORMAT)
+    draws, extra = _Draws(key, kind, value, attempt), attempt // ATTEMPTS_PER_FORMAT
+    if endings := GIVEN_NAME_ENDINGS.get((_script_of(value[0]), gender)):
+        return _invented_word(draws, value, extra, draws.choice(endings))
+    return _GENERATORS[kind](draws, value, extra)
 
 
 def render(kind: str, written: str, surrogate: str) -> str:
@@ -64,7 +74,7 @@ def render(kind: str, written: str, surrogate: str) -> str:
         symbols = iter(surrogate)
         spelt = "".join(next(symbols) if old.isalnum() else old for old in written)
         return spelt + "".join(symbols)
-    return surrogate
+    return surrogate.upper() if written.isupper() else surrogate
 
 
 def _next_given_name(key: bytes, name: str) -> str:
@@ -74,14 +84,19 @@ def _next_given_name(key: bytes, name: str) -> str:
 
 
 def _name(draws: _Draws, value: str, extra: int) -> str:
-    lowered = value.lower()
-    ending = next((one for one in GENDERED_ENDINGS if lowered[1:].endswith(one)), "")
+    ending = next((one for one in GENDERED_ENDINGS if value.lower()[1:].endswith(one)), "")
+    return _invented_word(draws, value, extra, ending)
+
+
+def _invented_word(draws: _Draws, value: str, extra: int, ending: str) -> str:
+    """A pronounceable word in the value's script. Without an ``ending`` it shows no gender."""
     length = max(len(value) - len(ending), 3) + 2 * extra
-    sounds = SOUNDS.get(_script_of(value[0]), (_alphabet_of(lowered[-1]),) * 2)
+    sounds = SOUNDS.get(_script_of(value[0]), (_alphabet_of(value.lower()[-1]),) * 2)
     while True:
         stem = "".join(draws.choice(sounds[left % 2]) for left in reversed(range(length)))
-        if ending or not stem.endswith(GENDERED_ENDINGS):
-            return (stem + ending).capitalize()
+        word = (stem + ending).capitalize()
+        if (ending or not stem.endswith(GENDERED_ENDINGS)) and word not in _RESERVED_WORDS:
+            return word
 
 
 def _address(draws: _Draws, value: str, extra: int) -> str:

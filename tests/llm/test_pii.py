@@ -9,8 +9,8 @@ import pytest
 
 from stationflow.llm import queries
 from stationflow.llm.corpus import read_table
-from stationflow.llm.entities import find_mentions, iban_remainder, luhn_remainder
-from stationflow.llm.names import GIVEN_NAMES
+from stationflow.llm.entities import GIVEN_NAME_POOLS, find_mentions, iban_remainder, luhn_remainder
+from stationflow.llm.names import GIVEN_NAME_ENDINGS, GIVEN_NAMES, TITLES
 from stationflow.llm.pii import replace_personal_data
 from stationflow.llm.surrogates import propose, render
 from tests.build import rows_of
@@ -42,7 +42,7 @@ def replaced(spark, texts, key: bytes = KEY) -> list[str]:
 )
 def test_a_surrogate_has_the_type_and_format_of_its_entity(written, kind, form):
     text = f"({written})."
-    ((start, end, found, value),) = find_mentions(text)
+    ((start, end, found, value, _),) = find_mentions(text)
     surrogate = propose(KEY, kind, value, 0)
     new = text[1:start] + render(kind, text[start:end], surrogate)
     assert (found, end) == (kind, len(text) - 2) and new != written and re.fullmatch(form, new)
@@ -75,7 +75,7 @@ def test_clean_text_has_no_mentions(text):
     ],
 )
 def test_a_street_address_keeps_only_its_kind_and_form(written, form):
-    ((start, end, kind, value),) = find_mentions(f"{written}.")
+    ((start, end, kind, value, _),) = find_mentions(f"{written}.")
     new = render(kind, written[:end], propose(KEY, kind, value, 0)) + written[end:]
     assert (start, kind) == (0, "address") and re.fullmatch(form, new)
     assert not re.search("Quarry|Fontaine|Molino|Mühlen|Bremer", new)
@@ -113,6 +113,27 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert "Петров" not in cyrillic
 
 
+def test_titles_anywhere_in_the_corpus_give_an_unlisted_name_its_gender(spark):
+    texts = ["Frau Dr. Ingrid Holm", "Dr Ingrid Holm", "Mr Luca Holm", "Госпожа Любовь Ким"]
+    titled, untitled, male, cyrillic = (text.split()[-2] for text in replaced(spark, texts))
+    assert titled == untitled and titled.endswith(tuple(GIVEN_NAME_ENDINGS["LATIN", "female"]))
+    assert male.endswith(tuple(GIVEN_NAME_ENDINGS["LATIN", "male"]))
+    assert cyrillic.endswith(tuple(GIVEN_NAME_ENDINGS["CYRILLIC", "female"]))
+
+
+def test_a_name_is_replaced_behind_particles_and_in_capitals(spark):
+    (text,) = replaced(spark, ["EMMA BERG SPEAKS. Emma van der Berg met Mr al-Farsi."])
+    form = r"(\w+ \w+) SPEAKS\. (\w+) van der (\w+) met Mr al-\w+\."
+    headline, given, surname = re.fullmatch(form, text).groups()
+    assert headline == f"{given} {surname}".upper() and not re.search("Emma|Berg|Farsi", text)
+
+
+def test_an_invented_name_is_no_listed_name_or_title():
+    names = ("Kim", "Novak")
+    invented = {propose(b"%d" % key, "name", name, 0) for key in range(40_000) for name in names}
+    assert not invented & {*GIVEN_NAME_POOLS, *TITLES}
+
+
 def test_spellings_share_a_surrogate_that_depends_on_the_key(spark):
     texts = ["jo@example.org +1 (202) 555-0143", "JO@EXAMPLE.ORG 202-555-0143"]
     first, second = replaced(spark, texts)
@@ -129,7 +150,7 @@ def test_a_crowded_format_gives_distinct_surrogates_and_no_real_value(spark, no_
 
 
 @pytest.mark.parametrize(
-    "unit", ["a.", ".", "1", "1 ", "a@", "Anna ", "a:", "@a-", "Weg", "1 Ab-"]
+    "unit", ["a.", ".", "1", "1 ", "a@", "Anna ", "a:", "@a-", "Weg", "1 Ab-", "Mr van "]
 )
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
