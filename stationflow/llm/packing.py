@@ -37,14 +37,17 @@ def pack_documents(
     window: int = 2048,
     end_id: int = 1,
     pool_size: int = 8192,
+    repeats_apart: int = 1,
 ) -> DataFrame:
     """Tokenise, cut and place documents: :func:`cut_documents`, then :func:`place_pieces`.
 
     Args:
         pool_size: About how many documents are packed together. Padding falls as it grows.
+        repeats_apart: See :func:`place_pieces`.
     """
     pieces = cut_documents(documents, vocabulary_file, window=window, end_id=end_id)
-    return place_pieces(pieces, window=window, pools=pools_for(documents, pool_size))
+    pools = pools_for(documents, pool_size)
+    return place_pieces(pieces, window=window, pools=pools, repeats_apart=repeats_apart)
 
 
 def pools_for(documents: DataFrame, pool_size: int = 8192) -> int:
@@ -68,13 +71,23 @@ def cut_documents(
     return map_batches(texts, partial(_cut, shared, window, end_id), _PIECES)
 
 
-def place_pieces(pieces: DataFrame, *, window: int = 2048, pools: int = 1) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame, *, window: int = 2048, pools: int = 1, repeats_apart: int = 1
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, with no gaps from 0.
 
     Pieces are dealt by hash into ``pools``, which are packed independently. Spark sorts a pool and
     the pieces stream through, so a task holds only the numbers of its open sequences. Pieces of
     equal length go by ``doc_id`` and ``start``. Sequence ids are unique but not consecutive.
+
+    Args:
+        repeats_apart: Up to so many repeats of a piece, which agree in ``doc_id``, ``start`` and
+            length, each take the tightest sequence that has none of the others. Give it the most
+            epochs of a mix, or a model can copy a text from earlier in its own sequence. Pieces
+            without an id are no repeats.
     """
+    if repeats_apart < 1:
+        raise ValueError("repeats_apart must be positive")
     dealt = wrap(pieces, length=F.col("length").cast("bigint")).withColumn(
         "pool", F.pmod(F.xxhash64("row.doc_id", "row.start", "length"), F.lit(pools))
     )
@@ -82,7 +95,8 @@ def place_pieces(pieces: DataFrame, *, window: int = 2048, pools: int = 1) -> Da
     in_turn = dealt.repartitionById(min(pools, task_count(dealt)), F.col("pool").cast("int"))
     ordered = in_turn.sortWithinPartitions("pool", F.desc("length"), *ties)
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return unwrap(map_batches(ordered, partial(_place, window), schema), "sequence_id", "offset")
+    placed = map_batches(ordered, partial(_place, window, repeats_apart), schema)
+    return unwrap(placed, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, *, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -115,12 +129,18 @@ class OpenWindows:
         self._leaves = 1 << window.bit_length()
         self._tree = [0] * (2 * self._leaves)
         self._with_room: dict[int, list[int]] = defaultdict(list)
+        self._just_used: list[tuple[int, int]] = []
         self._opened = 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the tightest sequence or a new one; return that and the offset."""
+    def place(self, length: int, is_repeat: bool = False) -> tuple[int, int]:
+        """Put a piece into the tightest sequence or a new one; return that and the offset.
+
+        A repeat of the piece before it avoids the sequences of that piece and its other repeats.
+        """
         if not 0 < length <= self._window:
             raise ValueError(f"a piece of {length} tokens doesn't fit a window of {self._window}")
+        if not is_repeat:
+            self._offer_again()
         if self._tree[1] >= length:
             room = self._tightest(length)
             sequence = self._with_room[room].pop()
@@ -129,10 +149,15 @@ class OpenWindows:
             room, sequence = self._window, self._opened
             self._opened += 1
         if room > length:
-            self._with_room[room - length].append(sequence)
-            self._refresh(room - length)
+            self._just_used.append((sequence, room - length))
         return sequence, self._window - room
 
+    def _offer_again(self) -> None:
+        for sequence, room in self._just_used:
+            self._with_room[room].append(sequence)
+            self._refresh(room)
+        self._just_used.clear()
+
     def _tightest(self, length: int) -> int:
         node = 1
         while node < self._leaves:
@@ -176,14 +201,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, tokens: np.ndarray, window: int)
     )
 
 
-def _place(window: int, batches: Batches) -> Batches:
-    current, sequences = None, None
+def _place(window: int, repeats_apart: int, batches: Batches) -> Batches:
+    current, sequences, previous, repeat = None, None, None, 0
     for batch in batches:
         sequence_ids, offsets = [], []
-        for pool, length in zip(batch["pool"].to_pylist(), batch["length"].to_pylist()):
+        origin = (batch["row"].field(name) for name in ("doc_id", "start"))
+        for piece in zip(*(one.to_pylist() for one in (batch["pool"], batch["length"], *origin))):
+            pool, length, doc_id, _ = piece
             if pool != current:
                 current, sequences = pool, OpenWindows(window)
-            sequence, offset = sequences.place(length)
+            repeat = (repeat + 1) % repeats_apart if piece == previous else 0
+            previous = None if doc_id is None else piece
+            sequence, offset = sequences.place(length, is_repeat=repeat > 0)
             sequence_ids.append(pool * _SEQUENCES_PER_POOL + sequence)
             offsets.append(offset)
         yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})

@@ -69,6 +69,32 @@ def test_the_tree_finds_the_tightest_window(window, lengths):
         rooms[sequence] -= length
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(1, 16), st.integers(1, 3)), max_size=30))
+def test_a_repeat_takes_the_tightest_window_that_lacks_it(pieces):
+    tree, rooms = OpenWindows(16), {}
+    for length, copies in pieces:
+        used = set()
+        for copy in range(copies):
+            sequence, offset = tree.place(length, is_repeat=copy > 0)
+            fitting = (room for one, room in rooms.items() if room >= length and one not in used)
+            assert rooms.get(sequence, 16) == 16 - offset == min(fitting, default=16)
+            rooms[sequence] = 16 - offset - length
+            used.add(sequence)
+        assert len(used) == copies
+
+
+def test_repeats_lie_apart_and_a_flood_of_them_still_fills_sequences(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    thrice = [(doc_id, corpora.prose(doc_id, 1 + doc_id % 9)) for doc_id in range(60)] * 3
+    table = corpora.documents(spark, [*thrice, *[(-1, "a b c"), (None, "a b")] * 300])
+    pieces = pack_documents(table, VOCABULARY, window=100, repeats_apart=3)
+    places = rows_of(pieces.where("doc_id >= 0"), "doc_id", "sequence_id")
+    assert len(set(places)) == len(places) == len(thrice)
+    tokens_in_all = sum(length for (length,) in rows_of(pieces, "length"))
+    assert assert_sequences_are_gapless(pieces, 100) <= tokens_in_all / 100 + 3
+
+
 def test_odd_rows_come_back_whole_from_the_sequences(spark):
     table = corpora.with_clashing_columns(corpora.documents(spark, corpora.odd_rows()))
     pieces = pack_documents(table, VOCABULARY, window=100, pool_size=5)
