@@ -59,13 +59,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece, with its token ``ids`` and its place. Every repeat is packed again.
 
-    A null or empty text is the end-of-document id alone. Only ``doc_id`` and ``text`` are read.
+    The repeats that mixing made go into different sequences. A null or empty text is the
+    end-of-document id alone. Only ``doc_id`` and ``text`` are read.
     """
     pieces = pack_documents(
         docs,
         vocabulary_path(corpus.VOCABULARY),
         window=corpus.SEQUENCE_TOKENS,
         end_id=corpus.END_OF_DOCUMENT_ID,
+        repeats_apart=corpus.MAX_EPOCHS,
     )
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
