@@ -46,6 +46,7 @@ def test_planted_documents_meet_their_stages(spark, small_dir):
     assert rows_of(cut.where("doc_id = 1003"), "text", "n_chars") == [(own[1], len(own[1]))]
     assert ids_in(mixed).keys() < ids_in(distinct).keys() and 1 < max(ids_in(mixed).values()) <= 3
     assert ids_in(packed.where("start = 0")) == ids_in(mixed)
+    assert max(Counter(rows_of(packed, "doc_id", "sequence_id")).values()) == 1
 
 
 def test_odd_rows_pass_every_stage_and_so_does_an_empty_table(spark, tmp_path):
