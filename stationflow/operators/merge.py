@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import stamp
 from stationflow.operators.days import days_present, has_day, with_block
-from stationflow.operators.skew import balanced_join, keep_last, lookup, measured
+from stationflow.operators.skew import balanced_join, bounded_aggregate, keep_last, lookup, measured
 from stationflow.tables import CELL, KEY, MEASURE_OF_ELEMENT, MEASURES, STATION_DAY
 
 # Joins use a stand-in for a missing time, outside the range of any int, so that such times match.
@@ -75,11 +75,33 @@ def stored_cells(daily: DataFrame) -> DataFrame:
     return cells.where(F.col("stored_value").isNotNull())
 
 
+def stored_measures(daily: DataFrame) -> DataFrame:
+    """Each daily row's key, ``daily_id`` and measures. A row without an id counts as the oldest."""
+    daily_id = F.coalesce("daily_id", F.lit(-(2**63))).alias("daily_id")
+    return daily.select(*KEY, daily_id, *MEASURES)
+
+
+def last_row() -> list[Column]:
+    """Aggregates that keep the last of some rows of :func:`stored_measures`."""
+    measures = (F.max_by(measure, "daily_id").alias(measure) for measure in MEASURES)
+    return [F.max("daily_id").alias("daily_id"), *measures]
+
+
 def with_stored_value(cells: DataFrame, daily: DataFrame) -> DataFrame:
-    """Add to rows with a key and an element the ``stored_value`` that the daily table has there."""
-    stations = measured(cells.select("station_id").distinct())
-    stored = stored_cells(lookup(daily, stations, ["station_id"], "left_semi"))
-    return join_on_key(cells, stored, "left", also_on=["element"])
+    """Add to rows with a key and an element the ``stored_value`` in that key's last daily row.
+
+    Only the daily rows of the stations' months that are asked for take part, and they stay wide.
+    """
+    asked = lookup(daily, _station_months(cells), ["station_id"]).where(_in_months())
+    rows = _with_time(stored_measures(asked)).drop("obs_minute")
+    last = bounded_aggregate(rows, _JOIN_KEY, last_row())
+    stored = last.select(*_JOIN_KEY, F.struct(*MEASURES).alias("_stored"))
+    values = (
+        F.when(F.col("element") == element, F.col("_stored")[measure])
+        for element, measure in MEASURE_OF_ELEMENT.items()
+    )
+    joined = balanced_join(_with_time(cells), stored, _JOIN_KEY, "left")
+    return joined.select(*cells.columns, F.coalesce(*values).alias("stored_value"))
 
 
 def unseen_keys(changes: DataFrame, daily: DataFrame) -> DataFrame:
@@ -160,6 +182,17 @@ def _winners(arrivals: dict[str, Column]) -> list[Column]:
     return [F.max_by("value", seq).alias(measure) for measure, seq in arrivals.items()]
 
 
+def _station_months(rows: DataFrame) -> DataFrame:
+    """Each station once, with the ``_months`` in which it has rows."""
+    months = rows.select("station_id", F.trunc("obs_date", "month").alias("month")).distinct()
+    listed = F.sort_array(F.collect_list("month")).alias("_months")
+    return measured(months.groupBy("station_id").agg(listed))
+
+
+def _in_months() -> Column:
+    return F.array_contains("_months", F.trunc("obs_date", "month")).eqNullSafe(True)
+
+
 def _with_time(rows: DataFrame) -> DataFrame:
     time = F.coalesce(F.col("obs_minute").cast("bigint"), F.lit(_NO_TIME))
     return rows.withColumn("_time", time)

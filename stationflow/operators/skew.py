@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ _HOT_KEYS_SOUGHT = 100
 _FEWEST_HOT_ROWS = 10_000
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _COPIES_PER_CHUNK = 10_000
+_ROWS_PER_TASK = 500_000
 
 
 def measured(dimension: DataFrame) -> DataFrame:
@@ -83,6 +85,34 @@ def balanced_join(
     return _salted_join(rows, per_key, on, how, salts, salt_by)
 
 
+def bounded_aggregate(
+    rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], together: Sequence[str] = ()
+) -> DataFrame:
+    """Group by a ``key`` that has nearly as many values as there are rows, in bounded memory.
+
+    A plain ``groupBy`` holds every key of an input split at once, and a well-compressed split has
+    tens of millions. Here the rows are first dealt to as many tasks as their number calls for, and
+    only hot keys are combined ahead of that. A sample decides both, as in :func:`balanced_join`.
+
+    Args:
+        aggregates: One for each other column of ``rows``, under its name. They may be applied
+            again to their own results.
+        together: Columns of the key by which rows are dealt; by default, all.
+    """
+
+    def combine(some: DataFrame) -> DataFrame:
+        return some.groupBy(*key).agg(*aggregates)
+
+    if fits_broadcast(rows):
+        return combine(rows)
+    group = F.xxhash64(*together or key)
+    total, top = _frequencies(rows, group)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / _ROWS_PER_TASK))
+    if hot := _overfilling(total, top, max(tasks, task_count(rows))):
+        rows = rows.where(~group.isin(hot)).unionByName(combine(rows.where(group.isin(hot))))
+    return combine(rows.repartition(tasks, *together or key))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that costs far more than their size suggests.
 
@@ -163,7 +193,16 @@ def _exact_columns(rows: DataFrame) -> list[str]:
 
 def _hot_values(rows: DataFrame, key: Column, tasks: int) -> list[int]:
     """The most frequent values of ``key`` that have over half a task's fair share of the rows."""
+    return _overfilling(*_frequencies(rows, key), tasks)
+
+
+def _frequencies(rows: DataFrame, key: Column) -> tuple[float, dict[int, float]]:
+    """About how many rows there are, in all and for each of the most frequent values of ``key``."""
     sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
     total, top = sample.selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS_SOUGHT})").first()
-    limit = max(total / tasks / 2, _FEWEST_HOT_ROWS * _SAMPLE_SHARE)
-    return [value for value, count in top if count > limit]
+    return total / _SAMPLE_SHARE, {value: count / _SAMPLE_SHARE for value, count in top}
+
+
+def _overfilling(total: float, counts: dict[int, float], tasks: int) -> list[int]:
+    limit = max(total / tasks / 2, _FEWEST_HOT_ROWS)
+    return [value for value, count in counts.items() if count > limit]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stationflow.sources.scratch import materialize
 from stationflow.sources.store import Store
 from stationflow.streaming.runner import Feed
 from stationflow.tables import DAILY, STAGED, STATIONS, Table
@@ -68,6 +69,15 @@ def daily(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, DAILY, ({"station_id": "A", "obs_date": DAY, **row} for row in rows))
 
 
+def long_record(spark: SparkSession, days: int) -> DataFrame:
+    """Stored daily rows of station A, from the usual day backwards. ``tmax`` counts the days."""
+    rows = (
+        {"obs_date": DAY - timedelta(number), "tmax": number, "tmin": -number}
+        for number in range(days)
+    )
+    return materialize(daily(spark, *rows))
+
+
 def stations(spark: SparkSession, *ids: str) -> DataFrame:
     return frame(spark, STATIONS, ({"station_id": one, "state": "CO"} for one in ids))
 

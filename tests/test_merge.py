@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationflow.operators.merge import apply_changes, latest_observations, pivot_elements
+from stationflow.operators.merge import (
+    apply_changes,
+    latest_observations,
+    pivot_elements,
+    with_stored_value,
+)
 from stationflow.plans.merge import discard_staged, merge_staged, release_held
 from stationflow.plans.repair import repair_duplicate_keys
 from stationflow.plans.schema import add_column
@@ -26,6 +31,7 @@ from stationflow.tables import (
 )
 from tests import build
 from tests.build import DAY, EARLIER, LATER, put, rows_of
+from tests.costs import shuffled_rows
 
 STORED = {"tmax": 10, "tmin": -10, "created_at": EARLIER, "modified_at": EARLIER}
 CELLS = ("obs_minute", "tmax", "tmin", "created_at", "modified_at")
@@ -104,6 +110,16 @@ def test_deduplicating_twice_changes_nothing(spark):
     assert rows_of(latest_observations(once)) == rows_of(once)
 
 
+def test_stored_values_are_found_without_shuffling_other_months(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+    daily = build.long_record(spark, 9000).union(build.daily(spark, {"daily_id": 9999, "tmax": 7}))
+    asked = [{}, {"element": "TMIN"}, {"element": "tmax"}, {"obs_minute": 0}, {"station_id": "B"}]
+    cells = build.readings(spark, *asked, {"obs_date": date(2010, 1, 21), "element": "TMIN"})
+    found = with_stored_value(cells, daily)
+    assert shuffled_rows(found) < 100
+    assert [value for _, value in rows_of(found, "seq", "stored_value")] == [7, *[None] * 4, -3]
+
+
 @pytest.fixture
 def filled(spark, store: Store) -> Store:
     put(store, STATIONS, build.stations(spark, "A"))

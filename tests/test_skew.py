@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationflow.operators import skew
 from stationflow.operators.merge import pivot_elements, update_measures
 from stationflow.operators.skew import balanced_join, lookup, measured, repeat_rows
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.sizes import fits_broadcast
 from tests import build
 from tests.build import LATER, rows_of
+from tests.costs import shuffled_rows
 
 ROWS = 60_000
 HOT = "id % 3 = 0"
@@ -97,6 +99,15 @@ def test_the_merge_spreads_a_much_repeated_stored_key(spark, fixed_partitions):
     assert merged.where("tmax = 5").count() == ROWS // 3
 
 
+def test_an_aggregate_gets_tasks_by_its_rows_and_stays_exact(facts, fixed_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", ROWS // 40)
+    total = F.sum("id").alias("id")
+    sums = skew.bounded_aggregate(facts, ["key"], [total])
+    assert rows_of(sums) == rows_of(facts.groupBy("key").agg(total))
+    assert largest_share(sums) < 1 / 20
+    assert shuffled_rows(sums) < 0.7 * ROWS
+
+
 def test_measuring_finds_that_a_filtered_table_is_small(spark):
     few = spark.range(5_000_000).where("id < 3")
     assert (fits_broadcast(few), fits_broadcast(measured(few))) == (False, True)
