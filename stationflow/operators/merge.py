@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import stamp
 from stationflow.operators.days import days_present, has_day, with_block
 from stationflow.operators.skew import balanced_join, bounded_aggregate, keep_last, lookup, measured
+from stationflow.sources.sizes import fits_broadcast
 from stationflow.tables import CELL, KEY, MEASURE_OF_ELEMENT, MEASURES, STATION_DAY
 
 # Joins use a stand-in for a missing time, outside the range of any int, so that such times match.
@@ -138,11 +139,14 @@ def apply_changes(daily: DataFrame, changes: DataFrame, run_time: datetime) -> D
     New rows take any further column of ``daily``, such as ``daily_id``, from ``changes``.
 
     This is a left join plus an anti join rather than one full outer join, which Spark can neither
-    broadcast when the batch is small nor split when one stored key is repeated many times.
+    broadcast when the batch is small nor split when one stored key is repeated many times. If the
+    batch is large, the rows of a station's months without any change go round both joins.
     """
+    touched, untouched = _split_by_months(daily, changes)
     stamps = dict.fromkeys(("created_at", "modified_at"), stamp(run_time))
-    added = unseen_keys(changes, daily).withColumns(stamps).select(*daily.columns)
-    return update_measures(daily, changes, run_time).unionByName(added)
+    added = unseen_keys(changes, touched).withColumns(stamps).select(*daily.columns)
+    merged = update_measures(touched, changes, run_time).unionByName(added)
+    return merged if untouched is None else merged.unionByName(untouched)
 
 
 def preview_merge(daily: DataFrame, readings: DataFrame) -> DataFrame:
@@ -182,6 +186,14 @@ def _winners(arrivals: dict[str, Column]) -> list[Column]:
     return [F.max_by("value", seq).alias(measure) for measure, seq in arrivals.items()]
 
 
+def _split_by_months(daily: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that ``changes`` may meet, and the others if setting them apart spares a shuffle."""
+    if fits_broadcast(changes) or not fits_broadcast(months := _station_months(changes)):
+        return daily, None
+    marked = lookup(daily, months, ["station_id"], "left")
+    return marked.where(_in_months()).drop("_months"), marked.where(~_in_months()).drop("_months")
+
+
 def _station_months(rows: DataFrame) -> DataFrame:
     """Each station once, with the ``_months`` in which it has rows."""
     months = rows.select("station_id", F.trunc("obs_date", "month").alias("month")).distinct()

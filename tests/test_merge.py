@@ -18,6 +18,7 @@ from stationflow.operators.merge import (
 from stationflow.plans.merge import discard_staged, merge_staged, release_held
 from stationflow.plans.repair import repair_duplicate_keys
 from stationflow.plans.schema import add_column
+from stationflow.sources.scratch import materialize
 from stationflow.sources.store import Store, Version
 from stationflow.tables import (
     DAILY,
@@ -120,6 +121,18 @@ def test_stored_values_are_found_without_shuffling_other_months(spark, configure
     assert [value for _, value in rows_of(found, "seq", "stored_value")] == [7, *[None] * 4, -3]
 
 
+def test_a_large_batch_is_joined_only_with_the_months_that_it_touches(spark, configure):
+    daily = build.long_record(spark, 30_000).union(build.daily(spark, {"station_id": "B"}))
+    times = ({"obs_minute": minute, "value": minute} for minute in (None, *range(1440)))
+    changes = materialize(pivot_elements(build.readings(spark, *times)))
+    expected = rows_of(apply_changes(daily.drop("daily_id"), changes, LATER))
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    merged = apply_changes(daily.drop("daily_id"), changes, LATER)
+    assert shuffled_rows(merged) < 4000
+    assert rows_of(merged) == expected and len(expected) == 30_001 + 1440
+
+
 @pytest.fixture
 def filled(spark, store: Store) -> Store:
     put(store, STATIONS, build.stations(spark, "A"))
