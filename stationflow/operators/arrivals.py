@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.measures import failed_quality_check
 from stationflow.operators.days import day_highs
-from stationflow.operators.skew import balanced_join
+from stationflow.operators.skew import balanced_join, bounded_aggregate
 from stationflow.tables import ELEMENTS, STATION_DAY
 
 
@@ -39,12 +39,10 @@ def note_elements(known: DataFrame, readings: DataFrame) -> DataFrame:
     new = readings.where(F.col("element").isin(elements)).select(
         *STATION_DAY, F.col("seq").alias("last_seq"), *not_brought
     )
-    still_missing = F.concat_ws(",", *(F.when(F.bool_and(name), name) for name in elements))
-    return (
-        new.unionByName(before)
-        .groupBy(*STATION_DAY)
-        .agg(still_missing.alias("missing_elements"), F.max("last_seq").alias("last_seq"))
-    )
+    figures = [F.max("last_seq").alias("last_seq"), *(F.bool_and(n).alias(n) for n in elements)]
+    days = bounded_aggregate(new.unionByName(before), STATION_DAY, figures)
+    still_missing = F.concat_ws(",", *(F.when(F.col(name), name) for name in elements))
+    return days.select(*STATION_DAY, still_missing.alias("missing_elements"), "last_seq")
 
 
 def calendar_histories(daily: DataFrame, min_years: int = 3) -> DataFrame:

@@ -20,14 +20,17 @@ StartStream = Callable[[Feed], StreamingQuery]
 def replay_rows(rows: DataFrame, row_id: str, start: StartStream, deliveries: int = 2) -> None:
     """Deliver all rows in several lots, stopping the stream after each and starting it again.
 
-    Rows are dealt to the lots by a hash of ``row_id``, so they arrive out of order.
+    Rows are dealt to the lots by a hash of ``row_id``, so they arrive out of order. Each lot is
+    written in a pass of its own, since a task that writes to several folders sorts all its rows.
     """
     with Scratch(rows.sparkSession) as scratch:
-        waiting = scratch / "waiting"
-        lot = F.pmod(F.xxhash64(row_id), F.lit(deliveries))
-        rows.withColumn("lot", lot).write.partitionBy("lot").parquet(waiting.path)
-        folders = [waiting / name for name in waiting.subfolders()]
-        lots = [(folder, folder.part_files()) for folder in folders]
+        lots = []
+        for number in range(deliveries):
+            lot = rows.where(F.pmod(F.xxhash64(row_id), F.lit(deliveries)) == number)
+            if not lot.isEmpty():
+                waiting = scratch / f"lot-{number}"
+                lot.write.parquet(waiting.path)
+                lots.append((waiting, waiting.part_files()))
         _deliver(scratch, lots, start, keep_names=False)
 
 

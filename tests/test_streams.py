@@ -6,17 +6,21 @@ import re
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from stationflow.operators.arrivals import record_highs
+from stationflow.operators import skew
+from stationflow.operators.arrivals import note_elements, record_highs
 from stationflow.plans.merge import release_held
 from stationflow.sources.filesystem import Folder
 from stationflow.sources.literals import station_ids
 from stationflow.streaming import readings
 from stationflow.streaming.archives import watch_archives
 from stationflow.streaming.forecasts import track_forecasts
+from stationflow.streaming.replay import replay_rows
 from stationflow.streaming.runner import Feed
 from stationflow.tables import (
     ARRIVAL_COUNTS,
@@ -183,3 +187,26 @@ def test_a_late_or_unusable_forecast_replaces_nothing(store, feed):
     track_forecasts(feed, store).awaitTermination()
     assert rows_of(store.read(CURRENT_FORECASTS), "forecast_id", "high_f") == [(1, 50.0)]
     assert rows_of(store.read(UNREADABLE_PAYLOADS), "payload") == [('{"temperatureMax":[60',)]
+
+
+def test_a_replay_delivers_every_row_once_without_sorting_rows_into_folders(spark, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    arrived = []
+
+    def start(feed: Feed) -> Mock:
+        arrived.append(rows_of(spark.read.parquet(feed.folder)))
+        return Mock()
+
+    rows = spark.range(90)
+    replay_rows(rows, "id", start, deliveries=3)
+    assert arrived == [rows_of(rows.where(f"pmod(xxhash64(id), 3) <= {n}")) for n in range(3)]
+
+
+def test_the_days_that_one_task_tracks_are_bounded(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 600)
+    days = build.long_record(spark, 9000)
+    known = days.selectExpr("*", "'SNOW,TMAX' AS missing_elements", "daily_id AS last_seq")
+    noted = note_elements(known, days.selectExpr("*", "'TMAX' AS element", "9999L AS seq"))
+    assert rows_of(noted, "missing_elements", "last_seq") == [("SNOW", 9999)] * 9000
+    per_task = noted.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(per_task, "count")) < (600,)
