@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.operators.lines import check_lines
-from stationflow.operators.merge import stored_cells, with_stored_value
-from stationflow.operators.skew import keep_last, lookup, measured
-from stationflow.tables import CELL
+from stationflow.operators.merge import last_row, stored_measures, with_stored_value
+from stationflow.operators.skew import bounded_aggregate, keep_last, lookup, measured
+from stationflow.sources.scratch import materialize
+from stationflow.tables import CELL, KEY, MEASURE_OF_ELEMENT, MEASURES
 
 
 def reconcile(lines: DataFrame, daily: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -18,14 +19,12 @@ def reconcile(lines: DataFrame, daily: DataFrame, wanted: DataFrame) -> DataFram
     lines fail no file here. Years with differing or missing cells need reloading.
     """
     readings = check_lines(lines, wanted).where("accepted")
-    last = keep_last(readings, CELL, "file_name", "line_no").select(*CELL, "value")
+    last = materialize(keep_last(readings, CELL, "file_name", "line_no").select(*CELL, "value"))
     stations = measured(wanted.select("station_id").distinct())
-    stored = stored_cells(lookup(daily, stations, ["station_id"], "left_semi"))
+    stored = lookup(daily, stations, ["station_id"], "left_semi")
     archived, in_store = F.col("archived"), F.col("in_store")
     return (
-        last.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*CELL)
-        .agg(F.max("value").alias("archived"), F.max("stored_value").alias("in_store"))
+        _paired_cells(last, stored)
         .groupBy("station_id", F.year("obs_date").alias("obs_year"), "element")
         .agg(
             F.count_if(archived == in_store).alias("equal_count"),
@@ -46,3 +45,30 @@ def file_contributions(ledger: DataFrame, origins: DataFrame, daily: DataFrame)
     )
     files = keep_last(ledger, ["file_name"], "run_no").select("file_name", "status", "line_count")
     return files.join(won, "file_name", "left").fillna(0, ["cells_won", "value_sum"])
+
+
+def _paired_cells(cells: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each cell that has a value ``archived`` in ``cells``, or ``in_store`` in its key's last row.
+
+    Both sides meet in one wide row per key. A station's month stays in one task, so that its cells
+    can be counted where they are unpacked.
+    """
+    names = {element: f"archived_{measure}" for element, measure in MEASURE_OF_ELEMENT.items()}
+    values = (F.when(F.col("element") == one, F.col("value")).alias(names[one]) for one in names)
+    both = (
+        cells.select(*KEY, *values)
+        .unionByName(stored_measures(daily), allowMissingColumns=True)
+        .withColumn("month", F.trunc("obs_date", "month"))
+    )
+    figures = [*(F.max(name).alias(name) for name in names.values()), *last_row()]
+    keys = bounded_aggregate(both, [*KEY, "month"], figures, together=["station_id", "month"])
+    pairs = (
+        F.struct(
+            F.lit(element).alias("element"),
+            F.col(names[element]).alias("archived"),
+            F.col(measure).alias("in_store"),
+        )
+        for element, measure in MEASURE_OF_ELEMENT.items()
+    )
+    unpacked = keys.select(*KEY, F.inline(F.array(*pairs)))
+    return unpacked.dropna("all", subset=["archived", "in_store"])

@@ -68,14 +68,6 @@ def join_on_key(
     return balanced_join(_with_time(rows), right, [*_JOIN_KEY, *also_on], how).drop("_time")
 
 
-def stored_cells(daily: DataFrame) -> DataFrame:
-    """The daily table in long form: each cell's ``stored_value``, from its key's last row."""
-    last = keep_last(daily.select(*KEY, "daily_id", *MEASURES), KEY, "daily_id")
-    named = last.withColumnsRenamed({name: element for element, name in MEASURE_OF_ELEMENT.items()})
-    cells = named.unpivot(list(KEY), list(MEASURE_OF_ELEMENT), "element", "stored_value")
-    return cells.where(F.col("stored_value").isNotNull())
-
-
 def stored_measures(daily: DataFrame) -> DataFrame:
     """Each daily row's key, ``daily_id`` and measures. A row without an id counts as the oldest."""
     daily_id = F.coalesce("daily_id", F.lit(-(2**63))).alias("daily_id")
