@@ -180,12 +180,41 @@ def _choose_pairs(
     return nearest.select("station_id", each).distinct()
 
 
+def _shared_months(months: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each series' months, once for every neighbour that has the month too, with ``its`` mean.
+
+    A neighbour's series travels to the station whole, as arrays that the calendar bounds. Months
+    are unpacked only there, so windows and aggregates per series need no further shuffle.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("month_start", "mean", "taken"))).alias("months")
+    series = months.groupBy(*_SERIES).agg(listed)
+    own = series.selectExpr(*_SERIES, "months.month_start AS starts", "months.mean", "months.taken")
+    theirs = series.selectExpr(
+        "station_id AS neighbour_id",
+        "measure",
+        "months.month_start AS its_starts",
+        "months.mean AS its",
+    )
+    return (
+        balanced_join(pairs, theirs, ["neighbour_id"])
+        .repartition(*_SERIES)
+        .join(own.hint("merge"), _SERIES)
+        .select("*", F.posexplode("its_starts").alias("its_place", "month_start"))
+        .withColumn("place", F.expr("int(array_position(starts, month_start)) - 1"))
+        .where(F.col("place") >= 0)
+        .select(
+            *_SERIES,
+            "neighbour_id",
+            "month_start",
+            *(F.get(name, "place").alias(name) for name in ("mean", "taken")),
+            F.get("its", "its_place").alias("its"),
+        )
+    )
+
+
 def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
     """For each pair and month, the step in their difference there, and its size in errors."""
-    theirs = months.selectExpr(
-        "month_start", "station_id AS neighbour_id", "measure", "mean AS its"
-    )
-    both = lookup(months, pairs, ["station_id"]).join(theirs, theirs.columns[:3])
+    both = _shared_months(months, pairs)
 
     # The sums on both sides of a month are differences of running totals.
     pair = Window.partitionBy(*_SERIES, "neighbour_id").orderBy("month_start")

@@ -18,6 +18,7 @@ from stationflow.tables import DAILY, STATIONS
 from tests import build
 from tests.build import rows_of
 from tests.compare import assert_matches_sql
+from tests.costs import shuffled_rows
 
 DAYS = [date(2000, 1, 1) + timedelta(number) for number in range(8 * 365)]
 
@@ -141,6 +142,20 @@ def test_nine_tenths_of_the_shifts_planted_in_the_sample_data_are_found(spark, l
     assert len(found) - len(hits) <= there_before + 0.1 * len(starts)
 
 
+def test_months_are_not_shuffled_once_per_neighbour(network, no_broadcast, monkeypatch):
+    save, costs = scratch.Scratch.save, []
+
+    def count_and_save(folder, rows):
+        if "voters" in rows.columns:
+            costs.append(shuffled_rows(rows))
+        return save(folder, rows)
+
+    monkeypatch.setattr(scratch.Scratch, "save", count_and_save)
+    search = find_level_shifts(network[0].where("year(obs_date) < 2002"), network[1])
+    compared_months = 6 * 5 * 2 * 24
+    assert not search.tested.isEmpty() and 0 < max(costs) < 0.7 * compared_months
+
+
 def test_a_search_leaves_only_its_results_behind(network, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     search = find_level_shifts(network[0].where("year(obs_date) < 2002"), network[1])
