@@ -18,10 +18,11 @@ def has_position() -> Column:
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
-def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def distance_m(lat1: str, lon1: str, lat2: Column | str, lon2: Column | str) -> Column:
     """The great-circle distance between two positions in degrees, rounded to whole metres."""
-    north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
-    east = F.sin(F.radians(F.col(lon2) - F.col(lon1)) / 2)
+    lat2, lon2 = (F.col(one) if isinstance(one, str) else one for one in (lat2, lon2))
+    north = F.sin(F.radians(lat2 - F.col(lat1)) / 2)
+    east = F.sin(F.radians(lon2 - F.col(lon1)) / 2)
     haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
     metres = F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
     return F.floor(metres + 0.5).cast("int")
@@ -39,7 +40,7 @@ def grid_cell(side_m: Column) -> Column:
     return _cell(side_m, [F.floor(F.col(axis) / side_m) for axis in AXES])
 
 
-def cells_in_reach(side_m: float, reach_m: float) -> Column:
+def cells_in_reach(side_m: float, reach_m: Column | float) -> Column:
     """The cubes that may hold something within reach: eight at most, if the side is twice that."""
     xs, ys, zs = (
         F.sequence(*(F.floor((F.col(axis) + shift) / side_m) for shift in (-reach_m, reach_m)))

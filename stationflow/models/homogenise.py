@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.measures import if_plausible, median_of_sorted
 from stationflow.operators.days import day_extremes
 from stationflow.operators.neighbours import nearest_stations
-from stationflow.operators.skew import balanced_join, keep_last, lookup
+from stationflow.operators.skew import balanced_join, keep_last, lookup, tasks_for
 from stationflow.sources.literals import literal_rows
 from stationflow.sources.scratch import Scratch, materialize
 from stationflow.tables import KEY
@@ -91,8 +91,10 @@ def find_level_shifts(
         open_months = months = scratch.save(_monthly_means(daily, rules))
         open_pairs = pairs = scratch.save(_choose_pairs(months, stations, rules, scratch))
         shifts, tested = literal_rows(daily.sparkSession, [], _SHIFTS_DDL), []
+        months_per_pair = months.groupBy("station_id").count().agg(F.avg("count")).first()[0] or 0
         for pass_no in count(1):
-            votes = scratch.save(_votes(_steps(open_months, open_pairs, rules), rules))
+            tasks = tasks_for(daily.sparkSession, open_pairs.count() * months_per_pair)
+            votes = scratch.save(_votes(_steps(open_months, open_pairs, rules, tasks), rules))
             tested.append(votes.select(*_SERIES, "month_start"))
             suspects = scratch.save(_clearest_shifts(votes, rules))
             if suspects.isEmpty():
@@ -137,19 +139,18 @@ def _monthly_means(daily: DataFrame, rules: ShiftRules) -> DataFrame:
     """The mean of each station, measure and month, without its spikes."""
     month = ["month_start", "station_id"]
     plausible = daily.withColumns({name: if_plausible(F.col(name)) for name in _TEMPERATURES})
+    median = median_of_sorted(F.col("days"), F.size("days"))
+    usual = F.filter("days", lambda value: F.abs(value - median) <= rules.spike)
+    mean = F.aggregate("days", F.lit(0.0), lambda total, value: total + value) / F.size("days")
     return (
-        day_extremes(plausible, _TEMPERATURES)
+        day_extremes(plausible, _TEMPERATURES, tasks_for(daily.sparkSession, daily.count()))
         .withColumn("month_start", F.trunc("obs_date", "month"))
         .groupBy(*month)
         .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _TEMPERATURES))
         .unpivot(month, list(_TEMPERATURES), "measure", "days")
-        .withColumn("median", median_of_sorted(F.col("days"), F.size("days")))
-        .withColumn("value", F.explode("days"))
-        .where(F.abs(F.col("value") - F.col("median")) <= rules.spike)
-        .groupBy(*month, "measure")
-        .agg(F.avg("value").alias("mean"), F.count("*").alias("days"))
-        .where(F.col("days") >= rules.min_days)
-        .select(*_SERIES, "month_start", "mean", F.lit(False).alias("taken"))
+        .withColumn("days", usual)
+        .where(F.size("days") >= max(rules.min_days, 1))
+        .select(*_SERIES, "month_start", mean.alias("mean"), F.lit(False).alias("taken"))
     )
 
 
@@ -180,11 +181,12 @@ def _choose_pairs(
     return nearest.select("station_id", each).distinct()
 
 
-def _shared_months(months: DataFrame, pairs: DataFrame) -> DataFrame:
+def _shared_months(months: DataFrame, pairs: DataFrame, tasks: int) -> DataFrame:
     """Each series' months, once for every neighbour that has the month too, with ``its`` mean.
 
     A neighbour's series travels to the station whole, as arrays that the calendar bounds. Months
-    are unpacked only there, so windows and aggregates per series need no further shuffle.
+    are unpacked only there, so windows and aggregates per series need no further shuffle. Both
+    sides name the number of ``tasks``, or Spark would choose it without regard to that unpacking.
     """
     listed = F.sort_array(F.collect_list(F.struct("month_start", "mean", "taken"))).alias("months")
     series = months.groupBy(*_SERIES).agg(listed)
@@ -197,8 +199,8 @@ def _shared_months(months: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     return (
         balanced_join(pairs, theirs, ["neighbour_id"])
-        .repartition(*_SERIES)
-        .join(own.hint("merge"), _SERIES)
+        .repartition(tasks, *_SERIES)
+        .join(own.repartition(tasks, *_SERIES).hint("merge"), _SERIES)
         .select("*", F.posexplode("its_starts").alias("its_place", "month_start"))
         .withColumn("place", F.expr("int(array_position(starts, month_start)) - 1"))
         .where(F.col("place") >= 0)
@@ -212,9 +214,9 @@ def _shared_months(months: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules) -> DataFrame:
+def _steps(months: DataFrame, pairs: DataFrame, rules: ShiftRules, tasks: int) -> DataFrame:
     """For each pair and month, the step in their difference there, and its size in errors."""
-    both = _shared_months(months, pairs)
+    both = _shared_months(months, pairs, tasks)
 
     # The sums on both sides of a month are differences of running totals.
     pair = Window.partitionBy(*_SERIES, "neighbour_id").orderBy("month_start")

@@ -28,14 +28,19 @@ def per_day(rows: DataFrame, figures: Figures, also_by: Sequence[str] = ()) -> D
     return _pick_slots(day_blocks(rows, figures, also_by), figures, also_by)
 
 
-def day_extremes(daily: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+def day_extremes(
+    daily: DataFrame, measures: Sequence[str] = MEASURES, tasks: int | None = None
+) -> DataFrame:
     """Each station-day's smallest ``tmin`` and its largest value of the other measures.
 
     The blocks are brought together by station before they are unpacked, so that windows and
-    aggregates per station need no further shuffle.
+    aggregates per station need no further shuffle. Unless their number is given, those ``tasks``
+    are sized by the packed blocks, which is too few for a step that sorts all of their days.
     """
     figures = {name: ("min" if name == "tmin" else "max", name) for name in measures}
-    return _pick_slots(day_blocks(daily, figures).repartition("station_id"), figures)
+    blocks = day_blocks(daily, figures)
+    dealt = blocks.repartition(tasks, "station_id") if tasks else blocks.repartition("station_id")
+    return _pick_slots(dealt, figures)
 
 
 def day_highs(daily: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ together. So a crowded cell is divided into smaller ones, and each station desce
 keeping only the cells that can still hold one of its nearest. A cell is dropped only when enough
 stations are provably nearer, so nothing is lost, and a station meets few others however dense
 they lie.
+
+The stations of a cell are packed into one row, so no row is made per pair of stations. A station
+looks in its own cell first, and what it finds there rules out nearly all others from the start.
 """
 
 from __future__ import annotations
@@ -17,14 +20,14 @@ from pyspark.sql import functions as F
 from stationflow.functions import geo
 from stationflow.functions.measures import has_both_temperatures, median_of_sorted
 from stationflow.operators.days import day_blocks, unpack_days
-from stationflow.operators.skew import lookup, spread
+from stationflow.operators.skew import balanced_join, lookup, spread
 from stationflow.sources.scratch import materialize
 from stationflow.tables import STATION_DAY
 
 NEIGHBOUR_RADIUS_M = 50_000
 
 _SPOT = ["latitude", "longitude"]
-_CELL_CAPACITY = 32
+_CELL_CAPACITY = 256
 _SPLITS_PER_SIDE = 4
 _LEVELS = 8
 
@@ -65,38 +68,39 @@ def nearest_stations(
     top_side_m = 2 * reach_m
     askers = positions(origins, *within)
     contenders = _first_per(spot, positions(targets, *within), sought, "station_id")
-    points, depth = _subdivide(contenders, top_side_m, cell, save)
+    points = save(contenders).withColumns(geo.cartesian())
+    crowded = _crowded_cells(points, top_side_m, cell, save)
+    packed = F.collect_list(F.struct("station_id", *_SPOT, *geo.AXES)).alias("targets")
+    cells = save(_place(points, crowded, top_side_m, cell).groupBy(*cell, "depth").agg(packed))
 
     def cell_at(level: int) -> Column:
         return _cell(top_side_m, F.least(F.lit(level), F.col("depth")))
 
-    spots = spread(askers.select(spot).distinct(), *spot).withColumns(geo.cartesian())
-    in_reach = F.explode(geo.cells_in_reach(top_side_m, reach_m))
-    frontier = spots.withColumn("bound", F.lit(reach_m)).withColumn("cell", in_reach)
-    for level in range(depth):
+    def with_targets(visits: DataFrame, how: str) -> DataFrame:
+        stored = save(visits.drop(*geo.AXES, "depth"))
+        return balanced_join(stored, cells, cell, how, _SPOT).withColumns(geo.cartesian())
+
+    spots = askers.select(spot).distinct().withColumns(geo.cartesian())
+    at_home = with_targets(_place(spots, crowded, top_side_m, cell), "left")
+    enough_m = F.get(F.sort_array(F.transform("targets", _straight_m)), sought - 1) + _SLACK_M
+    bounded = at_home.select(*spot, F.least(enough_m, F.lit(reach_m)).alias("bound"))
+
+    in_reach = F.explode(geo.cells_in_reach(top_side_m, F.col("bound")))
+    frontier = spread(bounded, *spot).withColumns(geo.cartesian()).withColumn("cell", in_reach)
+    members = cells.select(*within, "depth", F.inline("targets"))
+    for level in range(len(crowded)):
         parts = [*within, cell_at(level).alias("cell"), cell_at(level + 1).alias("part")]
-        boxes = points.groupBy(parts).agg(F.count("*").alias("members"), *geo.bounding_box())
-        opened = lookup(frontier, boxes, cell, salt_by=_SPOT)
+        boxes = members.groupBy(parts).agg(F.count("*").alias("members"), *geo.bounding_box())
+        opened = lookup(frontier, save(boxes), cell, salt_by=_SPOT)
         frontier = _promising_parts(opened, spot, sought)
 
-    members = points.select(
-        *within,
-        cell_at(depth).alias("cell"),
-        F.col("station_id").alias("neighbour_id"),
-        *(F.col(name).alias(f"its_{name}") for name in (*_SPOT, *geo.AXES)),
-    )
-    straight_m = geo.length([F.col(axis) - F.col(f"its_{axis}") for axis in geo.AXES])
-    measured = (
-        lookup(frontier, members, cell, salt_by=_SPOT)
-        .where(straight_m <= F.col("bound"))
-        .withColumn("distance_m", geo.distance_m(*_SPOT, "its_latitude", "its_longitude"))
-        .where(F.col("distance_m") <= radius_m)
-    )
-    found = F.array_sort(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("found")
-    nearest = _first_per(spot, measured, sought, "distance_m", "neighbour_id")
+    if_any = F.filter(F.array(_closest_targets(sought, radius_m)), lambda some: F.size(some) > 0)
+    per_cell = with_targets(frontier, "inner").select(*spot, F.explode(if_any).alias("found"))
+    found = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, sought).alias("found")
+    nearest = per_cell.repartition(*spot).groupBy(spot).agg(found)
     others = F.filter("found", lambda one: one["neighbour_id"] != F.col("station_id"))
     return (
-        lookup(askers, nearest.groupBy(spot).agg(found), spot)
+        balanced_join(askers, nearest, spot)
         .select("station_id", *within, F.slice(others, 1, count).alias("neighbours"))
         .where(F.size("neighbours") > 0)
     )
@@ -168,19 +172,48 @@ def _cell(top_side_m: float, level: Column) -> Column:
     return geo.grid_cell(top_side_m / F.pow(F.lit(_SPLITS_PER_SIDE), level))
 
 
-def _subdivide(
-    targets: DataFrame, top_side_m: float, cell: Sequence[str], save: Callable
-) -> tuple[DataFrame, int]:
-    """Give each target the ``depth`` at which its cell stops being crowded; also the deepest."""
-    points = save(targets.withColumns(geo.cartesian()))
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
-    cells = levels.withColumn("cell", _cell(top_side_m, F.col("level")))
-    crowded = cells.groupBy(*cell, "level").count().where(F.col("count") > _CELL_CAPACITY)
-    deepest = crowded.agg(F.max("level") + 1).first()[0] or 0
-    if not deepest:
-        return points.withColumn("depth", F.lit(0)), 0
-    marked = lookup(cells, crowded, [*cell, "level"], "left")
-    return save(marked.groupBy(points.columns).agg(F.count("count").alias("depth"))), deepest
+def _crowded_cells(
+    points: DataFrame, top_side_m: float, cell: Sequence[str], save: Callable
+) -> list[DataFrame]:
+    """For each level that has any, the cells that hold too many points and so are divided."""
+    levels = []
+    for level in range(_LEVELS):
+        points = points.withColumn("cell", _cell(top_side_m, F.lit(level)))
+        crowded = save(points.groupBy(*cell).count().where(F.col("count") > _CELL_CAPACITY))
+        if crowded.isEmpty():
+            break
+        levels.append(crowded)
+        points = lookup(points, crowded, cell, "left_semi", _SPOT)
+    return levels
+
+
+def _place(
+    points: DataFrame, crowded: Sequence[DataFrame], top_side_m: float, cell: Sequence[str]
+) -> DataFrame:
+    """Give each point the undivided ``cell`` that it lies in, and that cell's ``depth``."""
+    home = _cell(top_side_m, F.col("depth"))
+    deeper = F.col("depth") + F.col("count").isNotNull().cast("int")
+    placed = points.withColumn("depth", F.lit(0)).withColumn("cell", home)
+    for divided in crowded:
+        marked = lookup(placed, divided, cell, "left", _SPOT)
+        placed = marked.withColumn("depth", deeper).withColumn("cell", home).drop("count")
+    return placed
+
+
+def _straight_m(target: Column) -> Column:
+    return geo.length([F.col(axis) - target[axis] for axis in geo.AXES])
+
+
+def _closest_targets(sought: int, radius_m: int) -> Column:
+    """Those of a cell's ``targets`` that are nearest to the spot and within its ``bound``."""
+
+    def measure(target: Column) -> Column:
+        distance_m = geo.distance_m(*_SPOT, target["latitude"], target["longitude"])
+        return F.struct(distance_m.alias("distance_m"), target["station_id"].alias("neighbour_id"))
+
+    close = F.filter("targets", lambda target: _straight_m(target) <= F.col("bound"))
+    in_radius = F.filter(F.transform(close, measure), lambda one: one["distance_m"] <= radius_m)
+    return F.slice(F.sort_array(in_radius), 1, sought)
 
 
 def _promising_parts(boxes: DataFrame, spot: Sequence[str], sought: int) -> DataFrame:

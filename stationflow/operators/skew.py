@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
@@ -107,12 +107,17 @@ def bounded_aggregate(
         return combine(rows)
     group = F.xxhash64(*together or key)
     total, top = _frequencies(rows, group)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(total / _ROWS_PER_TASK))
+    tasks = tasks_for(rows.sparkSession, total)
     if hot := _overfilling(total, top, max(tasks, task_count(rows))):
         rows = rows.where(~group.isin(hot)).unionByName(combine(rows.where(group.isin(hot))))
     return combine(rows.repartition(tasks, *together or key))
 
 
+def tasks_for(spark: SparkSession, row_count: float) -> int:
+    """Enough tasks to use all cores, and for each to sort or group its rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / _ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Deal rows out to all cores ahead of a step that costs far more than their size suggests.
 

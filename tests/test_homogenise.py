@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationflow.models.homogenise import adjust_for_shifts, find_level_shifts
+from stationflow.operators import skew
 from stationflow.queries.models import STORED_TEMPERATURES_SQL, homogenise_station_series
 from stationflow.sources import scratch
 from stationflow.sources.dataset import Dataset
@@ -156,6 +157,23 @@ def test_months_are_not_shuffled_once_per_neighbour(network, no_broadcast, monke
     assert not search.tested.isEmpty() and 0 < max(costs) < 0.7 * compared_months
 
 
+def test_days_and_compared_months_get_as_many_tasks_as_they_call_for(network, monkeypatch):
+    save, tasks = scratch.Scratch.save, {}
+
+    def count_and_save(folder, rows):
+        for name in {"mean", "voters"}.intersection(rows.columns):
+            tasks.setdefault(name, rows.rdd.getNumPartitions())
+        return save(folder, rows)
+
+    monkeypatch.setattr(scratch.Scratch, "save", count_and_save)
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 100)
+    daily = network[0].where("year(obs_date) < 2002")
+    search = find_level_shifts(daily, network[1])
+    compared_months, tested_months = 6 * 5 * 2 * 24, 6 * 2 * 13
+    assert search.shifts.isEmpty() and search.tested.count() == tested_months
+    assert tasks["mean"] >= daily.count() / 100 and tasks["voters"] >= compared_months / 100
+
+
 def test_a_search_leaves_only_its_results_behind(network, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     search = find_level_shifts(network[0].where("year(obs_date) < 2002"), network[1])

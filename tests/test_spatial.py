@@ -6,15 +6,20 @@ import shutil
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationflow.functions.geo import EARTH_RADIUS_M
 from stationflow.operators.components import connected_components
+from stationflow.operators.neighbours import nearest_stations
 from stationflow.queries import spatial
 from stationflow.sources.literals import literal_rows
+from stationflow.sources.scratch import materialize
 from stationflow.tables import DAILY, STATIONS
 from tests.build import DAY, rows_of, write_snapshot
 from tests.compare import assert_matches_sql
+from tests.costs import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +71,34 @@ def test_neighbours_of_crowded_stations(spark, crowded_dir, query, sql):
     assert assert_matches_sql(query(spark, crowded_dir), sql, crowded_dir) > 100
 
 
+def test_a_dense_network_is_searched_exactly_with_few_shuffled_rows(spark, configure):
+    """Made-up stations in two periods, too many to broadcast and ever denser towards a centre."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "32k")
+    random, size, costs = np.random.default_rng(3), 4000, []
+    offsets = random.normal(size=(2, size)) * random.choice([0.05, 0.5, 5], size)
+    places = (offsets + [[40], [-105]]).round(4)
+    rows = [(number, number % 2, *place) for number, place in enumerate(places.T.tolist())]
+    ddl = "station_id int, period int, latitude double, longitude double"
+    stations = materialize(literal_rows(spark, rows, ddl))
+
+    def count_and_save(table):
+        costs.append(shuffled_rows(table))
+        return materialize(table)
+
+    nearest = nearest_stations(stations, stations, 8, 500_000, ["period"], count_and_save)
+    found = dict(rows_of(count_and_save(nearest), "station_id", "neighbours"))
+
+    lat, lon = np.radians(places)
+    for own in range(size):
+        north, east = np.sin((lat - lat[own]) / 2), np.sin((lon - lon[own]) / 2)
+        angle = 2 * np.arcsin(np.sqrt(north**2 + np.cos(lat[own]) * np.cos(lat) * east**2))
+        metres = np.floor(angle * EARTH_RADIUS_M + 0.5)
+        order = np.argsort(metres, kind="stable")
+        best = order[(order != own) & (order % 2 == own % 2) & (metres[order] <= 500_000)][:8]
+        assert [tuple(one) for one in found.get(own, [])] == list(zip(metres[best], best))
+    assert sum(costs) < 15 * size
+
+
 def test_the_grid_around_crowds_the_pole_and_the_date_line(spark, crowded_dir, tmp_path):
     days = spark.read.parquet(f"{crowded_dir}/{DAILY.name}.parquet").where("daily_id % 4 = 0")
     month = F.expr("explode(sequence(DATE '2010-01-01', DATE '2010-01-19' + int(daily_id % 5)))")
